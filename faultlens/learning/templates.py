@@ -24,8 +24,10 @@ def learn_templates(shapes: DataFrame, min_variants: int = 3) -> DataFrame:
     """Add the ``template`` of each distinct ``shape``.
 
     A word becomes a slot when at least ``min_variants`` templates differ in that word alone, or when
-    it is all that separates a template from one with a slot there. Merged templates expose further
-    slots, so this repeats until nothing changes. Candidates meet by a hash of their other words.
+    it is all that separates a template from one with a slot there. Such templates meet by a hash of
+    their other words. A word that fills ``min_variants`` different slots, as the name of a service
+    does, is a slot wherever it stands; this finds the slots that only ever vary together. Merged
+    templates expose further slots, so all this repeats until nothing changes.
     """
     pieces = F.regexp_extract_all("shape", F.lit(f"[{_WORD}]++|[^{_WORD}]++"), 0)
     current = materialize(shapes.withColumn("pieces", pieces))
@@ -47,26 +49,27 @@ def _new_slots(templates: DataFrame, min_variants: int) -> DataFrame:
     """Per ``template_id``, the ``places`` of the words that turn into slots."""
     marks = F.transform("pieces", lambda piece, place: F.xxhash64(piece, place))
     whole = F.aggregate(marks, F.lit(0).cast("bigint"), lambda seen, mark: seen.bitwiseXOR(mark))
-    words = (
+    words = materialize(
         templates.select("pieces")
         .distinct()
         .withColumns({"template_id": _template_id(), "whole": whole})
         .select("template_id", "whole", F.posexplode("pieces").alias("place", "piece"))
         .where(F.col("piece").rlike(f"^[{_WORD}]"))
         .withColumn("others", F.col("whole").bitwiseXOR(F.xxhash64("piece", "place")))
+        .where(F.col("others") != 0)
     )
     is_slot = F.col("piece") == "#"
     varying = (
-        words.where(F.col("others") != 0)
-        .groupBy("others")
+        words.groupBy("others")
         .agg(F.count("*").alias("variants"), F.bool_or(is_slot).alias("has_slot"))
         .where(F.col("variants") >= F.when(F.col("has_slot"), 2).otherwise(min_variants))
     )
+    fillers = words.where(~is_slot).join(varying, "others", "left_semi")
+    values = fillers.groupBy("piece").count().where(F.col("count") >= min_variants)
     return (
-        words.where(~is_slot)
-        .join(varying, "others", "left_semi")
+        fillers.unionByName(words.join(values, "piece", "left_semi"))
         .groupBy("template_id")
-        .agg(F.collect_list("place").alias("places"))
+        .agg(F.collect_set("place").alias("places"))
     )
 
 

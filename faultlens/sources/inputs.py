@@ -42,9 +42,14 @@ SCHEMAS = {
 STORED_DIMENSIONS = 64
 
 
+def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read a Parquet file or folder with the declared schema of the named table."""
+    return spark.read.schema(SCHEMAS[table]).parquet(path)
+
+
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    """Read ``<data_dir>/<table>.parquet``."""
+    return read_table(spark, f"{data_dir}/{table}.parquet", table)
 
 
 def load_or_empty(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

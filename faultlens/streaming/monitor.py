@@ -14,6 +14,7 @@ from faultlens.models.base import Embedder, Writer
 from faultlens.models.offline import EXTRACTIVE_WRITER, HASHING_EMBEDDER
 from faultlens.operators.detection import rate_tallies, sample_incidents
 from faultlens.operators.messages import decode_messages
+from faultlens.operators.ranking import oldest
 from faultlens.operators.traffic import status_counts
 from faultlens.rule import (
     CONTEXT_CHUNKS,
@@ -26,6 +27,7 @@ from faultlens.rule import (
 )
 from faultlens.sources.knowledge import KnowledgeBase
 from faultlens.sources.parquet_table import ParquetTable
+from faultlens.sources.replay import is_end_of_input
 from faultlens.sources.tables import Location, Table, alerts_table, metrics_table
 from faultlens.sources.topics import MessageSource
 from faultlens.streaming.clocks import DISORDER
@@ -38,7 +40,9 @@ class MonitorSettings:
     """Where the monitor stores its results, and how it counts, judges and explains.
 
     ``metrics_window=None`` counts per exact timestamp, ``lateness=None`` never drops a late event,
-    and without a ``knowledge_base`` the model sees the errors alone.
+    and without a ``knowledge_base`` the model sees the errors alone. ``per_delivery`` judges whatever
+    one trigger has read, at once, instead of fixed slots of arrival time; such alerts come sooner,
+    but depend on when the triggers happen to fall.
     """
 
     metrics: Location
@@ -49,6 +53,7 @@ class MonitorSettings:
     rule: AlertRule = STANDARD_RULE
     metrics_window: timedelta | None = WINDOW
     lateness: timedelta | None = LATENESS
+    per_delivery: bool = False
     disorder: timedelta = DISORDER
     sample_size: int = SAMPLE_SIZE
     context_chunks: int = CONTEXT_CHUNKS
@@ -107,9 +112,11 @@ def start_alerts(messages: DataFrame, settings: MonitorSettings, run: StreamRun)
     alerts = alerts_table(spark, settings.alerts)
     knowledge = KnowledgeBase(spark, settings.knowledge_base) if settings.knowledge_base else None
 
-    def store(tallies: DataFrame, _: int) -> None:
+    def store(tallies: DataFrame, batch_id: int) -> None:
+        incidents = sample_incidents(tallies, settings.rule, settings.sample_size)
+        alert_id = F.lit(batch_id) if settings.per_delivery else F.unix_micros("window_start")
         alert_on_incidents(
-            sample_incidents(tallies, settings.rule, settings.sample_size),
+            incidents.withColumn("alert_id", alert_id),
             alerts,
             knowledge,
             settings.embedder,
@@ -120,6 +127,14 @@ def start_alerts(messages: DataFrame, settings: MonitorSettings, run: StreamRun)
             rule=settings.rule,
         )
 
+    def store_delivery(events: DataFrame, batch_id: int) -> None:
+        tallies = events.groupBy("error_message").agg(F.count("*").alias("occurrences"))
+        store(tallies.withColumn("window_start", oldest(events, "received_at")), batch_id)
+
+    if settings.per_delivery:
+        error = settings.rule.error_text().alias("error_message")
+        events = decode_messages(messages.where(~is_end_of_input())).select("received_at", error)
+        return run.for_each_delivery(events, "delivery_alerts", store_delivery)
     tallies = _arrival_tallies(messages, settings.rule, settings.disorder)
     return run.for_each_delivery(tallies, "alerts", store)
 

@@ -3,7 +3,8 @@ import os
 import pytest
 
 from faultlens.session import build_session
-from tests.support import duck_over
+from faultlens.streaming.runtime import streaming_session
+from tests.support import Feed, duck_over
 
 
 @pytest.fixture(scope="session")
@@ -25,3 +26,20 @@ def data_dir():
 def duck(data_dir):
     with duck_over(data_dir) as connection:
         yield connection
+
+
+@pytest.fixture(scope="session")
+def large_data_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def large_duck(large_data_dir):
+    with duck_over(large_data_dir) as connection:
+        yield connection
+
+
+@pytest.fixture
+def feed(spark, tmp_path):
+    """Makes a stream with the schema of the named input table."""
+    return lambda table: Feed(streaming_session(spark, state_partitions=2), tmp_path, table)

@@ -1,16 +1,22 @@
 """Builders for small inputs, and comparisons of results."""
 
+import json
 import math
+import os
 from datetime import UTC, datetime, timedelta
 from itertools import count
+from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from faultlens.sources.inputs import SCHEMAS
+from faultlens.streaming.runtime import StreamRun
 
 START = datetime(2025, 3, 3, tzinfo=UTC)
 DAY_SECONDS = 86_400
@@ -29,6 +35,17 @@ def event(time, status=200, message=None, *, received=None, user="u", kind="sear
     return log_id or next(_log_ids), at(received), at(time), user, kind, status, message
 
 
+def message(time, status=200, error=None, *, received=None):
+    """A row of ``log_messages``, by default received at its own time."""
+    members = {"timestamp": at(time) and at(time).isoformat(), "status_code": status, "error_message": error}
+    return 0, next(_log_ids), at(time if received is None else received), json.dumps(members).encode()
+
+
+def burst(time, errors=6, others=0, message="down"):
+    """Events at one instant; by default the fewest that make an incident."""
+    return [event(time, 500, message) for _ in range(errors)] + [event(time) for _ in range(others)]
+
+
 def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
     """A DataFrame of tuples; ``schema`` is DDL or the name of an input table."""
     struct = StructType.fromDDL(SCHEMAS.get(schema, schema))
@@ -74,3 +91,44 @@ def duck_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     for table in SCHEMAS:
         connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
     return connection
+
+
+def unit_rows(vectors: list) -> np.ndarray:
+    """The vectors in single precision, as tables store them, scaled to length 1 in double."""
+    matrix = np.array(vectors, np.float32).astype(np.float64)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def data_files(folder: Path) -> set[Path]:
+    """The Parquet files under a folder. Every write gives its files new names."""
+    files = set(folder.rglob("part-*.parquet"))
+    assert files
+    return files
+
+
+class Feed:
+    """A stream of hand-made deliveries, and a run that catches up with them."""
+
+    def __init__(self, spark: SparkSession, folder: Path, table: str) -> None:
+        self.spark, self.table = spark, table
+        self.run = StreamRun(str(folder / "checkpoints"), interval=None)
+        self._inbox = folder / "inbox"
+        self._inbox.mkdir()
+        self._numbers = count(1)
+
+    def deliver(self, *deliveries: list[tuple]) -> DataFrame:
+        for rows, number in zip(deliveries, self._numbers):
+            file = self._inbox / f"{number}.parquet"
+            parquet.write_table(frame(self.spark, self.table, rows).toArrow(), file)
+            os.utime(file, (number, number))
+        return self.stream(self.spark)
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        reader = spark.readStream.schema(SCHEMAS[self.table]).option("maxFilesPerTrigger", 1)
+        return reader.parquet(str(self._inbox))
+
+    def forget_last_commits(self) -> None:
+        """Leave every query as if it had died after storing its last delivery."""
+        for commits in Path(self.run.checkpoint_dir).glob("*/commits"):
+            last = max(int(file.name) for file in commits.glob("[0-9]*"))
+            (commits / str(last)).unlink()
