@@ -1,5 +1,7 @@
 """Expressions on log messages and other text."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,10 +17,10 @@ def signature(text: Column | str) -> Column:
 def tokens(text: Column | str) -> Column:
     """The runs of ASCII letters and digits, in lower case.
 
-    Other characters go first, because a few of them turn into ASCII letters when lower-cased.
+    Only ASCII is lower-cased, because a few other characters would turn into ASCII letters.
     """
-    words = F.lower(F.regexp_replace(text, "[^A-Za-z0-9]+", " "))
-    return F.array_remove(F.split(words, " "), "")
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_extract_all(lowered, F.lit("[a-z0-9]++"), 0)
 
 
 def message_sample(messages: Column | str, size: int) -> Column:

@@ -55,10 +55,3 @@ def time_label(time: Column | str) -> Column:
     second = F.pmod(period_number(time, timedelta(seconds=1)), F.lit(86_400))
     midnight = utc_date(time).cast("timestamp_ntz")
     return (midnight + F.make_dt_interval(secs=second)).cast("string")
-
-
-def wire_time(time: Column | str) -> Column:
-    """The UTC time with six fraction digits and no zone, as in ``2025-03-03T07:08:09.000000``."""
-    fraction = F.pmod(F.unix_micros(time), F.lit(1_000_000)).cast("string")
-    whole = F.replace(time_label(time), F.lit(" "), F.lit("T"))
-    return F.concat(whole, F.lit("."), F.lpad(fraction, 6, "0"))

@@ -31,7 +31,7 @@ def load_documents(
     emptied = None
     if only is not None:
         documents = documents.where(F.col("collection_name") == only)
-        emptied = base.spark.range(1).select(collection_key(F.lit(only)))
+        emptied = base.spark.range(1, numPartitions=1).select(collection_key(F.lit(only)))
     versions = documents.select(
         "doc_id",
         "collection_name",

@@ -29,23 +29,21 @@ def match_samples(
     samples = embed(incidents.select("log_sample").distinct(), "log_sample", embedder)
     return best_matches(
         materialize(samples.where(has_direction("embedding")).select(sample_key(), "embedding")),
-        chunks.where(has_direction("embedding")).select(*CHUNK_KEY, "embedding"),
+        chunks.where(has_direction("embedding")).select(*CHUNK_KEY, "chunk_text", "embedding"),
         within=[],
         query_ids=["sample_key"],
         item_ids=CHUNK_KEY,
+        carry=["chunk_text"],
         scorer=cosine,
         count=count,
     ).withColumnsRenamed({"rank": "chunk_rank", "score": "similarity"})
 
 
-def attach_context(
-    rows: DataFrame, key: str, matches: DataFrame, chunks: DataFrame, chunk_key: Sequence[str]
-) -> DataFrame:
+def attach_context(rows: DataFrame, key: str, matches: DataFrame, chunk_key: Sequence[str]) -> DataFrame:
     """Add the ids of each row's matches as ``chunks`` and their texts as ``context``, best first."""
     hit = F.struct("chunk_rank", F.struct(*chunk_key).alias("id"), "chunk_text")
     found = (
-        matches.join(chunks.select(*chunk_key, "chunk_text"), list(chunk_key))
-        .groupBy(key)
+        matches.groupBy(key)
         .agg(F.sort_array(F.collect_list(hit)).alias("hits"))
         .select(
             key,
@@ -62,7 +60,7 @@ def incident_evidence(
     """Incidents with the runbook context for their ``log_sample``."""
     matches = match_samples(incidents, chunks, embedder, count)
     keyed = incidents.select("*", sample_key())
-    return attach_context(keyed, "sample_key", matches, chunks, CHUNK_KEY).drop("sample_key")
+    return attach_context(keyed, "sample_key", matches, CHUNK_KEY).drop("sample_key")
 
 
 def request_evidence(
@@ -75,5 +73,5 @@ def request_evidence(
     """Requests that bring their own search vector, with their ``log_sample`` and context."""
     matches = vector_matches(requests, chunks, dimensions, count)
     sampled = requests.withColumn("log_sample", message_sample("messages", sample_size))
-    slim = sampled.drop("messages", "embedding")
-    return attach_context(slim, "request_id", matches, chunks, ["chunk_id"])
+    quoted = matches.join(chunks.select("chunk_id", "chunk_text"), "chunk_id")
+    return attach_context(sampled.drop("messages", "embedding"), "request_id", quoted, ["chunk_id"])

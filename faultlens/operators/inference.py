@@ -16,9 +16,7 @@ def _throttled(rows: DataFrame, model: Embedder | Writer) -> DataFrame:
     return rows.repartition(model.max_concurrent_calls) if model.max_concurrent_calls else rows
 
 
-def embed(rows: DataFrame, text: Column | str, model: Embedder, name: str = "embedding") -> DataFrame:
-    """Add the vector of each text. A null text is not shown to the model and has a null vector."""
-
+def _embedding(text: Column | str, model: Embedder) -> Column:
     @F.arrow_udf("array<float>")
     def vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode, step = model.load(), model.texts_per_call
@@ -32,7 +30,33 @@ def embed(rows: DataFrame, text: Column | str, model: Embedder, name: str = "emb
             yield from_matrix(matrix).take(coded.indices)
 
     # Marking a call as non-deterministic keeps the optimizer from copying it into a filter.
-    return _throttled(rows, model).withColumn(name, vectors.asNondeterministic()(text))
+    return vectors.asNondeterministic()(text)
+
+
+def embed(rows: DataFrame, text: Column | str, model: Embedder) -> DataFrame:
+    """Add the ``embedding`` of each text. A null text is not shown to the model and has none."""
+    return _throttled(rows, model).withColumn("embedding", _embedding(text, model))
+
+
+def embed_sparse(rows: DataFrame, text: Column | str, model: Embedder) -> DataFrame:
+    """One row per non-zero ``slot`` of each text's embedding, with its ``weight`` at unit length."""
+
+    @F.arrow_udf("array<struct<slot: int, weight: double>>")
+    def entries(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for vectors in batches:
+            values = vectors.flatten().to_numpy()
+            kept = np.flatnonzero(values)
+            starts = np.append(0, np.cumsum(vectors.value_lengths().fill_null(0)))
+            owners = np.searchsorted(starts, kept, side="right") - 1
+            weights = values[kept].astype(np.float64)
+            weights /= np.sqrt(np.bincount(owners, weights**2))[owners]
+            slots = (kept - starts[owners]).astype(np.int32)
+            pairs = pa.StructArray.from_arrays([slots, weights], ["slot", "weight"])
+            yield pa.ListArray.from_arrays(np.searchsorted(kept, starts), pairs)
+
+    # Nested calls run in one Python worker, so the dense vectors never reach the JVM.
+    listed = _throttled(rows, model).withColumn("entries", entries(_embedding(text, model)))
+    return listed.select(*rows.columns, F.inline("entries"))
 
 
 def generate(rows: DataFrame, prompt: Column | str, model: Writer) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultlens.functions.json_objects import as_int, is_absent, with_json_object
-from faultlens.functions.times import wire_time
 
 EVENT_COLUMNS = ("event_time", "user_id", "event_type", "status_code", "error_message")
 
@@ -13,6 +12,13 @@ PAYLOAD_SCHEMA = (
     "timestamp string, user_id string, event_type string, status_code int, error_message string"
 )
 
+# How messages are written: nulls spelled out, times in UTC with six fraction digits and no zone.
+WIRE_FORMAT = {
+    "ignoreNullFields": "false",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 # Read as a variant, a status of the wrong type cannot spoil the other members.
 _LENIENT_SCHEMA = PAYLOAD_SCHEMA.replace("status_code int", "status_code variant")
 
@@ -70,7 +76,6 @@ def payload_bytes() -> Column:
 
 
 def encode_events(events: DataFrame) -> DataFrame:
-    """One ``payload`` per event: a one-line JSON object that spells out nulls and microseconds."""
-    members = F.struct(wire_time("event_time").alias("timestamp"), *EVENT_COLUMNS[1:])
-    payload = F.to_json(members, {"ignoreNullFields": "false"})
-    return events.select(payload.cast("binary").alias("payload"))
+    """One ``payload`` per event: a one-line JSON object with the five members."""
+    members = F.struct(F.col("event_time").alias("timestamp"), *EVENT_COLUMNS[1:])
+    return events.select(F.to_json(members, WIRE_FORMAT).cast("binary").alias("payload"))

@@ -20,11 +20,12 @@ SECTION_LABELS = {
 def sections(runbooks: DataFrame) -> DataFrame:
     """One row per ``## `` section, with its heading and the first line under each label."""
 
-    def first_line(text: Column) -> Column:
-        return F.btrim(F.substring_index(text, "\n", 1), F.lit(" \t\r"))
+    def trimmed(text: Column) -> Column:
+        return F.btrim(text, F.lit(" \t\r"))
 
     def field(label: str) -> Column:
-        return first_line(F.get(F.split("section", rf"\n\Q{label}\E", 2), 1))
+        rest = F.regexp_extract("section", rf"\n\Q{label}\E([^\n]*)", 1)
+        return F.when(F.col("section").contains(f"\n{label}"), trimmed(rest))
 
     parts = F.split(F.concat(F.lit("\n"), "body"), r"\n## ")
     return (
@@ -33,7 +34,7 @@ def sections(runbooks: DataFrame) -> DataFrame:
         .select(
             "doc_id",
             (F.col("place") - 1).alias("section_no"),
-            first_line(F.col("section")).alias("heading"),
+            trimmed(F.substring_index("section", "\n", 1)).alias("heading"),
             *[field(label).alias(name) for name, label in SECTION_LABELS.items()],
         )
     )

@@ -4,21 +4,15 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultlens.functions.json_objects import as_string, with_json_object
-from faultlens.functions.text import message_sample, tokens
 from faultlens.functions.vectors import is_usable, to_unit_matrix
+from faultlens.operators.keywords import keyword_matches
 from faultlens.operators.ranking import top_per_key
 from faultlens.operators.tiles import TILE_ROWS, best_matches
-from faultlens.rule import CONTEXT_CHUNKS, SAMPLE_SIZE
-from faultlens.sources.scratch import materialize
-
-# BM25's usual saturation and length weights (Robertson and Zaragoza, 2009).
-BM25_K1 = 1.2
-BM25_B = 0.75
+from faultlens.rule import CONTEXT_CHUNKS
 
 # The constant of reciprocal rank fusion (Cormack et al., 2009).
 FUSION_OFFSET = 60
@@ -98,98 +92,20 @@ def earlier_matches(
     past = requests.withColumnsRenamed(
         {"request_id": "past_request_id", "blamed_service": "past_service"}
     )
-    past_ids = ["past_request_id", "past_service"]
+    match = ["past_request_id", "past_service"]
     matches = best_matches(
         searchable(requests, dimensions, "collection_name", "raised_at", "request_id"),
-        searchable(past, dimensions, "collection_name", "raised_at", *past_ids),
+        searchable(past, dimensions, "collection_name", "raised_at", *match),
         within=["collection_name"],
         query_ids=["request_id"],
-        item_ids=past_ids,
+        item_ids=["past_request_id"],
+        carry=["past_service"],
         scorer=cosine_with_the_past,
         count=count,
         tile_rows=tile_rows,
     )
     named = matches.withColumnsRenamed({"rank": "match_rank", "score": "similarity"})
-    return named.select("request_id", "match_rank", *past_ids, "similarity")
-
-
-def keyword_matches(
-    requests: DataFrame,
-    chunks: DataFrame,
-    count: int = CONTEXT_CHUNKS,
-    sample_size: int = SAMPLE_SIZE,
-    tile_rows: int = TILE_ROWS,
-) -> DataFrame:
-    """The chunks of each request's collection that score highest by BM25 for its error sample.
-
-    Joining requests to chunks by term would pair nearly all of them through the common words.
-    Instead each request takes the weights of its terms along, and the sums are formed in tiles.
-    """
-    texts = chunks.where(F.col("chunk_text").isNotNull()).select(
-        "collection_name", "chunk_id", tokens("chunk_text").alias("tokens")
-    )
-    matches = best_matches(
-        materialize(_weighted_terms(requests, texts, sample_size)),
-        texts,
-        within=["collection_name"],
-        query_ids=["request_id"],
-        item_ids=["chunk_id"],
-        scorer=_bm25,
-        count=count,
-        tile_rows=tile_rows,
-    )
-    return matches.select("request_id", F.col("rank").alias("chunk_rank"), "chunk_id", "score")
-
-
-def _weighted_terms(requests: DataFrame, texts: DataFrame, sample_size: int) -> DataFrame:
-    """Per request: the ``terms`` that its collection knows, with their inverse frequency."""
-    corpus = texts.groupBy("collection_name").agg(
-        F.count("*").alias("chunk_count"), F.avg(F.size("tokens")).alias("mean_length")
-    )
-    vocabulary = (
-        texts.select("collection_name", F.explode(F.array_distinct("tokens")).alias("term"))
-        .groupBy("collection_name", "term")
-        .agg(F.count("*").alias("holders"))
-    )
-    words = F.array_distinct(tokens(message_sample("messages", sample_size)))
-    rarity = F.log(1 + (F.col("chunk_count") - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
-    return (
-        requests.select("collection_name", "request_id", F.explode(words).alias("term"))
-        .join(vocabulary.join(corpus, "collection_name"), ["collection_name", "term"])
-        .groupBy("collection_name", "request_id")
-        .agg(
-            F.max("mean_length").alias("mean_length"),
-            F.sort_array(F.collect_list(F.struct("term", rarity.alias("rarity")))).alias("terms"),
-        )
-    )
-
-
-def _bm25(queries: pa.Table, items: pa.Table) -> Callable[[slice], np.ndarray]:
-    """The scorer for ``_weighted_terms`` and tokenized chunks, through the tile's posting lists."""
-    terms = pc.list_flatten(queries["terms"]).combine_chunks()
-    coded = terms.field("term").dictionary_encode()
-    asked, rarity = coded.indices.to_numpy(), terms.field("rarity").to_numpy()
-    first_term = np.append(0, np.cumsum(pc.list_value_length(queries["terms"])))
-
-    size = len(items)
-    lengths = pc.list_value_length(items["tokens"]).to_numpy()
-    codes = pc.index_in(pc.list_flatten(items["tokens"]), coded.dictionary).fill_null(-1).to_numpy()
-    uses = codes.astype(np.int64) * size + np.repeat(np.arange(size), lengths)
-    postings, frequency = np.unique(uses[codes >= 0], return_counts=True)
-    holder = postings % size
-    stretch = 1 - BM25_B + BM25_B * lengths[holder] / queries["mean_length"][0].as_py()
-    strength = (BM25_K1 + 1) * frequency / (frequency + BM25_K1 * stretch)
-    first_posting = np.searchsorted(postings, np.arange(len(coded.dictionary) + 1) * size)
-
-    def score(band: slice) -> np.ndarray:
-        sums = np.zeros((band.stop - band.start, size))
-        for query, row in enumerate(sums, band.start):
-            for term in range(first_term[query], first_term[query + 1]):
-                found = slice(first_posting[asked[term]], first_posting[asked[term] + 1])
-                row[holder[found]] += rarity[term] * strength[found]
-        return np.where(sums > 0, sums, -np.inf)
-
-    return score
+    return named.select("request_id", "match_rank", *match, "similarity")
 
 
 def fused_matches(

@@ -1,25 +1,29 @@
 """Exact search between two tables, one bounded tile at a time.
 
 Within each group, both sides are cut into slices of about ``TILE_ROWS``, and a task gets one slice
-of each. It scores them as a matrix and emits only the winners. Pairs never become rows, nothing is
-broadcast, and a group with a third of all rows just makes more tiles.
+of each. It scores them as a matrix and emits only the winners. Pairs never become rows, and a group
+with a third of all rows just makes more tiles.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from faultlens.operators.ranking import top_per_key
+from faultlens.sources.scratch import materialize
 
 TILE_ROWS = 8_192
 
 # A tile is scored in bands of about this many pairs, which fit in a processor's cache.
-_BAND_PAIRS = 1 << 19
+_BAND_PAIRS = 1 << 20
 
+_MAX_BROADCAST_BYTES = 32 << 20
+
+Work = Callable[[pa.Table, pa.Table], pa.Table]
 Scorer = Callable[[pa.Table, pa.Table], Callable[[slice], np.ndarray]]
 
 
@@ -37,34 +41,32 @@ def map_tiles(
     left: DataFrame,
     right: DataFrame | None,
     keys: Sequence[str],
-    work: Callable[[pa.Table, pa.Table], pa.Table],
+    work: Work,
     schema: StructType | str,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Call ``work`` so that every left row meets every right row with the same keys exactly once.
 
-    Without ``right``, the left rows meet each other, and mirrored tiles are skipped. Both sides
-    are read twice, first to size the groups.
+    Without ``right``, the left rows meet each other, and mirrored tiles are skipped. Without keys,
+    a left side that proves small is sent to the right side, which is then not shuffled at all.
+    Either side may be read twice, first to learn its size.
     """
+    if not keys and right is not None:
+        head = left.limit(tile_rows + 1).toArrow()
+        if len(head) <= tile_rows and head.nbytes <= _MAX_BROADCAST_BYTES:
+            return _map_batches(head, right, work, schema)
+
     sides = {"left": left, "right": left if right is None else right}
-    members = [rows.select(*keys, F.lit(side).alias("side")) for side, rows in sides.items()]
-    slices = [
-        F.ceil(F.count_if(F.col("side") == side) / tile_rows).alias(f"{side}_slices")
-        for side in sides
-    ]
-    grid = members[0].unionByName(members[1]).groupBy(*keys).agg(*slices)
-    if keys:
-        sized = {side: rows.join(grid, list(keys)) for side, rows in sides.items()}
-    else:
-        shape = {name: F.lit(count).cast("bigint") for name, count in grid.first().asDict().items()}
-        sized = {side: rows.withColumns(shape) for side, rows in sides.items()}
+    sized = _with_slice_counts(sides, keys, tile_rows)
 
-    def tiled(side: str, other: str):
+    def tiled(side: str, other: str) -> GroupedData:
         columns = sides[side].columns
         own_slice = F.pmod(F.xxhash64(*columns), F.col(f"{side}_slices"))
-        other_slices = F.sequence(F.lit(0).cast("bigint"), F.col(f"{other}_slices") - 1)
-        copies = sized[side].where(F.least("left_slices", "right_slices") > 0).select(
-            *columns, own_slice.alias(f"{side}_slice"), F.explode(other_slices).alias(f"{other}_slice")
+        other_slices = F.explode(F.sequence(F.lit(0), F.col(f"{other}_slices") - 1))
+        copies = (
+            sized[side]
+            .where(F.least("left_slices", "right_slices") > 0)
+            .select(*columns, own_slice.alias(f"{side}_slice"), other_slices.alias(f"{other}_slice"))
         )
         if right is None:
             copies = copies.where(F.col("left_slice") <= F.col("right_slice"))
@@ -74,6 +76,28 @@ def map_tiles(
     return tiled("left", "right").cogroup(tiled("right", "left")).applyInArrow(work, schema)
 
 
+def _map_batches(left: pa.Table, right: DataFrame, work: Work, schema: StructType | str) -> DataFrame:
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from work(left, pa.Table.from_batches([batch])).to_batches()
+
+    return right.mapInArrow(each, schema)
+
+
+def _with_slice_counts(
+    sides: Mapping[str, DataFrame], keys: Sequence[str], tile_rows: int
+) -> dict[str, DataFrame]:
+    """Add ``left_slices`` and ``right_slices`` of its group to every row of both sides."""
+    members = [rows.select(*keys, F.lit(side).alias("side")) for side, rows in sides.items()]
+    slices = [F.ceil(F.count_if(F.col("side") == side) / tile_rows).alias(f"{side}_slices") for side in sides]
+    grid = DataFrame.unionByName(*members).groupBy(*keys).agg(*slices)
+    if keys:
+        grid = materialize(grid)
+        return {side: rows.join(grid, list(keys)) for side, rows in sides.items()}
+    shape = {name: F.lit(count).cast("bigint") for name, count in grid.first().asDict().items()}
+    return {side: rows.withColumns(shape) for side, rows in sides.items()}
+
+
 def best_matches(
     queries: DataFrame,
     items: DataFrame,
@@ -83,13 +107,15 @@ def best_matches(
     item_ids: Sequence[str],
     scorer: Scorer,
     count: int,
+    carry: Sequence[str] = (),
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """The ``count`` best items of each query's group, as both ids, ``score`` and ``rank``.
 
     ``scorer(queries, items)`` prepares a tile and returns a function from a slice of its queries
     to their scores for all items, with minus infinity where an item is no candidate. Scores are
-    compared to 6 decimals, and the lower ``item_ids`` win a tie.
+    compared to 6 decimals, and the lower ``item_ids`` win a tie. ``carry`` names further columns
+    of the items to return.
     """
 
     def winners(tile_queries: pa.Table, tile_items: pa.Table) -> pa.Table:
@@ -103,11 +129,11 @@ def best_matches(
                 picks[band], scores[band] = _best_columns(score(band), places)
         found = scores > -np.inf
         asked = tile_queries.select(query_ids).take(np.nonzero(found)[0])
-        matched = ordered.select(item_ids).take(picks[found])
+        matched = ordered.select([*item_ids, *carry]).take(picks[found])
         columns = [*asked.columns, *matched.columns, scores[found], millionths(scores[found])]
-        return pa.table(columns, names=[*query_ids, *item_ids, "score", "rounded"])
+        return pa.table(columns, names=[*query_ids, *item_ids, *carry, "score", "rounded"])
 
-    ids = [*queries.select(*query_ids).schema, *items.select(*item_ids).schema]
+    ids = [*queries.select(*query_ids).schema, *items.select(*item_ids, *carry).schema]
     schema = StructType(ids).add("score", "double").add("rounded", "double").toNullable()
     candidates = map_tiles(queries, items, within, winners, schema, tile_rows)
     order = [F.desc("rounded"), *item_ids]
@@ -115,13 +141,23 @@ def best_matches(
 
 
 def _best_columns(scores: np.ndarray, places: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per row, the best columns and their scores; the first column wins a tie."""
-    rows = np.arange(len(scores))
-    rounded = millionths(scores)
-    picks, picked = [], []
+    """Per row, the columns that are best to 6 decimals, and their scores; the first wins a tie."""
+    picks = _greatest(scores, min(places + 1, scores.shape[1]))
+    # Rounding costs more than searching, and matters only where the runner-up ties with a winner.
+    edge = millionths(np.take_along_axis(scores, picks[:, [places - 1, -1]], axis=1))
+    is_close = edge[:, 0] == edge[:, 1]
+    picks = picks[:, :places]
+    picks[is_close] = _greatest(millionths(scores[is_close]), places)
+    return picks, np.where(picks < 0, -np.inf, np.take_along_axis(scores, picks, axis=1))
+
+
+def _greatest(values: np.ndarray, places: int) -> np.ndarray:
+    """Per row, the columns of the greatest values; -1 once only minus infinity is left."""
+    rows, taken = np.arange(len(values)), []
     for _ in range(places):
-        best = rounded.argmax(axis=1)
-        picks.append(best)
-        picked.append(scores[rows, best])
-        rounded[rows, best] = scores[rows, best] = -np.inf
-    return np.column_stack(picks), np.column_stack(picked)
+        best = values.argmax(axis=1)
+        taken.append((best, values[rows, best]))
+        values[rows, best] = -np.inf
+    for best, value in reversed(taken):
+        values[rows, best] = value
+    return np.column_stack([np.where(value > -np.inf, best, -1) for best, value in taken])

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultlens.functions.text import known_user
@@ -11,6 +11,14 @@ from faultlens.operators.detection import error_counts, error_rate, timed
 from faultlens.operators.metrics import at_grains
 from faultlens.rule import STANDARD_RULE, WINDOW, AlertRule
 
+# Every task emits a sketch for its bucket. They are merged in this many lanes first, so that no
+# single task has to merge all those of a busy bucket.
+_MERGE_LANES = 64
+
+
+def _merge_lane() -> Column:
+    return F.pmod(F.spark_partition_id(), F.lit(_MERGE_LANES))
+
 
 def status_counts(events: DataFrame, window: timedelta | None = WINDOW) -> DataFrame:
     """Events per window and status, on a table or a stream; per exact timestamp without a window."""
@@ -57,7 +65,7 @@ def estimate_users(
     user = known_user()
     hours = (
         timed(events)
-        .groupBy(floor_time("event_time", HOUR).alias("hour_start"))
+        .groupBy(floor_time("event_time", HOUR).alias("hour_start"), _merge_lane())
         .agg(
             F.count("*").alias("event_count"),
             F.hll_sketch_agg(user, precision).alias("active_users"),
@@ -84,11 +92,15 @@ def frequent_errors(
     sized to keep that below a quarter of ``share``, and messages are reported from three quarters.
     """
     reported, counters = round(2 / share), round(40 / share)
-    leaders = F.call_function("approx_top_k", "error_message", F.lit(reported), F.lit(counters))
+    sketch = F.call_function("approx_top_k_accumulate", "error_message", F.lit(counters))
+    merged = F.call_function("approx_top_k_combine", "sketch", F.lit(counters))
+    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(reported))
     return (
         events.where(rule.is_error())
-        .groupBy(utc_date("received_at").alias("received_date"))
-        .agg(leaders.alias("leaders"), F.count("*").alias("day_errors"))
+        .groupBy(utc_date("received_at").alias("received_date"), _merge_lane())
+        .agg(sketch.alias("sketch"), F.count("*").alias("errors"))
+        .groupBy("received_date")
+        .agg(leaders.alias("leaders"), F.sum("errors").alias("day_errors"))
         .select(
             "received_date",
             F.inline("leaders").alias("error_message", "estimated_count"),

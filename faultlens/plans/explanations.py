@@ -14,7 +14,7 @@ from faultlens.operators.inference import generate
 from faultlens.plans.incidents import incident_samples
 from faultlens.plans.retrieval import requests_and_chunks
 from faultlens.rule import DEFAULT_COLLECTION
-from faultlens.sources.inputs import STORED_DIMENSIONS, load
+from faultlens.sources.inputs import STORED_DIMENSIONS, load_spread
 from faultlens.sources.knowledge import KnowledgeBase
 from faultlens.sources.scratch import materialize, scratch_path
 
@@ -29,7 +29,7 @@ def incident_runbook_matches(
     """From logs and runbook text alone, the two chunks that best match each incident's sample."""
     embedder = embedder or configured_embedder(spark)
     base = KnowledgeBase(spark, scratch_path(spark, "knowledge"))
-    load_documents(base, load(spark, data_dir, "runbooks"), embedder, only=collection)
+    load_documents(base, load_spread(spark, data_dir, "runbooks"), embedder, only=collection)
     incidents = materialize(incident_samples(spark, data_dir))
     matches = evidence.match_samples(incidents, base.collection(collection, embedder), embedder)
     return (

@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultlens.functions.vectors import euclidean_length
 from faultlens.jobs import knowledge_base
 from faultlens.models.base import Embedder
 from faultlens.models.served import configured_embedder
 from faultlens.operators import runbooks
 from faultlens.operators.chunking import chunk_documents
-from faultlens.operators.inference import embed
+from faultlens.operators.inference import embed_sparse
 from faultlens.rule import DEFAULT_COLLECTION, STANDARD_RULE
-from faultlens.sources.inputs import STORED_DIMENSIONS, load
+from faultlens.sources.inputs import STORED_DIMENSIONS, load, load_spread
 from faultlens.sources.knowledge import KnowledgeBase
 from faultlens.sources.scratch import scratch_path
 
@@ -20,7 +19,7 @@ _OUTSIDE_MODEL = "imported"
 
 def chunk_runbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runbooks in overlapping chunks that are short enough to embed and to quote."""
-    return chunk_documents(load(spark, data_dir, "runbooks").select("doc_id", "body"))
+    return chunk_documents(load_spread(spark, data_dir, "runbooks").select("doc_id", "body"))
 
 
 def embed_error_messages(
@@ -29,13 +28,7 @@ def embed_error_messages(
     """The unit-length embedding of each distinct error message, as one row per non-zero slot."""
     errors = load(spark, data_dir, "service_logs").where(STANDARD_RULE.is_error())
     messages = errors.select("error_message").distinct()
-    return (
-        embed(messages, "error_message", embedder or configured_embedder(spark))
-        .withColumn("length", euclidean_length(F.array_remove("embedding", F.lit(0).cast("float"))))
-        .select("error_message", "length", F.posexplode("embedding").alias("slot", "value"))
-        .where(F.col("value") != 0)
-        .select("error_message", "slot", (F.col("value") / F.col("length")).alias("weight"))
-    )
+    return embed_sparse(messages, "error_message", embedder or configured_embedder(spark))
 
 
 def replace_collection(
@@ -49,7 +42,7 @@ def replace_collection(
     base = KnowledgeBase(spark, scratch_path(spark, "knowledge"))
     knowledge_base.import_vectors(base, load(spark, data_dir, "chunk_vectors"), _OUTSIDE_MODEL)
     embedder = embedder or configured_embedder(spark)
-    knowledge_base.load_documents(base, load(spark, data_dir, "runbooks"), embedder, only=collection)
+    knowledge_base.load_documents(base, load_spread(spark, data_dir, "runbooks"), embedder, only=collection)
     return base.chunks().groupBy("collection_name").agg(
         F.count("*").alias("chunk_count"),
         F.count_if(F.col("model_name") == _OUTSIDE_MODEL).alias("old_chunks"),
@@ -63,7 +56,7 @@ def update_knowledge_base(
     """Build the knowledge base, merge the edits in, and show which chunks kept their vectors."""
     embedder = embedder or configured_embedder(spark)
     base = KnowledgeBase(spark, scratch_path(spark, "knowledge"))
-    knowledge_base.load_documents(base, load(spark, data_dir, "runbooks"), embedder)
+    knowledge_base.load_documents(base, load_spread(spark, data_dir, "runbooks"), embedder)
     knowledge_base.apply_edits(base, load(spark, data_dir, "runbook_edits"), embedder)
     is_reused = F.col("embedded_for_edit").isNull().alias("is_reused")
     return base.chunks().select("doc_id", "chunk_no", "collection_name", "chunk_text", is_reused)
@@ -76,9 +69,9 @@ def vector_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def runbook_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runbooks as a table of past incidents and service notes."""
-    return runbooks.sections(load(spark, data_dir, "runbooks"))
+    return runbooks.sections(load_spread(spark, data_dir, "runbooks"))
 
 
 def runbook_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which kinds of error the runbooks cite, and which frequent ones they leave unexplained."""
-    return runbooks.coverage(load(spark, data_dir, "service_logs"), load(spark, data_dir, "runbooks"))
+    return runbooks.coverage(load(spark, data_dir, "service_logs"), load_spread(spark, data_dir, "runbooks"))

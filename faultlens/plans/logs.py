@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from faultlens.jobs import ingest
 from faultlens.operators import delivery, detection, messages, traffic
-from faultlens.sources.inputs import load
+from faultlens.sources.inputs import load, load_spread
 from faultlens.sources.scratch import scratch_path
 from faultlens.sources.topics import FolderTopic, Topic
 
 
 def decode_log_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw message as a typed event, with the unreadable ones flagged instead of dropped."""
-    decoded = messages.decode_messages(load(spark, data_dir, "log_messages"))
+    decoded = messages.decode_messages(load_spread(spark, data_dir, "log_messages"))
     return decoded.select("partition_id", "msg_offset", *messages.EVENT_COLUMNS, "is_corrupt")
 
 
@@ -34,7 +34,7 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort raw messages into typed events and a quarantine, and list the quarantine for repair."""
     events = ingest.events_table(spark, scratch_path(spark, "events"))
     quarantine = ingest.quarantine_table(spark, scratch_path(spark, "quarantine"))
-    ingest.validate_messages(load(spark, data_dir, "log_messages"), events, quarantine)
+    ingest.validate_messages(load_spread(spark, data_dir, "log_messages"), events, quarantine)
     size = messages.payload_bytes().alias("payload_bytes")
     return quarantine.read().select("partition_id", "msg_offset", "received_at", "reason", size)
 

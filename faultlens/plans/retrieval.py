@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultlens.operators import cells, families, search
+from faultlens.operators import cells, families, keywords, search
 from faultlens.sources.inputs import STORED_DIMENSIONS, load
 
 
@@ -27,7 +27,7 @@ def approx_nearest_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two chunks that best match the words of each request's errors; no model is needed."""
-    return search.keyword_matches(*requests_and_chunks(spark, data_dir))
+    return keywords.keyword_matches(*requests_and_chunks(spark, data_dir))
 
 
 def hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from faultlens.jobs.knowledge_base import load_documents
 from faultlens.models.served import configured_embedder, configured_writer
 from faultlens.operators.metrics import current_counts
-from faultlens.sources.inputs import load
+from faultlens.sources.inputs import load, load_spread
 from faultlens.sources.knowledge import KnowledgeBase
 from faultlens.sources.replay import PIECES, Replay
 from faultlens.sources.scratch import scratch_path
@@ -54,7 +54,7 @@ def monitor_log_stream(spark: SparkSession, data_dir: str, *, deliveries: int =
         writer=configured_writer(spark),
     )
     base = KnowledgeBase(spark, settings.knowledge_base)
-    load_documents(base, load(spark, data_dir, "runbooks"), settings.embedder, only=settings.collection)
+    load_documents(base, load_spread(spark, data_dir, "runbooks"), settings.embedder, only=settings.collection)
     with Replay(_messages(spark, data_dir), "received_at", deliveries, close_windows=True) as replay:
         replay.deliver()
         monitor.run_monitor(streaming_session(spark, replay.width), replay, settings, _catch_up(spark))
@@ -176,7 +176,7 @@ def stream_runbook_sync(spark: SparkSession, data_dir: str, *, deliveries: int =
     """Keep the knowledge base current from the edits as they come; list its documents afterwards."""
     embedder = configured_embedder(spark)
     base = KnowledgeBase(spark, scratch_path(spark, "knowledge"))
-    load_documents(base, load(spark, data_dir, "runbooks"), embedder)
+    load_documents(base, load_spread(spark, data_dir, "runbooks"), embedder)
     stored = load(spark, data_dir, "runbook_edits")
     with _replayed(stored, deliveries, "edit_id", close_windows=False) as edits:
         supervise([live_tables.start_runbook_sync(edits, base, embedder, _catch_up(spark))])

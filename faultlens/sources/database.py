@@ -92,7 +92,7 @@ def open_database(spark: SparkSession) -> Iterator[Database]:
     java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     url = f"jdbc:derby:memory:faultlens{uuid.uuid4().hex}"
     try:
-        yield Database(f"{url};create=true")
+        yield Database(f"{url};create=true", connections=1)
     finally:
         try:
             java.sql.DriverManager.getConnection(f"{url};drop=true")

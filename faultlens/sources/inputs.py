@@ -52,6 +52,17 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table(spark, f"{data_dir}/{table}.parquet", table)
 
 
+def load_spread(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Like ``load``, for work that costs far more per row than reading does.
+
+    Spark splits a scan by compressed size, which leaves most cores idle on a small table of text.
+    Such a table is spread out; one with enough splits is never shuffled.
+    """
+    rows = load(spark, data_dir, table)
+    splits, cores = rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
+    return rows.repartition(min(cores, 8 * splits)) if 0 < 2 * splits <= cores else rows
+
+
 def load_or_empty(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Like ``load``, but a table that does not exist yet has no rows. Other failures are raised."""
     if Folder(spark, data_dir).exists(f"{table}.parquet"):

@@ -1,5 +1,6 @@
 """Partitioned Parquet tables that jobs append to, replace in part, and merge into."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,10 +42,12 @@ class ParquetTable:
         return stored.where(F.col(self.schema.names[0]).isNotNull()).select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
+        self._finish_rewrites()
         self._write(rows, "append")
 
     def replace_partitions(self, rows: DataFrame, also: DataFrame | None = None) -> None:
         """Replace the partitions that ``rows`` fall in, and empty the others named in ``also``."""
+        self._finish_rewrites()
         self._write(self._with_blanks(rows, also), "overwrite")
 
     def write_batch(self, rows: DataFrame) -> None:
@@ -108,5 +111,11 @@ class ParquetTable:
     def _write(self, rows: DataFrame, mode: str) -> None:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         balanced = self._declared(rows).hint("rebalance", *self.partition_by)
-        writer = balanced.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.partition_by).parquet(self.path)
+        (
+            balanced.write.mode(mode)
+            .option("partitionOverwriteMode", "dynamic")
+            # Under the usual attempt id, an append also commits the files that a dead job left behind.
+            .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+            .partitionBy(*self.partition_by)
+            .parquet(self.path)
+        )

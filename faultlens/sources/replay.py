@@ -3,7 +3,6 @@
 import math
 import time
 from collections.abc import Iterator
-from datetime import UTC, datetime
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,13 +14,17 @@ from faultlens.sources.scratch import run_folder
 
 PIECES = 3
 
-# The time of the record that ends a replay. It moves the watermark past every open window, while
-# its own window never closes.
-END_OF_INPUT = datetime(9999, 12, 31, tzinfo=UTC)
+# The time, in microseconds, of the record that ends a replay: some 100,000 years from now. It moves
+# the watermark past every open window, while its own window never closes.
+END_OF_INPUT = 3 * 10**18
+
+
+def _end_of_input() -> Column:
+    return F.timestamp_micros(F.lit(END_OF_INPUT))
 
 
 def is_end_of_input() -> Column:
-    return F.col("received_at") >= F.lit(END_OF_INPUT)
+    return F.col("received_at") >= _end_of_input()
 
 
 def in_loads(rows: DataFrame, column: str, loads: int = PIECES) -> Iterator[DataFrame]:
@@ -55,12 +58,12 @@ class Replay:
 
         if close_windows:
             times = [field.name for field in rows.schema if field.dataType == TimestampType()]
-            end = spark.range(0, 1, 1, 1).select(*[F.lit(END_OF_INPUT).alias(name) for name in times])
+            end = spark.range(1, numPartitions=1).select(*[_end_of_input().alias(name) for name in times])
             rows = rows.unionByName(end, allowMissingColumns=True)
-        # Sorting by origin as well lets a flood of rows with one value spread over several files.
-        marked = rows.withColumn("_origin", F.spark_partition_id())
-        ordered = marked.repartitionByRange(self.width * deliveries, order_by, "_origin")
-        ordered.drop("_origin").write.parquet(self._held.path)
+        # The second sort key lets a flood of rows with one value, or of copies, spread over many files.
+        salted = rows.withColumn("_salt", F.xxhash64(*rows.columns, F.spark_partition_id()))
+        ordered = salted.repartitionByRange(self.width * deliveries, order_by, "_salt")
+        ordered.drop("_salt").write.parquet(self._held.path)
 
         self._waiting = [name for name in self._held.names() if name.startswith("part-")]
         self._waiting.sort(key=lambda name: int(name.split("-")[1]))

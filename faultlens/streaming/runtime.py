@@ -3,9 +3,11 @@
 import logging
 from collections import Counter
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -38,13 +40,13 @@ def streaming_session(spark: SparkSession, state_partitions: int | None = None)
 
     A checkpoint fixes the number of state partitions at its first run.
     """
-    session = spark.newSession()
-    inherited, chosen = session.conf.getAll, spark.conf.getAll
-    settings = {**STREAM_SETTINGS, **(_LOCAL_SETTINGS if is_local(spark) else {}), **chosen}
+    settings = {**STREAM_SETTINGS, **(_LOCAL_SETTINGS if is_local(spark) else {}), **spark.conf.getAll}
     if state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-    for key, value in settings.items():
-        if inherited.get(key) != value:
+    session = spark.newSession()
+    for key, value in settings.items() - session.conf.getAll.items():
+        # The settings that a session refuses belong to the context, which both sessions share.
+        with suppress(AnalysisException):
             session.conf.set(key, value)
     return session
 
@@ -101,19 +103,18 @@ def supervise(queries: Sequence[StreamingQuery], poll_seconds: float = 1.0) -> C
     Logs, and returns by query name, how many groups of rows were dropped for being late.
     """
     dropped: Counter[str] = Counter()
-    reported = {query.name: -1 for query in queries}
+    reported_until = {query.name: "" for query in queries}
 
     def report(query: StreamingQuery) -> None:
-        latest = query.lastProgress
-        if latest is None or latest.batchId == reported[query.name]:
+        latest, since = query.lastProgress, reported_until[query.name]
+        if latest is None or latest.timestamp == since:
             return
         for progress in query.recentProgress:
-            if progress.batchId > reported[query.name] and progress.numInputRows:
-                reported[query.name] = progress.batchId
-                late = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
-                if late:
-                    dropped[query.name] += late
-                    log.warning("%s, batch %d: dropped %d late groups", query.name, progress.batchId, late)
+            reported_until[query.name] = progress.timestamp
+            late = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+            if late and progress.timestamp > since:
+                dropped[query.name] += late
+                log.warning("%s, batch %d: dropped %d late groups", query.name, progress.batchId, late)
 
     running = list(queries)
     try:

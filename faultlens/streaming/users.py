@@ -1,7 +1,9 @@
 """Follow single events and single users through a stream of typed log events."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,13 +40,30 @@ def start_deduplication(
     cannot be checked and are set aside.
     """
     in_time = arrived_within(memory)
-    unique = on_arrival_clock(events, in_time, memory).select(*EVENT_COLUMNS).dropDuplicates()
+    thinned = _merge_nearby_copies(events.where(in_time))
+    unique = on_arrival_clock(thinned, in_time, memory).dropDuplicates()
     return [
         run.append(unique, "unique_events", events_path),
         run.append(events.where(~in_time), "unchecked_events", aside_path),
     ]
 
 
+def _merge_nearby_copies(events: DataFrame) -> DataFrame:
+    """Merge the copies within each Arrow batch, so that a flood of them is not sent to one task.
+
+    Unlike an aggregation, ``dropDuplicates`` on a stream has no step before its shuffle.
+    """
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(EVENT_COLUMNS, use_threads=False)
+            merged = groups.aggregate([("received_at", "max")])
+            yield from merged.rename_columns(batch.schema.names).to_batches()
+
+    slim = events.select(*EVENT_COLUMNS, "received_at")
+    return slim.mapInArrow(merge, slim.schema)
+
+
 def failed_sessions(
     events: DataFrame,
     rule: AlertRule = STANDARD_RULE,

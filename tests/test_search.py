@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from faultlens.operators import cells, families, search
+from faultlens.operators import cells, families, keywords, search
 from faultlens.operators.runbooks import audit_vectors
 from faultlens.plans import retrieval
 from faultlens.plans.shared_sql import IS_USABLE
@@ -98,7 +98,7 @@ def test_keyword_matches_equal_brute_force(spark, tile_rows):
         expected += [(number, *match) for match in ranked(scores, 2)]
     asked = frame(spark, "explain_requests", [request(n, messages=m) for n, m in enumerate(samples)])
     stored = [*[chunk(n, text=text) for n, text in enumerate(texts)], chunk(90), chunk(91, None, "other", "pool")]
-    found = search.keyword_matches(asked, frame(spark, "chunk_vectors", stored), tile_rows=tile_rows)
+    found = keywords.keyword_matches(asked, frame(spark, "chunk_vectors", stored), tile_rows=tile_rows)
     assert_same_rows(tuples(found), expected)
 
 

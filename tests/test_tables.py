@@ -81,6 +81,14 @@ def test_the_archive_holds_each_alert_once_under_its_least_id(spark, tmp_path):
     assert list(keys) == [2, 6, 7, 8, 10] and len(set(keys.values()) - {None}) == 5
 
 
+def test_an_append_does_not_commit_what_a_dead_job_left_behind(spark, tmp_path):
+    table = parquet_table.ParquetTable(spark, str(tmp_path), "number bigint, day int", ["day"])
+    rows = frame(spark, "number bigint, day int", [(7, 1)])
+    rows.drop("day").write.parquet(str(tmp_path / "_temporary" / "0" / "task_1_0001_m_000000" / "day=1"))
+    table.append(rows)
+    assert tuples(table.read()) == [(7, 1)]
+
+
 def test_a_failed_write_is_raised(spark, tmp_path):
     (tmp_path / "file").touch()
     archive = alerting.alert_archive(spark, str(tmp_path / "file" / "archive"))
