@@ -64,7 +64,9 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def show_dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the recent events per status and the newest alerts."""
-    recent = dashboard.recent_metrics(metrics_table(spark, args.metrics).read(), args.as_of, args.lookback)
+    as_of = args.as_of or datetime.now(UTC)
+    stored = metrics_table(spark, args.metrics).read_since((as_of - args.lookback).date())
+    recent = dashboard.recent_metrics(stored, as_of, args.lookback)
     dashboard.status_series(recent).orderBy("window_start", "stream_id").show(args.lines)
     newest = dashboard.latest_alerts(alerts_table(spark, args.alerts).read())
     newest.select("time_label", "insight_text").show(truncate=False, vertical=True)
@@ -108,7 +110,7 @@ def seconds(text: str) -> timedelta:
 
 def instant(text: str) -> datetime:
     time = datetime.fromisoformat(text)
-    return time if time.tzinfo else time.replace(tzinfo=UTC)
+    return time.astimezone(UTC) if time.tzinfo else time.replace(tzinfo=UTC)
 
 
 def location(text: str) -> Location:

@@ -11,7 +11,7 @@ from faultlens.operators.inference import embed
 from faultlens.operators.ranking import best_per_key
 from faultlens.rule import DEFAULT_COLLECTION
 from faultlens.sources.files import read_documents
-from faultlens.sources.knowledge import KnowledgeBase, collection_key, require_model
+from faultlens.sources.knowledge import KnowledgeBase, require_model
 from faultlens.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -28,10 +28,11 @@ def load_documents(
 
     With ``only``, replace just that collection, even if there is no document for it.
     """
-    emptied = None
-    if only is not None:
-        documents = documents.where(F.col("collection_name") == only)
-        emptied = base.spark.range(1, numPartitions=1).select(collection_key(F.lit(only)))
+    if only is None:
+        shelves = base.read().select("collection_name", "shelf").distinct()
+        replaced = shelves.join(documents.select("collection_name").distinct(), "collection_name")
+    else:
+        documents, replaced = documents.where(F.col("collection_name") == only), base.rows_of(only)
     versions = documents.select(
         "doc_id",
         "collection_name",
@@ -40,10 +41,10 @@ def load_documents(
         F.col("modified_at").alias("version_time"),
         F.lit(False).alias("is_deleted"),
         F.lit(embedder.name).alias("model_name"),
-        collection_key(),
+        base.shelf(),
     )
     chunks = chunk_documents(versions, chunker, keep_empty=True)
-    base.replace_partitions(_padded(base, embed(chunks, "chunk_text", embedder)), also=emptied)
+    base.replace_partitions(_padded(base, embed(chunks, "chunk_text", embedder)), also=replaced)
 
 
 def load_folder(
@@ -79,7 +80,7 @@ def import_vectors(base: KnowledgeBase, chunks: DataFrame, model_name: str) -> N
         F.col("chunk_id").alias("doc_id"),
         F.lit(0).alias("chunk_no"),
         F.lit(model_name).alias("model_name"),
-        collection_key(),
+        base.shelf(),
     )
     base.replace_partitions(_padded(base, rows))
 
@@ -90,18 +91,18 @@ def apply_edits(
     """Merge new, changed, moved and deleted documents in, embedding only text that is new.
 
     An edit counts only if it is newer than the stored version, so edits may come in any order
-    and any number of times. Collections without such an edit are not rewritten.
+    and any number of times. Shelves without such an edit are not rewritten.
     """
-    changes = materialize(_newer_than_stored(base.read_for_rewrite(), edits))
+    changes = materialize(_newer_than_stored(base.read_for_rewrite(), edits).select("*", base.shelf()))
     if changes.isEmpty():
         return
-    keys = F.array_compact(F.array("collection_key", "former_key"))
-    touched = changes.select(F.explode(keys).alias("collection_key"))
+    shelves = F.array_compact(F.array("shelf", "former_shelf"))
+    touched = changes.select(F.explode(shelves).alias("shelf"))
     stored = base.read_for_rewrite(touched)
     require_model(stored, embedder)
 
-    home = ["doc_id", "collection_key"]
-    outdated = changes.select("doc_id", F.col("former_key").alias("collection_key"))
+    home = ["doc_id", "shelf"]
+    outdated = changes.select("doc_id", F.col("former_shelf").alias("shelf"))
     known = (
         stored.join(outdated, home, "left_semi")
         .select("doc_id", "chunk_text", F.col("embedding").alias("known"), "embedded_for_edit")
@@ -127,17 +128,18 @@ def _version() -> Column:
 
 
 def _newer_than_stored(stored: DataFrame, edits: DataFrame) -> DataFrame:
-    """The last edit of each document if it is news, with the partition that holds the document."""
+    """The last edit of each document if it is news, with the shelf that holds the document."""
     versions = edits.withColumnRenamed("edited_at", "version_time")
-    current = stored.where(
-        F.col("version_time").isNotNull() & (F.coalesce("chunk_no", F.lit(0)) == 0)
-    ).select("doc_id", _version().alias("stored"), F.col("collection_key").alias("former_key"))
+    current = (
+        stored.where(F.col("version_time").isNotNull() & (F.coalesce("chunk_no", F.lit(0)) == 0))
+        .join(edits.select("doc_id").distinct(), "doc_id", "left_semi")
+        .select("doc_id", _version().alias("stored"), F.col("shelf").alias("former_shelf"))
+    )
     return (
         best_per_key(versions, ["doc_id"], _version())
-        .join(best_per_key(current, ["doc_id"], F.struct("stored", "former_key")), "doc_id", "left")
+        .join(best_per_key(current, ["doc_id"], F.struct("stored", "former_shelf")), "doc_id", "left")
         .where(F.col("stored").isNull() | (_version() > F.col("stored")))
         .withColumn("body", F.when(~F.col("is_deleted"), F.col("body")))
-        .withColumn("collection_key", collection_key())
         .drop("stored")
     )
 

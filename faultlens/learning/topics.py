@@ -1,24 +1,27 @@
 """Group stored chunks into topics by k-means on their embeddings."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faultlens.functions.vectors import euclidean_length
 from faultlens.operators.search import searchable
 from faultlens.sources.scratch import materialize
 
 
 def cluster_chunks(chunks: DataFrame, dimensions: int, topics: int = 16, seed: int = 0) -> DataFrame:
     """``cluster_no`` of each usable chunk, and its squared distance to the centre at unit length."""
-    raw = searchable(chunks, dimensions, "chunk_id").withColumn("raw", array_to_vector("embedding"))
-    points = Normalizer(inputCol="raw", outputCol="features").transform(raw)
-    if raw.isEmpty():
-        return raw.select("chunk_id", F.lit(0).alias("cluster_no"), F.lit(0.0).alias("squared_distance"))
+    points = (
+        searchable(chunks, dimensions, "chunk_id")
+        .withColumn("lengths", F.array_repeat(euclidean_length("embedding"), dimensions))
+        .select("chunk_id", F.zip_with("embedding", "lengths", lambda x, length: x / length).alias("unit"))
+        .withColumn("features", array_to_vector("unit"))
+    )
+    if points.isEmpty():
+        return points.select("chunk_id", F.lit(0).alias("cluster_no"), F.lit(0.0).alias("squared_distance"))
     model = KMeans(k=topics, maxIter=100, tol=5e-3, seed=seed, predictionCol="cluster_no").fit(points)
-    assigned = materialize(model.transform(points).select("chunk_id", "cluster_no", "features"))
+    assigned = materialize(model.transform(points).drop("features"))
     sizes = dict(enumerate(model.summary.clusterSizes))
     unused = [number for number in range(topics) if not sizes.get(number)]
     if unused:
@@ -27,10 +30,15 @@ def cluster_chunks(chunks: DataFrame, dimensions: int, topics: int = 16, seed: i
 
 
 def _with_distances(assigned: DataFrame) -> DataFrame:
-    centres = assigned.groupBy("cluster_no").agg(
-        vector_to_array(Summarizer.mean(F.col("features"))).alias("centre")
+    coordinates = F.sort_array(F.collect_list(F.struct("axis", "mean"))).mean
+    centres = (
+        assigned.select("cluster_no", F.posexplode("unit").alias("axis", "value"))
+        .groupBy("cluster_no", "axis")
+        .agg(F.avg("value").alias("mean"))
+        .groupBy("cluster_no")
+        .agg(coordinates.alias("centre"))
     )
-    gaps = F.zip_with(vector_to_array("features"), "centre", lambda own, mean: own - mean)
+    gaps = F.zip_with("unit", "centre", lambda own, mean: own - mean)
     distance = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
     # There is one centre per topic, however many chunks there are.
     return assigned.join(F.broadcast(centres), "cluster_no").withColumn("squared_distance", distance)
@@ -43,13 +51,12 @@ def _found_clusters(assigned: DataFrame, unused: list[int]) -> DataFrame:
     """
     vectors = materialize(
         _with_distances(assigned)
-        .groupBy("cluster_no", "features")
+        .groupBy("cluster_no", "unit")
         .agg(F.min("chunk_id").alias("chunk_id"), F.max("squared_distance").alias("distance"))
     )
     anchors = vectors.groupBy("cluster_no").agg(F.min("chunk_id").alias("chunk_id"))
     movable = vectors.join(anchors, "chunk_id", "left_anti").orderBy(F.desc("distance"), "chunk_id")
     cluster = F.col("cluster_no")
     for number, founder in zip(unused, movable.take(len(unused))):
-        is_founder = vector_to_array("features") == F.lit(founder.features.toArray())
-        cluster = F.when(is_founder, number).otherwise(cluster)
+        cluster = F.when(F.col("unit") == F.lit(founder.unit), number).otherwise(cluster)
     return assigned.withColumn("cluster_no", cluster)

@@ -16,7 +16,11 @@ from faultlens.operators.tiles import bands
 from faultlens.rule import CONTEXT_CHUNKS
 from faultlens.sources.scratch import materialize
 
-ROWS_PER_CELL = 256
+# Sending a request to one more cell costs about as much as comparing it with this many chunks.
+ROWS_PER_CELL = 1_024
+
+# With fewer cells than this, most would be probed anyway, and an exact search is cheaper.
+MIN_CELLS = 16
 
 # The centres go to every task, so their number is bounded. Overfull cells are cut into tiles.
 MAX_CELLS = 4_096
@@ -25,7 +29,7 @@ _TRAINING_ROWS_PER_CELL = 40
 _TRIAL_REQUESTS = 1_000
 
 
-def learn_centres(vectors: DataFrame, rows: int, rows_per_cell: int = ROWS_PER_CELL) -> np.ndarray:
+def learn_centres(vectors: DataFrame, rows: int, rows_per_cell: int) -> np.ndarray:
     """Unit-length cell centres for the ``embedding`` column of a table with ``rows`` rows."""
     cells = max(2, min(MAX_CELLS, rows // rows_per_cell, 2 * math.isqrt(rows)))
     training = vectors.select(array_to_vector("embedding").alias("features"))
@@ -75,8 +79,8 @@ def cells_within(centres: np.ndarray, distance: float) -> Column:
 
 
 def in_cells(rows: DataFrame, cells: Column) -> DataFrame:
-    """Repeat each row for every ``cell`` in an array of them."""
-    listed = rows.withColumn("cell", cells)
+    """Repeat each row for every ``cell`` in an array of them, which is computed only once."""
+    listed = materialize(rows.withColumn("cell", cells))
     return listed.withColumn("cell", F.explode("cell"))
 
 
@@ -96,15 +100,15 @@ def approximate_matches(
     asked = searchable(requests, dimensions, "request_id")
     stored = searchable(chunks, dimensions, "chunk_id")
     size = stored.count()
-    if size < 2 * rows_per_cell:
+    if size < MIN_CELLS * rows_per_cell:
         return vector_matches(asked, stored, dimensions, count, within=[])
 
     centres = learn_centres(stored, size, rows_per_cell)
-    index = materialize(in_cells(stored, nearest_cells(centres, 1)))
+    index = in_cells(stored, nearest_cells(centres, 1))
     empty_cells = len(centres) - index.select("cell").distinct().count()
     probes = _probes_for_recall(asked, index, centres, dimensions, count, recall)
     probing = in_cells(asked, nearest_cells(centres, max(probes, count + empty_cells)))
-    return vector_matches(materialize(probing), index, dimensions, count, within=["cell"])
+    return vector_matches(probing, index, dimensions, count, within=["cell"])
 
 
 def _probes_for_recall(

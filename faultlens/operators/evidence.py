@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from faultlens.functions.text import message_sample
 from faultlens.functions.vectors import has_direction
 from faultlens.models.base import Embedder
-from faultlens.operators.inference import embed
+from faultlens.operators.inference import try_embed
 from faultlens.operators.search import cosine, vector_matches
 from faultlens.operators.tiles import best_matches
 from faultlens.rule import CONTEXT_CHUNKS, SAMPLE_SIZE
@@ -22,13 +22,15 @@ def sample_key() -> Column:
     return F.sha2("log_sample", 256).alias("sample_key")
 
 
-def match_samples(
-    incidents: DataFrame, chunks: DataFrame, embedder: Embedder, count: int = CONTEXT_CHUNKS
-) -> DataFrame:
-    """The nearest chunks per ``sample_key``. Each distinct ``log_sample`` is embedded once, whole."""
-    samples = embed(incidents.select("log_sample").distinct(), "log_sample", embedder)
+def distinct_samples(incidents: DataFrame) -> DataFrame:
+    """Each ``log_sample`` once, so that equal samples cost one model call and get equal matches."""
+    return incidents.select("log_sample").distinct().select(sample_key(), "log_sample")
+
+
+def match_samples(samples: DataFrame, chunks: DataFrame, count: int = CONTEXT_CHUNKS) -> DataFrame:
+    """The nearest chunks per ``sample_key``, for samples whose ``embedding`` has been saved."""
     return best_matches(
-        materialize(samples.where(has_direction("embedding")).select(sample_key(), "embedding")),
+        samples.where(has_direction("embedding")).select("sample_key", "embedding"),
         chunks.where(has_direction("embedding")).select(*CHUNK_KEY, "chunk_text", "embedding"),
         within=[],
         query_ids=["sample_key"],
@@ -57,10 +59,11 @@ def attach_context(rows: DataFrame, key: str, matches: DataFrame, chunk_key: Seq
 def incident_evidence(
     incidents: DataFrame, chunks: DataFrame, embedder: Embedder, count: int = CONTEXT_CHUNKS
 ) -> DataFrame:
-    """Incidents with the runbook context for their ``log_sample``."""
-    matches = match_samples(incidents, chunks, embedder, count)
-    keyed = incidents.select("*", sample_key())
-    return attach_context(keyed, "sample_key", matches, CHUNK_KEY).drop("sample_key")
+    """Incidents with the runbook context for their whole ``log_sample``, or an ``embedding_error``."""
+    samples = materialize(try_embed(distinct_samples(incidents), "log_sample", embedder))
+    outcomes = samples.select("sample_key", "embedding_error")
+    found = attach_context(outcomes, "sample_key", match_samples(samples, chunks, count), CHUNK_KEY)
+    return incidents.select("*", sample_key()).join(found, "sample_key").drop("sample_key")
 
 
 def request_evidence(

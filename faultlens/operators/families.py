@@ -15,6 +15,7 @@ from faultlens.sources.scratch import materialize
 
 # A collection that spans more slices than this is divided into cells before it is compared.
 _MAX_PLAIN_SLICES = 4
+_ROWS_PER_CELL = 256
 
 
 def group_into_families(
@@ -64,7 +65,7 @@ def _spanning_links(vectors: DataFrame, min_similarity: float, tile_rows: int) -
         return links(vectors, "collection_name")
     crowded = vectors.join(large, "collection_name", "left_semi")
     half_link = math.sqrt(2 - 2 * cutoff) / 2
-    celled = materialize(in_cells(crowded, cells_within(learn_centres(crowded, crowd), half_link)))
+    celled = in_cells(crowded, cells_within(learn_centres(crowded, crowd, _ROWS_PER_CELL), half_link))
     plain = vectors.join(large, "collection_name", "left_anti")
     return links(plain, "collection_name").unionByName(links(celled, "collection_name", "cell"))
 

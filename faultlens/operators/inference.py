@@ -1,6 +1,6 @@
 """Apply an embedding model or a text model to a column, across the cluster."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,18 +16,23 @@ def _throttled(rows: DataFrame, model: Embedder | Writer) -> DataFrame:
     return rows.repartition(model.max_concurrent_calls) if model.max_concurrent_calls else rows
 
 
+def _encode_batch(batch: pa.Array, encode: Callable, model: Embedder) -> pa.Array:
+    """The vectors of a batch of texts. The model sees each distinct text once, and no nulls."""
+    coded, step = batch.dictionary_encode(), model.texts_per_call
+    texts = coded.dictionary.to_pylist()
+    parts = [encode(texts[start : start + step]) for start in range(0, len(texts), step)]
+    matrix = np.concatenate(parts or [np.empty((0, 0))]).astype(np.float32)
+    if matrix.ndim != 2 or len(matrix) != len(texts) or not np.isfinite(matrix).all():
+        raise ValueError(f"{model.name} must return one finite vector per text")
+    return from_matrix(matrix).take(coded.indices)
+
+
 def _embedding(text: Column | str, model: Embedder) -> Column:
     @F.arrow_udf("array<float>")
     def vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode, step = model.load(), model.texts_per_call
+        encode = model.load()
         for batch in batches:
-            coded = batch.dictionary_encode()
-            texts = coded.dictionary.to_pylist()
-            parts = [encode(texts[start : start + step]) for start in range(0, len(texts), step)]
-            matrix = np.concatenate(parts or [np.empty((0, 0))]).astype(np.float32)
-            if matrix.ndim != 2 or len(matrix) != len(texts) or not np.isfinite(matrix).all():
-                raise ValueError(f"{model.name} must return one finite vector per text")
-            yield from_matrix(matrix).take(coded.indices)
+            yield _encode_batch(batch, encode, model)
 
     # Marking a call as non-deterministic keeps the optimizer from copying it into a filter.
     return vectors.asNondeterministic()(text)
@@ -38,6 +43,25 @@ def embed(rows: DataFrame, text: Column | str, model: Embedder) -> DataFrame:
     return _throttled(rows, model).withColumn("embedding", _embedding(text, model))
 
 
+def try_embed(rows: DataFrame, text: Column | str, model: Embedder) -> DataFrame:
+    """Like ``embed``, but where the model fails the rows get an ``embedding_error`` and the job goes on."""
+
+    @F.arrow_udf("embedding array<float>, embedding_error string")
+    def attempts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encode = model.load()
+        for batch in batches:
+            vectors, error = pa.nulls(len(batch), pa.list_(pa.float32())), None
+            try:
+                vectors = _encode_batch(batch, encode, model)
+            except Exception as failure:
+                error = _describe(failure)
+            errors = pa.array([error] * len(batch), pa.string())
+            yield pa.StructArray.from_arrays([vectors, errors], ["embedding", "embedding_error"])
+
+    tried = _throttled(rows, model).withColumn("attempt", attempts.asNondeterministic()(text))
+    return tried.select(*rows.columns, "attempt.*")
+
+
 def embed_sparse(rows: DataFrame, text: Column | str, model: Embedder) -> DataFrame:
     """One row per non-zero ``slot`` of each text's embedding, with its ``weight`` at unit length."""
 
@@ -69,11 +93,13 @@ def generate(rows: DataFrame, prompt: Column | str, model: Writer) -> DataFrame:
     def replies(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ask = model.load()
 
-        def attempt(question: str) -> tuple[str | None, str | None]:
+        def attempt(question: str | None) -> tuple[str | None, str | None]:
+            if question is None:
+                return None, "there was no prompt"
             try:
                 reply = ask(question)
             except Exception as failure:
-                return None, _encodable(f"{type(failure).__name__}: {failure}")
+                return None, _describe(failure)
             if not isinstance(reply, str):
                 return None, f"the model returned {type(reply).__name__} instead of text"
             return _encodable(reply), None
@@ -86,6 +112,10 @@ def generate(rows: DataFrame, prompt: Column | str, model: Writer) -> DataFrame:
     return answered.select(*rows.columns, "reply.*", F.lit(model.name).alias("model_name"))
 
 
+def _describe(failure: Exception) -> str:
+    return _encodable(f"{type(failure).__name__}: {failure}")
+
+
 def _encodable(text: str) -> str:
     """A reply cut off inside a surrogate pair must not fail the whole task."""
     return text.encode(errors="replace").decode()

@@ -1,6 +1,7 @@
 """The best rows of each group, found without gathering the group in one task."""
 
 from collections.abc import Sequence
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,16 +24,16 @@ def best_per_key(rows: DataFrame, keys: Sequence[str], prefer: Column) -> DataFr
     return rows.groupBy(*keys).agg(F.max_by(others, prefer).alias("best")).select(*keys, "best.*")
 
 
-def newest(rows: DataFrame, time: str) -> Column:
-    """The greatest time in a table as a literal, which lets a filter on it skip files."""
-    return _literal_time(rows, F.max(time))
+def newest(rows: DataFrame, time: str) -> datetime | None:
+    """The greatest time in a table, in UTC, or None. Unlike a subquery, it lets filters skip files."""
+    return _instant(rows, F.max(time))
 
 
-def oldest(rows: DataFrame, time: str) -> Column:
-    """The least time in a table as a literal; null if the table is empty."""
-    return _literal_time(rows, F.min(time))
+def oldest(rows: DataFrame, time: str) -> datetime | None:
+    """The least time in a table, in UTC, or None."""
+    return _instant(rows, F.min(time))
 
 
-def _literal_time(rows: DataFrame, aggregate: Column) -> Column:
-    instant = rows.agg(F.unix_micros(aggregate)).first()[0]
-    return F.timestamp_micros(F.lit(instant).cast("bigint"))
+def _instant(rows: DataFrame, aggregate: Column) -> datetime | None:
+    elapsed = rows.agg(F.unix_micros(aggregate)).first()[0]
+    return None if elapsed is None else datetime.fromtimestamp(0, UTC) + timedelta(microseconds=elapsed)

@@ -1,16 +1,21 @@
 """Queries that serve the dashboard and its list of alerts."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from faultlens.operators import alerts, dashboard
 from faultlens.operators.ranking import newest
+from faultlens.rule import LOOKBACK
 from faultlens.sources.inputs import load, load_or_empty
 
 
-def dashboard_recent_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored metrics of the ten minutes up to the newest window, oldest first."""
+def dashboard_recent_metrics(
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None, lookback: timedelta = LOOKBACK
+) -> DataFrame:
+    """The stored metrics from ten minutes before ``as_of``, or the newest window, oldest first."""
     history = load(spark, data_dir, "metric_history")
-    return dashboard.recent_metrics(history, as_of=newest(history, "window_start"))
+    return dashboard.recent_metrics(history, as_of or newest(history, "window_start"), lookback)
 
 
 def dashboard_latest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from faultlens.models.base import Embedder, Writer
 from faultlens.models.served import configured_embedder, configured_writer
 from faultlens.operators import evidence
 from faultlens.operators.alerts import INSIGHT_PARTS, split_insights
-from faultlens.operators.inference import generate
+from faultlens.operators.inference import embed, generate
 from faultlens.plans.incidents import incident_samples
 from faultlens.plans.retrieval import requests_and_chunks
 from faultlens.rule import DEFAULT_COLLECTION
@@ -31,7 +31,8 @@ def incident_runbook_matches(
     base = KnowledgeBase(spark, scratch_path(spark, "knowledge"))
     load_documents(base, load_spread(spark, data_dir, "runbooks"), embedder, only=collection)
     incidents = materialize(incident_samples(spark, data_dir))
-    matches = evidence.match_samples(incidents, base.collection(collection, embedder), embedder)
+    samples = materialize(embed(evidence.distinct_samples(incidents), "log_sample", embedder))
+    matches = evidence.match_samples(samples, base.collection(collection, embedder))
     return (
         incidents.select("window_start", evidence.sample_key())
         .join(matches, "sample_key")

@@ -43,7 +43,9 @@ def replace_collection(
     knowledge_base.import_vectors(base, load(spark, data_dir, "chunk_vectors"), _OUTSIDE_MODEL)
     embedder = embedder or configured_embedder(spark)
     knowledge_base.load_documents(base, load_spread(spark, data_dir, "runbooks"), embedder, only=collection)
-    return base.chunks().groupBy("collection_name").agg(
+    others = base.chunks().where(F.col("collection_name") != collection)
+    stored = base.collection(collection, embedder).unionByName(others)
+    return stored.groupBy("collection_name").agg(
         F.count("*").alias("chunk_count"),
         F.count_if(F.col("model_name") == _OUTSIDE_MODEL).alias("old_chunks"),
         F.sum(F.coalesce(F.length("chunk_text"), F.lit(0))).alias("text_chars"),

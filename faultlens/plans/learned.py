@@ -16,11 +16,15 @@ from faultlens.sources.scratch import materialize, scratch_path
 HELD_OUT = timedelta(hours=48)
 
 
+def _end_of_training(rows: DataFrame, time: str) -> Column:
+    return shift(F.lit(newest(rows, time)).cast("timestamp"), -HELD_OUT)
+
+
 def _labelled_windows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column]:
     """The log's windows with their features and labels, and the time at which training ends."""
     events, tickets = load(spark, data_dir, "service_logs"), load(spark, data_dir, "outage_tickets")
     labelled = materialize(label_outages(windows.window_features(events), tickets))
-    return labelled, shift(newest(events, "received_at"), -HELD_OUT)
+    return labelled, _end_of_training(events, "received_at")
 
 
 def window_outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +50,7 @@ def outage_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def blamed_service_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service to route each request of the last two days to, as learned from earlier ones."""
     requests = load(spark, data_dir, "explain_requests")
-    is_past = F.col("raised_at") < shift(newest(requests, "raised_at"), -HELD_OUT)
+    is_past = F.col("raised_at") < _end_of_training(requests, "raised_at")
     model_path = scratch_path(spark, "model")
     blame.train_blame_model(requests.where(is_past), model_path)
     routed = blame.predict_blame(requests.where(~is_past), model_path)

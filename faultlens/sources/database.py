@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import date
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +37,9 @@ class DatabaseTable:
     the rows evenly over the reading connections.
     """
 
-    def __init__(self, spark: SparkSession, database: Database, name: str, schema: str) -> None:
+    def __init__(self, spark: SparkSession, database: Database, name: str, schema: str, day: str) -> None:
         self.spark = spark
+        self._day = day
         self.schema = StructType.fromDDL(schema)
         self._times = [item.name for item in self.schema if item.dataType == TimestampType()]
         self._connections = database.connections
@@ -59,6 +61,10 @@ class DatabaseTable:
         instants = {name: F.timestamp_micros(f"{name}_us") for name in self._times}
         return stored.withColumns(instants).select(*self.schema.names).distinct()
 
+    def read_since(self, day: date) -> DataFrame:
+        """The rows from a day on; the database does the filtering."""
+        return self.read().where(F.col(self._day) >= day)
+
     def append(self, rows: DataFrame) -> None:
         # Without a shuffle, the connection limit would also narrow the stage that computes the rows.
         self._write(rows.repartition(self._connections), "append")

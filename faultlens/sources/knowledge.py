@@ -1,4 +1,4 @@
-"""The knowledge base: embedded runbook chunks in a Parquet table with one partition per collection."""
+"""The knowledge base: embedded runbook chunks in a Parquet table partitioned by collection."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from faultlens.sources.parquet_table import ParquetTable
 KNOWLEDGE_SCHEMA = (
     "doc_id bigint, collection_name string, file_path string, version_time timestamp, "
     "edit_id bigint, is_deleted boolean, chunk_no int, chunk_text string, meta_json string, "
-    "embedding array<float>, model_name string, embedded_for_edit bigint, collection_key string"
+    "embedding array<float>, model_name string, embedded_for_edit bigint, shelf string"
 )
 
 
@@ -17,10 +17,10 @@ class ModelMismatch(ValueError):
     """Vectors of different models were about to be compared or stored together."""
 
 
-def collection_key(name: Column | str = "collection_name") -> Column:
+def _shelf_prefix(collection: Column | str) -> Column:
     """A folder name for a collection that is safe on any file system and still recognisable."""
-    label = F.substring(F.regexp_replace(name, "[^A-Za-z0-9_]", ""), 1, 40)
-    return F.concat(label, F.lit("-"), F.md5(name)).alias("collection_key")
+    label = F.substring(F.regexp_replace(collection, "[^A-Za-z0-9_]", ""), 1, 40)
+    return F.concat(label, F.lit("-"), F.md5(collection), F.lit("-"))
 
 
 def require_model(chunks: DataFrame, embedder: Embedder) -> None:
@@ -37,17 +37,29 @@ class KnowledgeBase(ParquetTable):
 
     A document without chunks, a deleted one included, keeps one row whose ``chunk_no`` is null.
     That is how an outdated edit is recognised when it arrives after a deletion.
+
+    A partition, the ``shelf``, holds documents of one collection and is what an edit rewrites. Give
+    large collections more ``shelves`` to keep edits cheap; the number may change between runs.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, KNOWLEDGE_SCHEMA, ["collection_key"])
+    def __init__(self, spark: SparkSession, path: str, shelves: int = 1) -> None:
+        super().__init__(spark, path, KNOWLEDGE_SCHEMA, ["shelf"])
+        self.shelves = shelves
+
+    def shelf(self) -> Column:
+        """The partition that a document is written to."""
+        number = F.pmod(F.xxhash64("doc_id"), F.lit(self.shelves))
+        return F.concat(_shelf_prefix("collection_name"), number.cast("string")).alias("shelf")
+
+    def rows_of(self, collection: str) -> DataFrame:
+        return self.read().where(F.col("shelf").startswith(_shelf_prefix(F.lit(collection))))
 
     def chunks(self) -> DataFrame:
         return self.read().where(F.col("chunk_no").isNotNull())
 
     def collection(self, name: str, embedder: Embedder | None = None) -> DataFrame:
         """The chunks of one collection. With an embedder, refuse those of any other model."""
-        chunks = self.chunks().where(F.col("collection_key") == collection_key(F.lit(name)))
+        chunks = self.rows_of(name).where(F.col("chunk_no").isNotNull())
         if embedder:
             require_model(chunks, embedder)
         return chunks

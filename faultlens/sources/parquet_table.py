@@ -2,6 +2,7 @@
 
 import secrets
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,10 +37,13 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """All rows. An absent table has none; any other failure is raised."""
-        if not Folder(self.spark, self.path).exists():
-            return no_rows(self.spark, self.schema)
-        stored = self.spark.read.schema(self.schema).parquet(self.path)
-        return stored.where(F.col(self.schema.names[0]).isNotNull()).select(*self.schema.names)
+        return self._scan([self.path] if Folder(self.spark, self.path).exists() else [])
+
+    def read_since(self, day: date) -> DataFrame:
+        """The rows from a day on, if the table is partitioned by day. Older files are not even listed."""
+        prefix = f"{self.partition_by[0]}="
+        days = [name for name in Folder(self.spark, self.path).names() if name.startswith(prefix)]
+        return self._scan([f"{self.path}/{name}" for name in days if name >= f"{prefix}{day}"])
 
     def append(self, rows: DataFrame) -> None:
         self._finish_rewrites()
@@ -89,6 +93,12 @@ class ParquetTable:
         versions = self.read_for_rewrite(rows).unionByName(self._declared(rows))
         self.rewrite(best_per_key(versions, keys, prefer))
 
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        stored = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+        return stored.where(F.col(self.schema.names[0]).isNotNull()).select(*self.schema.names)
+
     def _finish_rewrites(self) -> None:
         for name in Folder(self.spark, f"{self.path}/_pending").names():
             pending = Folder(self.spark, f"{self.path}/_pending/{name}")

@@ -23,12 +23,12 @@ ALERTS_SCHEMA = (
 def metrics_table(spark: SparkSession, location: Location) -> Table:
     """Running counts: every batch adds the count so far of each group that it changed."""
     if isinstance(location, Database):
-        return DatabaseTable(spark, location, "metrics", METRICS_SCHEMA)
+        return DatabaseTable(spark, location, "metrics", METRICS_SCHEMA, day="event_date")
     return ParquetTable(spark, location, METRICS_SCHEMA, ["event_date", "batch_id"])
 
 
 def alerts_table(spark: SparkSession, location: Location) -> Table:
     """Explained alerts, keyed by stream and id. ``chunks`` names the context's sources in JSON."""
     if isinstance(location, Database):
-        return DatabaseTable(spark, location, "alerts", ALERTS_SCHEMA)
+        return DatabaseTable(spark, location, "alerts", ALERTS_SCHEMA, day="alert_date")
     return ParquetTable(spark, location, ALERTS_SCHEMA, ["alert_date"])

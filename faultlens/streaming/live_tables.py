@@ -95,10 +95,9 @@ def start_incident_lifecycle(
         counts.append(rows.withColumn("event_date", utc_date("window_start")))
         stored = incidents.read_for_rewrite()
         restarts = materialize(_restart_points(rows, stored))
-        first_day = utc_date(oldest(restarts, "restart_at"))
+        first_day = oldest(restarts, "restart_at").date()
         revised = (
-            counts.read()
-            .where(F.col("event_date") >= first_day)
+            counts.read_since(first_day)
             .join(restarts, "stream_id")
             .where(F.col("window_start") >= F.col("restart_at"))
         )

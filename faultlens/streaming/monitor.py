@@ -129,7 +129,7 @@ def start_alerts(messages: DataFrame, settings: MonitorSettings, run: StreamRun)
 
     def store_delivery(events: DataFrame, batch_id: int) -> None:
         tallies = events.groupBy("error_message").agg(F.count("*").alias("occurrences"))
-        store(tallies.withColumn("window_start", oldest(events, "received_at")), batch_id)
+        store(tallies.withColumn("window_start", F.lit(oldest(events, "received_at"))), batch_id)
 
     if settings.per_delivery:
         error = settings.rule.error_text().alias("error_message")

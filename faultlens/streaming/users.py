@@ -157,9 +157,9 @@ def start_checkout_failures(
     def store(rows: DataFrame, batch_id: int) -> None:
         stamps = {"event_date": utc_date("event_time"), "batch_id": F.lit(batch_id)}
         checkouts.write_batch(rows.where(is_checkout).withColumns(stamps))
-        since = shift(oldest(rows, "event_time"), -reach)
-        in_reach = (F.col("event_date") >= utc_date(since)) & (F.col("event_time") >= since)
-        matched = match_checkouts(rows.where(~is_checkout), checkouts.read().where(in_reach), reach)
+        since = oldest(rows, "event_time") - reach
+        in_reach = checkouts.read_since(since.date()).where(F.col("event_time") >= since)
+        matched = match_checkouts(rows.where(~is_checkout), in_reach, reach)
         failures.write_batch(matched.withColumns(stamps))
 
     return run.for_each_delivery(settled, "checkout_failures", store)

@@ -12,7 +12,7 @@ def spark():
     # No result may depend on the session's zone. This one is half an hour off the full hours, and
     # changes to summer time within the week of the test tables.
     settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/St_Johns"}
-    session = build_session("local[*]", {**settings, "spark.driver.memory": "4g"})
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

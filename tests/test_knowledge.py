@@ -145,6 +145,19 @@ def test_edits_keep_known_vectors_and_ignore_outdated_versions(spark, tmp_path):
     assert tuples(base.documents(), "doc_id", "edit_id", "chunk_count") == [(1, 2, 2), (2, 3, 1), (3, 10, 0), (4, None, 1), (6, 7, 1)]
 
 
+def test_an_edit_rewrites_one_shelf_of_a_large_collection(spark, tmp_path):
+    documents = frame(spark, "runbooks", [runbook(number, "old") for number in range(40)])
+    base = KnowledgeBase(spark, str(tmp_path), shelves=4)
+    knowledge_base.load_documents(base, documents, HASHING_EMBEDDER)
+    before = data_files(tmp_path)
+    knowledge_base.apply_edits(base, frame(spark, "runbook_edits", [edit(1, 7, "new")]), HASHING_EMBEDDER)
+    assert len(before) == 4 and len(before & data_files(tmp_path)) == 3
+    assert Counter(tuples(base.collection("c"), "chunk_text")) == {("old",): 39, ("new",): 1}
+
+    knowledge_base.load_documents(KnowledgeBase(spark, str(tmp_path)), documents, HASHING_EMBEDDER)
+    assert Counter(tuples(base.collection("c"), "chunk_text")) == {("old",): 40}
+
+
 def test_an_update_equals_a_rebuild_from_the_winning_versions(spark, data_dir, duck):
     before = {doc_id: chunks_of(body) for doc_id, body in duck.sql("SELECT doc_id, body FROM runbooks").fetchall()}
     expected = sorted(

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from faultlens import cli
 from faultlens.functions.prompts import PROMPT_CLOSING, PROMPT_MIDDLE, PROMPT_OPENING
 from faultlens.jobs import metric_tables
-from faultlens.models.base import Writer
+from faultlens.models.base import Embedder, Writer
 from faultlens.models.offline import quote_the_runbook
 from faultlens.plans import streams
 from faultlens.plans.streams_sql import ALERTED_BATCHES, RUNNING_COUNT_BOUNDS
@@ -79,6 +79,18 @@ def test_a_crash_after_writing_doubles_no_metric_alert_or_model_call(spark, feed
     assert len(list(calls.iterdir())) == 1
 
 
+def test_an_alert_is_kept_when_the_embedding_model_is_down(spark, feed, tmp_path):
+    def refuse(_):
+        raise ConnectionError("refused")
+
+    paths = [str(tmp_path / name) for name in ("metrics", "alerts", "knowledge")]
+    settings, inbox = MonitorSettings(*paths, embedder=Embedder("down", lambda: refuse)), feed("log_messages")
+    inbox.deliver([*[message(0, 500, "down")] * 6, message(100)])
+    run_monitor(inbox.spark, inbox, settings, inbox.run)
+    stored = tuples(alerts_table(spark, settings.alerts).read(), "log_sample", "insight_text", "insight_error")
+    assert stored == [("down", None, "ConnectionError: refused")]
+
+
 def test_deliveries_can_be_judged_whole_and_stored_in_a_database(spark, feed):
     inbox = feed("log_messages")
     spread_out = [message(time, 500, "down") for time in range(0, 180, 30)]

@@ -97,11 +97,11 @@ def test_recent_metrics_skip_older_days(spark, tmp_path, plan_of):
 def test_a_few_samples_search_one_collection_without_shuffling_it(spark, tmp_path, plan_of):
     base = KnowledgeBase(spark, str(tmp_path))
     load_documents(base, frame(spark, "runbooks", [(1, "main", "1.md", at(0), "text")]), HASHING_EMBEDDER)
-    samples = frame(spark, "log_sample string", [("text",)])
-    plan = plan_of(match_samples(samples, base.collection("main"), HASHING_EMBEDDER))
+    samples = frame(spark, "sample_key string, embedding array<float>", [("key", [1.0] * 256)])
+    plan = plan_of(match_samples(samples, base.collection("main")))
     below_search = plan.partition("MapInArrow")[2]
     assert "Exchange" not in below_search
-    assert re.search(r"PartitionFilters: \[.*collection_key#\d+ = main-", below_search)
+    assert re.search(r"PartitionFilters: \[.*StartsWith\(shelf#\d+, main-", below_search)
 
 
 @pytest.mark.parametrize("keys", [["key"], []])

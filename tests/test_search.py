@@ -184,8 +184,10 @@ def test_approximate_matches_reach_their_recall(spark, large_data_dir, large_duc
         large_duck.sql(f"SELECT {key} AS id, embedding FROM {table} WHERE {IS_USABLE} ORDER BY 1").df()
         for key, table in [("request_id", "explain_requests"), ("chunk_id", "chunk_vectors")]
     )
-    found = retrieval.approx_nearest_chunks(spark, large_data_dir)
-    assert_mostly_nearest(found, asked.id, list(asked.embedding), stored.id, list(stored.embedding))
+    tables = retrieval.requests_and_chunks(spark, large_data_dir)
+    in_small_cells = cells.approximate_matches(*tables, dimensions=64, rows_per_cell=100)
+    for found in (retrieval.approx_nearest_chunks(spark, large_data_dir), in_small_cells):
+        assert_mostly_nearest(found, asked.id, list(asked.embedding), stored.id, list(stored.embedding))
 
 
 @pytest.mark.parametrize("distinct", [1_500, 1], ids=["no structure", "all copies"])
