@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import signal
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
@@ -36,6 +37,7 @@ def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
         metrics_window=None if args.exact_timestamps else args.window,
         lateness=args.lateness,
         per_delivery=args.per_delivery,
+        wall_clock=args.wall_clock and not args.replay,
         disorder=args.disorder,
         embedder=configured_embedder(spark),
         writer=configured_writer(spark),
@@ -68,8 +70,8 @@ def show_dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     stored = metrics_table(spark, args.metrics).read_since((as_of - args.lookback).date())
     recent = dashboard.recent_metrics(stored, as_of, args.lookback)
     dashboard.status_series(recent).orderBy("window_start", "stream_id").show(args.lines)
-    newest = dashboard.latest_alerts(alerts_table(spark, args.alerts).read())
-    newest.select("time_label", "insight_text").show(truncate=False, vertical=True)
+    for alert in dashboard.latest_alerts(alerts_table(spark, args.alerts).read()).collect():
+        print(f"Alert at {alert.time_label} UTC\n{alert.insight_text or 'The model gave no explanation.'}\n")
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -163,7 +165,9 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--collection", default=rule.DEFAULT_COLLECTION)
     command.add_argument("--stream-id", type=int, default=0, help="stored with every metric and alert")
     command.add_argument("--starting-offsets", default="latest", help="where a new checkpoint starts")
-    command.add_argument("--max-per-delivery", type=int, help="Kafka messages, or files, per delivery")
+    pace = command.add_mutually_exclusive_group()
+    pace.add_argument("--max-per-delivery", type=int, help="Kafka messages, or files, per delivery")
+    pace.add_argument("--wall-clock", action="store_true", help="judge slots even if the topic falls silent")
     command.add_argument("--interval", type=seconds, default=rule.WINDOW, metavar="SECONDS")
     command.add_argument("--lateness", type=seconds, default=rule.LATENESS, metavar="SECONDS")
     command.add_argument("--disorder", type=seconds, default=MonitorSettings.disorder, metavar="SECONDS")
@@ -198,4 +202,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("faultlens").setLevel(logging.INFO)
-    args.job(build_session(args.master, dict(args.conf)), args)
+    spark = build_session(args.master, dict(args.conf))
+    # Every job can be run again, so Ctrl-C may simply end the process.
+    signal.signal(signal.SIGINT, signal.SIG_DFL)
+    args.job(spark, args)

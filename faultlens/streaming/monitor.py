@@ -30,19 +30,26 @@ from faultlens.sources.parquet_table import ParquetTable
 from faultlens.sources.replay import is_end_of_input
 from faultlens.sources.tables import Location, Table, alerts_table, metrics_table
 from faultlens.sources.topics import MessageSource
-from faultlens.streaming.clocks import DISORDER
+from faultlens.streaming.clocks import DISORDER, with_arrival_watermark
 from faultlens.streaming.runtime import StreamRun, supervise
 from faultlens.streaming.windows import closed_tallies
 
+# A closed slot leaves the state two triggers later, so detection looks for input more often than the
+# metrics are written. The slots, and so the alerts, stay the same.
+DETECTION_INTERVAL = timedelta(seconds=5)
+
 
 @dataclass(frozen=True)
 class MonitorSettings:
     """Where the monitor stores its results, and how it counts, judges and explains.
 
-    ``metrics_window=None`` counts per exact timestamp, ``lateness=None`` never drops a late event,
-    and without a ``knowledge_base`` the model sees the errors alone. ``per_delivery`` judges whatever
-    one trigger has read, at once, instead of fixed slots of arrival time; such alerts come sooner,
-    but depend on when the triggers happen to fall.
+    Attributes:
+        knowledge_base: Its path; without one, the model sees the errors alone.
+        metrics_window: None counts per exact timestamp.
+        lateness: None never drops a late event, and never forgets a window.
+        per_delivery: Judge whatever one trigger has read, at once, instead of fixed slots of arrival
+            time. The alerts then depend on when the triggers happen to fall.
+        wall_clock: Also close slots while the topic is silent; see ``with_arrival_watermark``.
     """
 
     metrics: Location
@@ -54,6 +61,7 @@ class MonitorSettings:
     metrics_window: timedelta | None = WINDOW
     lateness: timedelta | None = LATENESS
     per_delivery: bool = False
+    wall_clock: bool = False
     disorder: timedelta = DISORDER
     sample_size: int = SAMPLE_SIZE
     context_chunks: int = CONTEXT_CHUNKS
@@ -100,9 +108,11 @@ def start_metrics(
     return run.for_each_delivery(status_counts(events, window), "metrics", store, "update")
 
 
-def _arrival_tallies(messages: DataFrame, rule: AlertRule, disorder: timedelta) -> DataFrame:
+def _arrival_tallies(
+    messages: DataFrame, rule: AlertRule, disorder: timedelta, wall_clock: bool = False
+) -> DataFrame:
     """Tallies per slot of arrival time, in which undecodable and late messages count too."""
-    events = decode_messages(messages).withWatermark("received_at", interval_text(disorder))
+    events = with_arrival_watermark(decode_messages(messages), disorder, wall_clock=wall_clock)
     return closed_tallies(events, "received_at", rule)
 
 
@@ -135,8 +145,8 @@ def start_alerts(messages: DataFrame, settings: MonitorSettings, run: StreamRun)
         error = settings.rule.error_text().alias("error_message")
         events = decode_messages(messages.where(~is_end_of_input())).select("received_at", error)
         return run.for_each_delivery(events, "delivery_alerts", store_delivery)
-    tallies = _arrival_tallies(messages, settings.rule, settings.disorder)
-    return run.for_each_delivery(tallies, "alerts", store)
+    tallies = _arrival_tallies(messages, settings.rule, settings.disorder, settings.wall_clock)
+    return run.at_least_every(DETECTION_INTERVAL).for_each_delivery(tallies, "alerts", store)
 
 
 def ratings_table(spark: SparkSession, path: str) -> ParquetTable:

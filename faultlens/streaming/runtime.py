@@ -4,7 +4,7 @@ import logging
 from collections import Counter
 from collections.abc import Callable, Sequence
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.errors import AnalysisException
@@ -27,12 +27,15 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
-# On a local disk, the default manager starts several shell processes for each checkpoint file.
-_LOCAL_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
+
+def _local_settings(spark: SparkSession) -> dict[str, str]:
+    manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    return {
+        # On a local disk, the default manager starts several shell processes for each file.
+        "spark.sql.streaming.checkpointFileManagerClass": manager,
+        # Every state partition is committed in every delivery, even an empty one.
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    }
 
 
 def streaming_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
@@ -40,7 +43,7 @@ def streaming_session(spark: SparkSession, state_partitions: int | None = None)
 
     A checkpoint fixes the number of state partitions at its first run.
     """
-    settings = {**STREAM_SETTINGS, **(_LOCAL_SETTINGS if is_local(spark) else {}), **spark.conf.getAll}
+    settings = STREAM_SETTINGS | (_local_settings(spark) if is_local(spark) else {}) | spark.conf.getAll
     if state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     session = spark.newSession()
@@ -61,6 +64,9 @@ class StreamRun:
     checkpoint_dir: str
     interval: timedelta | None = WINDOW
 
+    def at_least_every(self, interval: timedelta) -> "StreamRun":
+        return replace(self, interval=self.interval and min(self.interval, interval))
+
     def start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         """Start a query that goes on where the last one of this name stopped."""
         writer = writer.queryName(name).option("checkpointLocation", f"{self.checkpoint_dir}/{name}")

@@ -1,6 +1,8 @@
 """The monitor as a whole, from Python and from the command line."""
 
+import time
 import uuid
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,8 +16,8 @@ from faultlens.plans import streams
 from faultlens.plans.streams_sql import ALERTED_BATCHES, RUNNING_COUNT_BOUNDS
 from faultlens.sources.database import open_database
 from faultlens.sources.tables import alerts_table, metrics_table
-from faultlens.streaming.monitor import MonitorSettings, run_monitor, start_metrics
-from faultlens.streaming.runtime import supervise
+from faultlens.streaming.monitor import MonitorSettings, run_monitor, start_alerts, start_metrics
+from faultlens.streaming.runtime import StreamRun, supervise
 from tests.brute_force import nearest_runbook_chunks
 from tests.support import at, burst, frame, message, tuples
 
@@ -91,9 +93,23 @@ def test_an_alert_is_kept_when_the_embedding_model_is_down(spark, feed, tmp_path
     assert stored == [("down", None, "ConnectionError: refused")]
 
 
+def test_the_wall_clock_closes_the_last_slot_before_a_silence(spark, feed, tmp_path):
+    inbox = feed("log_messages")
+    settings = MonitorSettings(str(tmp_path / "metrics"), str(tmp_path / "alerts"), wall_clock=True)
+    live = StreamRun(inbox.run.checkpoint_dir, timedelta(seconds=1))
+    query = start_alerts(inbox.deliver([message(0, 500, "down")] * 6), settings, live)
+    alerts, deadline = alerts_table(spark, settings.alerts), time.monotonic() + 120
+    try:
+        while alerts.read().isEmpty() and time.monotonic() < deadline:
+            query.awaitTermination(1)
+    finally:
+        query.stop()
+    assert tuples(alerts.read(), "batch_start", "total_count") == [(at(0), 6)]
+
+
 def test_deliveries_can_be_judged_whole_and_stored_in_a_database(spark, feed):
     inbox = feed("log_messages")
-    spread_out = [message(time, 500, "down") for time in range(0, 180, 30)]
+    spread_out = [message(second, 500, "down") for second in range(0, 180, 30)]
     inbox.deliver(spread_out, [message(0, 500, "down")] * 5, [*spread_out, BROKEN])
     with open_database(spark) as database:
         run_monitor(inbox.spark, inbox, MonitorSettings(database, database, per_delivery=True), inbox.run)
