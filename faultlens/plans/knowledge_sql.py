@@ -61,3 +61,23 @@ quoted AS (SELECT doc_id, parts[unnest(range(2, len(parts), 2))] AS citation FRO
 SELECT signature, error_count, count(DISTINCT doc_id) AS doc_count, min(doc_id) AS first_doc_id
 FROM errors LEFT JOIN quoted ON signature = {signature("citation")} GROUP BY ALL
 """
+
+WINNING_VERSIONS = """
+WITH versions AS (
+    SELECT doc_id, collection_name, edited_at AS version_time, edit_id, body, is_deleted
+    FROM runbook_edits
+    UNION ALL
+    SELECT doc_id, collection_name, modified_at, NULL, body, false FROM runbooks
+)
+SELECT * EXCLUDE (is_deleted) FROM versions
+QUALIFY NOT is_deleted AND 1 = row_number() OVER (
+    PARTITION BY doc_id ORDER BY version_time DESC, edit_id DESC NULLS LAST)
+"""
+
+DEFAULT_RUNBOOKS = "SELECT doc_id, body FROM runbooks WHERE collection_name = 'incident_runbooks'"
+
+OTHER_COLLECTIONS = """
+SELECT collection_name, count(*) AS chunk_count, count(*) AS old_chunks,
+       coalesce(sum(length(chunk_text)), 0) AS text_chars
+FROM chunk_vectors WHERE collection_name <> 'incident_runbooks' GROUP BY 1
+"""

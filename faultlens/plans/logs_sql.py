@@ -78,3 +78,24 @@ SELECT *, median(abs(error_rate - usual_rate)) OVER (PARTITION BY event_type, ho
        error_count > 5 AND error_rate - (usual_rate + 3 * spread) > 1e-9 AS is_high
 FROM usual
 """
+
+EXACT_USERS = f"""
+WITH {LOGS}, grained AS (SELECT *, unnest(['hour', 'day']) AS grain FROM timed)
+SELECT grain, date_trunc(grain, event_time) AS bucket_start, count(*) AS event_count,
+       count(DISTINCT nullif(user_id, '')) AS active_users,
+       count(DISTINCT nullif(user_id, '')) FILTER (is_error) AS affected_users
+FROM grained GROUP BY ALL
+"""
+
+EXACT_DAILY_ERRORS = f"""
+WITH {LOGS}
+SELECT received_at::DATE AS received_date, error_message, count(*) AS error_count,
+       sum(count(*)) OVER (PARTITION BY received_date) AS day_errors
+FROM logs WHERE is_error GROUP BY 1, 2
+"""
+
+SORTED_HOURLY_DELAYS = """
+SELECT date_trunc('hour', received_at) AS hour_start,
+       list_sort(list(epoch_us(received_at) - epoch_us(event_time))) AS delay_micros
+FROM service_logs WHERE event_time IS NOT NULL GROUP BY 1 ORDER BY 1
+"""

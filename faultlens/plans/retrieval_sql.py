@@ -1,6 +1,6 @@
 """The results of ``faultlens.plans.retrieval`` in DuckDB SQL, by brute force for small tables."""
 
-from faultlens.plans.shared_sql import COSINE, REQUEST_SAMPLES, VECTOR_RANKS, tokens
+from faultlens.plans.shared_sql import COSINE, IS_USABLE, REQUEST_SAMPLES, VECTOR_RANKS, tokens
 
 _KEYWORD_RANKS = f"""
 {REQUEST_SAMPLES},
@@ -106,3 +106,6 @@ SELECT request_id, family_id, count(*) OVER kin AS family_size,
        min(raised_at) OVER kin AS first_raised_at
 FROM rooted JOIN explain_requests USING (request_id) WINDOW kin AS (PARTITION BY family_id)
 """
+
+USABLE_REQUESTS = f"SELECT request_id AS id, embedding FROM explain_requests WHERE {IS_USABLE} ORDER BY 1"
+USABLE_CHUNKS = f"SELECT chunk_id AS id, embedding FROM chunk_vectors WHERE {IS_USABLE} ORDER BY 1"

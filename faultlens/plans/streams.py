@@ -54,7 +54,9 @@ def monitor_log_stream(spark: SparkSession, data_dir: str, *, deliveries: int =
         writer=configured_writer(spark),
     )
     base = KnowledgeBase(spark, settings.knowledge_base)
-    load_documents(base, load_spread(spark, data_dir, "runbooks"), settings.embedder, only=settings.collection)
+    load_documents(
+        base, load_spread(spark, data_dir, "runbooks"), settings.embedder, only=settings.collection
+    )
     with Replay(_messages(spark, data_dir), "received_at", deliveries, close_windows=True) as replay:
         replay.deliver()
         monitor.run_monitor(streaming_session(spark, replay.width), replay, settings, _catch_up(spark))

@@ -1,5 +1,6 @@
 """What the jobs of ``faultlens.plans.streams`` have stored when their input ends, in DuckDB SQL."""
 
+from faultlens.plans.knowledge_sql import WINNING_VERSIONS
 from faultlens.plans.shared_sql import (
     COUNTS,
     DECODED,
@@ -137,13 +138,4 @@ WHERE window_start >= opened_at AND (resolved_at IS NULL OR window_start < resol
 GROUP BY 1, 2, 3
 """
 
-CURRENT_RUNBOOKS = """
-WITH versions AS (
-    SELECT doc_id, collection_name, edited_at AS version_time, edit_id, is_deleted FROM runbook_edits
-    UNION ALL
-    SELECT doc_id, collection_name, modified_at, NULL, false FROM runbooks
-)
-SELECT doc_id, collection_name, version_time, edit_id FROM versions
-QUALIFY NOT is_deleted AND 1 = row_number() OVER (
-    PARTITION BY doc_id ORDER BY version_time DESC, edit_id DESC NULLS LAST)
-"""
+CURRENT_RUNBOOKS = f"SELECT * EXCLUDE (body) FROM ({WINNING_VERSIONS})"

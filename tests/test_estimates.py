@@ -3,18 +3,12 @@
 import math
 
 from faultlens.operators import traffic
-from faultlens.plans import logs
-from faultlens.plans.shared_sql import LOGS
+from faultlens.plans import logs, logs_sql
 from tests.support import at, event, frame, tuples
 
 
 def test_user_estimates_are_within_five_percent(spark, large_data_dir, large_duck):
-    exact = large_duck.sql(f"""
-        WITH {LOGS}, grained AS (SELECT *, unnest(['hour', 'day']) AS grain FROM timed)
-        SELECT grain, date_trunc(grain, event_time), count(*), count(DISTINCT nullif(user_id, '')),
-               count(DISTINCT nullif(user_id, '')) FILTER (is_error)
-        FROM grained GROUP BY ALL
-    """)
+    exact = large_duck.sql(logs_sql.EXACT_USERS)
     estimates = tuples(logs.approx_affected_users(spark, large_data_dir))
     for estimate, truth in zip(estimates, tuples(exact.to_arrow_table()), strict=True):
         assert estimate[:3] == truth[:3]
@@ -35,11 +29,7 @@ def assert_heavy_hitters(reported: list[tuple], exact: dict[tuple, tuple[int, in
 
 
 def test_frequent_errors_of_the_stored_log(spark, data_dir, duck):
-    exact = duck.sql(f"""
-        WITH {LOGS}
-        SELECT received_at::DATE AS day, error_message, count(*), sum(count(*)) OVER (PARTITION BY day)
-        FROM logs WHERE is_error GROUP BY 1, 2
-    """).fetchall()
+    exact = duck.sql(logs_sql.EXACT_DAILY_ERRORS).fetchall()
     assert_heavy_hitters(tuples(logs.approx_frequent_errors(spark, data_dir)), {r[:2]: r[2:] for r in exact})
 
 
@@ -57,10 +47,7 @@ def test_frequent_errors_stand_out_from_more_messages_than_the_sketch_holds(spar
 
 
 def test_delay_percentiles_are_within_their_rank_error(spark, large_data_dir, large_duck):
-    exact = large_duck.sql("""
-        SELECT date_trunc('hour', received_at), list_sort(list(epoch_us(received_at) - epoch_us(event_time)))
-        FROM service_logs WHERE event_time IS NOT NULL GROUP BY 1 ORDER BY 1
-    """).fetchall()
+    exact = large_duck.sql(logs_sql.SORTED_HOURLY_DELAYS).fetchall()
     estimates = tuples(logs.approx_delay_percentiles(spark, large_data_dir))
     for estimate, (hour, delays) in zip(estimates, exact, strict=True):
         size = len(delays)

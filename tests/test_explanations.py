@@ -17,15 +17,20 @@ from faultlens.operators.evidence import request_evidence
 from faultlens.operators.inference import generate
 from faultlens.plans import explanations
 from faultlens.plans.incidents_sql import INCIDENT_SAMPLES
+from faultlens.plans.knowledge_sql import DEFAULT_RUNBOOKS
 from tests.brute_force import nearest_runbook_chunks
 from tests.support import assert_same_rows, at, frame, tuples
 
 
 def test_incidents_match_the_chunks_that_brute_force_finds(spark, data_dir, duck):
     incidents = duck.sql(INCIDENT_SAMPLES).select("window_start, log_sample").fetchall()
-    books = duck.sql("SELECT doc_id, body FROM runbooks WHERE collection_name = 'incident_runbooks'").fetchall()
+    books = duck.sql(DEFAULT_RUNBOOKS).fetchall()
     nearest = nearest_runbook_chunks([sample for _, sample in incidents], books)
-    expected = [(start, rank, *match[:3]) for start, sample in incidents for rank, match in enumerate(nearest[sample], 1)]
+    expected = [
+        (start, rank, *match[:3])
+        for start, sample in incidents
+        for rank, match in enumerate(nearest[sample], 1)
+    ]
     assert_same_rows(tuples(explanations.incident_runbook_matches(spark, data_dir)), expected)
 
 
@@ -35,8 +40,14 @@ def test_prompts_hold_sample_and_context_literally(spark):
         (2, "c", at(0), None, [0.0, 1.0], None),
         (3, "empty", at(0), [], [1.0, 0.0], None),
     ]
-    chunks = [(1, "c", "{log_sample}", [1.0, 0.0], None), (2, "c", "far", [1.0, 1.0], None), (3, "c", None, [0.0, 1.0], None)]
-    evidence = request_evidence(frame(spark, "explain_requests", requests), frame(spark, "chunk_vectors", chunks), 2)
+    chunks = [
+        (1, "c", "{log_sample}", [1.0, 0.0], None),
+        (2, "c", "far", [1.0, 1.0], None),
+        (3, "c", None, [0.0, 1.0], None),
+    ]
+    evidence = request_evidence(
+        frame(spark, "explain_requests", requests), frame(spark, "chunk_vectors", chunks), 2
+    )
     expected = [("$1 \\\n{context} %s", "{log_sample}\n\nfar"), ("", "far"), ("", "")]
     assert tuples(evidence.select("request_id", prompt())) == [
         (number, PROMPT_OPENING + sample + PROMPT_MIDDLE + context + PROMPT_CLOSING)
@@ -93,7 +104,9 @@ def test_every_stored_request_gets_a_well_formed_insight(spark, data_dir, duck):
 
 def test_the_stand_in_quotes_the_runbook():
     context = "**Root Cause:** The pool ran dry. It took a while.\r\n**Solution:** Enlarge it."
-    assert quote_the_runbook(PROMPT_OPENING + "no slot\nother" + PROMPT_MIDDLE + context + PROMPT_CLOSING) == (
+    assert quote_the_runbook(
+        PROMPT_OPENING + "no slot\nother" + PROMPT_MIDDLE + context + PROMPT_CLOSING
+    ) == (
         'Summary: Requests are failing with errors such as "no slot".\n'
         "Hypothesis: The pool ran dry.\n"
         "Recommendation: Enlarge it."
@@ -103,7 +116,9 @@ def test_the_stand_in_quotes_the_runbook():
 def test_served_models_speak_the_http_protocol(monkeypatch):
     answers = {
         "http://models.invalid/v1/chat/completions": {"choices": [{"message": {"content": "reply"}}]},
-        "http://models.invalid/v1/embeddings": {"data": [{"index": 1, "embedding": [2]}, {"index": 0, "embedding": [1]}]},
+        "http://models.invalid/v1/embeddings": {
+            "data": [{"index": 1, "embedding": [2]}, {"index": 0, "embedding": [1]}]
+        },
     }
     bodies = []
 

@@ -15,19 +15,12 @@ from faultlens.operators import runbooks
 from faultlens.operators.chunking import Chunker
 from faultlens.operators.inference import embed
 from faultlens.plans import knowledge, streams
+from faultlens.plans.knowledge_sql import DEFAULT_RUNBOOKS, OTHER_COLLECTIONS, WINNING_VERSIONS
 from faultlens.sources.files import read_documents
 from faultlens.sources.knowledge import KnowledgeBase, ModelMismatch
 from tests.brute_force import chunks_of, hashed_tokens
 from tests.support import at, data_files, event, frame, tuples
 
-WINNING_VERSIONS = """
-SELECT doc_id, collection_name, body FROM (
-    SELECT doc_id, collection_name, body, edited_at, edit_id, is_deleted FROM runbook_edits
-    UNION ALL SELECT doc_id, collection_name, body, modified_at, NULL, false FROM runbooks)
-QUALIFY NOT is_deleted
-    AND row_number() OVER (PARTITION BY doc_id ORDER BY edited_at DESC, edit_id DESC NULLS LAST) = 1
-"""
-
 
 def runbook(doc_id, body, collection="c"):
     return doc_id, collection, f"{doc_id}.md", at(0), body
@@ -74,7 +67,9 @@ def test_stored_runbooks_are_chunked_whole(spark, data_dir, duck):
 def test_any_model_can_embed_and_is_checked(spark):
     texts = frame(spark, "text string", [("a",), (None,), ("ccc",), ("",), ("a",)]).coalesce(1)
     lengths = Embedder("lengths", lambda: lambda batch: [[len(text), len(batch)] for text in batch], 1)
-    assert tuples(embed(texts, "text", lengths)) == [(None, None), ("", [0, 1]), ("a", [1, 1]), ("a", [1, 1]), ("ccc", [3, 1])]
+    assert tuples(embed(texts, "text", lengths)) == [
+        (None, None), ("", [0, 1]), ("a", [1, 1]), ("a", [1, 1]), ("ccc", [3, 1])
+    ]
     assert tuples(embed(texts.where("text IS NULL"), "text", lengths)) == [(None, None)]
     with pytest.raises(PythonException, match="one finite vector"):
         embed(texts, "text", constant_embedder(np.nan)).collect()
@@ -112,12 +107,16 @@ def test_vectors_of_different_models_are_never_mixed(spark, tmp_path):
     with pytest.raises(ModelMismatch, match="token-hashing"):
         base.collection("c", constant_embedder(1))
     with pytest.raises(ModelMismatch):
-        knowledge_base.apply_edits(base, frame(spark, "runbook_edits", [edit(1, 2, "new")]), constant_embedder(1))
+        knowledge_base.apply_edits(
+            base, frame(spark, "runbook_edits", [edit(1, 2, "new")]), constant_embedder(1)
+        )
 
 
 def test_edits_keep_known_vectors_and_ignore_outdated_versions(spark, tmp_path):
     base, chunker = KnowledgeBase(spark, str(tmp_path)), Chunker(6, 0)
-    loaded = [runbook(1, "kept kept gone"), runbook(2, "moved", "vacated"), runbook(3, "drop"), runbook(4, "stay")]
+    loaded = [
+        runbook(1, "kept kept gone"), runbook(2, "moved", "vacated"), runbook(3, "drop"), runbook(4, "stay")
+    ]
     knowledge_base.load_documents(base, frame(spark, "runbooks", loaded), constant_embedder(1), chunker)
     first = [
         edit(2, 1, "fresh kept", time=0),
@@ -141,8 +140,12 @@ def test_edits_keep_known_vectors_and_ignore_outdated_versions(spark, tmp_path):
     knowledge_base.apply_edits(base, frame(spark, "runbook_edits", again), constant_embedder(3), chunker)
     assert data_files(tmp_path) == files
 
-    knowledge_base.apply_edits(base, frame(spark, "runbook_edits", [edit(10, 3, " ", time=10)]), constant_embedder(3))
-    assert tuples(base.documents(), "doc_id", "edit_id", "chunk_count") == [(1, 2, 2), (2, 3, 1), (3, 10, 0), (4, None, 1), (6, 7, 1)]
+    knowledge_base.apply_edits(
+        base, frame(spark, "runbook_edits", [edit(10, 3, " ", time=10)]), constant_embedder(3)
+    )
+    assert tuples(base.documents(), "doc_id", "edit_id", "chunk_count") == [
+        (1, 2, 2), (2, 3, 1), (3, 10, 0), (4, None, 1), (6, 7, 1)
+    ]
 
 
 def test_an_edit_rewrites_one_shelf_of_a_large_collection(spark, tmp_path):
@@ -159,40 +162,52 @@ def test_an_edit_rewrites_one_shelf_of_a_large_collection(spark, tmp_path):
 
 
 def test_an_update_equals_a_rebuild_from_the_winning_versions(spark, data_dir, duck):
-    before = {doc_id: chunks_of(body) for doc_id, body in duck.sql("SELECT doc_id, body FROM runbooks").fetchall()}
+    before = {
+        doc_id: chunks_of(body) for doc_id, body in duck.sql("SELECT doc_id, body FROM runbooks").fetchall()
+    }
     expected = sorted(
         (doc_id, number, collection, text, text in before.get(doc_id, []))
-        for doc_id, collection, body in duck.sql(WINNING_VERSIONS).fetchall()
+        for doc_id, collection, *_, body in duck.sql(WINNING_VERSIONS).fetchall()
         for number, text in enumerate(chunks_of(body))
     )
     assert tuples(knowledge.update_knowledge_base(spark, data_dir)) == expected
 
 
 def test_a_stream_of_edits_ends_with_the_chunks_of_the_winning_versions(spark, data_dir, duck):
-    expected = sorted((doc_id, len(chunks_of(body))) for doc_id, _, body in duck.sql(WINNING_VERSIONS).fetchall())
-    assert tuples(streams.stream_runbook_sync(spark, data_dir, deliveries=2), "doc_id", "chunk_count") == expected
+    expected = sorted(
+        (doc_id, len(chunks_of(body))) for doc_id, *_, body in duck.sql(WINNING_VERSIONS).fetchall()
+    )
+    assert tuples(
+        streams.stream_runbook_sync(spark, data_dir, deliveries=2), "doc_id", "chunk_count"
+    ) == expected
 
 
 def test_replacing_a_collection_of_an_imported_store(spark, data_dir, duck):
-    kept = duck.sql("""
-        SELECT collection_name, count(*), count(*), coalesce(sum(length(chunk_text)), 0)
-        FROM chunk_vectors WHERE collection_name <> 'incident_runbooks' GROUP BY 1
-    """).fetchall()
-    bodies = duck.sql("SELECT body FROM runbooks WHERE collection_name = 'incident_runbooks'").fetchall()
-    chunks = [chunk for (body,) in bodies for chunk in chunks_of(body)]
+    kept = duck.sql(OTHER_COLLECTIONS).fetchall()
+    chunks = [chunk for _, body in duck.sql(DEFAULT_RUNBOOKS).fetchall() for chunk in chunks_of(body)]
     replaced = ("incident_runbooks", len(chunks), 0, sum(map(len, chunks)))
     assert Counter(tuples(knowledge.replace_collection(spark, data_dir))) == Counter([*kept, replaced])
 
 
 def test_sections_take_the_first_line_under_each_label(spark):
-    body = "## A \n**Date:**\n**Date:** later\n **Symptom:** indented\n### sub\n**Solution:**\tx ## y\n## \n**service:** no"
-    documents = [runbook(1, body), runbook(2, "intro\n" + body.replace("\n", "\r\n")), runbook(3, None), runbook(4, "##x")]
+    body = "## A \n**Date:**\n**Date:** later\n **Symptom:** indented\n"
+    body += "### sub\n**Solution:**\tx ## y\n## \n**service:** no"
+    documents = [
+        runbook(1, body),
+        runbook(2, "intro\n" + body.replace("\n", "\r\n")),
+        runbook(3, None),
+        runbook(4, "##x"),
+    ]
     parts = [(0, "A", "", None, None, None, "x ## y"), (1, "", None, None, None, None, None)]
-    assert tuples(runbooks.sections(frame(spark, "runbooks", documents))) == [(doc, *part) for doc in (1, 2) for part in parts]
+    assert tuples(runbooks.sections(frame(spark, "runbooks", documents))) == [
+        (doc, *part) for doc in (1, 2) for part in parts
+    ]
 
 
 def test_citations_are_paired_within_each_line(spark):
     logs = [event(None, 500, text) for text in ("lock 1", "lock 22", " or ", "open", "")]
-    documents = [runbook(5, '"lock 3" or "lock 4" "open\n"lock 5" ""'), runbook(4, 'see "lock 6"'), runbook(3, None)]
+    documents = [
+        runbook(5, '"lock 3" or "lock 4" "open\n"lock 5" ""'), runbook(4, 'see "lock 6"'), runbook(3, None)
+    ]
     found = runbooks.coverage(frame(spark, "service_logs", logs), frame(spark, "runbooks", documents))
     assert tuples(found) == [("", 1, 1, 5), (" or ", 1, 0, None), ("lock #", 2, 2, 4), ("open", 1, 0, None)]

@@ -7,19 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from faultlens.learning import blame, streams, templates, topics, windows
-from faultlens.plans import learned
-from faultlens.plans.shared_sql import INCIDENTS, IS_ERROR, IS_USABLE, METRICS, WINDOW_FIRES
+from faultlens.plans import learned, learned_sql
+from faultlens.plans.incidents_sql import INCIDENT_SAMPLES
+from faultlens.plans.retrieval_sql import USABLE_CHUNKS
 from tests.support import assert_same_rows, at, event, frame, tuples, unit_rows
 
-LABELLED_WINDOWS = f"""
-WITH {INCIDENTS}
-SELECT window_start, total_count,
-       EXISTS (SELECT 1 FROM outage_tickets WHERE ended_at > started_at AND window_start < ended_at
-               AND started_at < window_start + INTERVAL 30 SECOND) AS is_outage,
-       window_start >= (SELECT max(received_at) - INTERVAL 48 HOUR FROM service_logs) AS is_held_out
-FROM windows
-"""
-
 
 def area_under_roc(scores, labels) -> float:
     positives = labels.sum()
@@ -29,7 +21,7 @@ def area_under_roc(scores, labels) -> float:
 
 def test_outlier_scores_rank_outages_high(spark, data_dir, duck):
     result = learned.window_outlier_scores(spark, data_dir).toArrow()
-    expected = duck.sql(LABELLED_WINDOWS).filter("is_held_out").to_arrow_table()
+    expected = duck.sql(learned_sql.LABELLED_WINDOWS).filter("is_held_out").to_arrow_table()
     columns = ("window_start", "total_count", "is_outage")
     assert tuples(result, *columns) == tuples(expected, *columns)
     scored = result.to_pandas()
@@ -39,7 +31,7 @@ def test_outlier_scores_rank_outages_high(spark, data_dir, duck):
 
 def test_outage_probabilities_beat_the_training_share(spark, data_dir, duck):
     result = learned.outage_classifier(spark, data_dir).toArrow()
-    labelled = duck.sql(LABELLED_WINDOWS)
+    labelled = duck.sql(learned_sql.LABELLED_WINDOWS)
     columns = ("window_start", "is_outage")
     assert tuples(result, *columns) == tuples(labelled.filter("is_held_out").to_arrow_table(), *columns)
     share = labelled.filter("NOT is_held_out").df().is_outage.mean()
@@ -79,13 +71,7 @@ def test_outlier_profile_copes_with_no_history_and_unseen_hours(spark, tmp_path)
 
 def test_misfit_scores_rank_firing_windows_high(spark, data_dir, duck):
     result = learned.per_stream_anomaly_models(spark, data_dir).toArrow()
-    expected = duck.sql(f"""
-        WITH {METRICS}
-        SELECT stream_id, window_start, {WINDOW_FIRES} AS rule_fires FROM busy
-        WINDOW own AS (PARTITION BY stream_id)
-        QUALIFY count(*) OVER own >= 40
-            AND row_number() OVER (own ORDER BY window_start) > count(*) OVER own // 2
-    """).to_arrow_table()
+    expected = duck.sql(learned_sql.LATER_HALF_WINDOWS).to_arrow_table()
     assert tuples(result, *expected.column_names) == tuples(expected)
     scored = result.to_pandas()
     assert np.isfinite(scored.misfit_score).all() and (scored.misfit_score >= 0).all()
@@ -107,15 +93,7 @@ def test_each_stream_is_held_against_its_own_mix(spark):
 
 def test_forecasts_beat_repeating_the_last_total(spark, large_data_dir, large_duck):
     result = learned.traffic_forecast(spark, large_data_dir).toArrow()
-    expected = large_duck.sql(f"""
-        WITH {METRICS}
-        SELECT stream_id, window_start, total_count AS actual_total,
-               nth_value(total_count, 11) OVER whole AS last_known
-        FROM totals
-        WINDOW whole AS (PARTITION BY stream_id ORDER BY window_start DESC
-                         ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
-        QUALIFY count(*) OVER whole >= 40 AND row_number() OVER whole <= 10
-    """).to_arrow_table()
+    expected = large_duck.sql(learned_sql.HELD_OUT_TOTALS).to_arrow_table()
     columns = ("stream_id", "window_start", "actual_total")
     assert tuples(result, *columns) == tuples(expected, *columns)
     ours, naive = result.to_pandas(), expected.to_pandas()
@@ -140,10 +118,7 @@ def test_forecast_follows_a_wave_across_missing_windows():
 
 def test_blame_beats_naming_the_usual_service(spark, data_dir, duck):
     routed = learned.blamed_service_classifier(spark, data_dir).toArrow().to_pandas()
-    requests = duck.sql("""
-        SELECT request_id, blamed_service, raised_at < max(raised_at) OVER () - INTERVAL 48 HOUR AS is_past
-        FROM explain_requests
-    """).df()
+    requests = duck.sql(learned_sql.REQUEST_LABELS).df()
     labels = Counter(requests[requests.is_past].blamed_service.dropna())
     assert sorted(routed.request_id) == sorted(requests[~requests.is_past].request_id)
     assert routed.predicted_service.isin(labels).all() and routed.confidence.between(0, 1).all()
@@ -179,8 +154,8 @@ def converged_cost(points: np.ndarray, seed: int) -> float:
 
 def test_topics_are_a_settled_k_means_solution(spark, data_dir, duck):
     result = learned.cluster_chunk_vectors(spark, data_dir).toArrow().sort_by("chunk_id").to_pandas()
-    usable = duck.sql(f"SELECT chunk_id, embedding FROM chunk_vectors WHERE {IS_USABLE} ORDER BY 1").df()
-    assert list(result.chunk_id) == list(usable.chunk_id)
+    usable = duck.sql(USABLE_CHUNKS).df()
+    assert list(result.chunk_id) == list(usable.id)
     assert set(result.cluster_no) == set(range(16))
     points = unit_rows(list(usable.embedding))
     centres = np.array([points[result.cluster_no == number].mean(axis=0) for number in range(16)])
@@ -196,7 +171,9 @@ def test_topics_use_as_many_clusters_as_the_vectors_allow(spark, directions, use
     # Nearly equal directions and many copies of one make k-means itself leave clusters empty.
     vectors = [[1.0, 0.5**number] for number in range(directions)] + [[2.0, 2.0]] * (10 * directions)
     rows = [(number, "c", None, vector, None) for number, vector in enumerate([*vectors, None])]
-    clusters = dict(tuples(topics.cluster_chunks(frame(spark, "chunk_vectors", rows), 2), "chunk_id", "cluster_no"))
+    clusters = dict(
+        tuples(topics.cluster_chunks(frame(spark, "chunk_vectors", rows), 2), "chunk_id", "cluster_no")
+    )
     assert len(clusters) == len(vectors)
     assert len(set(clusters.values())) == used
     assert all(clusters[copy] == clusters[0] for copy in range(directions, len(vectors)))
@@ -204,7 +181,7 @@ def test_topics_use_as_many_clusters_as_the_vectors_allow(spark, directions, use
 
 def test_templates_account_for_every_error(spark, data_dir, duck):
     mined = learned.mine_error_templates(spark, data_dir).toArrow().to_pandas()
-    totals = duck.sql(f"SELECT count(*), count(DISTINCT error_message) FROM service_logs WHERE {IS_ERROR}")
+    totals = duck.sql(learned_sql.ERROR_TOTALS)
     assert [(mined.error_count.sum(), mined.message_count.sum())] == totals.fetchall()
     assert mined.template.is_unique
     assert mined.error_count.nlargest(20).sum() >= 0.95 * mined.error_count.sum()
@@ -239,19 +216,25 @@ def test_templates_find_slots_that_only_vary_together(spark):
     troubles = ("token expired", "no free slot", "disk is nearly full")
     messages = [f"{service}: {trouble}" for service in partners for trouble in troubles]
     messages += [f"{service} cannot reach {partner}" for service, partner in partners.items()]
-    mined = templates.error_templates(frame(spark, "service_logs", [event(0, 500, text) for text in messages]))
+    mined = templates.error_templates(
+        frame(spark, "service_logs", [event(0, 500, text) for text in messages])
+    )
     assert ("<*> cannot reach <*>", 3) in tuples(mined, "template", "error_count")
 
 
 def test_varied_sample_shows_the_problem_that_variants_would_crowd_out(spark):
     variants = [event(0, 500, f"a lock {number} expired") for number in (*range(12), 7)]
-    logs = frame(spark, "service_logs", [*variants, event(1, 500, "zone is down"), event(2), event(30, 500, "calm")])
-    assert tuples(templates.varied_samples(logs)) == [(at(0), 15, 14, 2, 14, "a lock 7 expired\nzone is down")]
+    logs = frame(
+        spark, "service_logs", [*variants, event(1, 500, "zone is down"), event(2), event(30, 500, "calm")]
+    )
+    assert tuples(templates.varied_samples(logs)) == [
+        (at(0), 15, 14, 2, 14, "a lock 7 expired\nzone is down")
+    ]
 
 
 def test_varied_samples_cover_the_incidents(spark, data_dir, duck):
     result = learned.varied_incident_samples(spark, data_dir).toArrow()
-    expected = duck.sql(f"WITH {INCIDENTS} SELECT window_start, total_count, error_count FROM incidents")
+    expected = duck.sql(INCIDENT_SAMPLES).select("window_start, total_count, error_count")
     assert tuples(result, *expected.columns) == tuples(expected.to_arrow_table())
     counts = tuples(result, "templates_shown", "errors_covered", "error_count")
     assert all(1 <= shown <= 10 and (covered == errors or shown == 10) for shown, covered, errors in counts)

@@ -131,7 +131,9 @@ def test_publishing_to_an_unreachable_topic_fails(spark, tmp_path):
 
 def test_kafka_settings_and_records_are_mapped(spark):
     topic = KafkaTopic("broker.invalid:9092", "logs", "earliest", 500, {"kafka.client.id": "monitor"})
-    shared = {"format": "kafka", "kafka.bootstrap.servers": "broker.invalid:9092", "kafka.client.id": "monitor"}
+    shared = {
+        "format": "kafka", "kafka.bootstrap.servers": "broker.invalid:9092", "kafka.client.id": "monitor"
+    }
     reading = {"subscribe": "logs", "startingOffsets": "earliest", "maxOffsetsPerTrigger": "500"}
     assert topic.stream_options() == shared | reading
     assert topic.write_options() == shared | {"topic": "logs"}

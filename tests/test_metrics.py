@@ -86,28 +86,40 @@ def test_a_state_that_never_fades_is_handed_through_every_block(spark):
 @pytest.mark.parametrize("max_windows_in_task", [10, 1_000])
 def test_outliers_are_dropped_pass_by_pass(spark, max_windows_in_task):
     failures = [10] * 40 + [20, 100, 1_000]
-    rows = [(1, 0, at(30 * n), status, count) for n, failed in enumerate(failures) for status, count in [(500, failed), (200, 1_000 - failed)]]
-    result = calibration.calibrate(frame(spark, "metric_history", rows), max_windows_in_task=max_windows_in_task)
+    rows = [
+        (1, 0, at(30 * n), status, count)
+        for n, failed in enumerate(failures)
+        for status, count in [(500, failed), (200, 1_000 - failed)]
+    ]
+    result = calibration.calibrate(
+        frame(spark, "metric_history", rows), max_windows_in_task=max_windows_in_task
+    )
     assert tuples(result) == [(1, 43, 40, 3, pytest.approx(0.01), pytest.approx(0.01))]
 
 
 def test_recent_metrics_have_a_closed_lower_bound_and_no_upper_one(spark):
-    rows = [(1, 2, at(900), None, 5), (1, 1, at(900), None, 9), (1, 0, at(0), 200, 1), (1, 0, at(-1e-6), 200, 1)]
+    rows = [
+        (1, 2, at(900), None, 5), (1, 1, at(900), None, 9), (1, 0, at(0), 200, 1), (1, 0, at(-1e-6), 200, 1)
+    ]
     recent = dashboard.recent_metrics(frame(spark, "metric_history", [*rows, rows[0]]), as_of=at(600))
-    assert [(row.event_count, row.is_current) for row in recent.collect()] == [(1, True), (9, False), (5, True), (5, True)]
+    assert [(row.event_count, row.is_current) for row in recent.collect()] == [
+        (1, True), (9, False), (5, True), (5, True)
+    ]
     assert dashboard.recent_metrics(frame(spark, "metric_history", rows)).isEmpty()
 
 
 def test_latest_alerts_break_ties_by_id_and_cut_their_labels(spark):
     rows = [(n, 1, at(min(n, 5) + 0.999999), None) for n in range(7)]
-    assert tuples(dashboard.latest_alerts(frame(spark, "alert_history", rows)), "alert_rank", "alert_id", "time_label") == [
+    latest = dashboard.latest_alerts(frame(spark, "alert_history", rows))
+    assert tuples(latest, "alert_rank", "alert_id", "time_label") == [
         (rank, alert, f"2025-03-03 00:00:0{min(alert, 5)}") for rank, alert in enumerate([5, 6, 4, 3, 2], 1)
     ]
 
 
 def test_only_an_absent_alert_table_reads_as_empty(spark, data_dir, tmp_path):
     absent = dashboard_plans.dashboard_latest_alerts(spark, str(tmp_path))
-    assert absent.isEmpty() and absent.dtypes == dashboard_plans.dashboard_latest_alerts(spark, data_dir).dtypes
+    assert absent.isEmpty()
+    assert absent.dtypes == dashboard_plans.dashboard_latest_alerts(spark, data_dir).dtypes
     # Deliberately not a Parquet file.
     (tmp_path / "alert_history.parquet").write_text("damaged")
     with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
@@ -115,7 +127,11 @@ def test_only_an_absent_alert_table_reads_as_empty(spark, data_dir, tmp_path):
 
 
 def test_fleet_status_lists_streams_from_either_table(spark):
-    history = frame(spark, "metric_history", [(1, 0, at(0), 500, 6), (1, 1, at(30), 200, 90), (2, 0, at(-30), 500, 9), (3, 0, at(0), 500, 5)])
+    history = frame(
+        spark,
+        "metric_history",
+        [(1, 0, at(0), 500, 6), (1, 1, at(30), 200, 90), (2, 0, at(-30), 500, 9), (3, 0, at(0), 500, 5)],
+    )
     stored = frame(spark, "alert_history", [(8, 4, at(1), None), (7, 4, at(1), None), (6, 4, at(0), None)])
     assert tuples(dashboard.fleet_status(history, stored, as_of=at(600))) == [
         (1, at(30), 96, 6, "failing", 0, None),
@@ -128,13 +144,17 @@ def test_fleet_status_lists_streams_from_either_table(spark):
 def test_the_metrics_before_an_alert_include_both_ends(spark):
     history = frame(spark, "metric_history", [(1, 0, at(time), 500, 2) for time in (-30, 0, 600, 630)])
     stored = frame(spark, "alert_history", [(1, 1, at(600), None), (2, 2, at(600), None)])
-    assert tuples(alerts.metrics_before_alerts(stored, history)) == [(1, 1, 2, 4, 4, at(600)), (2, 2, 0, 0, 0, None)]
+    assert tuples(alerts.metrics_before_alerts(stored, history)) == [
+        (1, 1, 2, 4, 4, at(600)), (2, 2, 0, 0, 0, None)
+    ]
 
 
 def test_insights_are_split_whatever_their_markup(spark):
     # Made-up model replies.
     replies = {
-        "1. **SUMMARY:** a*b \r\n2. hypothesis:\tb\nRecommendation:c\nSummary: again": ("a*b", "b", "c", True),
+        "1. **SUMMARY:** a*b \r\n2. hypothesis:\tb\nRecommendation:c\nSummary: again": (
+            "a*b", "b", "c", True
+        ),
         "Hypothesis: b\nSummary: a\nRecommendation: c": ("a", "b", "c", False),
         "Summary: **\nlater\nHypothesis: b Recommendation: c": (None, "b Recommendation: c", "c", False),
         "ſummary: not the label": (None, None, None, False),

@@ -13,6 +13,7 @@ from faultlens.jobs import metric_tables
 from faultlens.models.base import Embedder, Writer
 from faultlens.models.offline import quote_the_runbook
 from faultlens.plans import streams
+from faultlens.plans.knowledge_sql import DEFAULT_RUNBOOKS
 from faultlens.plans.streams_sql import ALERTED_BATCHES, RUNNING_COUNT_BOUNDS
 from faultlens.sources.database import open_database
 from faultlens.sources.tables import alerts_table, metrics_table
@@ -27,7 +28,7 @@ BROKEN = (0, 0, at(31), b'{"timest')
 
 def test_alerts_carry_the_nearest_context_however_the_stream_is_cut(spark, data_dir, duck):
     batches = duck.sql(ALERTED_BATCHES).fetchall()
-    books = duck.sql("SELECT doc_id, body FROM runbooks WHERE collection_name = 'incident_runbooks'").fetchall()
+    books = duck.sql(DEFAULT_RUNBOOKS).fetchall()
     nearest = nearest_runbook_chunks([batch[3] for batch in batches], books)
     expected = []
     for batch in sorted(batches):
@@ -66,7 +67,9 @@ def test_a_crash_after_writing_doubles_no_metric_alert_or_model_call(spark, feed
     calls = tmp_path / "calls"
     calls.mkdir()
     writer = Writer("counted", lambda: lambda _: str((calls / uuid.uuid4().hex).touch()))
-    settings = MonitorSettings(str(tmp_path / "metrics"), str(tmp_path / "alerts"), lateness=None, writer=writer)
+    settings = MonitorSettings(
+        str(tmp_path / "metrics"), str(tmp_path / "alerts"), lateness=None, writer=writer
+    )
     inbox = feed("log_messages")
     inbox.deliver([message(-9_000, 500, "down", received=1)] * 3)
     run_monitor(inbox.spark, inbox, settings, inbox.run)
@@ -75,7 +78,8 @@ def test_a_crash_after_writing_doubles_no_metric_alert_or_model_call(spark, feed
     for _ in range(2):
         run_monitor(inbox.spark, inbox, settings, inbox.run)
         alerts, metrics = alerts_table(spark, settings.alerts), metrics_table(spark, settings.metrics)
-        assert tuples(alerts.read(), "batch_start", "created_at", "error_count", "context") == [(at(0), at(30), 6, "")]
+        stored = tuples(alerts.read(), "batch_start", "created_at", "error_count", "context")
+        assert stored == [(at(0), at(30), 6, "")]
         assert tuples(metrics.read(), "batch_id", "event_count") == [(0, 3), (1, 1), (1, 6), (1, 6), (1, 23)]
         inbox.forget_last_commits()
     assert len(list(calls.iterdir())) == 1
@@ -89,7 +93,9 @@ def test_an_alert_is_kept_when_the_embedding_model_is_down(spark, feed, tmp_path
     settings, inbox = MonitorSettings(*paths, embedder=Embedder("down", lambda: refuse)), feed("log_messages")
     inbox.deliver([*[message(0, 500, "down")] * 6, message(100)])
     run_monitor(inbox.spark, inbox, settings, inbox.run)
-    stored = tuples(alerts_table(spark, settings.alerts).read(), "log_sample", "insight_text", "insight_error")
+    stored = tuples(
+        alerts_table(spark, settings.alerts).read(), "log_sample", "insight_text", "insight_error"
+    )
     assert stored == [("down", None, "ConnectionError: refused")]
 
 
@@ -141,7 +147,8 @@ def test_the_commands_lead_from_runbooks_and_events_to_the_dashboard(spark, tmp_
     tables = "--metrics {0}/metrics --alerts {0}/alerts"
     run("build-knowledge-base --runbooks {0}/books --knowledge-base {0}/base")
     run("publish --events {0}/events --folder {0}/topic")
-    run("monitor --folder {0}/topic --knowledge-base {0}/base --checkpoints {0}/state --catch-up --per-delivery " + tables)
+    places = "--folder {0}/topic --knowledge-base {0}/base --checkpoints {0}/state "
+    run("monitor --catch-up --per-delivery " + places + tables)
     run("dashboard --as-of 2025-03-03T00:05 " + tables)
     shown = capsys.readouterr().out
     assert "Recommendation: Enlarge the pool." in shown and "|2|0|0|7|0|9|" in shown.replace(" ", "")

@@ -9,7 +9,7 @@ import pytest
 from faultlens.operators import cells, families, keywords, search
 from faultlens.operators.runbooks import audit_vectors
 from faultlens.plans import retrieval
-from faultlens.plans.shared_sql import IS_USABLE
+from faultlens.plans.retrieval_sql import USABLE_CHUNKS, USABLE_REQUESTS
 from tests.support import assert_same_rows, at, frame, tuples, unit_rows
 
 UNUSABLE = [None, [], [1.0], [0.0, -0.0, 0.0], [1.0, None, 1.0], [1.0, math.nan, 1.0], [1.0, -math.inf, 1.0]]
@@ -51,14 +51,19 @@ def test_vector_matches_equal_brute_force(spark, tile_rows):
     asked += [request(100 + n, vector, "hot") for n, vector in enumerate(UNUSABLE)]
     stored += [chunk(100 + n, vector, "hot") for n, vector in enumerate(UNUSABLE)]
     found = search.vector_matches(
-        frame(spark, "explain_requests", asked), frame(spark, "chunk_vectors", stored), 3, 3, tile_rows=tile_rows
+        frame(
+            spark, "explain_requests", asked
+        ), frame(spark, "chunk_vectors", stored), 3, 3, tile_rows=tile_rows
     )
     assert_same_rows(tuples(found), expected)
 
 
 @pytest.mark.parametrize("tile_rows", [6, 1_000])
 def test_earlier_matches_equal_brute_force(spark, tile_rows):
-    rows = [request(n, v, time=n * 7 % 9, blamed=None if n % 2 else "till") for n, v in enumerate(coarse_vectors(30, 3))]
+    rows = [
+        request(n, v, time=n * 7 % 9, blamed=None if n % 2 else "till")
+        for n, v in enumerate(coarse_vectors(30, 3))
+    ]
     expected = [
         (one[0], rank, match, rows[match][5], similarity)
         for one in rows
@@ -73,7 +78,9 @@ def test_keyword_matches_equal_brute_force(spark, tile_rows):
     generator = np.random.default_rng(4)
 
     def sentence():
-        return " ".join(generator.choice(["Pool", "pool,", "lock", "n7", "disk", "größe"], generator.integers(6)))
+        return " ".join(
+            generator.choice(["Pool", "pool,", "lock", "n7", "disk", "größe"], generator.integers(6))
+        )
 
     def words(text):
         return [word.lower() for word in re.findall("[A-Za-z0-9]+", text)]
@@ -87,7 +94,9 @@ def test_keyword_matches_equal_brute_force(spark, tile_rows):
         holders = {term: sum(term in other for other in corpus) for term in terms}
         stretch = 1.2 * (0.25 + 0.75 * len(text) / mean_length)
         return sum(
-            math.log(1 + (25 - held + 0.5) / (held + 0.5)) * 2.2 * text.count(term) / (text.count(term) + stretch)
+            math.log(
+                1 + (25 - held + 0.5) / (held + 0.5)
+            ) * 2.2 * text.count(term) / (text.count(term) + stretch)
             for term, held in holders.items()
         )
 
@@ -97,7 +106,9 @@ def test_keyword_matches_equal_brute_force(spark, tile_rows):
         scores = {n: float(score(terms, text)) for n, text in enumerate(corpus) if terms & set(text)}
         expected += [(number, *match) for match in ranked(scores, 2)]
     asked = frame(spark, "explain_requests", [request(n, messages=m) for n, m in enumerate(samples)])
-    stored = [*[chunk(n, text=text) for n, text in enumerate(texts)], chunk(90), chunk(91, None, "other", "pool")]
+    stored = [
+        *[chunk(n, text=text) for n, text in enumerate(texts)], chunk(90), chunk(91, None, "other", "pool")
+    ]
     found = keywords.keyword_matches(asked, frame(spark, "chunk_vectors", stored), tile_rows=tile_rows)
     assert_same_rows(tuples(found), expected)
 
@@ -115,7 +126,12 @@ def test_each_kind_is_searched_however_many_others_are_nearer(spark):
 
 def test_fusion_serves_a_request_from_either_list_alone(spark):
     stored = frame(spark, "chunk_vectors", [chunk(1, [1.0, 0.0], text="disk"), chunk(2, text="lock")])
-    asked = [request(1, [1.0, 1.0]), request(2, messages=["lock"]), request(3, [1.0, 1.0], messages=["disk"]), request(4)]
+    asked = [
+        request(1, [1.0, 1.0]),
+        request(2, messages=["lock"]),
+        request(3, [1.0, 1.0], messages=["disk"]),
+        request(4),
+    ]
     assert_same_rows(
         tuples(search.fused_matches(frame(spark, "explain_requests", asked), stored, 2)),
         [(1, 1, 1, 1, None, 1 / 61), (2, 1, 2, None, 1, 1 / 61), (3, 1, 1, 1, 1, 2 / 61)],
@@ -126,7 +142,9 @@ def test_hit_rates_count_unsearchable_requests_as_misses(spark):
     metadata = ['{"service": 7}', None, '{"service": "7"}']
     stored = [chunk(n, [1.0, float(n)], meta=meta) for n, meta in enumerate(metadata)]
     asked = [request(1, [1.0, 0.0], blamed="7"), request(2, blamed="7"), request(3, [1.0, 0.0])]
-    rates = search.hit_rates(frame(spark, "explain_requests", asked), frame(spark, "chunk_vectors", stored), 2)
+    rates = search.hit_rates(
+        frame(spark, "explain_requests", asked), frame(spark, "chunk_vectors", stored), 2
+    )
     assert_same_rows(tuples(rates), [("7", 2, 0, 1, 1 / 6)])
 
 
@@ -157,7 +175,9 @@ def test_families_equal_brute_force(spark, tile_rows):
     ]
     rows = [request(number, vector, time=-number) for number, vector in enumerate(vectors)]
     loners = [request(-1, chain[3], "other"), request(-2), request(-3)]
-    found = families.group_into_families(frame(spark, "explain_requests", rows + loners), 6, tile_rows=tile_rows)
+    found = families.group_into_families(
+        frame(spark, "explain_requests", rows + loners), 6, tile_rows=tile_rows
+    )
     assert_same_rows(tuples(found), [*expected, *[(row[0], row[0], 1, at(0)) for row in loners]])
 
 
@@ -180,10 +200,7 @@ def assert_mostly_nearest(found, request_ids, asked, chunk_ids, stored):
 
 
 def test_approximate_matches_reach_their_recall(spark, large_data_dir, large_duck):
-    asked, stored = (
-        large_duck.sql(f"SELECT {key} AS id, embedding FROM {table} WHERE {IS_USABLE} ORDER BY 1").df()
-        for key, table in [("request_id", "explain_requests"), ("chunk_id", "chunk_vectors")]
-    )
+    asked, stored = large_duck.sql(USABLE_REQUESTS).df(), large_duck.sql(USABLE_CHUNKS).df()
     tables = retrieval.requests_and_chunks(spark, large_data_dir)
     in_small_cells = cells.approximate_matches(*tables, dimensions=64, rows_per_cell=100)
     for found in (retrieval.approx_nearest_chunks(spark, large_data_dir), in_small_cells):
