@@ -28,9 +28,9 @@ def load_documents(
 
     With ``only``, replace just that collection, even if there is no document for it.
     """
+    base.finish_rewrites()
     if only is None:
-        shelves = base.read().select("collection_name", "shelf").distinct()
-        replaced = shelves.join(documents.select("collection_name").distinct(), "collection_name")
+        replaced = _shelves_of(base, documents)
     else:
         documents, replaced = documents.where(F.col("collection_name") == only), base.rows_of(only)
     versions = documents.select(
@@ -82,7 +82,14 @@ def import_vectors(base: KnowledgeBase, chunks: DataFrame, model_name: str) -> N
         F.lit(model_name).alias("model_name"),
         base.shelf(),
     )
-    base.replace_partitions(_padded(base, rows))
+    base.finish_rewrites()
+    base.replace_partitions(_padded(base, rows), also=_shelves_of(base, chunks))
+
+
+def _shelves_of(base: KnowledgeBase, rows: DataFrame) -> DataFrame:
+    """The stored shelves of every collection that the rows name."""
+    shelves = base.read().select("collection_name", "shelf").distinct()
+    return shelves.join(rows.select("collection_name").distinct(), "collection_name")
 
 
 def apply_edits(

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from faultlens.operators.ranking import top_per_key
@@ -117,6 +118,9 @@ def best_matches(
     compared to 6 decimals, and the lower ``item_ids`` win a tie. ``carry`` names further columns
     of the items to return.
     """
+    fields = [*queries.select(*query_ids).schema, *items.select(*item_ids, *carry).schema]
+    schema = StructType(fields).add("score", "double").add("rounded", "double").toNullable()
+    arrow_schema = to_arrow_schema(schema)
 
     def winners(tile_queries: pa.Table, tile_items: pa.Table) -> pa.Table:
         ordered = tile_items.sort_by([(name, "ascending") for name in item_ids])
@@ -131,10 +135,8 @@ def best_matches(
         asked = tile_queries.select(query_ids).take(np.nonzero(found)[0])
         matched = ordered.select([*item_ids, *carry]).take(picks[found])
         columns = [*asked.columns, *matched.columns, scores[found], millionths(scores[found])]
-        return pa.table(columns, names=[*query_ids, *item_ids, *carry, "score", "rounded"])
+        return pa.table(columns, schema=arrow_schema)
 
-    ids = [*queries.select(*query_ids).schema, *items.select(*item_ids, *carry).schema]
-    schema = StructType(ids).add("score", "double").add("rounded", "double").toNullable()
     candidates = map_tiles(queries, items, within, winners, schema, tile_rows)
     order = [F.desc("rounded"), *item_ids]
     return top_per_key(candidates, query_ids, order, count, "rank").drop("rounded")

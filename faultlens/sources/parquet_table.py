@@ -46,12 +46,12 @@ class ParquetTable:
         return self._scan([f"{self.path}/{name}" for name in days if name >= f"{prefix}{day}"])
 
     def append(self, rows: DataFrame) -> None:
-        self._finish_rewrites()
+        self.finish_rewrites()
         self._write(rows, "append")
 
     def replace_partitions(self, rows: DataFrame, also: DataFrame | None = None) -> None:
         """Replace the partitions that ``rows`` fall in, and empty the others named in ``also``."""
-        self._finish_rewrites()
+        self.finish_rewrites()
         self._write(self._with_blanks(rows, also), "overwrite")
 
     def write_batch(self, rows: DataFrame) -> None:
@@ -60,7 +60,7 @@ class ParquetTable:
 
     def read_for_rewrite(self, partitions: DataFrame | None = None) -> DataFrame:
         """The rows of the named partitions, or all, once any interrupted rewrite is finished."""
-        self._finish_rewrites()
+        self.finish_rewrites()
         if partitions is None or not Folder(self.spark, self.path).exists():
             return self.read()
         column = self.partition_by[0]
@@ -93,18 +93,19 @@ class ParquetTable:
         versions = self.read_for_rewrite(rows).unionByName(self._declared(rows))
         self.rewrite(best_per_key(versions, keys, prefer))
 
+    def finish_rewrites(self) -> None:
+        """Complete any ``rewrite`` that had saved its rows when its job died."""
+        for name in Folder(self.spark, f"{self.path}/_pending").names():
+            pending = Folder(self.spark, f"{self.path}/_pending/{name}")
+            if pending.exists("_SAVED") and not pending.exists("_APPLIED"):
+                self._apply(pending)
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)
         stored = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
         return stored.where(F.col(self.schema.names[0]).isNotNull()).select(*self.schema.names)
 
-    def _finish_rewrites(self) -> None:
-        for name in Folder(self.spark, f"{self.path}/_pending").names():
-            pending = Folder(self.spark, f"{self.path}/_pending/{name}")
-            if pending.exists("_SAVED") and not pending.exists("_APPLIED"):
-                self._apply(pending)
-
     def _apply(self, pending: Folder) -> None:
         self._write(self.spark.read.schema(self.schema).parquet(pending.path), "overwrite")
         pending.touch("_APPLIED")

@@ -24,7 +24,7 @@ def metrics_table(spark: SparkSession, location: Location) -> Table:
     """Running counts: every batch adds the count so far of each group that it changed."""
     if isinstance(location, Database):
         return DatabaseTable(spark, location, "metrics", METRICS_SCHEMA, day="event_date")
-    return ParquetTable(spark, location, METRICS_SCHEMA, ["event_date", "batch_id"])
+    return ParquetTable(spark, location, METRICS_SCHEMA, ["event_date", "stream_id", "batch_id"])
 
 
 def alerts_table(spark: SparkSession, location: Location) -> Table:

@@ -97,6 +97,7 @@ def start_metrics(
     stream_id: int = 0,
 ) -> StreamingQuery:
     """After each delivery, store the count so far of every window and status that it changed."""
+    run.claim("metrics", table, F.col("stream_id") == stream_id)
     events = decode_messages(messages)
     if lateness is not None:
         events = events.withWatermark("event_time", interval_text(lateness))
@@ -142,6 +143,7 @@ def start_alerts(messages: DataFrame, settings: MonitorSettings, run: StreamRun)
         store(tallies.withColumn("window_start", F.lit(oldest(events, "received_at"))), batch_id)
 
     if settings.per_delivery:
+        run.claim("delivery_alerts", alerts, F.col("stream_id") == settings.stream_id)
         error = settings.rule.error_text().alias("error_message")
         events = decode_messages(messages.where(~is_end_of_input())).select("received_at", error)
         return run.for_each_delivery(events, "delivery_alerts", store_delivery)
@@ -165,6 +167,7 @@ def start_ratings(
     disorder: timedelta = DISORDER,
 ) -> StreamingQuery:
     """Store the error rate and the verdict of every slot of arrivals, calm ones included."""
+    run.claim("ratings", table)
 
     def store(tallies: DataFrame, batch_id: int) -> None:
         rated = rate_tallies(tallies).withColumnRenamed("window_start", "batch_start")

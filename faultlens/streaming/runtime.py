@@ -8,12 +8,15 @@ from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from faultlens.functions.times import interval_text
 from faultlens.rule import WINDOW
+from faultlens.sources.folders import Folder
 from faultlens.sources.scratch import is_local, scratch_path, scratch_scope
+from faultlens.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -67,6 +70,18 @@ class StreamRun:
     def at_least_every(self, interval: timedelta) -> "StreamRun":
         return replace(self, interval=self.interval and min(self.interval, interval))
 
+    def claim(self, name: str, table: Table, own_rows: Column | bool = True) -> None:
+        """Refuse to let a new checkpoint write batches where an earlier one has.
+
+        Batch ids start again from 0 with every checkpoint, and would replace the earlier batches.
+        """
+        is_new = not Folder(table.spark, self.checkpoint_dir).exists(name)
+        if is_new and not table.read().where(F.lit(own_rows)).isEmpty():
+            raise RuntimeError(
+                f"{name!r} has no checkpoint in {self.checkpoint_dir}, but its table is not empty; "
+                "use the checkpoint that wrote it, or a new table"
+            )
+
     def start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         """Start a query that goes on where the last one of this name stopped."""
         writer = writer.queryName(name).option("checkpointLocation", f"{self.checkpoint_dir}/{name}")

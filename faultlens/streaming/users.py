@@ -144,6 +144,8 @@ def start_checkout_failures(
     Both wait in state, where copies merge, until their window closes. By then every earlier
     checkout has left the state too, even one that arrived after the payment.
     """
+    for table in (checkouts, failures):
+        run.claim("checkout_failures", table)
     is_checkout = F.col("event_type") == "checkout_start"
     is_failure = (F.col("event_type") == "payment") & rule.is_error()
     fields = ["log_id", "user_id", "event_type"]

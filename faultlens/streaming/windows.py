@@ -63,6 +63,7 @@ def start_window_incidents(
     lateness: timedelta = LATENESS,
 ) -> StreamingQuery:
     """Store each incident with its error sample. A replay of the events gives the same ones."""
+    run.claim("window_incidents", table)
 
     def store(tallies: DataFrame, batch_id: int) -> None:
         stamps = {"alert_time": rule.window_end(), "batch_id": F.lit(batch_id)}

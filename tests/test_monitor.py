@@ -63,6 +63,16 @@ def test_counts_per_timestamp_are_updated_until_they_are_too_late(spark, feed, t
     ]
 
 
+def test_a_new_checkpoint_never_replaces_stored_batches(spark, feed, tmp_path):
+    inbox, table = feed("log_messages"), metrics_table(spark, str(tmp_path / "metrics"))
+    stream, fresh = inbox.deliver([message(0)]), StreamRun(str(tmp_path / "fresh"), interval=None)
+    supervise([start_metrics(stream, table, inbox.run)])
+    with pytest.raises(RuntimeError, match="no checkpoint"):
+        start_metrics(stream, table, fresh)
+    supervise([start_metrics(stream, table, fresh, stream_id=1)])
+    assert tuples(table.read(), "stream_id", "batch_id", "event_count") == [(0, 0, 1), (1, 0, 1)]
+
+
 def test_a_crash_after_writing_doubles_no_metric_alert_or_model_call(spark, feed, tmp_path):
     calls = tmp_path / "calls"
     calls.mkdir()
