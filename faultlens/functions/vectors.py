@@ -36,9 +36,10 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def to_unit_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Like ``to_matrix``, with every row scaled to length 1."""
+    """Like ``to_matrix``, with every row scaled to length 1. A row of zeros stays as it is."""
     matrix = to_matrix(vectors)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
+    return np.divide(matrix, lengths, out=matrix, where=lengths > 0)
 
 
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:

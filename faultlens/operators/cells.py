@@ -19,8 +19,8 @@ from faultlens.sources.scratch import materialize
 # Sending a request to one more cell costs about as much as comparing it with this many chunks.
 ROWS_PER_CELL = 1_024
 
-# With fewer cells than this, most would be probed anyway, and an exact search is cheaper.
-MIN_CELLS = 16
+# With no more requests or chunks than this, an exact search costs less than building the cells.
+EXACT_UP_TO = 16_384
 
 # The centres go to every task, so their number is bounded. Overfull cells are cut into tiles.
 MAX_CELLS = 4_096
@@ -32,9 +32,9 @@ _TRIAL_REQUESTS = 1_000
 def learn_centres(vectors: DataFrame, rows: int, rows_per_cell: int) -> np.ndarray:
     """Unit-length cell centres for the ``embedding`` column of a table with ``rows`` rows."""
     cells = max(2, min(MAX_CELLS, rows // rows_per_cell, 2 * math.isqrt(rows)))
-    training = vectors.select(array_to_vector("embedding").alias("features"))
-    if rows > cells * _TRAINING_ROWS_PER_CELL:
-        training = training.sample(cells * _TRAINING_ROWS_PER_CELL / rows, seed=0)
+    share = min(1.0, cells * _TRAINING_ROWS_PER_CELL / rows)
+    sample = materialize(vectors.select("embedding").sample(share, seed=0))
+    training = sample.select(array_to_vector("embedding").alias("features"))
     means = KMeans(k=cells, distanceMeasure="cosine", initMode="random", maxIter=5, seed=0)
     centres = np.array(means.fit(training).clusterCenters())
     return centres / np.linalg.norm(centres, axis=1, keepdims=True)
@@ -91,6 +91,7 @@ def approximate_matches(
     count: int = CONTEXT_CHUNKS,
     recall: float = 0.96,
     rows_per_cell: int = ROWS_PER_CELL,
+    exact_up_to: int = EXACT_UP_TO,
 ) -> DataFrame:
     """Near chunks from any collection, found by searching only the cells nearest to each request.
 
@@ -100,7 +101,7 @@ def approximate_matches(
     asked = searchable(requests, dimensions, "request_id")
     stored = searchable(chunks, dimensions, "chunk_id")
     size = stored.count()
-    if size < MIN_CELLS * rows_per_cell:
+    if size <= exact_up_to or asked.count() <= exact_up_to:
         return vector_matches(asked, stored, dimensions, count, within=[])
 
     centres = learn_centres(stored, size, rows_per_cell)

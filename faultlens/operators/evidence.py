@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultlens.functions.text import message_sample
-from faultlens.functions.vectors import has_direction
 from faultlens.models.base import Embedder
 from faultlens.operators.inference import try_embed
 from faultlens.operators.search import cosine, vector_matches
@@ -28,10 +27,14 @@ def distinct_samples(incidents: DataFrame) -> DataFrame:
 
 
 def match_samples(samples: DataFrame, chunks: DataFrame, count: int = CONTEXT_CHUNKS) -> DataFrame:
-    """The nearest chunks per ``sample_key``, for samples whose ``embedding`` has been saved."""
+    """The nearest chunks per ``sample_key``, for samples whose ``embedding`` has been saved.
+
+    There is no cutoff: even a zero vector has matches, all with a similarity of 0.
+    """
+    is_embedded = F.size("embedding") > 0
     return best_matches(
-        samples.where(has_direction("embedding")).select("sample_key", "embedding"),
-        chunks.where(has_direction("embedding")).select(*CHUNK_KEY, "chunk_text", "embedding"),
+        samples.where(is_embedded).select("sample_key", "embedding"),
+        chunks.where(is_embedded).select(*CHUNK_KEY, "chunk_text", "embedding"),
         within=[],
         query_ids=["sample_key"],
         item_ids=CHUNK_KEY,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultlens.functions.prompts import prompt
+from faultlens.functions.vectors import has_direction
 from faultlens.jobs import alerting
 from faultlens.jobs.knowledge_base import load_documents
 from faultlens.models.base import Embedder, Writer
@@ -32,7 +33,8 @@ def incident_runbook_matches(
     load_documents(base, load_spread(spark, data_dir, "runbooks"), embedder, only=collection)
     incidents = materialize(incident_samples(spark, data_dir))
     samples = materialize(embed(evidence.distinct_samples(incidents), "log_sample", embedder))
-    matches = evidence.match_samples(samples, base.collection(collection, embedder))
+    chunks, has_words = base.collection(collection, embedder), has_direction("embedding")
+    matches = evidence.match_samples(samples.where(has_words), chunks.where(has_words))
     return (
         incidents.select("window_start", evidence.sample_key())
         .join(matches, "sample_key")

@@ -28,7 +28,7 @@ from faultlens.streaming.runtime import StreamRun
 PATIENCE = timedelta(minutes=10)
 
 # The busiest user's checkouts and payments are put in order this much at a time.
-_MATCHING_BLOCK = timedelta(seconds=10)
+_MATCHING_BLOCK = timedelta(seconds=1)
 
 
 def start_deduplication(

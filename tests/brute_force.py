@@ -36,7 +36,9 @@ def hashed_tokens(text: str) -> np.ndarray:
     return vector
 
 
-def nearest_runbook_chunks(samples: list[str], runbooks: list[tuple[int, str]]) -> dict[str, list[tuple]]:
+def nearest_runbook_chunks(
+    samples: list[str], runbooks: list[tuple[int, str]], *, need_words: bool
+) -> dict[str, list[tuple]]:
     """For each sample, the two best of (doc_id, chunk_no, similarity, chunk_text)."""
     chunks = [
         (doc_id, number, hashed_tokens(text), text)
@@ -47,9 +49,9 @@ def nearest_runbook_chunks(samples: list[str], runbooks: list[tuple[int, str]])
     for sample in samples:
         asked = hashed_tokens(sample)
         scored = [
-            (doc_id, number, float(asked @ found / np.sqrt((asked @ asked) * (found @ found))), text)
+            (doc_id, number, float(asked @ found / np.sqrt((asked @ asked) * (found @ found) or 1)), text)
             for doc_id, number, found, text in chunks
-            if asked.any() and found.any()
+            if (asked.any() and found.any()) or not need_words
         ]
         nearest[sample] = sorted(scored, key=lambda row: (-round(row[2], 6), row[:2]))[:2]
     return nearest

@@ -11,10 +11,10 @@ from pyspark import cloudpickle
 from faultlens.functions.prompts import PROMPT_CLOSING, PROMPT_MIDDLE, PROMPT_OPENING, prompt
 from faultlens.jobs import alerting
 from faultlens.models.base import Writer
-from faultlens.models.offline import EXTRACTIVE_WRITER, quote_the_runbook
+from faultlens.models.offline import EXTRACTIVE_WRITER, HASHING_EMBEDDER, quote_the_runbook
 from faultlens.models.served import ModelServer, configured_embedder, configured_writer
-from faultlens.operators.evidence import request_evidence
-from faultlens.operators.inference import generate
+from faultlens.operators.evidence import incident_evidence, request_evidence
+from faultlens.operators.inference import embed, generate
 from faultlens.plans import explanations
 from faultlens.plans.incidents_sql import INCIDENT_SAMPLES
 from faultlens.plans.knowledge_sql import DEFAULT_RUNBOOKS
@@ -25,7 +25,7 @@ from tests.support import assert_same_rows, at, frame, tuples
 def test_incidents_match_the_chunks_that_brute_force_finds(spark, data_dir, duck):
     incidents = duck.sql(INCIDENT_SAMPLES).select("window_start, log_sample").fetchall()
     books = duck.sql(DEFAULT_RUNBOOKS).fetchall()
-    nearest = nearest_runbook_chunks([sample for _, sample in incidents], books)
+    nearest = nearest_runbook_chunks([sample for _, sample in incidents], books, need_words=True)
     expected = [
         (start, rank, *match[:3])
         for start, sample in incidents
@@ -34,6 +34,15 @@ def test_incidents_match_the_chunks_that_brute_force_finds(spark, data_dir, duck
     assert_same_rows(tuples(explanations.incident_runbook_matches(spark, data_dir)), expected)
 
 
+def test_an_alert_has_context_even_if_its_errors_have_no_words(spark):
+    texts = frame(spark, "doc_id bigint, chunk_no int, chunk_text string", [(2, 0, "disk"), (1, 0, "---")])
+    incidents = frame(spark, "log_sample string", [("",), ("disk full",), ("disk full",)])
+    found = incident_evidence(incidents, embed(texts, "chunk_text", HASHING_EMBEDDER), HASHING_EMBEDDER)
+    assert tuples(found, "log_sample", "context") == [
+        ("", "---\n\ndisk"), *[("disk full", "disk\n\n---")] * 2
+    ]
+
+
 def test_prompts_hold_sample_and_context_literally(spark):
     requests = [
         (1, "c", at(0), ["{context} %s", None, "$1 \\", "$1 \\"], [1.0, 0.0], None),

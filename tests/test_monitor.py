@@ -29,7 +29,7 @@ BROKEN = (0, 0, at(31), b'{"timest')
 def test_alerts_carry_the_nearest_context_however_the_stream_is_cut(spark, data_dir, duck):
     batches = duck.sql(ALERTED_BATCHES).fetchall()
     books = duck.sql(DEFAULT_RUNBOOKS).fetchall()
-    nearest = nearest_runbook_chunks([batch[3] for batch in batches], books)
+    nearest = nearest_runbook_chunks([batch[3] for batch in batches], books, need_words=False)
     expected = []
     for batch in sorted(batches):
         context = "\n\n".join(match[3] for match in nearest[batch[3]])

@@ -202,7 +202,7 @@ def assert_mostly_nearest(found, request_ids, asked, chunk_ids, stored):
 def test_approximate_matches_reach_their_recall(spark, large_data_dir, large_duck):
     asked, stored = large_duck.sql(USABLE_REQUESTS).df(), large_duck.sql(USABLE_CHUNKS).df()
     tables = retrieval.requests_and_chunks(spark, large_data_dir)
-    in_small_cells = cells.approximate_matches(*tables, dimensions=64, rows_per_cell=100)
+    in_small_cells = cells.approximate_matches(*tables, dimensions=64, rows_per_cell=100, exact_up_to=0)
     for found in (retrieval.approx_nearest_chunks(spark, large_data_dir), in_small_cells):
         assert_mostly_nearest(found, asked.id, list(asked.embedding), stored.id, list(stored.embedding))
 
@@ -217,5 +217,6 @@ def test_approximate_matches_adapt_to_awkward_vectors(spark, distinct):
         frame(spark, "chunk_vectors", [chunk(n, v, f"c{n}") for n, v in enumerate([*stored, None, []])]),
         dimensions=16,
         rows_per_cell=50,
+        exact_up_to=0,
     )
     assert_mostly_nearest(found, range(300), asked, range(1_500), stored)
