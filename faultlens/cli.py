@@ -1,4 +1,4 @@
-"""The command line: ``python -m faultlens COMMAND``, or this package's ``__main__.py`` under spark-submit."""
+"""The command line: ``python -m faultlens COMMAND``."""
 
 import argparse
 import logging
@@ -22,7 +22,7 @@ from faultlens.sources.replay import Replay
 from faultlens.sources.tables import Location, alerts_table, metrics_table
 from faultlens.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
 from faultlens.streaming.monitor import MonitorSettings, run_monitor
-from faultlens.streaming.runtime import StreamRun, streaming_session
+from faultlens.streaming.runtime import StreamRun
 
 
 def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -42,15 +42,15 @@ def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
         embedder=configured_embedder(spark),
         writer=configured_writer(spark),
     )
-    run = StreamRun(args.checkpoints, None if args.catch_up or args.replay else args.interval)
+    run = StreamRun(spark, args.checkpoints, None if args.catch_up or args.replay else args.interval)
     if not args.replay:
         topic = _topic(args, args.starting_offsets, args.max_per_delivery)
-        run_monitor(streaming_session(spark), topic, settings, run)
+        run_monitor(topic, settings, run)
         return
     messages = read_table(spark, args.replay, "log_messages")
     with Replay(messages, "received_at", close_windows=True) as replay:
         replay.deliver()
-        run_monitor(streaming_session(spark), replay, settings, run)
+        run_monitor(replay, settings, run)
 
 
 def build_knowledge_base(spark: SparkSession, args: argparse.Namespace) -> None:

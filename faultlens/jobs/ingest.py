@@ -18,6 +18,11 @@ from faultlens.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 
+def _replace_days(table: ParquetTable, rows: DataFrame, days: DataFrame) -> None:
+    """Make ``rows`` all that the table holds for the given days, even for a day without any."""
+    table.replace_partitions(rows, table.vacated(table.read_for_rewrite(days), rows))
+
+
 def events_table(spark: SparkSession, path: str) -> ParquetTable:
     schema = (
         "partition_id bigint, msg_offset bigint, received_at timestamp, event_time timestamp, "
@@ -50,8 +55,8 @@ def validate_messages(
         )
     )
     rejected = judged.where(is_rejected)
-    events.replace_partitions(judged.where(~is_rejected), also=rejected)
-    quarantine.replace_partitions(rejected, also=judged)
+    _replace_days(events, judged.where(~is_rejected), days=judged)
+    _replace_days(quarantine, rejected, days=judged)
     counts = dict(rejected.groupBy("reason").count().collect())
     log.info("Quarantined messages by reason: %s", counts)
     return counts
@@ -107,9 +112,8 @@ def backfill(
 
     tallies = dated.groupBy("window_start", "error_message").agg(F.sum("count").alias("occurrences"))
     day = utc_date("window_start").alias("event_date")
-    incidents_table(spark, incidents_path).replace_partitions(
-        sample_incidents(tallies, rule).select("*", day), also=dated.select(day)
-    )
+    incidents = sample_incidents(tallies, rule).select("*", day)
+    _replace_days(incidents_table(spark, incidents_path), incidents, days=dated.select(day))
 
 
 def daily_summary(metrics: DataFrame, incidents: DataFrame) -> DataFrame:

@@ -44,7 +44,8 @@ def load_documents(
         base.shelf(),
     )
     chunks = chunk_documents(versions, chunker, keep_empty=True)
-    base.replace_partitions(_padded(base, embed(chunks, "chunk_text", embedder)), also=replaced)
+    embedded = base.padded(embed(chunks, "chunk_text", embedder))
+    base.replace_partitions(embedded, base.vacated(replaced, versions))
 
 
 def load_folder(
@@ -83,7 +84,7 @@ def import_vectors(base: KnowledgeBase, chunks: DataFrame, model_name: str) -> N
         base.shelf(),
     )
     base.finish_rewrites()
-    base.replace_partitions(_padded(base, rows), also=_shelves_of(base, chunks))
+    base.replace_partitions(base.padded(rows), base.vacated(_shelves_of(base, chunks), rows))
 
 
 def _shelves_of(base: KnowledgeBase, rows: DataFrame) -> DataFrame:
@@ -104,8 +105,7 @@ def apply_edits(
     if changes.isEmpty():
         return
     shelves = F.array_compact(F.array("shelf", "former_shelf"))
-    touched = changes.select(F.explode(shelves).alias("shelf"))
-    stored = base.read_for_rewrite(touched)
+    stored = base.read_for_rewrite(changes.select(F.explode(shelves).alias("shelf")))
     require_model(stored, embedder)
 
     home = ["doc_id", "shelf"]
@@ -126,7 +126,7 @@ def apply_edits(
         }
     )
     kept = stored.join(outdated, home, "left_anti")
-    base.rewrite(kept.unionByName(_padded(base, fresh)), also=touched)
+    base.rewrite(kept.unionByName(base.padded(fresh)), old_rows=stored)
 
 
 def _version() -> Column:
@@ -149,15 +149,3 @@ def _newer_than_stored(stored: DataFrame, edits: DataFrame) -> DataFrame:
         .withColumn("body", F.when(~F.col("is_deleted"), F.col("body")))
         .drop("stored")
     )
-
-
-def _padded(base: KnowledgeBase, rows: DataFrame) -> DataFrame:
-    """The table's columns, with null in those that the rows lack."""
-    return rows.select(
-        *[
-            field.name
-            if field.name in rows.columns
-            else F.lit(None).cast(field.dataType).alias(field.name)
-            for field in base.schema
-        ]
-    )

@@ -15,14 +15,14 @@ from faultlens.sources.replay import PIECES, Replay
 from faultlens.sources.scratch import scratch_path
 from faultlens.sources.tables import alerts_table, metrics_table
 from faultlens.streaming import live_tables, monitor, users, windows
-from faultlens.streaming.runtime import StreamRun, streaming_session, supervise
+from faultlens.streaming.runtime import StreamRun, supervise
 
 _FOR_DETECTION = ("received_at", "event_time", "status_code", "error_message")
 
 
-def _catch_up(spark: SparkSession) -> StreamRun:
-    """A run with new checkpoints that stops when it has read all input."""
-    return StreamRun(scratch_path(spark, "checkpoints"), interval=None)
+def _catch_up(spark: SparkSession, replay: Replay) -> StreamRun:
+    """A run with new checkpoints, as wide as a delivery, that stops when it has read all input."""
+    return StreamRun(spark, scratch_path(spark, "checkpoints"), None, replay.width)
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,16 +32,16 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 @contextmanager
 def _replayed(
     rows: DataFrame, deliveries: int, order_by: str = "received_at", close_windows: bool = True
-) -> Iterator[DataFrame]:
+) -> Iterator[tuple[DataFrame, StreamRun]]:
     with Replay(rows, order_by, deliveries, close_windows=close_windows) as replay:
         replay.deliver()
-        yield replay.stream(streaming_session(rows.sparkSession, replay.width))
+        yield replay.stream(rows.sparkSession), _catch_up(rows.sparkSession, replay)
 
 
-def _appended(spark: SparkSession, stream: DataFrame, name: str) -> DataFrame:
-    path = scratch_path(spark, name)
-    supervise([_catch_up(spark).append(stream, name, path)])
-    return spark.read.schema(stream.schema).parquet(path)
+def _appended(stream: DataFrame, run: StreamRun, name: str) -> DataFrame:
+    path = scratch_path(run.spark, name)
+    supervise([run.append(stream, name, path)])
+    return run.spark.read.schema(stream.schema).parquet(path)
 
 
 def monitor_log_stream(spark: SparkSession, data_dir: str, *, deliveries: int = PIECES) -> DataFrame:
@@ -53,13 +53,11 @@ def monitor_log_stream(spark: SparkSession, data_dir: str, *, deliveries: int =
         embedder=configured_embedder(spark),
         writer=configured_writer(spark),
     )
-    base = KnowledgeBase(spark, settings.knowledge_base)
-    load_documents(
-        base, load_spread(spark, data_dir, "runbooks"), settings.embedder, only=settings.collection
-    )
+    base, runbooks = KnowledgeBase(spark, settings.knowledge_base), load_spread(spark, data_dir, "runbooks")
+    load_documents(base, runbooks, settings.embedder, only=settings.collection)
     with Replay(_messages(spark, data_dir), "received_at", deliveries, close_windows=True) as replay:
         replay.deliver()
-        monitor.run_monitor(streaming_session(spark, replay.width), replay, settings, _catch_up(spark))
+        monitor.run_monitor(replay, settings, _catch_up(spark, replay))
     evidence = ("batch_start", "total_count", "error_count", "log_sample", "context")
     return alerts_table(spark, settings.alerts).read().select(*evidence, "insight_text")
 
@@ -69,12 +67,12 @@ def monitor_restart(spark: SparkSession, data_dir: str, *, deliveries: int = PIE
     settings = monitor.MonitorSettings(
         metrics=scratch_path(spark, "metrics"), alerts=scratch_path(spark, "alerts"), lateness=None
     )
-    run = _catch_up(spark)
     with Replay(_messages(spark, data_dir), "received_at", deliveries, close_windows=True) as replay:
+        run = _catch_up(spark, replay)
         replay.deliver(1)
-        monitor.run_monitor(streaming_session(spark, replay.width), replay, settings, run)
+        monitor.run_monitor(replay, settings, run)
         replay.deliver()
-        monitor.run_monitor(streaming_session(spark, replay.width), replay, settings, run)
+        monitor.run_monitor(replay, settings, run)
     counts = current_counts(metrics_table(spark, settings.metrics).read())
     alerts = alerts_table(spark, settings.alerts).read()
     return (
@@ -95,32 +93,32 @@ def monitor_restart(spark: SparkSession, data_dir: str, *, deliveries: int = PIE
 def stream_metrics_to_table(spark: SparkSession, data_dir: str, *, deliveries: int = PIECES) -> DataFrame:
     """The monitor's metrics branch alone: the last stored count of each window and status."""
     table = metrics_table(spark, scratch_path(spark, "metrics"))
-    with _replayed(_messages(spark, data_dir), deliveries, close_windows=False) as messages:
-        supervise([monitor.start_metrics(messages, table, _catch_up(spark))])
+    with _replayed(_messages(spark, data_dir), deliveries, close_windows=False) as (messages, run):
+        supervise([monitor.start_metrics(messages, table, run)])
     return current_counts(table.read()).select("window_start", "status_code", "event_count")
 
 
 def stream_batch_anomalies(spark: SparkSession, data_dir: str, *, deliveries: int = PIECES) -> DataFrame:
     """The monitor's detection alone: the rate and the verdict of every 30 seconds of arrivals."""
     table = monitor.ratings_table(spark, scratch_path(spark, "ratings"))
-    with _replayed(_messages(spark, data_dir), deliveries) as messages:
-        supervise([monitor.start_ratings(messages, table, _catch_up(spark))])
+    with _replayed(_messages(spark, data_dir), deliveries) as (messages, run):
+        supervise([monitor.start_ratings(messages, table, run)])
     return table.read().drop("batch_id")
 
 
 def stream_error_signatures(spark: SparkSession, data_dir: str, *, deliveries: int = PIECES) -> DataFrame:
     """A live catalog of the kinds of error, with when each was first and last seen."""
     catalog = live_tables.signature_catalog(spark, scratch_path(spark, "signatures"))
-    with _replayed(_messages(spark, data_dir), deliveries, close_windows=False) as messages:
-        supervise([live_tables.start_signature_catalog(messages, catalog, _catch_up(spark))])
+    with _replayed(_messages(spark, data_dir), deliveries, close_windows=False) as (messages, run):
+        supervise([live_tables.start_signature_catalog(messages, catalog, run)])
     return catalog.read().drop("shard")
 
 
 def stream_final_window_counts(spark: SparkSession, data_dir: str, *, deliveries: int = PIECES) -> DataFrame:
     """Counts that are written once, when their window closes, so that readers can add them up."""
     counts_path, late_path = scratch_path(spark, "counts"), scratch_path(spark, "late")
-    with _replayed(load(spark, data_dir, "service_logs"), deliveries) as events:
-        supervise(windows.start_final_counts(events, counts_path, late_path, _catch_up(spark)))
+    with _replayed(load(spark, data_dir, "service_logs"), deliveries) as (events, run):
+        supervise(windows.start_final_counts(events, counts_path, late_path, run))
     return spark.read.parquet(counts_path)
 
 
@@ -128,39 +126,39 @@ def stream_window_incidents(spark: SparkSession, data_dir: str, *, deliveries: i
     """Incidents by event time, each stored once with its sample when its window closes."""
     table = windows.window_incidents_table(spark, scratch_path(spark, "incidents"))
     logs = load(spark, data_dir, "service_logs").select(*_FOR_DETECTION)
-    with _replayed(logs, deliveries) as events:
-        supervise([windows.start_window_incidents(events, table, _catch_up(spark))])
+    with _replayed(logs, deliveries) as (events, run):
+        supervise([windows.start_window_incidents(events, table, run)])
     return table.read().drop("batch_id")
 
 
 def stream_sliding_incidents(spark: SparkSession, data_dir: str, *, deliveries: int = PIECES) -> DataFrame:
     """Incidents in overlapping windows, which catch a burst on the edge between two fixed ones."""
     logs = load(spark, data_dir, "service_logs").select(*_FOR_DETECTION)
-    with _replayed(logs, deliveries) as events:
-        return _appended(spark, windows.sliding_incidents(events), "sliding_incidents")
+    with _replayed(logs, deliveries) as (events, run):
+        return _appended(windows.sliding_incidents(events), run, "sliding_incidents")
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str, *, deliveries: int = PIECES) -> DataFrame:
     """Every event once, so that a sender's retries do not inflate the counts."""
     events_path, aside_path = scratch_path(spark, "events"), scratch_path(spark, "aside")
-    with _replayed(load(spark, data_dir, "service_logs"), deliveries, close_windows=False) as events:
-        supervise(users.start_deduplication(events, events_path, aside_path, _catch_up(spark)))
+    with _replayed(load(spark, data_dir, "service_logs"), deliveries, close_windows=False) as (events, run):
+        supervise(users.start_deduplication(events, events_path, aside_path, run))
     return spark.read.parquet(events_path)
 
 
 def stream_failed_sessions(spark: SparkSession, data_dir: str, *, deliveries: int = PIECES) -> DataFrame:
     """The user sessions that met an error, and whether they ended on one."""
     logs = load(spark, data_dir, "service_logs").select("user_id", *_FOR_DETECTION)
-    with _replayed(logs, deliveries) as events:
-        return _appended(spark, users.failed_sessions(events), "failed_sessions")
+    with _replayed(logs, deliveries) as (events, run):
+        return _appended(users.failed_sessions(events), run, "failed_sessions")
 
 
 def stream_checkout_failures(spark: SparkSession, data_dir: str, *, deliveries: int = PIECES) -> DataFrame:
     """Each failed payment with the checkout that preceded it, and the time between the two."""
     checkouts = users.checkouts_table(spark, scratch_path(spark, "checkouts"))
     failures = users.failures_table(spark, scratch_path(spark, "failures"))
-    with _replayed(load(spark, data_dir, "service_logs"), deliveries) as events:
-        supervise([users.start_checkout_failures(events, checkouts, failures, _catch_up(spark))])
+    with _replayed(load(spark, data_dir, "service_logs"), deliveries) as (events, run):
+        supervise([users.start_checkout_failures(events, checkouts, failures, run)])
     return failures.read().drop("batch_id")
 
 
@@ -169,8 +167,8 @@ def stream_incident_lifecycle(spark: SparkSession, data_dir: str, *, deliveries:
     counts = live_tables.seen_counts_table(spark, scratch_path(spark, "counts"))
     incidents = live_tables.lifecycle_table(spark, scratch_path(spark, "incidents"))
     stored = load(spark, data_dir, "metric_history")
-    with _replayed(stored, deliveries, "batch_id", close_windows=False) as history:
-        supervise([live_tables.start_incident_lifecycle(history, counts, incidents, _catch_up(spark))])
+    with _replayed(stored, deliveries, "batch_id", close_windows=False) as (history, run):
+        supervise([live_tables.start_incident_lifecycle(history, counts, incidents, run)])
     return incidents.read().drop("opened_date")
 
 
@@ -180,6 +178,6 @@ def stream_runbook_sync(spark: SparkSession, data_dir: str, *, deliveries: int =
     base = KnowledgeBase(spark, scratch_path(spark, "knowledge"))
     load_documents(base, load_spread(spark, data_dir, "runbooks"), embedder)
     stored = load(spark, data_dir, "runbook_edits")
-    with _replayed(stored, deliveries, "edit_id", close_windows=False) as edits:
-        supervise([live_tables.start_runbook_sync(edits, base, embedder, _catch_up(spark))])
+    with _replayed(stored, deliveries, "edit_id", close_windows=False) as (edits, run):
+        supervise([live_tables.start_runbook_sync(edits, base, embedder, run)])
     return base.documents()

@@ -14,6 +14,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A stream runs the same stages for every delivery; the default cache is too small to keep them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise every streaming query compiles its code and starts its Python workers afresh.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -49,10 +49,21 @@ class ParquetTable:
         self.finish_rewrites()
         self._write(rows, "append")
 
-    def replace_partitions(self, rows: DataFrame, also: DataFrame | None = None) -> None:
-        """Replace the partitions that ``rows`` fall in, and empty the others named in ``also``."""
+    def replace_partitions(self, rows: DataFrame, emptied: DataFrame | None = None) -> None:
+        """Replace the partitions that ``rows`` fall in, and empty those that ``vacated`` has found."""
         self.finish_rewrites()
-        self._write(self._with_blanks(rows, also), "overwrite")
+        self._write(rows if emptied is None else self._declared(rows).unionByName(emptied), "overwrite")
+
+    def vacated(self, old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
+        """The blank row for each partition that has old rows but no new ones."""
+        before, after = (rows.select(*self.partition_by).distinct() for rows in (old_rows, new_rows))
+        partitions = before.join(after, self.partition_by, "left_anti")
+        return self.padded(partitions)
+
+    def padded(self, rows: DataFrame) -> DataFrame:
+        """The table's columns, with null in those that the rows lack."""
+        missing = {name: F.lit(None) for name in self.schema.names if name not in rows.columns}
+        return self._declared(rows.withColumns(missing) if missing else rows)
 
     def write_batch(self, rows: DataFrame) -> None:
         """Store a batch that has partitions of its own, so that writing it again changes nothing."""
@@ -70,17 +81,20 @@ class ParquetTable:
             return self.read().join(wanted, column, "left_semi")
         return self.read().where(F.col(column).isin([row[0] for row in listed]))
 
-    def rewrite(self, rows: DataFrame, also: DataFrame | None = None) -> None:
+    def rewrite(self, rows: DataFrame, old_rows: DataFrame | None = None) -> None:
         """Like ``replace_partitions``, for rows that were derived from ``read_for_rewrite``.
 
         Such rows cannot be computed again once their partitions are gone. They are therefore
         saved beside the table first, and a job that dies while replacing leaves them for the next.
+        Pass the ``old_rows`` if one of their partitions may end up empty.
         """
         if not Folder(self.spark, self.path).exists():
-            self.replace_partitions(rows, also)
+            self.replace_partitions(rows)
             return
         pending = OwnFolder(self.spark, f"{self.path}/_pending", "rewrite")
-        self._declared(self._with_blanks(rows, also)).write.parquet(pending.path)
+        self._declared(rows).write.parquet(pending.path)
+        if old_rows is not None:
+            self.vacated(old_rows, self._saved(pending)).write.mode("append").parquet(pending.path)
         pending.touch("_SAVED")
         self._apply(pending)
         pending.remove()
@@ -106,19 +120,16 @@ class ParquetTable:
         stored = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
         return stored.where(F.col(self.schema.names[0]).isNotNull()).select(*self.schema.names)
 
+    def _saved(self, pending: Folder) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(pending.path)
+
     def _apply(self, pending: Folder) -> None:
-        self._write(self.spark.read.schema(self.schema).parquet(pending.path), "overwrite")
+        self._write(self._saved(pending), "overwrite")
         pending.touch("_APPLIED")
 
     def _declared(self, rows: DataFrame) -> DataFrame:
         return rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
 
-    def _with_blanks(self, rows: DataFrame, partitions: DataFrame | None) -> DataFrame:
-        if partitions is None:
-            return rows
-        blanks = partitions.select(*self.partition_by).distinct()
-        return rows.unionByName(blanks, allowMissingColumns=True)
-
     def _write(self, rows: DataFrame, mode: str) -> None:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         balanced = self._declared(rows).hint("rebalance", *self.partition_by)

@@ -109,7 +109,7 @@ def start_incident_lifecycle(
             .drop("restart_at")
         )
         dated = fresh.withColumn("opened_date", utc_date("opened_at"))
-        incidents.rewrite(kept.unionByName(dated), also=affected)
+        incidents.rewrite(kept.unionByName(dated), old_rows=affected)
 
     return run.for_each_delivery(history, "incident_lifecycle", store)
 

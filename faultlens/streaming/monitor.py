@@ -69,14 +69,12 @@ class MonitorSettings:
     writer: Writer = EXTRACTIVE_WRITER
 
 
-def run_monitor(
-    spark: SparkSession, source: MessageSource, settings: MonitorSettings, run: StreamRun
-) -> Counter[str]:
+def run_monitor(source: MessageSource, settings: MonitorSettings, run: StreamRun) -> Counter[str]:
     """Run both branches until they end or one fails; return the late groups that each dropped."""
-    messages = source.stream(spark)
+    messages = source.stream(run.spark)
     counting = start_metrics(
         messages,
-        metrics_table(spark, settings.metrics),
+        metrics_table(run.spark, settings.metrics),
         run,
         settings.metrics_window,
         settings.lateness,
@@ -119,7 +117,7 @@ def _arrival_tallies(
 
 def start_alerts(messages: DataFrame, settings: MonitorSettings, run: StreamRun) -> StreamingQuery:
     """Judge each slot of arrivals once it is complete, and store an explained alert if it fires."""
-    spark = messages.sparkSession
+    spark = run.spark
     alerts = alerts_table(spark, settings.alerts)
     knowledge = KnowledgeBase(spark, settings.knowledge_base) if settings.knowledge_base else None
 

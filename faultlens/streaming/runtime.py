@@ -1,13 +1,13 @@
 """Start streaming queries, give them durable checkpoints, and watch over them."""
 
 import logging
+import threading
 from collections import Counter
-from collections.abc import Callable, Sequence
-from contextlib import suppress
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -20,6 +20,8 @@ from faultlens.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+_starting = threading.Lock()
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 STREAM_SETTINGS = {
@@ -41,31 +43,42 @@ def _local_settings(spark: SparkSession) -> dict[str, str]:
     }
 
 
-def streaming_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
-    """A copy of the session for stateful streams. Settings that the caller has made are kept.
+@contextmanager
+def _configured(spark: SparkSession, state_partitions: int | None) -> Iterator[None]:
+    """Apply the settings for streams, unless the caller has made them, and take them back afterwards.
 
-    A checkpoint fixes the number of state partitions at its first run.
+    A query copies the session's settings when it starts, so they need not stay.
     """
-    settings = STREAM_SETTINGS | (_local_settings(spark) if is_local(spark) else {}) | spark.conf.getAll
-    if state_partitions:
-        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-    session = spark.newSession()
-    for key, value in settings.items() - session.conf.getAll.items():
-        # The settings that a session refuses belong to the context, which both sessions share.
-        with suppress(AnalysisException):
-            session.conf.set(key, value)
-    return session
+    with _starting:
+        chosen = spark.conf.getAll
+        wanted = STREAM_SETTINGS | (_local_settings(spark) if is_local(spark) else {})
+        changes = {key: value for key, value in wanted.items() if key not in chosen}
+        if state_partitions:
+            changes["spark.sql.shuffle.partitions"] = str(state_partitions)
+        try:
+            for key, value in changes.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key in changes:
+                if key in chosen:
+                    spark.conf.set(key, chosen[key])
+                else:
+                    spark.conf.unset(key)
 
 
 @dataclass(frozen=True)
 class StreamRun:
     """Where queries keep their checkpoints, and how often they look for input.
 
-    Without an ``interval``, they work off what is there and stop.
+    Without an ``interval``, they work off what is there and stop. ``state_partitions`` defaults to the
+    session's shuffle partitions; a checkpoint fixes the number at its first run.
     """
 
+    spark: SparkSession
     checkpoint_dir: str
     interval: timedelta | None = WINDOW
+    state_partitions: int | None = None
 
     def at_least_every(self, interval: timedelta) -> "StreamRun":
         return replace(self, interval=self.interval and min(self.interval, interval))
@@ -75,7 +88,7 @@ class StreamRun:
 
         Batch ids start again from 0 with every checkpoint, and would replace the earlier batches.
         """
-        is_new = not Folder(table.spark, self.checkpoint_dir).exists(name)
+        is_new = not Folder(self.spark, self.checkpoint_dir).exists(name)
         if is_new and not table.read().where(F.lit(own_rows)).isEmpty():
             raise RuntimeError(
                 f"{name!r} has no checkpoint in {self.checkpoint_dir}, but its table is not empty; "
@@ -86,8 +99,11 @@ class StreamRun:
         """Start a query that goes on where the last one of this name stopped."""
         writer = writer.queryName(name).option("checkpointLocation", f"{self.checkpoint_dir}/{name}")
         if self.interval is None:
-            return writer.trigger(availableNow=True).start()
-        return writer.trigger(processingTime=interval_text(self.interval)).start()
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=interval_text(self.interval))
+        with _configured(self.spark, self.state_partitions):
+            return writer.start()
 
     def append(self, stream: DataFrame, name: str, path: str) -> StreamingQuery:
         """Append each row to a Parquet folder exactly once."""
@@ -105,7 +121,7 @@ class StreamRun:
         The rows are saved first. ``store`` can then read them repeatedly without touching the
         state again, and with adaptive execution, which Spark switches off inside a stateful query.
         """
-        spark = stream.sparkSession
+        spark = self.spark
 
         def deliver(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(spark):

@@ -3,7 +3,6 @@ import os
 import pytest
 
 from faultlens.session import build_session
-from faultlens.streaming.runtime import streaming_session
 from tests.support import Feed, duck_over
 
 
@@ -42,4 +41,4 @@ def large_duck(large_data_dir):
 @pytest.fixture
 def feed(spark, tmp_path):
     """Makes a stream with the schema of the named input table."""
-    return lambda table: Feed(streaming_session(spark, state_partitions=2), tmp_path, table)
+    return lambda table: Feed(spark, tmp_path, table)

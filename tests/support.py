@@ -111,7 +111,7 @@ class Feed:
 
     def __init__(self, spark: SparkSession, folder: Path, table: str) -> None:
         self.spark, self.table = spark, table
-        self.run = StreamRun(str(folder / "checkpoints"), interval=None)
+        self.run = StreamRun(spark, str(folder / "checkpoints"), interval=None, state_partitions=2)
         self._inbox = folder / "inbox"
         self._inbox.mkdir()
         self._numbers = count(1)

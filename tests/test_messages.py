@@ -118,7 +118,7 @@ def test_a_stream_of_events_can_be_published(spark, tmp_path):
     events, topic = frame(spark, "service_logs", AWKWARD_EVENTS), FolderTopic(str(tmp_path / "topic"))
     events.write.parquet(str(tmp_path / "events"))
     stream = spark.readStream.schema(SCHEMAS["service_logs"]).parquet(str(tmp_path / "events"))
-    run = StreamRun(str(tmp_path / "checkpoints"), interval=None)
+    run = StreamRun(spark, str(tmp_path / "checkpoints"), interval=None)
     supervise([run.start(topic.publisher(encode_events(stream)), "publisher")])
     assert tuples(decode_messages(topic.read(spark)), *EVENT_COLUMNS) == tuples(events, *EVENT_COLUMNS)
 

@@ -65,7 +65,7 @@ def test_counts_per_timestamp_are_updated_until_they_are_too_late(spark, feed, t
 
 def test_a_new_checkpoint_never_replaces_stored_batches(spark, feed, tmp_path):
     inbox, table = feed("log_messages"), metrics_table(spark, str(tmp_path / "metrics"))
-    stream, fresh = inbox.deliver([message(0)]), StreamRun(str(tmp_path / "fresh"), interval=None)
+    stream, fresh = inbox.deliver([message(0)]), StreamRun(spark, str(tmp_path / "fresh"), interval=None)
     supervise([start_metrics(stream, table, inbox.run)])
     with pytest.raises(RuntimeError, match="no checkpoint"):
         start_metrics(stream, table, fresh)
@@ -82,11 +82,11 @@ def test_a_crash_after_writing_doubles_no_metric_alert_or_model_call(spark, feed
     )
     inbox = feed("log_messages")
     inbox.deliver([message(-9_000, 500, "down", received=1)] * 3)
-    run_monitor(inbox.spark, inbox, settings, inbox.run)
+    run_monitor(inbox, settings, inbox.run)
     diluted = [*[message(30, 500, "down")] * 6, *[message(30)] * 23, BROKEN]
     inbox.deliver([*[message(-9_000, 500, "down", received=29)] * 3, *diluted, message(100)])
     for _ in range(2):
-        run_monitor(inbox.spark, inbox, settings, inbox.run)
+        run_monitor(inbox, settings, inbox.run)
         alerts, metrics = alerts_table(spark, settings.alerts), metrics_table(spark, settings.metrics)
         stored = tuples(alerts.read(), "batch_start", "created_at", "error_count", "context")
         assert stored == [(at(0), at(30), 6, "")]
@@ -102,7 +102,7 @@ def test_an_alert_is_kept_when_the_embedding_model_is_down(spark, feed, tmp_path
     paths = [str(tmp_path / name) for name in ("metrics", "alerts", "knowledge")]
     settings, inbox = MonitorSettings(*paths, embedder=Embedder("down", lambda: refuse)), feed("log_messages")
     inbox.deliver([*[message(0, 500, "down")] * 6, message(100)])
-    run_monitor(inbox.spark, inbox, settings, inbox.run)
+    run_monitor(inbox, settings, inbox.run)
     stored = tuples(
         alerts_table(spark, settings.alerts).read(), "log_sample", "insight_text", "insight_error"
     )
@@ -112,7 +112,7 @@ def test_an_alert_is_kept_when_the_embedding_model_is_down(spark, feed, tmp_path
 def test_the_wall_clock_closes_the_last_slot_before_a_silence(spark, feed, tmp_path):
     inbox = feed("log_messages")
     settings = MonitorSettings(str(tmp_path / "metrics"), str(tmp_path / "alerts"), wall_clock=True)
-    live = StreamRun(inbox.run.checkpoint_dir, timedelta(seconds=1))
+    live = StreamRun(spark, inbox.run.checkpoint_dir, timedelta(seconds=1))
     query = start_alerts(inbox.deliver([message(0, 500, "down")] * 6), settings, live)
     alerts, deadline = alerts_table(spark, settings.alerts), time.monotonic() + 120
     try:
@@ -128,7 +128,7 @@ def test_deliveries_can_be_judged_whole_and_stored_in_a_database(spark, feed):
     spread_out = [message(second, 500, "down") for second in range(0, 180, 30)]
     inbox.deliver(spread_out, [message(0, 500, "down")] * 5, [*spread_out, BROKEN])
     with open_database(spark) as database:
-        run_monitor(inbox.spark, inbox, MonitorSettings(database, database, per_delivery=True), inbox.run)
+        run_monitor(inbox, MonitorSettings(database, database, per_delivery=True), inbox.run)
         alerts = tuples(alerts_table(spark, database).read(), "alert_id", "total_count", "log_sample")
         assert alerts == [(0, 6, "down"), (2, 7, "down")]
         assert metrics_table(spark, database).read().where("batch_id = 0").count() == 6
@@ -141,15 +141,43 @@ def test_the_monitor_fails_when_either_table_cannot_be_written(feed, tmp_path, b
     inbox.deliver([*[message(0, 500, "down")] * 6, message(100)])
     settings = MonitorSettings(str(tmp_path / "metrics" / "table"), str(tmp_path / "alerts" / "table"))
     with pytest.raises(StreamingQueryException):
-        run_monitor(inbox.spark, inbox, settings, inbox.run)
+        run_monitor(inbox, settings, inbox.run)
     assert not inbox.spark.streams.active
 
 
-def test_the_commands_lead_from_runbooks_and_events_to_the_dashboard(spark, tmp_path, capsys):
-    def run(command):
+@pytest.fixture
+def run(spark, tmp_path):
+    """Runs a command line in which ``{0}`` stands for the test's folder."""
+
+    def run_command(command):
         args = cli.build_parser().parse_args(command.format(tmp_path).split())
         args.job(spark, args)
 
+    return run_command
+
+
+def test_a_replay_from_the_command_line_uses_the_given_thresholds(spark, run, tmp_path):
+    stored = [*[message(0, 500, "down")] * 2, message(60, 500, "down")]
+    frame(spark, "log_messages", stored).write.parquet(str(tmp_path / "stored"))
+    places = "--replay {0}/stored --checkpoints {0}/state --metrics {0}/metrics --alerts {0}/alerts"
+    run("monitor --count-threshold 1 --window 60 " + places)
+    alerts = alerts_table(spark, str(tmp_path / "alerts"))
+    assert tuples(alerts.read(), "batch_start", "created_at", "error_count") == [(at(0), at(60), 2)]
+
+
+def test_the_backfill_and_explain_commands_write_their_tables(spark, run, tmp_path):
+    frame(spark, "service_logs", burst(0)).write.json(str(tmp_path / "archive"))
+    run("backfill --archive {0}/archive --counts {0}/counts --incidents {0}/incidents --undated {0}/undated")
+    assert tuples(spark.read.parquet(str(tmp_path / "incidents")), "window_start") == [(at(0),)]
+
+    requests = frame(spark, "explain_requests", [(1, "c", at(0), ["down"], [1.0], None)])
+    requests.write.parquet(str(tmp_path / "requests"))
+    frame(spark, "chunk_vectors", [(7, "c", "text", [2.0], None)]).write.parquet(str(tmp_path / "chunks"))
+    run("explain --requests {0}/requests --chunks {0}/chunks --alerts {0}/alerts --dimensions 1")
+    assert tuples(spark.read.parquet(str(tmp_path / "alerts")).select("chunks.chunk_id")) == [([7],)]
+
+
+def test_the_commands_lead_from_runbooks_and_events_to_the_dashboard(spark, run, tmp_path, capsys):
     (tmp_path / "books").mkdir()
     (tmp_path / "books" / "pool.md").write_text('"no free slot"\n**Solution:** Enlarge the pool.')
     (tmp_path / "books" / "disk.md").write_text('"disk full"\n**Solution:** Delete old files.')

@@ -86,6 +86,15 @@ def test_the_archive_holds_each_alert_once_under_its_least_id(spark, tmp_path):
     assert list(keys) == [2, 6, 7, 8, 10] and len(set(keys.values()) - {None}) == 5
 
 
+def test_only_an_emptied_partition_gets_a_blank_row(spark, tmp_path):
+    table = parquet_table.ParquetTable(spark, str(tmp_path), "number bigint, day int", ["day"])
+    table.append(frame(spark, "number bigint, day int", [(1, 1), (2, 1), (3, 2)]))
+    stored = table.read_for_rewrite()
+    table.rewrite(stored.where("number = 1"), old_rows=stored)
+    assert tuples(table.read()) == [(1, 1)]
+    assert tuples(spark.read.parquet(str(tmp_path))) == [(None, 2), (1, 1)]
+
+
 def test_an_append_does_not_commit_what_a_dead_job_left_behind(spark, tmp_path):
     table = parquet_table.ParquetTable(spark, str(tmp_path), "number bigint, day int", ["day"])
     rows = frame(spark, "number bigint, day int", [(7, 1)])
