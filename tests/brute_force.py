@@ -1,6 +1,7 @@
 """Slow and plain versions of the text operators, to hold the real ones against."""
 
 import hashlib
+import json
 import re
 
 import numpy as np
@@ -55,3 +56,22 @@ def nearest_runbook_chunks(
         ]
         nearest[sample] = sorted(scored, key=lambda row: (-round(row[2], 6), row[:2]))[:2]
     return nearest
+
+
+def decoded_fields(payload: bytes) -> tuple:
+    """user_id, event_type, status_code, error_message and is_corrupt, by Python's own JSON parser."""
+    try:
+        members = json.loads(payload.decode())
+    except ValueError:
+        members = None
+    if not isinstance(members, dict):
+        return None, None, None, None, True
+
+    def text(name: str) -> str | None:
+        value = members.get(name)
+        is_plain = value is None or isinstance(value, str)
+        return value if is_plain else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+
+    status = members.get("status_code")
+    is_bad = status is not None and not (type(status) is int and -(2**31) <= status < 2**31)
+    return text("user_id"), text("event_type"), None if is_bad else status, text("error_message"), is_bad

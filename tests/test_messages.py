@@ -1,6 +1,7 @@
 """Decoding, encoding and validating raw messages. All payloads are made up, many broken on purpose."""
 
 import json
+import random
 from datetime import UTC, datetime
 
 import pytest
@@ -11,6 +12,7 @@ from faultlens.operators.messages import EVENT_COLUMNS, decode_messages, encode_
 from faultlens.sources.inputs import SCHEMAS
 from faultlens.sources.topics import FolderTopic, KafkaTopic
 from faultlens.streaming.runtime import StreamRun, supervise
+from tests.brute_force import decoded_fields
 from tests.support import DAY_SECONDS, at, event, frame, tuples
 
 MALFORMED = [
@@ -70,6 +72,20 @@ def test_string_members_keep_their_text(spark):
     assert decoded(spark, list(cases), "user_id", "is_corrupt") == [(text, False) for text in cases.values()]
 
 
+def test_randomly_damaged_messages_decode_as_a_strict_parser_reads_them(spark):
+    chance = random.Random(0)
+    whole = {"user_id": "é", "event_type": None, "status_code": 500, "more": [{}], "error_message": 'a "b"'}
+    splinters = [*map(str.encode, '"{}[],:\\ 0-.e\n\0'), b"", b"\xc3", b"null", b'"status_code":7,']
+    payloads = []
+    for _ in range(20_000):
+        payload = bytearray(json.dumps(whole, ensure_ascii=False).encode())
+        for _ in range(chance.randint(1, 3)):
+            place = chance.randint(0, len(payload))
+            payload[place : place + chance.choice([0, 0, 1, 3])] = chance.choice(splinters)
+        payloads.append(bytes(payload))
+    assert decoded(spark, payloads, *EVENT_COLUMNS[1:], "is_corrupt") == list(map(decoded_fields, payloads))
+
+
 def test_only_full_iso_times_become_event_times(spark):
     readable = {
         "2025-03-03T00:00:05": at(5),
