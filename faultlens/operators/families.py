@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from faultlens.functions.vectors import to_unit_matrix
 from faultlens.operators.cells import cells_within, in_cells, learn_centres
 from faultlens.operators.search import searchable
-from faultlens.operators.tiles import TILE_ROWS, bands, map_tiles, millionths
+from faultlens.operators.tiles import TILE_ROWS, bands, map_tiles, millionths, tile_grid
 from faultlens.sources.scratch import materialize
 
 # A collection that spans more slices than this is divided into cells before it is compared.
@@ -56,7 +56,8 @@ def _spanning_links(vectors: DataFrame, min_similarity: float, tile_rows: int) -
         def forest(left: pa.Table, right: pa.Table) -> pa.Table:
             return _tile_forest(left, right, cutoff)
 
-        return map_tiles(rows, None, keys, forest, "node bigint, parent bigint", tile_rows)
+        grid = tile_grid(rows, rows, keys, tile_rows)
+        return map_tiles(rows, None, grid, forest, "node bigint, parent bigint")
 
     sizes = vectors.groupBy("collection_name").count()
     large = sizes.where(F.col("count") > _MAX_PLAIN_SLICES * tile_rows)

@@ -5,7 +5,7 @@ of each. It scores them as a matrix and emits only the winners. Pairs never beco
 with a third of all rows just makes more tiles.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,9 @@ _BAND_PAIRS = 1 << 20
 
 _MAX_BROADCAST_BYTES = 32 << 20
 
+# Once a group has more tiles than this, removing copies first costs little beside the search.
+MAX_TILES_WITH_COPIES = 256
+
 Work = Callable[[pa.Table, pa.Table], pa.Table]
 Scorer = Callable[[pa.Table, pa.Table], Callable[[slice], np.ndarray]]
 
@@ -38,27 +41,28 @@ def bands(rows: int, columns: int) -> Iterator[slice]:
     return (slice(start, min(start + height, rows)) for start in range(0, rows, height))
 
 
+def tile_grid(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int) -> DataFrame:
+    """``left_slices`` and ``right_slices`` of each group: how many slices its two sides are cut into."""
+    sides = {"left": left, "right": right}
+    members = [rows.select(*keys, F.lit(side).alias("side")) for side, rows in sides.items()]
+    slices = [F.ceil(F.count_if(F.col("side") == side) / tile_rows).alias(f"{side}_slices") for side in sides]
+    return materialize(DataFrame.unionByName(*members).groupBy(*keys).agg(*slices))
+
+
 def map_tiles(
-    left: DataFrame,
-    right: DataFrame | None,
-    keys: Sequence[str],
-    work: Work,
-    schema: StructType | str,
-    tile_rows: int = TILE_ROWS,
+    left: DataFrame, right: DataFrame | None, grid: DataFrame, work: Work, schema: StructType | str
 ) -> DataFrame:
-    """Call ``work`` so that every left row meets every right row with the same keys exactly once.
+    """Call ``work`` so that every left row meets every right row of its group in ``grid`` exactly once.
 
-    Without ``right``, the left rows meet each other, and mirrored tiles are skipped. Without keys,
-    a left side that proves small is sent to the right side, which is then not shuffled at all.
-    Either side may be read twice, first to learn its size.
+    Without ``right``, the left rows meet each other, and mirrored tiles are skipped.
     """
-    if not keys and right is not None:
-        head = left.limit(tile_rows + 1).toArrow()
-        if len(head) <= tile_rows and head.nbytes <= _MAX_BROADCAST_BYTES:
-            return _map_batches(head, right, work, schema)
-
     sides = {"left": left, "right": left if right is None else right}
-    sized = _with_slice_counts(sides, keys, tile_rows)
+    keys = grid.drop("left_slices", "right_slices").columns
+    if keys:
+        sized = {side: rows.join(grid, keys) for side, rows in sides.items()}
+    else:
+        shape = {name: F.lit(count).cast("bigint") for name, count in grid.first().asDict().items()}
+        sized = {side: rows.withColumns(shape) for side, rows in sides.items()}
 
     def tiled(side: str, other: str) -> GroupedData:
         columns = sides[side].columns
@@ -77,28 +81,24 @@ def map_tiles(
     return tiled("left", "right").cogroup(tiled("right", "left")).applyInArrow(work, schema)
 
 
-def _map_batches(left: pa.Table, right: DataFrame, work: Work, schema: StructType | str) -> DataFrame:
+def map_against_few(
+    left: DataFrame, right: DataFrame, work: Work, schema: StructType | str, tile_rows: int
+) -> DataFrame | None:
+    """Send the left rows to every batch of right rows, which are then not shuffled at all.
+
+    Returns None, having done nothing, unless the left side proves to be one small slice.
+    """
+    few = left.limit(tile_rows + 1).toArrow()
+    if len(few) > tile_rows or few.nbytes > _MAX_BROADCAST_BYTES:
+        return None
+
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from work(left, pa.Table.from_batches([batch])).to_batches()
+            yield from work(few, pa.Table.from_batches([batch])).to_batches()
 
     return right.mapInArrow(each, schema)
 
 
-def _with_slice_counts(
-    sides: Mapping[str, DataFrame], keys: Sequence[str], tile_rows: int
-) -> dict[str, DataFrame]:
-    """Add ``left_slices`` and ``right_slices`` of its group to every row of both sides."""
-    members = [rows.select(*keys, F.lit(side).alias("side")) for side, rows in sides.items()]
-    slices = [F.ceil(F.count_if(F.col("side") == side) / tile_rows).alias(f"{side}_slices") for side in sides]
-    grid = DataFrame.unionByName(*members).groupBy(*keys).agg(*slices)
-    if keys:
-        grid = materialize(grid)
-        return {side: rows.join(grid, list(keys)) for side, rows in sides.items()}
-    shape = {name: F.lit(count).cast("bigint") for name, count in grid.first().asDict().items()}
-    return {side: rows.withColumns(shape) for side, rows in sides.items()}
-
-
 def best_matches(
     queries: DataFrame,
     items: DataFrame,
@@ -137,9 +137,26 @@ def best_matches(
         columns = [*asked.columns, *matched.columns, scores[found], millionths(scores[found])]
         return pa.table(columns, schema=arrow_schema)
 
-    candidates = map_tiles(queries, items, within, winners, schema, tile_rows)
-    order = [F.desc("rounded"), *item_ids]
-    return top_per_key(candidates, query_ids, order, count, "rank").drop("rounded")
+    def ranked(candidates: DataFrame) -> DataFrame:
+        order = [F.desc("rounded"), *item_ids]
+        return top_per_key(candidates, query_ids, order, count, "rank").drop("rounded")
+
+    candidates = None if within else map_against_few(queries, items, winners, schema, tile_rows)
+    if candidates is not None:
+        return ranked(candidates)
+    grid = tile_grid(queries, items, within, tile_rows)
+    if grid.where(F.col("left_slices") * F.col("right_slices") > MAX_TILES_WITH_COPIES).isEmpty():
+        return ranked(map_tiles(queries, items, grid, winners, schema))
+
+    # Of equal items only the first few can win, and of equal queries only one has to be asked.
+    item_content = items.drop(*item_ids, *carry).columns
+    items = materialize(top_per_key(items, item_content, item_ids, count, "copy").drop("copy"))
+    content = [name for name in queries.columns if name in within or name not in query_ids]
+    leaders = materialize(top_per_key(queries, content, query_ids, 1, "copy").drop("copy"))
+    matches = ranked(map_tiles(leaders, items, tile_grid(leaders, items, within, tile_rows), winners, schema))
+    leader = F.struct(*query_ids).alias("leader")
+    followers = queries.join(leaders.select(*content, leader), content).select(*query_ids, "leader")
+    return followers.join(matches.select("*", leader).drop(*query_ids), "leader").drop("leader")
 
 
 def _best_columns(scores: np.ndarray, places: int) -> tuple[np.ndarray, np.ndarray]:

@@ -2,6 +2,7 @@
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,12 +11,12 @@ from faultlens.jobs.knowledge_base import load_documents
 from faultlens.models.offline import HASHING_EMBEDDER
 from faultlens.operators.dashboard import recent_metrics
 from faultlens.operators.evidence import match_samples
-from faultlens.operators.tiles import map_tiles
+from faultlens.operators.tiles import best_matches, map_tiles, tile_grid
 from faultlens.operators.timeline import Fold, running
 from faultlens.plans import dashboard, incidents, knowledge, logs, metrics, retrieval
 from faultlens.sources.knowledge import KnowledgeBase
 from faultlens.sources.tables import METRICS_SCHEMA, metrics_table
-from tests.support import at, frame
+from tests.support import at, frame, tuples
 
 
 @pytest.fixture
@@ -110,11 +111,23 @@ def test_a_hot_group_is_cut_into_bounded_tiles_that_cover_every_pair(spark, keys
         return left.from_pydict({"left": [len(left)], "right": [len(right)]})
 
     left, right = (spark.range(rows).withColumn("key", F.col("id") < 0) for rows in (900, 1_500))
-    tiles = map_tiles(left, right, keys, sizes, "left bigint, right bigint", tile_rows=200).collect()
+    grid = tile_grid(left, right, keys, tile_rows=200)
+    tiles = map_tiles(left, right, grid, sizes, "left bigint, right bigint").collect()
     assert sum(tile.left * tile.right for tile in tiles) == 900 * 1_500
     assert max(map(max, tiles)) < 300
 
 
+def test_a_flood_of_copies_is_scored_once(spark):
+    def pairs_in_tile(queries, items):
+        return lambda band: np.full((band.stop - band.start, len(items)), float(len(queries) * len(items)))
+
+    copies = spark.range(500).withColumns({"key": F.col("id") < 0, "content": F.array(F.col("id") * 0)})
+    queries, items = (copies.withColumnRenamed("id", name) for name in ("query", "item"))
+    ids = {"within": ["key"], "query_ids": ["query"], "item_ids": ["item"]}
+    matches = best_matches(queries, items, **ids, scorer=pairs_in_tile, count=2, tile_rows=20)
+    assert tuples(matches) == [(query, item, 2.0, item + 1) for query in range(500) for item in (0, 1)]
+
+
 def test_a_running_sum_of_one_key_is_spread_over_blocks(spark, plan_of):
     series = spark.range(240).select("id", (F.col("id") < 0).alias("key"))
     day = period_number(F.timestamp_seconds(F.col("id") * 3_600), DAY)

@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from faultlens.operators import cells, families, keywords, search
+from faultlens.operators import cells, families, keywords, search, tiles
 from faultlens.operators.runbooks import audit_vectors
 from faultlens.plans import retrieval
 from faultlens.plans.retrieval_sql import USABLE_CHUNKS, USABLE_REQUESTS
@@ -37,7 +37,13 @@ def ranked(scores: dict[int, float], count: int) -> list[tuple]:
     return [(rank, *item) for rank, item in enumerate(best, 1)]
 
 
-@pytest.mark.parametrize("tile_rows", [7, 1_000])
+@pytest.fixture(params=[(1_000, 1), (5, 1_000), (3, 0)], ids=["one tile", "many tiles", "copies removed"])
+def tile_rows(request, monkeypatch):
+    rows, max_tiles = request.param
+    monkeypatch.setattr(tiles, "MAX_TILES_WITH_COPIES", max_tiles)
+    return rows
+
+
 def test_vector_matches_equal_brute_force(spark, tile_rows):
     homes = ["hot"] * 30 + ["Hot", "single", "nowhere"]
     asked = [request(n, v, home) for n, (v, home) in enumerate(zip(coarse_vectors(33, 1), homes))]
@@ -58,7 +64,6 @@ def test_vector_matches_equal_brute_force(spark, tile_rows):
     assert_same_rows(tuples(found), expected)
 
 
-@pytest.mark.parametrize("tile_rows", [6, 1_000])
 def test_earlier_matches_equal_brute_force(spark, tile_rows):
     rows = [
         request(n, v, time=n * 7 % 9, blamed=None if n % 2 else "till")
@@ -73,7 +78,6 @@ def test_earlier_matches_equal_brute_force(spark, tile_rows):
     assert_same_rows(tuples(found), expected)
 
 
-@pytest.mark.parametrize("tile_rows", [4, 1_000])
 def test_keyword_matches_equal_brute_force(spark, tile_rows):
     generator = np.random.default_rng(4)
 
@@ -113,7 +117,9 @@ def test_keyword_matches_equal_brute_force(spark, tile_rows):
     assert_same_rows(tuples(found), expected)
 
 
-def test_each_kind_is_searched_however_many_others_are_nearer(spark):
+@pytest.mark.parametrize("max_tiles", [0, 1], ids=["copies removed", "copies kept"])
+def test_each_kind_is_searched_however_many_others_are_nearer(spark, monkeypatch, max_tiles):
+    monkeypatch.setattr(tiles, "MAX_TILES_WITH_COPIES", max_tiles)
     # Made-up metadata, most of it broken on purpose.
     unfit = [None, "{", '{"kind": "Spec"}', '{"kind": ["spec"]}', '{"kind": "spec"} x', "{'kind': 'spec'}"]
     stored = [chunk(n, [1.0, 0.0], meta=meta) for n, meta in enumerate(unfit)]
