@@ -149,14 +149,24 @@ def best_matches(
         return ranked(map_tiles(queries, items, grid, winners, schema))
 
     # Of equal items only the first few can win, and of equal queries only one has to be asked.
-    item_content = items.drop(*item_ids, *carry).columns
-    items = materialize(top_per_key(items, item_content, item_ids, count, "copy").drop("copy"))
+    items = _first_copies(items, items.drop(*item_ids, *carry).columns, item_ids, count)
     content = [name for name in queries.columns if name in within or name not in query_ids]
-    leaders = materialize(top_per_key(queries, content, query_ids, 1, "copy").drop("copy"))
+    leaders = _first_copies(queries, content, query_ids, 1)
     matches = ranked(map_tiles(leaders, items, tile_grid(leaders, items, within, tile_rows), winners, schema))
-    leader = F.struct(*query_ids).alias("leader")
-    followers = queries.join(leaders.select(*content, leader), content).select(*query_ids, "leader")
-    return followers.join(matches.select("*", leader).drop(*query_ids), "leader").drop("leader")
+    return _share_matches(queries, leaders, matches, content, query_ids)
+
+
+def _first_copies(rows: DataFrame, content: list[str], ids: Sequence[str], count: int) -> DataFrame:
+    return materialize(top_per_key(rows, content, ids, count, "copy").drop("copy"))
+
+
+def _share_matches(
+    queries: DataFrame, leaders: DataFrame, matches: DataFrame, content: list[str], ids: Sequence[str]
+) -> DataFrame:
+    """Give every query the matches of the leader that has the same content."""
+    leader = F.struct(*ids).alias("leader")
+    followers = queries.join(leaders.select(*content, leader), content).select(*ids, "leader")
+    return followers.join(matches.select("*", leader).drop(*ids), "leader").drop("leader")
 
 
 def _best_columns(scores: np.ndarray, places: int) -> tuple[np.ndarray, np.ndarray]:

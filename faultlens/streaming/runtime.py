@@ -2,6 +2,7 @@
 
 import logging
 import threading
+import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -97,7 +98,10 @@ class StreamRun:
 
     def start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         """Start a query that goes on where the last one of this name stopped."""
-        writer = writer.queryName(name).option("checkpointLocation", f"{self.checkpoint_dir}/{name}")
+        checkpoint = f"{self.checkpoint_dir}/{name}"
+        # The suffix lets one session run the same job on several checkpoints.
+        writer = writer.queryName(f"{name}_{zlib.crc32(checkpoint.encode()):08x}")
+        writer = writer.option("checkpointLocation", checkpoint)
         if self.interval is None:
             writer = writer.trigger(availableNow=True)
         else:

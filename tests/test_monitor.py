@@ -53,7 +53,8 @@ def test_counts_per_timestamp_are_updated_until_they_are_too_late(spark, feed, t
         [message(301)],
         [message(5, received=302), message(270, None, received=302)],
     )
-    assert supervise([start_metrics(stream, table, inbox.run, window=None)]) == {"metrics": 1}
+    query = start_metrics(stream, table, inbox.run, window=None)
+    assert supervise([query]) == {query.name: 1}
     assert tuples(table.read(), "batch_id", "window_start", "status_code", "event_count") == [
         (0, at(5), 200, 2),
         (1, at(5), 200, 3),
@@ -66,11 +67,12 @@ def test_counts_per_timestamp_are_updated_until_they_are_too_late(spark, feed, t
 def test_a_new_checkpoint_never_replaces_stored_batches(spark, feed, tmp_path):
     inbox, table = feed("log_messages"), metrics_table(spark, str(tmp_path / "metrics"))
     stream, fresh = inbox.deliver([message(0)]), StreamRun(spark, str(tmp_path / "fresh"), interval=None)
-    supervise([start_metrics(stream, table, inbox.run)])
+    neighbour = StreamRun(spark, str(tmp_path / "neighbour"), interval=None)
+    supervise([start_metrics(stream, table, inbox.run), start_metrics(stream, table, neighbour, stream_id=2)])
     with pytest.raises(RuntimeError, match="no checkpoint"):
         start_metrics(stream, table, fresh)
     supervise([start_metrics(stream, table, fresh, stream_id=1)])
-    assert tuples(table.read(), "stream_id", "batch_id", "event_count") == [(0, 0, 1), (1, 0, 1)]
+    assert tuples(table.read(), "stream_id", "batch_id", "event_count") == [(0, 0, 1), (1, 0, 1), (2, 0, 1)]
 
 
 def test_a_crash_after_writing_doubles_no_metric_alert_or_model_call(spark, feed, tmp_path):
