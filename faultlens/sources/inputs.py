@@ -60,7 +60,7 @@ def load_spread(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """
     rows = load(spark, data_dir, table)
     splits, cores = rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
-    return rows.repartition(min(cores, 8 * splits)) if 0 < 2 * splits <= cores else rows
+    return rows.repartition(min(cores, 8 * splits)) if 0 < 4 * splits <= cores else rows
 
 
 def load_or_empty(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
