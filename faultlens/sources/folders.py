@@ -29,12 +29,20 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at()))
 
+    def size(self) -> int:
+        """The bytes of all files below."""
+        return self._files.getContentSummary(self._at()).getLength()
+
     def create(self) -> None:
         self._files.mkdirs(self._at())
 
     def touch(self, name: str) -> None:
         self._files.createNewFile(self._at(name))
 
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._files.rename(self._at(name), self._at(new_name)):
+            raise OSError(f"could not rename {self.path}/{name} to {new_name}")
+
     def hand_over(self, name: str, target: "Folder", modified_ms: int) -> None:
         """Stamp a file with a modification time and move it into another folder."""
         self._files.setTimes(self._at(name), modified_ms, -1)

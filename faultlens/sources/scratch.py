@@ -64,7 +64,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     The planner also learns their true size, and so broadcasts them only if they are below
     ``spark.sql.autoBroadcastJoinThreshold``.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
+    return _write_and_scan(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+def _write_and_scan(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class Passes:
+    """The results of a loop, of which only the newest takes up space."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._newest: OwnFolder | None = None
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, but what the call before returned can no longer be read."""
+        folder = OwnFolder(self._spark, _scope.get() or run_folder(self._spark), "pass")
+        saved = _write_and_scan(rows, folder.path)
+        if self._newest:
+            self._newest.remove()
+        self._newest = folder
+        return saved
