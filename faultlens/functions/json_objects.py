@@ -13,11 +13,14 @@ _STRICT = {
 def with_json_object(rows: DataFrame, name: str, text: Column, members: str) -> DataFrame:
     """Add the struct ``name`` with the given members; null unless ``text`` is exactly one object.
 
-    ``from_json`` stops reading after the first value, so ``{"a": 1} junk`` would pass. Inside an
-    envelope, anything beside the object either breaks the syntax or shows as a second element.
+    ``from_json`` stops reading after the first value, so ``{"a": 1} junk`` would pass. Inside an array,
+    anything beside the object breaks the syntax, shows as a second element, or closes the array. A text
+    that may close it must therefore also parse as the member of an object, where it cannot.
     """
+    as_member = F.concat(F.lit('{"value":'), text, F.lit(',"is_whole":true}'))
+    stays_inside = ~text.contains("]") | F.from_json(as_member, "is_whole boolean", _STRICT)["is_whole"]
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"is_whole":true}')),
+        F.concat(F.lit('{"values":['), F.when(stays_inside, text), F.lit('],"is_whole":true}')),
         f"values array<struct<{members}>>, is_whole boolean, unreadable string",
         _STRICT,
     )
@@ -28,6 +31,17 @@ def with_json_object(rows: DataFrame, name: str, text: Column, members: str) ->
     return parsed.withColumn(name, F.when(is_one_object, F.get(found["values"], 0)))
 
 
+def with_exact_number(member: Column, name: str, text: Column) -> Column:
+    """A member that was read as a string, with a long or large fraction spelled as it is in ``text``.
+
+    The parser passes fractions through a double, which rounds them and may add an exponent.
+    """
+    literal = F.regexp_extract(text, rf'(?s)\A.*"{name}"\s*:\s*(-?\d[\d.eE+-]*)', 1)
+    was_rewritten = member.rlike(r"\A-?(?:\d\.\d+E-?\d+|(?=.{16})\d+\.\d+)\z")
+    is_same_number = literal.try_cast("double") == member.try_cast("double")
+    return F.when(was_rewritten & is_same_number, literal).otherwise(member)
+
+
 def is_absent(member: Column) -> Column:
     """Whether a variant member is missing or JSON null."""
     return member.isNull() | F.is_variant_null(member)

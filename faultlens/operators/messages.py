@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultlens.functions.json_objects import as_int, is_absent, with_json_object
+from faultlens.functions.json_objects import as_int, is_absent, with_exact_number, with_json_object
 
 EVENT_COLUMNS = ("event_time", "user_id", "event_type", "status_code", "error_message")
 
@@ -21,6 +21,7 @@ WIRE_FORMAT = {
 
 # Read as a variant, a status of the wrong type cannot spoil the other members.
 _LENIENT_SCHEMA = PAYLOAD_SCHEMA.replace("status_code int", "status_code variant")
+_TEXT_MEMBERS = PAYLOAD_SCHEMA.replace("status_code int, ", "")
 
 _MINUTE = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
 _SECOND = r":\d\d(?:\.\d+)?"
@@ -47,28 +48,30 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     ``reason`` is the first thing wrong with a message, or null: ``empty``, ``malformed``,
     ``bad_status``, ``no_time`` or ``bad_time``. ``is_corrupt`` is set by the first three.
     """
-    text = F.col("payload").cast("string")
-    parsed = with_json_object(messages, "_event", F.try_validate_utf8(text), _LENIENT_SCHEMA)
-    event = F.col("_event")
-    typed = parsed.withColumns(
+    text, whole, event = F.col("payload").cast("string"), F.col("_whole"), F.col("_event")
+    parsed = with_json_object(messages, "_whole", F.try_validate_utf8(text), _LENIENT_SCHEMA)
+    # Some sound JSON is no variant, such as an object with a repeated name. Rejects are therefore read
+    # once more without their status.
+    rejected = F.when(whole.isNull(), F.try_validate_utf8(text))
+    parsed = with_json_object(parsed, "_event", rejected, _TEXT_MEMBERS)
+    typed = parsed.withColumn("_event", F.coalesce(whole.dropFields("status_code"), event)).withColumns(
         {
             "event_time": parse_event_time(event.timestamp),
-            "user_id": event.user_id,
-            "event_type": event.event_type,
-            "status_code": as_int(event.status_code),
-            "error_message": event.error_message,
+            "user_id": with_exact_number(event.user_id, "user_id", text),
+            "event_type": with_exact_number(event.event_type, "event_type", text),
+            "status_code": as_int(whole.status_code),
+            "error_message": with_exact_number(event.error_message, "error_message", text),
         }
     )
-    has_bad_status = F.col("status_code").isNull() & ~is_absent(event.status_code)
+    is_corrupt = whole.isNull() | (F.col("status_code").isNull() & ~is_absent(whole.status_code))
     reason = (
         F.when(payload_bytes() == 0, "empty")
         .when(event.isNull(), "malformed")
-        .when(has_bad_status, "bad_status")
+        .when(is_corrupt, "bad_status")
         .when(event.timestamp.isNull(), "no_time")
         .when(F.col("event_time").isNull(), "bad_time")
     )
-    verdict = {"is_corrupt": event.isNull() | has_bad_status, "reason": reason}
-    return typed.withColumns(verdict).drop("_event")
+    return typed.withColumns({"is_corrupt": is_corrupt, "reason": reason}).drop("_whole", "_event")
 
 
 def payload_bytes() -> Column:

@@ -26,6 +26,9 @@ MALFORMED = [
     b'{"user_id": "a"}{"user_id": "b"}',
     b'{"user_id": "a"}, {"user_id": "b"}',
     b'{"user_id": "a"}]}',
+    b'{"status_code":500,"error_message":"x"}],"x":[1',
+    b'{"timestamp":"2025-03-03T00:00:00"}],"is_whole":true} junk',
+    b'{"user_id": "a"},"is_whole":true}]',
     b'{"user_id": "a",}',
     b"{'user_id': 'a'}",
     b'{"user_id": "a", "other": NaN}',
@@ -51,6 +54,7 @@ def test_anything_but_one_json_object_is_corrupt(spark):
 
 def test_a_bad_status_spoils_no_other_field(spark):
     bad = ['"500"', "500.0", "5e2", "2147483648", "true", "[500]", '{"code": 500}', '""', "1" * 50]
+    bad.append('{"a": 1, "a": 2}')
     good = {"500": 500, "-2147483648": -(2**31), "null": None, '"x", "status_code": 7': 7}
     payloads = [f'{{"status_code": {status}, "user_id": "a"}}'.encode() for status in [*bad, *good]]
     assert decoded(spark, payloads, "status_code", "user_id", "is_corrupt") == [
@@ -66,6 +70,9 @@ def test_string_members_keep_their_text(spark):
         b'\n{ "user_id" :\r\n" a\\n\\u00e9\\ud83d\\ude00 " }\t': " a\né😀 ",
         b'{"user_id": ""}': "",
         b'{"user_id": 42}': "42",
+        b'{"user_id": 12345678901234567890.5}': "12345678901234567890.5",
+        b'{"user_id": 0.0001}': "0.0001",
+        b'{"user_id": "1.0E-4", "more": {"user_id": 7}}': "1.0E-4",
         b'{"user_id": {"a": [1, true, null]}}': '{"a":[1,true,null]}',
         b'{"user_id": "first", "user_id": "last"}': "last",
     }
@@ -76,9 +83,11 @@ def test_randomly_damaged_messages_decode_as_a_strict_parser_reads_them(spark):
     chance = random.Random(0)
     whole = {"user_id": "é", "event_type": None, "status_code": 500, "more": [{}], "error_message": 'a "b"'}
     splinters = [*map(str.encode, '"{}[],:\\ 0-.e\n\0'), b"", b"\xc3", b"null", b'"status_code":7,']
+    closers = [b'],"x":[1', b'],"is_whole":true}', b'],"values":[{}', b',"is_whole":true}', b',"x":[]']
     payloads = []
-    for _ in range(20_000):
+    for number in range(25_000):
         payload = bytearray(json.dumps(whole, ensure_ascii=False).encode())
+        payload += b"" if number % 5 else chance.choice(closers)
         for _ in range(chance.randint(1, 3)):
             place = chance.randint(0, len(payload))
             payload[place : place + chance.choice([0, 0, 1, 3])] = chance.choice(splinters)
