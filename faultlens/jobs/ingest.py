@@ -76,6 +76,15 @@ def undated_table(spark: SparkSession, path: str) -> ParquetTable:
     return ParquetTable(spark, path, schema, ["received_date"])
 
 
+def _arrivals_table(spark: SparkSession, metrics_path: str) -> ParquetTable:
+    """What each day of arrival has added to each day of events. It is kept inside the metrics table."""
+    schema = (
+        "window_start timestamp, status_code int, error_message string, count bigint, "
+        "event_date date, received_date date"
+    )
+    return ParquetTable(spark, f"{metrics_path}/_backfill/arrivals", schema, ["event_date", "received_date"])
+
+
 def backfill(
     spark: SparkSession,
     archive: str,
@@ -84,10 +93,10 @@ def backfill(
     undated_path: str,
     rule: AlertRule = STANDARD_RULE,
 ) -> None:
-    """Count and detect over a folder of JSON-lines logs, replacing the days that its events fall on.
+    """Count and detect over a folder of JSON-lines logs, rebuilding the days that its events fall on.
 
-    A late event belongs to the day of its event time, so the archive must hold all events of
-    every day that it touches.
+    The archive holds whole days of arrival, one or many. A late event belongs to the day of its event
+    time, and that day is rebuilt from everything that this and earlier backfills have read for it.
     """
     rows = read_log_archive(spark, archive)
     undated_row = F.when(F.col("event_time").isNull(), F.struct(*rows.columns))
@@ -98,22 +107,25 @@ def backfill(
             "status_code",
             rule.error_text().alias("error_message"),
             undated_row.alias("undated"),
+            utc_date("received_at").alias("received_date"),
         ).count()
     )
     undated_table(spark, undated_path).replace_partitions(
         summary.where(F.col("window_start").isNull())
-        .select("undated.*", F.col("count").alias("copies"))
-        .withColumn("received_date", utc_date("received_at"))
+        .select("undated.*", "received_date", F.col("count").alias("copies"))
     )
 
-    dated = summary.where(F.col("window_start").isNotNull())
+    day = utc_date("window_start").alias("event_date")
+    arrived = summary.where(F.col("window_start").isNotNull()).select("*", day)
+    arrivals = _arrivals_table(spark, metrics_path)
+    arrivals.replace_partitions(arrived)
+    dated = arrivals.read_for_rewrite(arrived)
     counts = dated.groupBy("window_start", "status_code").agg(F.sum("count").alias("event_count"))
     store_counts(counts_table(spark, metrics_path), counts)
 
     tallies = dated.groupBy("window_start", "error_message").agg(F.sum("count").alias("occurrences"))
-    day = utc_date("window_start").alias("event_date")
     incidents = sample_incidents(tallies, rule).select("*", day)
-    _replace_days(incidents_table(spark, incidents_path), incidents, days=dated.select(day))
+    _replace_days(incidents_table(spark, incidents_path), incidents, days=arrived)
 
 
 def daily_summary(metrics: DataFrame, incidents: DataFrame) -> DataFrame:
