@@ -4,10 +4,11 @@ from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultlens.functions.times import DAY, micros, period_number
+from faultlens.functions.times import DAY, micros, micros_between, period_number
+from faultlens.functions.vectors import to_matrix
 from faultlens.operators.metrics import count_where, current_counts, window_totals
 from faultlens.operators.ranking import top_per_key
 from faultlens.operators.timeline import Fold, running
@@ -16,6 +17,11 @@ from faultlens.sources.scratch import materialize
 
 MIN_WINDOWS = 40
 
+_CYCLES_PER_WINDOW = np.linspace(1 / 240, 1 / 8, 160)
+# After this many windows, a total counts half as much towards the wave, and towards the recent mean.
+_WAVE_HALF_LIFE = 60
+_LEVEL_HALF_LIFE = 10
+
 
 def status_mix_misfit(
     history: DataFrame, rule: AlertRule = STANDARD_RULE, min_windows: int = MIN_WINDOWS
@@ -84,65 +90,90 @@ def _halved_windows(history: DataFrame, rule: AlertRule, min_windows: int) -> Da
 
 
 def backtest_forecasts(
-    history: DataFrame,
-    horizon: int = 10,
-    memory: int = 120,
-    min_windows: int = MIN_WINDOWS,
-    window: timedelta = WINDOW,
+    history: DataFrame, horizon: int = 10, min_windows: int = MIN_WINDOWS, window: timedelta = WINDOW
 ) -> DataFrame:
-    """Forecast each stream's last ``horizon`` totals from the ``memory`` windows before them."""
-    if not horizon < min_windows <= horizon + memory:
-        raise ValueError("min_windows must exceed the horizon by at least 1 and at most the memory")
+    """Forecast each stream's last ``horizon`` totals from all windows before them.
+
+    Each day of a stream is reduced to ``wave_sums``, and the model follows from their total, so a long
+    stream is as parallel as many short ones.
+    """
+    if min_windows <= horizon:
+        raise ValueError("min_windows must exceed the horizon")
+    totals = materialize(window_totals(history).drop("failed_count"))
+    newest = top_per_key(totals, ["stream_id"], [F.desc("window_start")], horizon + 1, "age")
+    actual = F.when(F.col("age") <= horizon, F.struct("window_start", "total_count"))
+    ends = newest.groupBy("stream_id").agg(
+        F.min("window_start").alias("known_until"), F.collect_list(actual).alias("actual")
+    )
+    ends = materialize(ends)
+
+    def time_of(start: Column | str) -> Column:
+        return micros_between("known_until", start) / micros(window)
+
+    known = totals.join(ends.drop("actual"), "stream_id").where(F.col("window_start") <= F.col("known_until"))
+    quartiles = F.percentile_approx("total_count", [0.25, 0.75]).alias("quartiles")
+    scales = known.groupBy("stream_id").agg(quartiles, F.count("*").alias("length"))
+    scaled = known.join(scales.where(F.col("length") >= min_windows - horizon), "stream_id")
+    # Clipping keeps bursts out of the fit.
+    low, high = (F.col("quartiles")[place].cast("double") for place in (0, 1))
+    clipped = F.greatest(2 * low - high - 1, F.least(F.col("total_count"), 2 * high - low + 1))
+    points = F.collect_list(F.array(time_of("window_start"), clipped))
+
+    @F.arrow_udf("array<double>")
+    def day_sums(days: pa.Array) -> pa.Array:
+        series = (day.values.flatten().to_numpy().reshape(-1, 2).T for day in days)
+        return pa.array([wave_sums(times, values) for times, values in series], pa.list_(pa.float64()))
 
     @F.arrow_udf("array<double>")
-    def forecasts(starts: pa.Array, known_totals: pa.Array) -> pa.Array:
+    def forecasts(times: pa.Array, sums: pa.Array) -> pa.Array:
         series = [
-            forecast(times.values.to_numpy() / micros(window), totals.values.to_numpy())
-            for times, totals in zip(starts, known_totals)
+            forecast(ahead.values.to_numpy(), to_matrix(days.values).sum(axis=0))
+            for ahead, days in zip(times, sums)
         ]
         return pa.array(series, pa.list_(pa.float64()))
 
-    newest_first = [F.desc("window_start")]
-    recent = top_per_key(window_totals(history), ["stream_id"], newest_first, horizon + memory, "age")
-    point = F.struct(F.unix_micros("window_start").alias("start"), "total_count")
-    known = F.slice("points.total_count", 1, F.size("points") - horizon)
+    days = scaled.groupBy("stream_id", period_number("window_start", DAY)).agg(points.alias("points"))
+    models = days.select("stream_id", day_sums("points").alias("sums")).groupBy("stream_id")
+    predicted = forecasts(F.transform("actual.window_start", time_of), "sums")
     return (
-        recent.groupBy("stream_id")
-        .agg(F.sort_array(F.collect_list(point)).alias("points"))
-        .where(F.size("points") >= min_windows)
-        .select(
-            "stream_id",
-            F.slice("points", -horizon, horizon).alias("actual"),
-            forecasts("points.start", known).alias("forecast_total"),
-        )
+        models.agg(F.collect_list("sums").alias("sums"))
+        .join(ends, "stream_id")
+        .withColumn("forecast_total", predicted)
         .select("stream_id", F.inline(F.arrays_zip("actual", "forecast_total")))
-        .select(
-            "stream_id",
-            F.timestamp_micros("actual.start").alias("window_start"),
-            F.col("actual.total_count").alias("actual_total"),
-            "forecast_total",
-        )
+        .select("stream_id", "actual.*", "forecast_total")
+        .withColumnRenamed("total_count", "actual_total")
     )
 
 
-def forecast(times: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """The totals at the ``times``, counted in windows, that follow the known ones.
+def _waves(times: np.ndarray) -> np.ndarray:
+    """Per period and time, a constant, a sine and a cosine."""
+    phases = 2 * np.pi * _CYCLES_PER_WINDOW[:, None] * times
+    return np.stack([np.ones_like(phases), np.sin(phases), np.cos(phases)], axis=-1)
+
+
+def wave_sums(times: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """All that ``forecast`` needs to know of some windows. The sums of several sets of windows add up.
+
+    Times are counted in windows and are 0 at the last known one. Older windows weigh less.
+    """
+    waves = _waves(times)
+    terms = np.concatenate([waves, waves[..., :1] * totals[:, None]], axis=-1)
+    products = (terms.mT * np.exp2(times / _WAVE_HALF_LIFE)) @ terms
+    recency = np.exp2(times / _LEVEL_HALF_LIFE)
+    return np.append(products, [recency @ totals, recency.sum()])
+
+
+def forecast(times: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """The totals at later times: a level plus one wave, of the period that fits best.
 
-    The model is a level plus one wave, of the period that fits best. It gives way to the recent
-    median when no wave explains a fair part of the variation.
+    The model gives way to the recent mean when no wave explains a fair part of the variation.
     """
-    known = len(totals)
-    phases = (times - times[known - 1]) * (2 * np.pi * np.linspace(1 / 240, 1 / 8, 160))[:, None]
-    waves = np.stack([np.ones_like(phases), np.sin(phases), np.cos(phases)], axis=-1)
-    past, future = waves[:, :known], waves[:, known:]
-    # Clipping keeps bursts out of the fit, and the ridge term keeps long waves from running away.
-    level = np.median(totals)
-    reach = 3 * np.median(np.abs(totals - level)) + 1
-    values = np.clip(totals - level, -reach, reach)
-    gram = past.mT @ past + np.diag([0.0, 1.0, 1.0])
-    weights = np.linalg.solve(gram, past.mT @ values[:, None])
-    misfit = (((past @ weights)[..., 0] - values) ** 2).mean(axis=1)
-    best = misfit.argmin()
-    if misfit[best] >= 0.8 * values.var():
-        return np.full(len(times) - known, max(0.0, np.median(totals[-20:])))
-    return np.maximum(0.0, level + (future[best] @ weights[best])[:, 0])
+    products = sums[:-2].reshape(-1, 4, 4)
+    gram, moments, squares = products[:, :3, :3], products[:, :3, 3:], products[0, 3, 3]
+    # The ridge term keeps long waves from running away.
+    weights = np.linalg.solve(gram + np.diag([0.0, 1.0, 1.0]), moments)
+    misfit = squares - (weights.mT @ moments).ravel()
+    best, variation = misfit.argmin(), squares - moments[0, 0, 0] ** 2 / gram[0, 0, 0]
+    if misfit[best] >= 0.8 * variation:
+        return np.full(len(times), max(0.0, sums[-2] / sums[-1]))
+    return np.maximum(0.0, (_waves(times)[best] @ weights[best])[:, 0])

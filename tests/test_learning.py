@@ -113,7 +113,18 @@ def test_forecasts_never_see_the_held_out_counts(spark):
 def test_forecast_follows_a_wave_across_missing_windows():
     times = np.delete(np.arange(100.0), np.s_[40:55])
     totals = 100 + 30 * np.sin(times * 2 * np.pi / 25)
-    assert streams.forecast(times, totals[:-10]) == pytest.approx(totals[-10:], abs=4)
+    times -= times[-11]
+    sums = streams.wave_sums(times[:30], totals[:30]) + streams.wave_sums(times[30:-10], totals[30:-10])
+    assert streams.forecast(times[-10:], sums) == pytest.approx(totals[-10:], abs=4)
+
+
+def test_even_the_oldest_window_has_a_say_in_the_forecast(spark):
+    wave = [round(100 + 30 * np.sin(step / 4)) for step in range(300)]
+    totals = {1: wave, 2: [wave[0] + 20, *wave[1:]]}
+    rows = [(key, 0, at(30 * n - 900), 200, total) for key in totals for n, total in enumerate(totals[key])]
+    forecasts = [row[-1] for row in tuples(streams.backtest_forecasts(frame(spark, "metric_history", rows)))]
+    assert forecasts == pytest.approx(wave[-10:] * 2, abs=5)
+    assert forecasts[:10] != pytest.approx(forecasts[10:], abs=1e-3)
 
 
 def test_blame_beats_naming_the_usual_service(spark, data_dir, duck):
