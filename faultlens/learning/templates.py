@@ -7,7 +7,7 @@ from faultlens.functions.text import signature
 from faultlens.operators.detection import message_tallies, rate_tallies
 from faultlens.operators.ranking import top_per_key
 from faultlens.rule import SAMPLE_SIZE, STANDARD_RULE, AlertRule
-from faultlens.sources.scratch import materialize
+from faultlens.sources.scratch import Passes, materialize
 
 SLOT = "<*>"
 
@@ -30,13 +30,14 @@ def learn_templates(shapes: DataFrame, min_variants: int = 3) -> DataFrame:
     templates expose further slots, so all this repeats until nothing changes.
     """
     pieces = F.regexp_extract_all("shape", F.lit(f"[{_WORD}]++|[^{_WORD}]++"), 0)
-    current = materialize(shapes.withColumn("pieces", pieces))
-    while not (slots := materialize(_new_slots(current, min_variants))).isEmpty():
+    templates, words, found = (Passes(shapes.sparkSession) for _ in range(3))
+    current = templates.save(shapes.withColumn("pieces", pieces))
+    while not (slots := found.save(_new_slots(words.save(_words(current)), min_variants))).isEmpty():
         opened = F.transform(
             "pieces", lambda piece, place: F.when(F.array_contains("places", place), "#").otherwise(piece)
         )
         joined = current.join(slots, _template_id() == F.col("template_id"), "left")
-        current = materialize(joined.select(*shapes.columns, opened.alias("pieces")))
+        current = templates.save(joined.select(*shapes.columns, opened.alias("pieces")))
     template = F.replace(F.array_join("pieces", ""), F.lit("#"), F.lit(SLOT))
     return current.select(*shapes.columns, template.alias("template"))
 
@@ -45,11 +46,11 @@ def _template_id() -> Column:
     return F.xxhash64("pieces")
 
 
-def _new_slots(templates: DataFrame, min_variants: int) -> DataFrame:
-    """Per ``template_id``, the ``places`` of the words that turn into slots."""
+def _words(templates: DataFrame) -> DataFrame:
+    """Each word of each template, with a hash of the ``others``."""
     marks = F.transform("pieces", lambda piece, place: F.xxhash64(piece, place))
     whole = F.aggregate(marks, F.lit(0).cast("bigint"), lambda seen, mark: seen.bitwiseXOR(mark))
-    words = materialize(
+    return (
         templates.select("pieces")
         .distinct()
         .withColumns({"template_id": _template_id(), "whole": whole})
@@ -58,6 +59,10 @@ def _new_slots(templates: DataFrame, min_variants: int) -> DataFrame:
         .withColumn("others", F.col("whole").bitwiseXOR(F.xxhash64("piece", "place")))
         .where(F.col("others") != 0)
     )
+
+
+def _new_slots(words: DataFrame, min_variants: int) -> DataFrame:
+    """Per ``template_id``, the ``places`` of the words that turn into slots."""
     is_slot = F.col("piece") == "#"
     varying = (
         words.groupBy("others")

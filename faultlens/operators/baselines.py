@@ -1,16 +1,16 @@
 """Detectors that judge a window by the history of its stream."""
 
-import math
-from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import timedelta
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultlens.functions.times import micros
 from faultlens.operators.metrics import busy_windows, window_totals
-from faultlens.operators.recurrence import Step, run_detector
+from faultlens.operators.recurrence import Steps, run_detector
 from faultlens.rule import STANDARD_RULE, AlertRule
 
 
@@ -22,14 +22,14 @@ class Cooldown:
 
     columns = "sent_at timestamp, window_start timestamp, total_count bigint, failed_count bigint"
 
-    def run(self, state: list | None, steps: Iterable[Step]) -> tuple[list[tuple], list]:
+    def run(self, state: list | None, steps: Steps) -> tuple[list, list]:
         (sent_at,) = state or [None]
         pause, rows = micros(self.pause), []
-        for step in steps:
-            if sent_at is None or step.start - sent_at >= pause:
-                sent_at = step.start
-            rows.append((sent_at, *step))
-        return rows, [sent_at]
+        for start, total, failed in steps.one_by_one():
+            if sent_at is None or start - sent_at >= pause:
+                sent_at = start
+            rows.append((sent_at, start, total, failed))
+        return list(zip(*rows)), [sent_at]
 
 
 @dataclass(frozen=True)
@@ -46,23 +46,22 @@ class MovingBaseline:
         "is_spike boolean"
     )
 
-    def run(self, state: list | None, steps: Iterable[Step]) -> tuple[list[tuple], list]:
-        seen, mean, variance = state or [0, None, 0.0]
-        rows = []
-        for start, total, failed in steps:
-            rate = failed / total
-            if mean is None:
-                rows.append((start, rate, None, None, False))
-                mean = rate
-            else:
-                surprise, spread = rate - mean, math.sqrt(variance)
-                is_eligible = seen >= self.warm_up and failed > self.count_threshold
-                is_spike = is_eligible and surprise - self.tolerance * spread > 1e-9
-                rows.append((start, rate, mean, spread, is_spike))
-                mean += self.weight * surprise
-                variance = (1 - self.weight) * (variance + self.weight * surprise * surprise)
-            seen = min(seen + 1, self.warm_up)
-        return rows, [seen, mean, variance]
+    def run(self, state: list | None, steps: Steps) -> tuple[list, list]:
+        rates = steps.failed / steps.total
+        seen, mean, variance = state or [0, rates[0], 0.0]
+        means = self._smoothed(mean, rates)
+        surprises = rates - means[:-1]
+        variances = self._smoothed(variance, (1 - self.weight) * surprises**2)
+        spreads, earlier = np.sqrt(variances[:-1]), seen + np.arange(len(rates))
+        is_eligible = (earlier >= self.warm_up) & (steps.failed > self.count_threshold)
+        is_spike = is_eligible & (surprises - self.tolerance * spreads > 1e-9)
+        expected = (np.ma.array(values, mask=earlier == 0) for values in (means[:-1], spreads))
+        after = [min(seen + len(rates), self.warm_up + 1), means[-1], variances[-1]]
+        return [steps.start, rates, *expected, is_spike], after
+
+    def _smoothed(self, start: float, values: np.ndarray) -> np.ndarray:
+        """``start``, and then the weighted mean after each value."""
+        return pd.Series(np.append(start, values)).ewm(alpha=self.weight, adjust=False).mean().to_numpy()
 
 
 @dataclass(frozen=True)
@@ -74,16 +73,16 @@ class Drift:
 
     columns = "window_start timestamp, score bigint, drift_start timestamp, window_count bigint"
 
-    def run(self, state: list | None, steps: Iterable[Step]) -> tuple[list[tuple], list]:
+    def run(self, state: list | None, steps: Steps) -> tuple[list, list]:
         score, since, length = state or [0, None, 0]
         rows = []
-        for start, total, failed in steps:
+        for start, total, failed in steps.one_by_one():
             since, length = (since, length + 1) if score else (start, 1)
             score = max(0, score + self.tolerate_one_in * failed - total)
             if score > self.limit:
                 rows.append((start, score, since, length))
                 score = 0
-        return rows, [score, since, length]
+        return list(zip(*rows)), [score, since, length]
 
 
 def alerts_with_cooldown(

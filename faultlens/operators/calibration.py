@@ -1,83 +1,40 @@
 """A stream's own normal failure rate, found by dropping high outliers until none is left."""
 
-from functools import reduce
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultlens.operators.metrics import busy_windows
 from faultlens.rule import STANDARD_RULE, AlertRule
-from faultlens.sources.scratch import materialize
-
-MAX_WINDOWS_IN_TASK = 100_000
+from faultlens.sources.scratch import Passes, materialize
 
 _SLACK = 1e-9
-_OUTCOME = "kept_count bigint, rounds int, normal_rate double, proposed_threshold double"
 
 
-def calibrate(
-    history: DataFrame,
-    tolerance: float = 3.0,
-    rule: AlertRule = STANDARD_RULE,
-    max_windows_in_task: int = MAX_WINDOWS_IN_TASK,
-) -> DataFrame:
+def calibrate(history: DataFrame, tolerance: float = 3.0, rule: AlertRule = STANDARD_RULE) -> DataFrame:
     """Per stream, the mean rate without outliers and a threshold ``tolerance`` deviations above it.
 
-    A short stream is clipped inside one task. A longer one is clipped by one distributed
-    aggregation per pass, with the same result.
+    Each pass is one aggregation over the streams that still had outliers, so no stream is gathered.
     """
     rate = (F.col("failed_count") / F.col("total_count")).alias("rate")
     rates = materialize(busy_windows(history, rule).select("stream_id", rate))
-    sizes = rates.groupBy("stream_id").agg(F.count("*").alias("window_count"))
-    long_streams = sizes.where(F.col("window_count") > max_windows_in_task)
-    parts = [_clip_in_task(rates.join(long_streams, "stream_id", "left_anti"), tolerance)]
-
-    unsettled = long_streams.withColumn("ceiling", F.lit(float("inf")))
-    while not unsettled.isEmpty():
-        outcome = materialize(_measure_kept(rates, unsettled, tolerance))
-        has_outliers = F.col("highest") > F.col("proposed_threshold") + _SLACK
-        settled = outcome.where(~has_outliers).drop("highest")
-        parts.append(settled.withColumn("rounds", F.lit(len(parts) - 1)))
-        unsettled = outcome.where(has_outliers).select(
-            "stream_id", "window_count", (F.col("proposed_threshold") + _SLACK).alias("ceiling")
-        )
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _measure_kept(rates: DataFrame, streams: DataFrame, tolerance: float) -> DataFrame:
-    return (
-        rates.join(streams, "stream_id")
-        .where(F.col("rate") <= F.col("ceiling"))
-        .groupBy("stream_id", "window_count")
-        .agg(
-            F.count("*").alias("kept_count"),
-            F.avg("rate").alias("normal_rate"),
-            (F.avg("rate") + tolerance * F.stddev_pop("rate")).alias("proposed_threshold"),
-            F.max("rate").alias("highest"),
+    measures = [
+        F.count("*").alias("kept_count"),
+        F.avg("rate").alias("normal_rate"),
+        (F.avg("rate") + tolerance * F.stddev_pop("rate")).alias("proposed_threshold"),
+        F.max("rate").alias("highest"),
+    ]
+    ceiling = F.col("proposed_threshold") + _SLACK
+    has_outliers = F.col("highest") > ceiling
+
+    passes = Passes(history.sparkSession)
+    first = rates.groupBy("stream_id").agg(F.count("*").alias("window_count"), *measures)
+    streams = passes.save(first.withColumn("rounds", F.lit(0)))
+    while not streams.where(has_outliers).isEmpty():
+        limits = streams.where(has_outliers).select(
+            "stream_id", "window_count", (F.col("rounds") + 1).alias("rounds"), ceiling.alias("ceiling")
         )
-    )
-
-
-def _clip_in_task(rates: DataFrame, tolerance: float) -> DataFrame:
-    def clip(kept: np.ndarray) -> dict:
-        passes = 0
-        while kept.max() > (threshold := kept.mean() + tolerance * kept.std()) + _SLACK:
-            kept, passes = kept[kept <= threshold + _SLACK], passes + 1
-        return {
-            "kept_count": len(kept),
-            "rounds": np.int32(passes),
-            "normal_rate": kept.mean(),
-            "proposed_threshold": threshold,
-        }
-
-    @F.arrow_udf(_OUTCOME)
-    def clip_each(streams: pa.Array) -> pa.Array:
-        return pa.array([clip(stream.values.to_numpy()) for stream in streams])
-
-    streams = rates.groupBy("stream_id").agg(
-        F.count("*").alias("window_count"), F.sort_array(F.collect_list("rate")).alias("rates")
-    )
-    clipped = streams.withColumn("outcome", clip_each("rates"))
-    return clipped.select("stream_id", "window_count", "outcome.*")
+        kept = rates.join(limits, "stream_id").where(F.col("rate") <= F.col("ceiling"))
+        clipped = kept.groupBy("stream_id", "window_count", "rounds").agg(*measures)
+        streams = passes.save(streams.where(~has_outliers).unionByName(clipped))
+    outcome = "window_count", "kept_count", "rounds", "normal_rate", "proposed_threshold"
+    return streams.select("stream_id", *outcome)

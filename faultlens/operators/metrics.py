@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import timedelta
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,14 +25,17 @@ BURN_RANGES = {"burn_5min": 5 * MINUTE, "burn_1h": HOUR}
 
 
 def count_version() -> Column:
-    """Orders the stored versions of one count; the greatest is current."""
-    return F.struct("batch_id", "event_count")
+    """Orders the stored versions of one count by batch and then by count; the greatest is current.
+
+    Unlike a struct, one wide number can be aggregated in a hash table, without sorting.
+    """
+    return F.col("batch_id").cast("decimal(19, 0)") * F.lit(Decimal(10**19)) + F.col("event_count")
 
 
 def current_counts(history: DataFrame) -> DataFrame:
     """One row per stream, window and status: the count that its latest batch wrote."""
-    latest = history.groupBy(*COUNT_KEY).agg(F.max(count_version()).alias("latest"))
-    return latest.select(*COUNT_KEY, "latest.*")
+    count = F.max_by("event_count", count_version()).alias("event_count")
+    return history.groupBy(*COUNT_KEY).agg(F.max("batch_id").alias("batch_id"), count)
 
 
 def count_where(condition: Column) -> Column:

@@ -8,10 +8,11 @@ pass per block at worst, and the result is exactly that of a single pass along t
 """
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 from typing import NamedTuple, Protocol
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from faultlens.functions.times import period_number
-from faultlens.sources.scratch import materialize
+from faultlens.sources.scratch import Passes, materialize
 
 # 86,400 windows of 30 seconds.
 BLOCK = timedelta(days=30)
@@ -27,19 +28,22 @@ BLOCK = timedelta(days=30)
 _BLOCK_KEY = ["stream_id", "block"]
 
 
-class Step(NamedTuple):
-    """One window. Times are microseconds since the epoch, here and in a detector's rows."""
+class Steps(NamedTuple):
+    """Consecutive windows. Times are microseconds since the epoch, here and in a detector's columns."""
 
-    start: int
-    total: int
-    failed: int
+    start: np.ndarray
+    total: np.ndarray
+    failed: np.ndarray
+
+    def one_by_one(self) -> Iterator[tuple[int, int, int]]:
+        return zip(*(column.tolist() for column in self))
 
 
 class Detector(Protocol):
     columns: str
 
-    def run(self, state: list | None, steps: Iterable[Step]) -> tuple[list[tuple], list | None]:
-        """The rows for these steps and the state after them. A stream starts with ``None``."""
+    def run(self, state: list | None, steps: Steps) -> tuple[list[Sequence], list | None]:
+        """The columns, if any, for these steps and the state after them. A stream starts with ``None``."""
 
 
 def run_detector(windows: DataFrame, detector: Detector, block: timedelta = BLOCK) -> DataFrame:
@@ -49,20 +53,20 @@ def run_detector(windows: DataFrame, detector: Detector, block: timedelta = BLOC
     arrow_schema = to_arrow_schema(schema)
 
     def emit(steps: pa.Table) -> pa.Table:
-        rows, _ = _run_block(detector, steps)
-        if not rows:
+        columns, _ = _run_block(detector, steps)
+        if not columns:
             return arrow_schema.empty_table()
-        stream = pa.repeat(steps["stream_id"][0], len(rows))
-        return pa.table([stream, *map(list, zip(*rows))], schema=arrow_schema)
+        stream = pa.repeat(steps["stream_id"][0], len(columns[0]))
+        return pa.table([stream, *map(pa.array, columns)], schema=arrow_schema)
 
     return _with_entry_states(blocks, detector).groupBy(*_BLOCK_KEY).applyInArrow(emit, schema)
 
 
-def _run_block(detector: Detector, steps: pa.Table) -> tuple[list[tuple], list | None]:
+def _run_block(detector: Detector, steps: pa.Table) -> tuple[list[Sequence], list | None]:
     ordered = steps.sort_by("window_start")
     fields = ("window_start", "total_count", "failed_count")
-    columns = [ordered[name].cast(pa.int64()).to_numpy().tolist() for name in fields]
-    return detector.run(json.loads(steps["entry"][0].as_py() or "null"), map(Step, *columns))
+    columns = [ordered[name].cast(pa.int64()).to_numpy() for name in fields]
+    return detector.run(json.loads(steps["entry"][0].as_py() or "null"), Steps(*columns))
 
 
 def _with_entry_states(blocks: DataFrame, detector: Detector) -> DataFrame:
@@ -78,12 +82,14 @@ def _with_entry_states(blocks: DataFrame, detector: Detector) -> DataFrame:
     blank = F.lit(None).cast("string")
     to_run = links.withColumn("entry", blank)
     entries = to_run.drop("next_block").limit(0)
+    handovers, reruns, settled = (Passes(blocks.sparkSession) for _ in range(3))
     while not to_run.isEmpty():
-        handed = materialize(
+        handed = handovers.save(
             blocks.join(to_run, _BLOCK_KEY)
             .groupBy(*_BLOCK_KEY)
             .applyInArrow(hand_over, "stream_id bigint, block bigint, entry string")
         )
-        to_run = handed.join(entries, [*_BLOCK_KEY, "entry"], "left_anti").join(links, _BLOCK_KEY)
-        entries = materialize(entries.join(handed, _BLOCK_KEY, "left_anti").unionByName(handed))
+        changed = handed.join(entries, [*_BLOCK_KEY, "entry"], "left_anti")
+        to_run = reruns.save(changed.join(links, _BLOCK_KEY))
+        entries = settled.save(entries.join(handed, _BLOCK_KEY, "left_anti").unionByName(handed))
     return blocks.join(entries, _BLOCK_KEY, "left")

@@ -46,10 +46,6 @@ def lifecycle(history):
     return metrics.incident_lifecycle(metrics.busy_windows(history))
 
 
-def calibrate_long_streams_by_aggregation(history):
-    return calibration.calibrate(history, max_windows_in_task=100)
-
-
 RAGGED_CASES = {
     metrics.roll_up: metrics_sql.ROLLUPS,
     metrics.silences: metrics_sql.SILENCES,
@@ -58,7 +54,6 @@ RAGGED_CASES = {
     baselines.spikes_over_baseline: metrics_sql.MOVING_BASELINE,
     baselines.drift_alarms: metrics_sql.DRIFT_ALARMS,
     calibration.calibrate: metrics_sql.CALIBRATED_THRESHOLDS,
-    calibrate_long_streams_by_aggregation: metrics_sql.CALIBRATED_THRESHOLDS,
     lifecycle: streams_sql.INCIDENT_LIFECYCLE,
     dashboard.status_series: dashboard_sql.STATUS_SERIES,
 }
@@ -83,17 +78,14 @@ def test_a_state_that_never_fades_is_handed_through_every_block(spark):
     assert set(tuples(assigned, "sent_at")) == {(at(30 + 300 * alert),) for alert in range(6)}
 
 
-@pytest.mark.parametrize("max_windows_in_task", [10, 1_000])
-def test_outliers_are_dropped_pass_by_pass(spark, max_windows_in_task):
+def test_outliers_are_dropped_pass_by_pass(spark):
     failures = [10] * 40 + [20, 100, 1_000]
     rows = [
         (1, 0, at(30 * n), status, count)
         for n, failed in enumerate(failures)
         for status, count in [(500, failed), (200, 1_000 - failed)]
     ]
-    result = calibration.calibrate(
-        frame(spark, "metric_history", rows), max_windows_in_task=max_windows_in_task
-    )
+    result = calibration.calibrate(frame(spark, "metric_history", rows))
     assert tuples(result) == [(1, 43, 40, 3, pytest.approx(0.01), pytest.approx(0.01))]
 
 
