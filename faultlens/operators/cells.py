@@ -1,87 +1,170 @@
-"""Divide the space of embeddings into cells, so that most pairs are never compared."""
+"""Divide the space of embeddings into cells, so that most pairs are never compared.
+
+The index has two levels, regions and their cells, each learned by k-means over all rows. Both grow with
+the cube root of the rows. The centres are tables that meet the rows in tiles; nothing is collected.
+"""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from faultlens.functions.vectors import to_unit_matrix
+from faultlens.functions.vectors import from_matrix, to_unit_matrix
 from faultlens.operators.search import searchable, vector_matches
-from faultlens.operators.tiles import bands
+from faultlens.operators.tiles import TILE_ROWS, bands, map_tiles
 from faultlens.rule import CONTEXT_CHUNKS
 from faultlens.sources.scratch import materialize
 
-# Sending a request to one more cell costs about as much as comparing it with this many chunks.
-ROWS_PER_CELL = 1_024
+# Each level divides n rows into (n / _ROWS_AT_ONE_CELL) ** power parts.
+_LEVEL_POWERS = (1 / 3, 1 / 2)
+_ROWS_AT_ONE_CELL = 27
+_K_MEANS_STEPS = 2
+_CHILD_BITS = 24
+
+# Marks the centres to follow, given the cosines of some points with them and the centres themselves.
+Choice = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+@dataclass(frozen=True)
+class CellIndex:
+    """Per level, rows of ``(*keys, cell, child, embedding)``: the centres into which a cell is divided."""
+
+    keys: Sequence[str]
+    levels: Sequence[DataFrame]
+
+    def route(self, rows: DataFrame, choose: Choice) -> DataFrame:
+        """Repeat each row for every ``cell`` that ``choose`` leads to, with its centre's ``distance``."""
+        routed = _at_the_root(rows)
+        for centres in self.levels:
+            routed = _descend(routed, centres, _grid(_sizes(routed, self.keys)), choose)
+        return routed
+
+    def probe(self, rows: DataFrame, row_id: str, count: int, reach: float) -> DataFrame:
+        """Each row's ``count`` nearest cells, and those whose border is close.
+
+        Close is at most ``reach`` times the row's distance from the nearest centre of all.
+        """
+        routed = self.route(rows, _likely(count, reach))
+        by_distance = Window.partitionBy(row_id).orderBy("distance", "cell")
+        # A border is at least half the difference between the distances of its two centres away.
+        is_close = F.col("distance") <= (1 + 2 * reach) * F.first("distance").over(by_distance)
+        wanted = is_close | (F.row_number().over(by_distance) <= count)
+        return materialize(routed.withColumn("wanted", wanted).where("wanted").drop("wanted"))
+
+
+def build_index(rows: DataFrame, row_id: str, keys: Sequence[str] = ()) -> tuple[CellIndex, DataFrame]:
+    """An index for each group of ``keys``, in which no cell is empty, and the rows with their ``cell``."""
+    placed, levels = _at_the_root(rows), []
+    group, lot = [*keys, "cell"], F.xxhash64(row_id, "cell")
+    for power in _LEVEL_POWERS:
+        sizes = _sizes(placed, keys)
+        parts = F.ceil(F.pow(F.col("count") / _ROWS_AT_ONE_CELL, power))
+        child = (F.shiftleft("cell", _CHILD_BITS) + F.pmod(lot, parts)).alias("child")
+        seeds = placed.join(sizes, group).groupBy(*group, child)
+        centres = seeds.agg(F.min_by("embedding", lot).alias("embedding"))
+        for _ in range(_K_MEANS_STEPS):
+            centres = _recentred(placed.select(*group, "embedding"), centres, _grid(sizes))
+        centres = materialize(centres)
+        placed = _descend(placed, centres, _grid(sizes), _nearest(1))
+        occupied = placed.select(*keys, F.col("cell").alias("child")).distinct()
+        levels.append(centres.join(occupied, [*keys, "child"], "left_semi"))
+    return CellIndex(keys, levels), placed
 
-# With no more requests or chunks than this, an exact search costs less than building the cells.
-EXACT_UP_TO = 16_384
 
-# The centres go to every task, so their number is bounded. Overfull cells are cut into tiles.
-MAX_CELLS = 4_096
+def _at_the_root(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"cell": F.lit(0).cast("bigint"), "distance": F.lit(0.0)})
 
-_TRAINING_ROWS_PER_CELL = 40
-_TRIAL_REQUESTS = 1_000
 
+def _sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return materialize(rows.groupBy(*keys, "cell").count())
 
-def learn_centres(vectors: DataFrame, rows: int, rows_per_cell: int) -> np.ndarray:
-    """Unit-length cell centres for the ``embedding`` column of a table with ``rows`` rows."""
-    cells = max(2, min(MAX_CELLS, rows // rows_per_cell, 2 * math.isqrt(rows)))
-    share = min(1.0, cells * _TRAINING_ROWS_PER_CELL / rows)
-    sample = materialize(vectors.select("embedding").sample(share, seed=0))
-    training = sample.select(array_to_vector("embedding").alias("features"))
-    means = KMeans(k=cells, distanceMeasure="cosine", initMode="random", maxIter=5, seed=0)
-    centres = np.array(means.fit(training).clusterCenters())
-    return centres / np.linalg.norm(centres, axis=1, keepdims=True)
 
+def _grid(sizes: DataFrame) -> DataFrame:
+    """Each slice of a cell's rows meets all of its centres."""
+    slices = {"left_slices": F.ceil(F.col("count") / TILE_ROWS), "right_slices": F.lit(1).cast("bigint")}
+    return sizes.withColumns(slices).drop("count")
 
-def _cells(centres: np.ndarray, choose: Callable[[np.ndarray], list[np.ndarray]]) -> Column:
-    """The cell numbers that ``choose`` picks from each embedding's cosines with the centres."""
 
-    @F.arrow_udf("array<bigint>")
-    def cells(embeddings: pa.Array) -> pa.Array:
-        points = to_unit_matrix(embeddings)
-        chosen = [
-            numbers
-            for band in bands(len(points), len(centres))
-            for numbers in choose(points[band] @ centres.T)
-        ]
-        return pa.array(chosen, pa.list_(pa.int64()))
+def _recentred(rows: DataFrame, centres: DataFrame, grid: DataFrame) -> DataFrame:
+    """One step of k-means. A centre is the sum of its rows at unit length; only its direction matters."""
+    names = centres.drop("embedding").columns
+    schema = centres.select(*names, F.col("embedding").cast("array<double>")).schema.toNullable()
+    arrow_schema = to_arrow_schema(schema)
 
-    # Non-deterministic calls stay above the filter that removes unusable embeddings.
-    return cells.asNondeterministic()("embedding")
+    def sums(members: pa.Table, own_centres: pa.Table) -> pa.Table:
+        if not len(members):
+            return arrow_schema.empty_table()
+        ordered = own_centres.sort_by("child")
+        points, directions = to_unit_matrix(members["embedding"]), to_unit_matrix(ordered["embedding"])
+        totals = np.zeros_like(directions)
+        for band in bands(len(points), len(directions)):
+            np.add.at(totals, (points[band] @ directions.T).argmax(axis=1), points[band])
+        return pa.table([*ordered.select(names).columns, from_matrix(totals)], schema=arrow_schema)
 
+    values = map_tiles(rows, centres, grid, sums, schema).select(*names, F.posexplode("embedding"))
+    summed = values.groupBy(*names, "pos").agg(F.sum("col").alias("total"))
+    vector = F.sort_array(F.collect_list(F.struct("pos", "total")))["total"]
+    return summed.groupBy(*names).agg(vector.alias("embedding"))
 
-def nearest_cells(centres: np.ndarray, count: int) -> Column:
-    """The ``count`` cells nearest to each embedding, nearest first."""
-    if count == 1:
-        return _cells(centres, lambda cosines: cosines.argmax(axis=1)[:, None])
-    return _cells(centres, lambda cosines: np.argsort(-cosines, axis=1)[:, :count].copy())
 
+def _descend(rows: DataFrame, centres: DataFrame, grid: DataFrame, choose: Choice) -> DataFrame:
+    schema = rows.schema.toNullable()
+    arrow_schema = to_arrow_schema(schema)
 
-def cells_within(centres: np.ndarray, distance: float) -> Column:
-    """Every cell that may hold a point within ``distance`` of the embedding at unit length.
+    def deal(members: pa.Table, own_centres: pa.Table) -> pa.Table:
+        if not len(members) or not len(own_centres):
+            return arrow_schema.empty_table()
+        ordered, parts = own_centres.sort_by("child"), []
+        points, directions = to_unit_matrix(members["embedding"]), to_unit_matrix(ordered["embedding"])
+        for band in bands(len(points), len(directions)):
+            cosines = points[band] @ directions.T
+            member, centre = np.nonzero(choose(cosines, directions))
+            moved = members[band].take(member).drop_columns(["cell", "distance"])
+            moved = moved.append_column("distance", [_distance(cosines[member, centre])])
+            parts.append(moved.append_column("cell", ordered["child"].take(centre)))
+        return pa.concat_tables(parts).select(arrow_schema.names).cast(arrow_schema)
 
-    A cell is ruled out when the plane between its centre and the nearest centre is further away.
-    """
+    return materialize(map_tiles(rows, centres, grid, deal, schema))
+
+
+def _distance(cosines: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum(0, 2 - 2 * cosines))
+
+
+def _border_distances(cosines: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """How far each point is from the plane between its nearest centre and each other one."""
+    lead = cosines.max(axis=1, keepdims=True) - cosines
+    own, squares = centres[cosines.argmax(axis=1)], (centres**2).sum(axis=1)
+    apart = np.sqrt(np.maximum(1e-12, (own**2).sum(axis=1, keepdims=True) + squares - 2 * own @ centres.T))
+    return (lead - 1e-9) / apart
+
+
+def _nearest(count: int) -> Choice:
+    def choose(cosines: np.ndarray, _: np.ndarray) -> np.ndarray:
+        chosen = np.zeros(cosines.shape, bool)
+        for _ in range(count):
+            chosen[np.arange(len(cosines)), np.where(chosen, -np.inf, cosines).argmax(axis=1)] = True
+        return chosen
 
-    def choose(cosines: np.ndarray) -> list[np.ndarray]:
-        lead = cosines.max(axis=1, keepdims=True) - cosines
-        apart = np.sqrt(np.maximum(0, 2 - 2 * centres[cosines.argmax(axis=1)] @ centres.T))
-        return [np.flatnonzero(row) for row in lead <= distance * apart + 1e-7]
+    return choose
 
-    return _cells(centres, choose)
 
+def within(distance: float) -> Choice:
+    """Every cell that may hold a point within ``distance`` of the embedding at unit length."""
+    return lambda cosines, centres: _border_distances(cosines, centres) <= distance
 
-def in_cells(rows: DataFrame, cells: Column) -> DataFrame:
-    """Repeat each row for every ``cell`` in an array of them, which is computed only once."""
-    listed = materialize(rows.withColumn("cell", cells))
-    return listed.withColumn("cell", F.explode("cell"))
+
+def _likely(count: int, reach: float) -> Choice:
+    def choose(cosines: np.ndarray, centres: np.ndarray) -> np.ndarray:
+        is_close = _border_distances(cosines, centres) <= reach * _distance(cosines.max(axis=1))[:, None]
+        return is_close | _nearest(count)(cosines, centres)
+
+    return choose
 
 
 def approximate_matches(
@@ -89,42 +172,14 @@ def approximate_matches(
     chunks: DataFrame,
     dimensions: int,
     count: int = CONTEXT_CHUNKS,
-    recall: float = 0.96,
-    rows_per_cell: int = ROWS_PER_CELL,
-    exact_up_to: int = EXACT_UP_TO,
+    deviations: float = 1.5,
 ) -> DataFrame:
-    """Near chunks from any collection, found by searching only the cells nearest to each request.
+    """Near chunks from any collection, found by searching only the cells around each request.
 
-    How many cells that takes depends on the data. A trial set of requests is searched exactly, and
-    all requests then probe as many cells as it took to find ``recall`` of the trial's matches.
+    A neighbour lies about as far away as the nearest centre, and a step of length r in d dimensions
+    seldom covers more than ``deviations`` times r / sqrt(d) towards any one border.
     """
+    index, stored = build_index(searchable(chunks, dimensions, "chunk_id"), "chunk_id")
     asked = searchable(requests, dimensions, "request_id")
-    stored = searchable(chunks, dimensions, "chunk_id")
-    size = stored.count()
-    if size <= exact_up_to or asked.count() <= exact_up_to:
-        return vector_matches(asked, stored, dimensions, count, within=[])
-
-    centres = learn_centres(stored, size, rows_per_cell)
-    index = in_cells(stored, nearest_cells(centres, 1))
-    empty_cells = len(centres) - index.select("cell").distinct().count()
-    probes = _probes_for_recall(asked, index, centres, dimensions, count, recall)
-    probing = in_cells(asked, nearest_cells(centres, max(probes, count + empty_cells)))
-    return vector_matches(probing, index, dimensions, count, within=["cell"])
-
-
-def _probes_for_recall(
-    requests: DataFrame,
-    index: DataFrame,
-    centres: np.ndarray,
-    dimensions: int,
-    count: int,
-    recall: float,
-) -> int:
-    trial = materialize(requests.orderBy(F.xxhash64("request_id")).limit(_TRIAL_REQUESTS))
-    needed = (
-        vector_matches(trial, index, dimensions, count, within=[])
-        .join(index.select("chunk_id", "cell"), "chunk_id")
-        .join(trial.withColumn("route", nearest_cells(centres, len(centres))), "request_id")
-        .agg(F.percentile_approx(F.array_position("route", F.col("cell")), recall))
-    )
-    return needed.first()[0] or 1
+    probes = index.probe(asked, "request_id", count, reach=deviations / math.sqrt(dimensions))
+    return vector_matches(probes, stored, dimensions, count, within=["cell"])

@@ -8,15 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultlens.functions.vectors import to_unit_matrix
-from faultlens.operators.cells import cells_within, in_cells, learn_centres
+from faultlens.operators.cells import build_index, within
+from faultlens.operators.components import connected_components
 from faultlens.operators.search import searchable
 from faultlens.operators.tiles import TILE_ROWS, bands, map_tiles, millionths, tile_grid
 from faultlens.sources.scratch import materialize
 
-# A collection that spans more slices than this is divided into cells before it is compared.
-_MAX_PLAIN_SLICES = 4
-_ROWS_PER_CELL = 256
-
 
 def group_into_families(
     requests: DataFrame, dimensions: int, min_similarity: float = 0.95, tile_rows: int = TILE_ROWS
@@ -29,7 +26,7 @@ def group_into_families(
     roots = connected_components(_spanning_links(distinct, min_similarity, tile_rows))
     linked = (
         vectors.join(distinct.join(roots, "node", "left"), group)
-        .select("request_id", F.coalesce("parent", "node").alias("root"))
+        .select("request_id", F.coalesce("root", "node").alias("root"))
     )
     members = materialize(
         requests.join(linked, "request_id", "left").select(
@@ -47,28 +44,18 @@ def group_into_families(
 def _spanning_links(vectors: DataFrame, min_similarity: float, tile_rows: int) -> DataFrame:
     """Edges with the same components as all links, at most one per row and tile.
 
-    Large collections are compared cell by cell. The midpoint of a link lies in some cell, and both
+    Collections are compared cell by cell. The midpoint of a link lies in some cell, and both
     ends are within half a link of it, so copying vectors that far across borders finds every link.
     """
     cutoff = (millionths(min_similarity) - 0.5) / 1e6
+    index, _ = build_index(vectors, "node", ["collection_name"])
+    celled = index.route(vectors, within(math.sqrt(2 - 2 * cutoff) / 2)).drop("distance")
 
-    def links(rows: DataFrame, *keys: str) -> DataFrame:
-        def forest(left: pa.Table, right: pa.Table) -> pa.Table:
-            return _tile_forest(left, right, cutoff)
-
-        grid = tile_grid(rows, rows, keys, tile_rows)
-        return map_tiles(rows, None, grid, forest, "node bigint, parent bigint")
+    def forest(left: pa.Table, right: pa.Table) -> pa.Table:
+        return _tile_forest(left, right, cutoff)
 
-    sizes = vectors.groupBy("collection_name").count()
-    large = sizes.where(F.col("count") > _MAX_PLAIN_SLICES * tile_rows)
-    crowd = large.agg(F.sum("count")).first()[0]
-    if not crowd:
-        return links(vectors, "collection_name")
-    crowded = vectors.join(large, "collection_name", "left_semi")
-    half_link = math.sqrt(2 - 2 * cutoff) / 2
-    celled = in_cells(crowded, cells_within(learn_centres(crowded, crowd, _ROWS_PER_CELL), half_link))
-    plain = vectors.join(large, "collection_name", "left_anti")
-    return links(plain, "collection_name").unionByName(links(celled, "collection_name", "cell"))
+    grid = tile_grid(celled, celled, ["collection_name", "cell"], tile_rows)
+    return map_tiles(celled, None, grid, forest, "node bigint, parent bigint")
 
 
 def _tile_forest(left: pa.Table, right: pa.Table, cutoff: float) -> pa.Table:
@@ -87,35 +74,3 @@ def _tile_forest(left: pa.Table, right: pa.Table, cutoff: float) -> pa.Table:
                     root = root[root]
     moved = nodes[root] != nodes
     return pa.table({"node": nodes[moved], "parent": nodes[root][moved]})
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Turn edges from a ``node`` to a lesser ``parent`` into edges to each component's least node.
-
-    This is the alternating star algorithm (Kiveris et al., 2014). It uses only minima and joins,
-    so a giant component is never gathered, and a chain of n nodes takes about log n passes.
-    """
-    edges = materialize(edges.distinct())
-    while not _are_stars(edges):
-        above = _least_parents(edges).withColumnRenamed("node", "parent")
-        raised = edges.join(above, "parent", "left").select(
-            "node", F.coalesce("least", "parent").alias("parent")
-        )
-        is_least = F.col("parent") == F.col("least")
-        merged = raised.join(_least_parents(raised), "node").select(
-            F.when(is_least, F.col("node")).otherwise(F.col("parent")).alias("node"),
-            F.col("least").alias("parent"),
-        )
-        edges = materialize(merged.distinct())
-    return edges
-
-
-def _least_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("least"))
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a parent lies on no other edge."""
-    ends = edges.select(F.posexplode(F.array("node", "parent")).alias("is_parent", "id"))
-    roles = ends.groupBy("id").agg(F.count("*").alias("edges"), F.min("is_parent").alias("is_root"))
-    return roles.where((F.col("is_root") == 0) & (F.col("edges") > 1)).isEmpty()

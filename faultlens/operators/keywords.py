@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultlens.functions.text import message_sample, tokens
+from faultlens.operators.hot_keys import look_up
 from faultlens.operators.tiles import TILE_ROWS, best_matches
 from faultlens.rule import CONTEXT_CHUNKS, SAMPLE_SIZE
 from faultlens.sources.scratch import materialize
@@ -34,9 +35,8 @@ def keyword_matches(
     Joining requests to chunks by term would pair nearly all of them through the common words.
     Instead each request takes the weights of its terms along, and the sums are formed in tiles.
     """
-    texts = chunks.where(F.col("chunk_text").isNotNull()).select(
-        "collection_name", "chunk_id", tokens("chunk_text").alias("tokens")
-    )
+    with_text = chunks.where(F.col("chunk_text").isNotNull())
+    texts = materialize(with_text.select("collection_name", "chunk_id", tokens("chunk_text").alias("tokens")))
     matches = best_matches(
         materialize(_weighted_terms(requests, texts, sample_size)),
         texts,
@@ -62,13 +62,15 @@ def _weighted_terms(requests: DataFrame, texts: DataFrame, sample_size: int) ->
     )
     words = F.array_distinct(tokens(message_sample("messages", sample_size)))
     rarity = F.log(1 + (F.col("chunk_count") - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
+    entry = F.struct("collection_name", "term").alias("entry")
+    weights = vocabulary.join(corpus, "collection_name").select(entry, "mean_length", rarity.alias("rarity"))
+    asked = requests.select("collection_name", "request_id", F.explode(words).alias("term"))
     return (
-        requests.select("collection_name", "request_id", F.explode(words).alias("term"))
-        .join(vocabulary.join(corpus, "collection_name"), ["collection_name", "term"])
+        look_up(asked.select("*", entry), weights, "entry", spread_by="request_id")
         .groupBy("collection_name", "request_id")
         .agg(
             F.max("mean_length").alias("mean_length"),
-            F.sort_array(F.collect_list(F.struct("term", rarity.alias("rarity")))).alias("terms"),
+            F.sort_array(F.collect_list(F.struct("term", "rarity"))).alias("terms"),
         )
     )
 

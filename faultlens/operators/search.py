@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultlens.functions.json_objects import as_string, with_json_object
+from faultlens.functions.times import MINUTE, period_number
 from faultlens.functions.vectors import is_usable, to_unit_matrix
 from faultlens.operators.keywords import keyword_matches
 from faultlens.operators.ranking import top_per_key
 from faultlens.operators.tiles import TILE_ROWS, best_matches
+from faultlens.operators.timeline import Fold, running
 from faultlens.rule import CONTEXT_CHUNKS
+from faultlens.sources.scratch import materialize
 
 # The constant of reciprocal rank fusion (Cormack et al., 2009).
 FUSION_OFFSET = 60
@@ -89,13 +92,19 @@ def earlier_matches(
         now, then = (side["raised_at"].cast(pa.int64()).to_numpy() for side in (queries, items))
         return lambda band: np.where(then < now[band, None], similarity(band), -np.inf)
 
-    past = requests.withColumnsRenamed(
-        {"request_id": "past_request_id", "blamed_service": "past_service"}
+    # Slices follow the order of time, so the tiles that hold only later requests are skipped.
+    numbered = running(
+        searchable(requests, dimensions, "collection_name", "raised_at", "request_id", "blamed_service"),
+        keys=["collection_name"],
+        order_by=["raised_at", "request_id"],
+        block=period_number("raised_at", MINUTE),
+        folds={"slice": Fold(F.sum, F.lit(1))},
     )
+    sliced = materialize(numbered.withColumn("slice", F.floor((F.col("slice") - 1) / tile_rows)))
     match = ["past_request_id", "past_service"]
     matches = best_matches(
-        searchable(requests, dimensions, "collection_name", "raised_at", "request_id"),
-        searchable(past, dimensions, "collection_name", "raised_at", *match),
+        sliced.drop("blamed_service"),
+        sliced.withColumnsRenamed(dict(zip(["request_id", "blamed_service"], match))),
         within=["collection_name"],
         query_ids=["request_id"],
         item_ids=["past_request_id"],

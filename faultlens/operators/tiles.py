@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,10 +22,7 @@ TILE_ROWS = 8_192
 # A tile is scored in bands of about this many pairs, which fit in a processor's cache.
 _BAND_PAIRS = 1 << 20
 
-_MAX_BROADCAST_BYTES = 32 << 20
-
-# Once a group has more tiles than this, removing copies first costs little beside the search.
-MAX_TILES_WITH_COPIES = 256
+_CONTENT = "_tile_content"
 
 Work = Callable[[pa.Table, pa.Table], pa.Table]
 Scorer = Callable[[pa.Table, pa.Table], Callable[[slice], np.ndarray]]
@@ -43,10 +40,18 @@ def bands(rows: int, columns: int) -> Iterator[slice]:
 
 def tile_grid(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int) -> DataFrame:
     """``left_slices`` and ``right_slices`` of each group: how many slices its two sides are cut into."""
-    sides = {"left": left, "right": right}
-    members = [rows.select(*keys, F.lit(side).alias("side")) for side, rows in sides.items()]
-    slices = [F.ceil(F.count_if(F.col("side") == side) / tile_rows).alias(f"{side}_slices") for side in sides]
-    return materialize(DataFrame.unionByName(*members).groupBy(*keys).agg(*slices))
+    sides, is_presliced = {"left": left, "right": right}, "slice" in left.columns
+    columns = [*keys, "slice"] if is_presliced else keys
+
+    def slices(side: str) -> Column:
+        is_own = F.col("side") == side
+        if is_presliced:
+            return F.max(F.when(is_own, F.col("slice") + 1).otherwise(0))
+        return F.ceil(F.count_if(is_own) / tile_rows)
+
+    first, second = (rows.select(*columns, F.lit(side).alias("side")) for side, rows in sides.items())
+    counts = [slices(side).alias(f"{side}_slices") for side in sides]
+    return materialize(first.unionByName(second).groupBy(*keys).agg(*counts))
 
 
 def map_tiles(
@@ -54,10 +59,11 @@ def map_tiles(
 ) -> DataFrame:
     """Call ``work`` so that every left row meets every right row of its group in ``grid`` exactly once.
 
-    Without ``right``, the left rows meet each other, and mirrored tiles are skipped.
+    Without ``right``, the left rows meet each other, and mirrored tiles are skipped. Rows are dealt to
+    slices by hash, unless both sides bring a ``slice`` number; a left row then meets no later slice.
     """
     sides = {"left": left, "right": left if right is None else right}
-    keys = grid.drop("left_slices", "right_slices").columns
+    keys, is_presliced = grid.drop("left_slices", "right_slices").columns, "slice" in left.columns
     if keys:
         sized = {side: rows.join(grid, keys) for side, rows in sides.items()}
     else:
@@ -66,39 +72,21 @@ def map_tiles(
 
     def tiled(side: str, other: str) -> GroupedData:
         columns = sides[side].columns
-        own_slice = F.pmod(F.xxhash64(*columns), F.col(f"{side}_slices"))
+        own_slice = F.col("slice") if is_presliced else F.pmod(F.xxhash64(*columns), F.col(f"{side}_slices"))
         other_slices = F.explode(F.sequence(F.lit(0), F.col(f"{other}_slices") - 1))
         copies = (
             sized[side]
             .where(F.least("left_slices", "right_slices") > 0)
             .select(*columns, own_slice.alias(f"{side}_slice"), other_slices.alias(f"{other}_slice"))
         )
-        if right is None:
-            copies = copies.where(F.col("left_slice") <= F.col("right_slice"))
+        if right is None or is_presliced:
+            copies = copies.where(F.col("left_slice") >= F.col("right_slice"))
         # Fresh column identities let both sides come from one table.
         return copies.toDF(*copies.columns).groupBy(*keys, "left_slice", "right_slice")
 
     return tiled("left", "right").cogroup(tiled("right", "left")).applyInArrow(work, schema)
 
 
-def map_against_few(
-    left: DataFrame, right: DataFrame, work: Work, schema: StructType | str, tile_rows: int
-) -> DataFrame | None:
-    """Send the left rows to every batch of right rows, which are then not shuffled at all.
-
-    Returns None, having done nothing, unless the left side proves to be one small slice.
-    """
-    few = left.limit(tile_rows + 1).toArrow()
-    if len(few) > tile_rows or few.nbytes > _MAX_BROADCAST_BYTES:
-        return None
-
-    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from work(few, pa.Table.from_batches([batch])).to_batches()
-
-    return right.mapInArrow(each, schema)
-
-
 def best_matches(
     queries: DataFrame,
     items: DataFrame,
@@ -118,7 +106,9 @@ def best_matches(
     compared to 6 decimals, and the lower ``item_ids`` win a tie. ``carry`` names further columns
     of the items to return.
     """
-    fields = [*queries.select(*query_ids).schema, *items.select(*item_ids, *carry).schema]
+    question = queries.drop(*[name for name in query_ids if name not in within])
+    content = _content_key(question).alias(_CONTENT)
+    fields = [*queries.select(content).schema, *items.select(*item_ids, *carry).schema]
     schema = StructType(fields).add("score", "double").add("rounded", "double").toNullable()
     arrow_schema = to_arrow_schema(schema)
 
@@ -132,41 +122,28 @@ def best_matches(
             for band in bands(len(tile_queries), len(ordered)):
                 picks[band], scores[band] = _best_columns(score(band), places)
         found = scores > -np.inf
-        asked = tile_queries.select(query_ids).take(np.nonzero(found)[0])
+        asked = tile_queries.select([_CONTENT]).take(np.nonzero(found)[0])
         matched = ordered.select([*item_ids, *carry]).take(picks[found])
         columns = [*asked.columns, *matched.columns, scores[found], millionths(scores[found])]
         return pa.table(columns, schema=arrow_schema)
 
-    def ranked(candidates: DataFrame) -> DataFrame:
-        order = [F.desc("rounded"), *item_ids]
-        return top_per_key(candidates, query_ids, order, count, "rank").drop("rounded")
-
-    candidates = None if within else map_against_few(queries, items, winners, schema, tile_rows)
-    if candidates is not None:
-        return ranked(candidates)
-    grid = tile_grid(queries, items, within, tile_rows)
-    if grid.where(F.col("left_slices") * F.col("right_slices") > MAX_TILES_WITH_COPIES).isEmpty():
-        return ranked(map_tiles(queries, items, grid, winners, schema))
-
     # Of equal items only the first few can win, and of equal queries only one has to be asked.
-    items = _first_copies(items, items.drop(*item_ids, *carry).columns, item_ids, count)
-    content = [name for name in queries.columns if name in within or name not in query_ids]
-    leaders = _first_copies(queries, content, query_ids, 1)
-    matches = ranked(map_tiles(leaders, items, tile_grid(leaders, items, within, tile_rows), winners, schema))
-    return _share_matches(queries, leaders, matches, content, query_ids)
-
-
-def _first_copies(rows: DataFrame, content: list[str], ids: Sequence[str], count: int) -> DataFrame:
-    return materialize(top_per_key(rows, content, ids, count, "copy").drop("copy"))
-
-
-def _share_matches(
-    queries: DataFrame, leaders: DataFrame, matches: DataFrame, content: list[str], ids: Sequence[str]
-) -> DataFrame:
-    """Give every query the matches of the leader that has the same content."""
-    leader = F.struct(*ids).alias("leader")
-    followers = queries.join(leaders.select(*content, leader), content).select(*ids, "leader")
-    return followers.join(matches.select("*", leader).drop(*ids), "leader").drop("leader")
+    marked = items.withColumn(_CONTENT, _content_key(items.drop(*item_ids, *carry)))
+    rivals = materialize(top_per_key(marked, [_CONTENT], item_ids, count, "copy").drop(_CONTENT, "copy"))
+    leaders = materialize(question.select("*", content).dropDuplicates([_CONTENT]))
+    found = map_tiles(leaders, rivals, tile_grid(leaders, rivals, within, tile_rows), winners, schema)
+
+    order = [F.desc("rounded"), *item_ids]
+    best = top_per_key(found, [_CONTENT], order, count, "rank")
+    shared = queries.select(*query_ids, content).join(best, _CONTENT)
+    # A query that is asked in several groups keeps the best of all of them.
+    return top_per_key(shared, query_ids, order, count, "rank").drop(_CONTENT, "rounded")
+
+
+def _content_key(rows: DataFrame) -> Column:
+    """128 bits that stand for the values of a row, so that no vectors have to be sorted or joined."""
+    columns = rows.drop("slice").columns
+    return F.struct(*[F.xxhash64(F.lit(half), *columns).alias(half) for half in ("high", "low")])
 
 
 def _best_columns(scores: np.ndarray, places: int) -> tuple[np.ndarray, np.ndarray]:

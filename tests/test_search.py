@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from faultlens.operators import cells, families, keywords, search, tiles
+from faultlens.operators import cells, families, keywords, search
 from faultlens.operators.runbooks import audit_vectors
 from faultlens.plans import retrieval
 from faultlens.plans.retrieval_sql import USABLE_CHUNKS, USABLE_REQUESTS
@@ -37,11 +37,9 @@ def ranked(scores: dict[int, float], count: int) -> list[tuple]:
     return [(rank, *item) for rank, item in enumerate(best, 1)]
 
 
-@pytest.fixture(params=[(1_000, 1), (5, 1_000), (3, 0)], ids=["one tile", "many tiles", "copies removed"])
-def tile_rows(request, monkeypatch):
-    rows, max_tiles = request.param
-    monkeypatch.setattr(tiles, "MAX_TILES_WITH_COPIES", max_tiles)
-    return rows
+@pytest.fixture(params=[1_000, 3], ids=["one tile", "many tiles"])
+def tile_rows(request):
+    return request.param
 
 
 def test_vector_matches_equal_brute_force(spark, tile_rows):
@@ -117,9 +115,7 @@ def test_keyword_matches_equal_brute_force(spark, tile_rows):
     assert_same_rows(tuples(found), expected)
 
 
-@pytest.mark.parametrize("max_tiles", [0, 1], ids=["copies removed", "copies kept"])
-def test_each_kind_is_searched_however_many_others_are_nearer(spark, monkeypatch, max_tiles):
-    monkeypatch.setattr(tiles, "MAX_TILES_WITH_COPIES", max_tiles)
+def test_each_kind_is_searched_however_many_others_are_nearer(spark):
     # Made-up metadata, most of it broken on purpose.
     unfit = [None, "{", '{"kind": "Spec"}', '{"kind": ["spec"]}', '{"kind": "spec"} x', "{'kind': 'spec'}"]
     stored = [chunk(n, [1.0, 0.0], meta=meta) for n, meta in enumerate(unfit)]
@@ -168,7 +164,7 @@ def brute_force_roots(links: np.ndarray) -> np.ndarray:
     return roots
 
 
-@pytest.mark.parametrize("tile_rows", [100, 500, 5_000], ids=["cells", "tiles", "whole"])
+@pytest.mark.parametrize("tile_rows", [50, 5_000], ids=["many tiles", "one tile"])
 def test_families_equal_brute_force(spark, tile_rows):
     generator = np.random.default_rng(5)
     chain = [[math.cos(step / 4), math.sin(step / 4), 0.0, 0.0, 0.0, 0.0] for step in range(20)]
@@ -187,13 +183,6 @@ def test_families_equal_brute_force(spark, tile_rows):
     assert_same_rows(tuples(found), [*expected, *[(row[0], row[0], 1, at(0)) for row in loners]])
 
 
-def test_components_follow_a_long_shuffled_chain(spark):
-    path = np.random.default_rng(6).permutation(200).tolist()
-    edges = [(max(pair), min(pair)) for pair in zip(path, path[1:])] + [(901, 900)]
-    found = families.connected_components(frame(spark, "node bigint, parent bigint", edges))
-    assert tuples(found) == [*[(node, 0) for node in range(1, 200)], (901, 900)]
-
-
 def assert_mostly_nearest(found, request_ids, asked, chunk_ids, stored):
     rows = tuples(found)
     assert [row[:2] for row in rows] == [(number, rank) for number in request_ids for rank in (1, 2)]
@@ -207,10 +196,18 @@ def assert_mostly_nearest(found, request_ids, asked, chunk_ids, stored):
 
 def test_approximate_matches_reach_their_recall(spark, large_data_dir, large_duck):
     asked, stored = large_duck.sql(USABLE_REQUESTS).df(), large_duck.sql(USABLE_CHUNKS).df()
-    tables = retrieval.requests_and_chunks(spark, large_data_dir)
-    in_small_cells = cells.approximate_matches(*tables, dimensions=64, rows_per_cell=100, exact_up_to=0)
-    for found in (retrieval.approx_nearest_chunks(spark, large_data_dir), in_small_cells):
-        assert_mostly_nearest(found, asked.id, list(asked.embedding), stored.id, list(stored.embedding))
+    found = retrieval.approx_nearest_chunks(spark, large_data_dir)
+    assert_mostly_nearest(found, asked.id, list(asked.embedding), stored.id, list(stored.embedding))
+
+
+def test_the_index_holds_every_row_and_spares_a_request_most_of_them(spark):
+    generator = np.random.default_rng(8)
+    vectors = (generator.normal(size=(30, 1, 16)) + generator.normal(0, 0.1, (30, 100, 16))).reshape(-1, 16)
+    rows = frame(spark, "id bigint, embedding array<float>", list(enumerate(vectors.tolist())))
+    index, placed = cells.build_index(rows, "id")
+    assert tuples(placed, "id") == tuples(rows, "id")
+    probes = index.probe(rows, "id", 2, reach=0.5).join(placed.groupBy("cell").count(), "cell")
+    assert sum(size for (size,) in tuples(probes, "count")) < 0.3 * len(vectors) ** 2
 
 
 @pytest.mark.parametrize("distinct", [1_500, 1], ids=["no structure", "all copies"])
@@ -222,7 +219,5 @@ def test_approximate_matches_adapt_to_awkward_vectors(spark, distinct):
         frame(spark, "explain_requests", [request(n, v) for n, v in enumerate([*asked, None])]),
         frame(spark, "chunk_vectors", [chunk(n, v, f"c{n}") for n, v in enumerate([*stored, None, []])]),
         dimensions=16,
-        rows_per_cell=50,
-        exact_up_to=0,
     )
     assert_mostly_nearest(found, range(300), asked, range(1_500), stored)
