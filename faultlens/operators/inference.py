@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,15 +17,36 @@ def _throttled(rows: DataFrame, model: Embedder | Writer) -> DataFrame:
     return rows.repartition(model.max_concurrent_calls) if model.max_concurrent_calls else rows
 
 
-def _encode_batch(batch: pa.Array, encode: Callable, model: Embedder) -> pa.Array:
-    """The vectors of a batch of texts. The model sees each distinct text once, and no nulls."""
-    coded, step = batch.dictionary_encode(), model.texts_per_call
-    texts = coded.dictionary.to_pylist()
-    parts = [encode(texts[start : start + step]) for start in range(0, len(texts), step)]
+def _as_vectors(parts: list[ArrayLike], count: int, model: Embedder) -> np.ndarray:
     matrix = np.concatenate(parts or [np.empty((0, 0))]).astype(np.float32)
-    if matrix.ndim != 2 or len(matrix) != len(texts) or not np.isfinite(matrix).all():
+    if matrix.ndim != 2 or len(matrix) != count or not np.isfinite(matrix).all():
         raise ValueError(f"{model.name} must return one finite vector per text")
-    return from_matrix(matrix).take(coded.indices)
+    return matrix
+
+
+def _calls(texts: list[str], model: Embedder) -> list[list[str]]:
+    step = model.texts_per_call
+    return [texts[start : start + step] for start in range(0, len(texts), step)]
+
+
+def _encode_batch(batch: pa.Array, encode: Callable, model: Embedder) -> pa.Array:
+    """The vectors of a batch of texts. The model sees each distinct text once, and no nulls."""
+    coded = batch.dictionary_encode()
+    parts = [encode(texts) for texts in _calls(coded.dictionary.to_pylist(), model)]
+    return from_matrix(_as_vectors(parts, len(coded.dictionary), model)).take(coded.indices)
+
+
+def _load_or_refuse(model: Embedder | Writer) -> Callable:
+    """The loaded model, or else a stand-in that raises the reason at every call."""
+    try:
+        return model.load()
+    except Exception as failure:
+        reason = failure
+
+    def refuse(_: object) -> None:
+        raise reason.with_traceback(None)
+
+    return refuse
 
 
 def _embedding(text: Column | str, model: Embedder) -> Column:
@@ -44,19 +66,28 @@ def embed(rows: DataFrame, text: Column | str, model: Embedder) -> DataFrame:
 
 
 def try_embed(rows: DataFrame, text: Column | str, model: Embedder) -> DataFrame:
-    """Like ``embed``, but where the model fails the rows get an ``embedding_error`` and the job goes on."""
+    """Like ``embed``, but a text on which the model fails gets an ``embedding_error``, and no other does.
+
+    The texts of a failed call are tried again one by one.
+    """
+
+    def attempt(encode: Callable, texts: list[str]) -> list[tuple[np.ndarray | None, str | None]]:
+        try:
+            return [(vector, None) for vector in _as_vectors([encode(texts)], len(texts), model)]
+        except Exception as failure:
+            if len(texts) == 1:
+                return [(None, _describe(failure))]
+        return [attempt(encode, [one])[0] for one in texts]
 
     @F.arrow_udf("embedding array<float>, embedding_error string")
     def attempts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = model.load()
+        encode = _load_or_refuse(model)
+        outcome = pa.struct([("embedding", pa.list_(pa.float32())), ("embedding_error", pa.string())])
         for batch in batches:
-            vectors, error = pa.nulls(len(batch), pa.list_(pa.float32())), None
-            try:
-                vectors = _encode_batch(batch, encode, model)
-            except Exception as failure:
-                error = _describe(failure)
-            errors = pa.array([error] * len(batch), pa.string())
-            yield pa.StructArray.from_arrays([vectors, errors], ["embedding", "embedding_error"])
+            coded = batch.dictionary_encode()
+            calls = _calls(coded.dictionary.to_pylist(), model)
+            outcomes = [result for texts in calls for result in attempt(encode, texts)]
+            yield pa.array(outcomes, outcome).take(coded.indices)
 
     tried = _throttled(rows, model).withColumn("attempt", attempts.asNondeterministic()(text))
     return tried.select(*rows.columns, "attempt.*")
@@ -91,7 +122,7 @@ def generate(rows: DataFrame, prompt: Column | str, model: Writer) -> DataFrame:
 
     @F.arrow_udf("insight_text string, insight_error string")
     def replies(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ask = model.load()
+        ask = _load_or_refuse(model)
 
         def attempt(question: str | None) -> tuple[str | None, str | None]:
             if question is None:
