@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from faultlens import rule
 from faultlens.jobs import alerting, ingest, knowledge_base, metric_tables
@@ -15,7 +16,7 @@ from faultlens.operators import dashboard
 from faultlens.operators.chunking import STANDARD_CHUNKER, Chunker
 from faultlens.operators.messages import encode_events
 from faultlens.session import build_session
-from faultlens.sources.database import Database
+from faultlens.sources.database import configured_database
 from faultlens.sources.inputs import STORED_DIMENSIONS, read_table
 from faultlens.sources.knowledge import KnowledgeBase
 from faultlens.sources.replay import Replay
@@ -28,8 +29,8 @@ from faultlens.streaming.runtime import StreamRun
 def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     """Watch a stream of log messages; store running metrics and explained alerts."""
     settings = MonitorSettings(
-        metrics=args.metrics,
-        alerts=args.alerts,
+        metrics=_location(spark, args.metrics),
+        alerts=_location(spark, args.alerts),
         knowledge_base=args.knowledge_base,
         collection=args.collection,
         stream_id=args.stream_id,
@@ -37,8 +38,6 @@ def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
         metrics_window=None if args.exact_timestamps else args.window,
         lateness=args.lateness,
         per_delivery=args.per_delivery,
-        wall_clock=args.wall_clock and not args.replay,
-        disorder=args.disorder,
         embedder=configured_embedder(spark),
         writer=configured_writer(spark),
     )
@@ -48,7 +47,7 @@ def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
         run_monitor(topic, settings, run)
         return
     messages = read_table(spark, args.replay, "log_messages")
-    with Replay(messages, "received_at", close_windows=True) as replay:
+    with Replay(messages, "received_at") as replay:
         replay.deliver()
         run_monitor(replay, settings, run)
 
@@ -67,20 +66,52 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 def show_dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the recent events per status and the newest alerts."""
     as_of = args.as_of or datetime.now(UTC)
-    stored = metrics_table(spark, args.metrics).read_since((as_of - args.lookback).date())
+    stored = metrics_table(spark, _location(spark, args.metrics)).read_since((as_of - args.lookback).date())
     recent = dashboard.recent_metrics(stored, as_of, args.lookback)
     dashboard.status_series(recent).orderBy("window_start", "stream_id").show(args.lines)
-    for alert in dashboard.latest_alerts(alerts_table(spark, args.alerts).read()).collect():
+    alerts = alerts_table(spark, _location(spark, args.alerts))
+    newest = alerts.newest("created_at", ["alert_id", "stream_id"], dashboard.ALERTS_SHOWN)
+    for alert in dashboard.latest_alerts(newest).collect():
         print(f"Alert at {alert.time_label} UTC\n{alert.insight_text or 'The model gave no explanation.'}\n")
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Count and detect over archived JSON-lines logs, replacing the days that they hold."""
+    """Count and detect over archived JSON-lines logs, rebuilding the days that they touch."""
     ingest.backfill(spark, args.archive, args.counts, args.incidents, args.undated, _alert_rule(args))
 
 
+def add_outages(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write up recorded outages from their logs, and add them to the knowledge base."""
+    knowledge_base.add_write_ups(
+        KnowledgeBase(spark, args.knowledge_base),
+        read_table(spark, args.tickets, "outage_tickets"),
+        read_table(spark, args.events, "service_logs"),
+        configured_embedder(spark),
+        collection=args.collection,
+    )
+
+
+def explain_errors(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Explain error messages, given here or as a table of requests, from the knowledge base."""
+    if args.requests:
+        requests = read_table(spark, args.requests, "explain_requests")
+    else:
+        now = F.lit(datetime.now(UTC))
+        values = F.unix_micros(now), now, F.lit(args.collection), F.lit(args.message)
+        names = "request_id", "raised_at", "collection_name", "messages"
+        requests = spark.range(1).select(*values).toDF(*names)
+    alerting.explain_error_text(
+        requests,
+        KnowledgeBase(spark, args.knowledge_base),
+        alerts_table(spark, _location(spark, args.alerts)),
+        configured_embedder(spark),
+        configured_writer(spark),
+        args.stream_id,
+    )
+
+
 def explain(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Store an explained alert for each waiting request that has none."""
+    """Explain requests that bring their own search vectors, from chunks that were embedded elsewhere."""
     alerting.explain_requests(
         read_table(spark, args.requests, "explain_requests"),
         read_table(spark, args.chunks, "chunk_vectors"),
@@ -93,13 +124,17 @@ def explain(spark: SparkSession, args: argparse.Namespace) -> None:
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the monitor's running counts into a table that holds only the current ones."""
     current = metric_tables.current_counts_table(spark, args.current)
-    metric_tables.compact_into(current, metrics_table(spark, args.metrics).read())
+    metric_tables.compact_into(current, metrics_table(spark, _location(spark, args.metrics)).read())
 
 
 def _alert_rule(args: argparse.Namespace) -> rule.AlertRule:
     return rule.AlertRule(args.rate_threshold, args.count_threshold, window=args.window)
 
 
+def _location(spark: SparkSession, text: str) -> Location:
+    return configured_database(spark, text) if text.startswith("jdbc:") else text
+
+
 def _topic(args: argparse.Namespace, starting_offsets: str = "latest", limit: int | None = None) -> Topic:
     if args.brokers:
         return KafkaTopic(args.brokers, args.topic, starting_offsets, limit)
@@ -115,10 +150,6 @@ def instant(text: str) -> datetime:
     return time.astimezone(UTC) if time.tzinfo else time.replace(tzinfo=UTC)
 
 
-def location(text: str) -> Location:
-    return Database(text) if text.startswith("jdbc:") else text
-
-
 def setting(text: str) -> tuple[str, str]:
     key, value = text.split("=", 1)
     return key, value
@@ -141,7 +172,7 @@ def _add_rule(command: argparse.ArgumentParser) -> None:
 
 def _add_monitor_tables(command: argparse.ArgumentParser) -> None:
     for name in ("--metrics", "--alerts"):
-        command.add_argument(name, type=location, required=True, help="a folder or a JDBC URL")
+        command.add_argument(name, required=True, help="a folder or a JDBC URL")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -165,12 +196,9 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--collection", default=rule.DEFAULT_COLLECTION)
     command.add_argument("--stream-id", type=int, default=0, help="stored with every metric and alert")
     command.add_argument("--starting-offsets", default="latest", help="where a new checkpoint starts")
-    pace = command.add_mutually_exclusive_group()
-    pace.add_argument("--max-per-delivery", type=int, help="Kafka messages, or files, per delivery")
-    pace.add_argument("--wall-clock", action="store_true", help="judge slots even if the topic falls silent")
+    command.add_argument("--max-per-delivery", type=int, help="Kafka messages, or files, per delivery")
     command.add_argument("--interval", type=seconds, default=rule.WINDOW, metavar="SECONDS")
     command.add_argument("--lateness", type=seconds, default=rule.LATENESS, metavar="SECONDS")
-    command.add_argument("--disorder", type=seconds, default=MonitorSettings.disorder, metavar="SECONDS")
     command.add_argument("--exact-timestamps", action="store_true", help="count per timestamp")
     command.add_argument("--per-delivery", action="store_true", help="judge each delivery as a whole")
     command.add_argument("--catch-up", action="store_true", help="stop when all input is read")
@@ -190,11 +218,22 @@ def build_parser() -> argparse.ArgumentParser:
 
     _add_rule(add("backfill", backfill, "--archive", "--counts", "--incidents", "--undated"))
 
+    command = add("add-outages", add_outages, "--tickets", "--events", "--knowledge-base")
+    command.add_argument("--collection", default=rule.DEFAULT_COLLECTION)
+
+    command = add("explain-errors", explain_errors, "--knowledge-base")
+    errors = command.add_mutually_exclusive_group(required=True)
+    errors.add_argument("--message", action="append", help="an error message; may be repeated")
+    errors.add_argument("--requests", metavar="PATH", help="a Parquet table of requests")
+    command.add_argument("--alerts", required=True, help="a folder or a JDBC URL")
+    command.add_argument("--collection", default=rule.DEFAULT_COLLECTION, help="where --message is looked up")
+    command.add_argument("--stream-id", type=int, default=alerting.NO_STREAM, help="stored with every alert")
+
     command = add("explain", explain, "--requests", "--chunks", "--alerts")
     command.add_argument("--dimensions", type=int, default=STORED_DIMENSIONS)
 
     command = add("compact", compact, "--current")
-    command.add_argument("--metrics", type=location, required=True, help="a folder or a JDBC URL")
+    command.add_argument("--metrics", required=True, help="a folder or a JDBC URL")
     return parser
 
 

@@ -1,6 +1,6 @@
 """Time arithmetic on instants. Nothing here depends on the session's time zone."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +14,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def from_micros(elapsed: int) -> datetime:
+    """The instant that many microseconds after the epoch, in UTC."""
+    return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=elapsed)
+
+
 def interval_text(span: timedelta) -> str:
     """The span as ``window``, ``withWatermark`` and ``trigger`` take it."""
     return f"{micros(span)} microseconds"

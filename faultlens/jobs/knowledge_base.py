@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from faultlens.models.base import Embedder
 from faultlens.operators.chunking import STANDARD_CHUNKER, Chunker, chunk_documents
 from faultlens.operators.inference import embed
+from faultlens.operators.outages import write_ups
 from faultlens.operators.ranking import best_per_key
 from faultlens.rule import DEFAULT_COLLECTION
 from faultlens.sources.files import read_documents
@@ -33,16 +34,18 @@ def load_documents(
         replaced = _shelves_of(base, documents)
     else:
         documents, replaced = documents.where(F.col("collection_name") == only), base.rows_of(only)
-    versions = documents.select(
+    versions = base.shelved(documents).select(
         "doc_id",
+        F.lit("runbook").alias("source_kind"),
         "collection_name",
         "file_path",
         "body",
         F.col("modified_at").alias("version_time"),
         F.lit(False).alias("is_deleted"),
         F.lit(embedder.name).alias("model_name"),
-        base.shelf(),
+        "shelf",
     )
+    base.note_homes(versions)
     chunks = chunk_documents(versions, chunker, keep_empty=True)
     embedded = base.padded(embed(chunks, "chunk_text", embedder))
     base.replace_partitions(embedded, base.vacated(replaced, versions))
@@ -61,9 +64,10 @@ def load_folder(
     A ``catalog`` of doc_id, collection_name, file_path and modified_at sorts files that are named
     by their ``doc_id`` into several collections instead.
     """
-    files = read_documents(base.spark, folder)
+    files = read_documents(base.spark, folder, ids_from_names=catalog is not None)
     if catalog is None:
         named = files.withColumns({"collection_name": F.lit(collection), "file_path": "source_path"})
+        named = named.withColumn("doc_id", F.xxhash64("collection_name", "doc_id"))
         load_documents(base, named, embedder, chunker, only=collection)
     else:
         listed = catalog.select("doc_id", "collection_name", "file_path", "modified_at")
@@ -80,8 +84,9 @@ def import_vectors(base: KnowledgeBase, chunks: DataFrame, model_name: str) -> N
         "*",
         F.col("chunk_id").alias("doc_id"),
         F.lit(0).alias("chunk_no"),
+        F.lit("import").alias("source_kind"),
         F.lit(model_name).alias("model_name"),
-        base.shelf(),
+        base.shelf(1, "imported"),
     )
     base.finish_rewrites()
     base.replace_partitions(base.padded(rows), base.vacated(_shelves_of(base, chunks), rows))
@@ -101,12 +106,18 @@ def apply_edits(
     An edit counts only if it is newer than the stored version, so edits may come in any order
     and any number of times. Shelves without such an edit are not rewritten.
     """
-    changes = materialize(_newer_than_stored(base.read_for_rewrite(), edits).select("*", base.shelf()))
+    stays = F.col("collection_name") == F.col("former_collection")
+    shelf = F.when(stays, F.col("former_shelf")).otherwise(base.shelf())
+    changes = materialize(_newer_than_stored(base.shelves_holding(edits), edits).withColumn("shelf", shelf))
     if changes.isEmpty():
         return
     shelves = F.array_compact(F.array("shelf", "former_shelf"))
     stored = base.read_for_rewrite(changes.select(F.explode(shelves).alias("shelf")))
     require_model(stored, embedder)
+    arrivals = changes.where(~stays.eqNullSafe(True))
+    if not arrivals.isEmpty():
+        require_model(base.one_shelf_of(arrivals), embedder)
+        base.note_homes(arrivals)
 
     home = ["doc_id", "shelf"]
     outdated = changes.select("doc_id", F.col("former_shelf").alias("shelf"))
@@ -123,12 +134,35 @@ def apply_edits(
             "embedding": F.coalesce("known", "embedding"),
             "embedded_for_edit": F.when(is_new, F.col("edit_id")).otherwise(F.col("embedded_for_edit")),
             "model_name": F.lit(embedder.name),
+            "source_kind": F.lit("runbook"),
         }
     )
     kept = stored.join(outdated, home, "left_anti")
     base.rewrite(kept.unionByName(base.padded(fresh)), old_rows=stored)
 
 
+def add_write_ups(
+    base: KnowledgeBase,
+    tickets: DataFrame,
+    events: DataFrame,
+    embedder: Embedder,
+    chunker: Chunker = STANDARD_CHUNKER,
+    collection: str = DEFAULT_COLLECTION,
+) -> None:
+    """Write up recorded outages from their logs and add them to a collection, for later alerts to draw on.
+
+    A write-up has its ticket's id and the ``source_kind`` "ticket", and replaces an earlier one of that
+    ticket. Write-ups have shelves of their own, so no runbook is rewritten or embedded again.
+    """
+    require_model(base.collection(collection), embedder)
+    labels = {"source_kind": "ticket", "collection_name": collection, "model_name": embedder.name}
+    texts = write_ups(tickets, events).withColumnRenamed("ticket_id", "doc_id")
+    labelled = texts.withColumns({name: F.lit(label) for name, label in labels.items()})
+    documents = materialize(labelled.select("*", base.shelf(section="tickets")))
+    chunks = embed(chunk_documents(documents, chunker), "chunk_text", embedder)
+    base.replace_rows(documents, base.padded(chunks), ["doc_id"])
+
+
 def _version() -> Column:
     """Orders the versions of a document. A loaded version has no edit id, and so loses a tie."""
     return F.struct("version_time", "edit_id")
@@ -140,7 +174,8 @@ def _newer_than_stored(stored: DataFrame, edits: DataFrame) -> DataFrame:
     current = (
         stored.where(F.col("version_time").isNotNull() & (F.coalesce("chunk_no", F.lit(0)) == 0))
         .join(edits.select("doc_id").distinct(), "doc_id", "left_semi")
-        .select("doc_id", _version().alias("stored"), F.col("shelf").alias("former_shelf"))
+        .select("doc_id", _version(), "shelf", "collection_name")
+        .toDF("doc_id", "stored", "former_shelf", "former_collection")
     )
     return (
         best_per_key(versions, ["doc_id"], _version())

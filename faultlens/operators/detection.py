@@ -51,14 +51,16 @@ def message_tallies(events: DataFrame, rule: AlertRule = STANDARD_RULE) -> DataF
     )
 
 
+def tallied_counts() -> list[Column]:
+    """Like ``error_counts``, over ``message_tallies``."""
+    errors = F.when(F.col("error_message").isNotNull(), F.col("occurrences")).otherwise(0)
+    return [F.sum("occurrences").alias("total_count"), F.sum(errors).alias("error_count")]
+
+
 def rate_tallies(tallies: DataFrame) -> DataFrame:
     """Sum ``message_tallies`` up to one row per window."""
-    errors = F.when(F.col("error_message").isNotNull(), F.col("occurrences")).otherwise(0)
-    windows = tallies.groupBy("window_start").agg(
-        F.sum("occurrences").alias("total_count"),
-        F.sum(errors).alias("error_count"),
-        F.count("error_message").alias("distinct_errors"),
-    )
+    distinct_errors = F.count("error_message").alias("distinct_errors")
+    windows = tallies.groupBy("window_start").agg(*tallied_counts(), distinct_errors)
     return windows.select("*", error_rate())
 
 
@@ -71,18 +73,24 @@ def sampled_messages(tallies: DataFrame, size: int) -> DataFrame:
     return ranked.select("window_start", "error_message")
 
 
-def sample_incidents(
+def judge_tallies(
     tallies: DataFrame, rule: AlertRule = STANDARD_RULE, sample_size: int = SAMPLE_SIZE
 ) -> DataFrame:
-    """The incidents in ``message_tallies``, each with a ``log_sample`` of one message per line."""
+    """``rate_tallies`` with ``is_anomaly``, and a ``log_sample`` of one error per line if one is wanted."""
+    rated = rate_tallies(tallies).withColumn("is_anomaly", rule.fires())
+    if not sample_size:
+        return rated
     lines = F.array_join(F.sort_array(F.collect_list("error_message")), "\n")
-    samples = sampled_messages(tallies, sample_size).groupBy("window_start")
-    return (
-        rate_tallies(tallies)
-        .where(rule.fires())
-        .join(samples.agg(lines.alias("log_sample")), "window_start")
-        .select("window_start", "total_count", "error_count", "error_rate", "log_sample")
-    )
+    samples = sampled_messages(tallies, sample_size).groupBy("window_start").agg(lines.alias("log_sample"))
+    return rated.join(samples, "window_start")
+
+
+def sample_incidents(
+    tallies: DataFrame, rule: AlertRule = STANDARD_RULE, sample_size: int = SAMPLE_SIZE
+) -> DataFrame:
+    """The incidents in ``message_tallies``, each with its ``log_sample``."""
+    fired = judge_tallies(tallies, rule, sample_size).where("is_anomaly")
+    return fired.select("window_start", "total_count", "error_count", "error_rate", "log_sample")
 
 
 def incident_messages(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultlens.functions.text import message_sample
+from faultlens.functions.vectors import has_direction
 from faultlens.models.base import Embedder
 from faultlens.operators.inference import try_embed
 from faultlens.operators.search import cosine, vector_matches
@@ -13,31 +14,39 @@ from faultlens.operators.tiles import best_matches
 from faultlens.rule import CONTEXT_CHUNKS, SAMPLE_SIZE
 from faultlens.sources.scratch import materialize
 
-CHUNK_KEY = ("doc_id", "chunk_no")
 
+def sample_key(within: Sequence[str] = ()) -> Column:
+    """A short stand-in in joins for ``log_sample`` and for the group in which it is searched."""
+    return F.sha2(F.to_json(F.struct(*within, "log_sample")), 256).alias("sample_key")
 
-def sample_key() -> Column:
-    """A short stand-in for ``log_sample`` in joins."""
-    return F.sha2("log_sample", 256).alias("sample_key")
 
-
-def distinct_samples(incidents: DataFrame) -> DataFrame:
+def distinct_samples(incidents: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Each ``log_sample`` once, so that equal samples cost one model call and get equal matches."""
-    return incidents.select("log_sample").distinct().select(sample_key(), "log_sample")
+    return incidents.select(*within, "log_sample").distinct().select(sample_key(within), "*")
+
 
+def _chunk_key(chunks: DataFrame) -> list[str]:
+    return [name for name in ("doc_id", "chunk_no", "source_kind") if name in chunks.columns]
 
-def match_samples(samples: DataFrame, chunks: DataFrame, count: int = CONTEXT_CHUNKS) -> DataFrame:
+
+def match_samples(
+    samples: DataFrame,
+    chunks: DataFrame,
+    count: int = CONTEXT_CHUNKS,
+    within: Sequence[str] = (),
+    need_words: bool = False,
+) -> DataFrame:
     """The nearest chunks per ``sample_key``, for samples whose ``embedding`` has been saved.
 
-    There is no cutoff: even a zero vector has matches, all with a similarity of 0.
+    There is no cutoff. A zero vector matches everything at a similarity of 0, or with ``need_words`` nothing.
     """
-    is_embedded = F.size("embedding") > 0
+    takes_part = has_direction("embedding") if need_words else F.size("embedding") > 0
     return best_matches(
-        samples.where(is_embedded).select("sample_key", "embedding"),
-        chunks.where(is_embedded).select(*CHUNK_KEY, "chunk_text", "embedding"),
-        within=[],
+        samples.where(takes_part).select(*within, "sample_key", "embedding"),
+        chunks.where(takes_part).select(*within, *_chunk_key(chunks), "chunk_text", "embedding"),
+        within=within,
         query_ids=["sample_key"],
-        item_ids=CHUNK_KEY,
+        item_ids=_chunk_key(chunks),
         carry=["chunk_text"],
         scorer=cosine,
         count=count,
@@ -60,13 +69,19 @@ def attach_context(rows: DataFrame, key: str, matches: DataFrame, chunk_key: Seq
 
 
 def incident_evidence(
-    incidents: DataFrame, chunks: DataFrame, embedder: Embedder, count: int = CONTEXT_CHUNKS
+    incidents: DataFrame,
+    chunks: DataFrame,
+    embedder: Embedder,
+    count: int = CONTEXT_CHUNKS,
+    within: Sequence[str] = (),
+    need_words: bool = False,
 ) -> DataFrame:
     """Incidents with the runbook context for their whole ``log_sample``, or an ``embedding_error``."""
-    samples = materialize(try_embed(distinct_samples(incidents), "log_sample", embedder))
+    samples = materialize(try_embed(distinct_samples(incidents, within), "log_sample", embedder))
+    matches = match_samples(samples, chunks, count, within, need_words)
     outcomes = samples.select("sample_key", "embedding_error")
-    found = attach_context(outcomes, "sample_key", match_samples(samples, chunks, count), CHUNK_KEY)
-    return incidents.select("*", sample_key()).join(found, "sample_key").drop("sample_key")
+    found = attach_context(outcomes, "sample_key", matches, _chunk_key(chunks))
+    return incidents.select("*", sample_key(within)).join(found, "sample_key").drop("sample_key")
 
 
 def request_evidence(

@@ -6,9 +6,10 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultlens.functions.times import DAY, period_number, seconds_between
+from faultlens.functions.times import DAY, period_number, seconds_between, utc_date
 from faultlens.operators.detection import incidents, window_errors
-from faultlens.rule import STANDARD_RULE, AlertRule
+from faultlens.operators.ranking import top_per_key
+from faultlens.rule import SAMPLE_SIZE, STANDARD_RULE, AlertRule
 
 RATE_PERCENTS = (10, 15, 20, 30, 50)
 ERROR_MINIMUMS = (2, 5, 10, 20, 50)
@@ -115,3 +116,24 @@ def backtest_thresholds(
         .withColumn("ticket_recall", F.try_divide("caught_tickets", "valid_tickets"))
         .drop("valid_tickets")
     )
+
+
+def write_ups(
+    tickets: DataFrame, events: DataFrame, rule: AlertRule = STANDARD_RULE, quoted: int = SAMPLE_SIZE
+) -> DataFrame:
+    """``(ticket_id, body)`` for each outage with errors: a runbook section that quotes the commonest ones."""
+    days = F.sequence(period_number("started_at", DAY), period_number("ended_at", DAY))
+    spans = tickets.where(is_valid_ticket()).withColumn("day", F.explode(days))
+    errors = events.where(rule.is_error()).withColumn("day", period_number("event_time", DAY))
+    during = errors.join(spans, "day").where("started_at <= event_time AND event_time < ended_at")
+    ticket = "ticket_id", "blamed_service", "started_at"
+    tallies = during.groupBy(*ticket, "error_message").count()
+    commonest = top_per_key(tallies, ["ticket_id"], [F.desc("count"), "error_message"], quoted, "place")
+    body = F.concat_ws(
+        "\n",
+        F.concat(F.lit("## Incident: "), F.coalesce("blamed_service", F.lit("unknown"))),
+        F.concat(F.lit("**Date:** "), utc_date("started_at").cast("string")),
+        F.lit("**Error Logs:**"),
+        F.sort_array(F.collect_list(F.struct("place", "error_message")))["error_message"],
+    )
+    return commonest.groupBy(*ticket).agg(body.alias("body")).select("ticket_id", "body")

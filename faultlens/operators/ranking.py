@@ -1,11 +1,13 @@
 """The best rows of each group, found without gathering the group in one task."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from faultlens.functions.times import from_micros
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], count: int, rank: str
@@ -36,4 +38,4 @@ def oldest(rows: DataFrame, time: str) -> datetime | None:
 
 def _instant(rows: DataFrame, aggregate: Column) -> datetime | None:
     elapsed = rows.agg(F.unix_micros(aggregate)).first()[0]
-    return None if elapsed is None else datetime.fromtimestamp(0, UTC) + timedelta(microseconds=elapsed)
+    return None if elapsed is None else from_micros(elapsed)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultlens.functions.prompts import prompt
-from faultlens.functions.vectors import has_direction
 from faultlens.jobs import alerting
 from faultlens.jobs.knowledge_base import load_documents
 from faultlens.models.base import Embedder, Writer
@@ -15,9 +14,10 @@ from faultlens.operators.inference import embed, generate
 from faultlens.plans.incidents import incident_samples
 from faultlens.plans.retrieval import requests_and_chunks
 from faultlens.rule import DEFAULT_COLLECTION
-from faultlens.sources.inputs import STORED_DIMENSIONS, load_spread
+from faultlens.sources.inputs import STORED_DIMENSIONS, load, load_spread
 from faultlens.sources.knowledge import KnowledgeBase
 from faultlens.sources.scratch import materialize, scratch_path
+from faultlens.sources.tables import alerts_table
 
 
 def incident_runbook_matches(
@@ -33,8 +33,7 @@ def incident_runbook_matches(
     load_documents(base, load_spread(spark, data_dir, "runbooks"), embedder, only=collection)
     incidents = materialize(incident_samples(spark, data_dir))
     samples = materialize(embed(evidence.distinct_samples(incidents), "log_sample", embedder))
-    chunks, has_words = base.collection(collection, embedder), has_direction("embedding")
-    matches = evidence.match_samples(samples.where(has_words), chunks.where(has_words))
+    matches = evidence.match_samples(samples, base.collection(collection, embedder), need_words=True)
     return (
         incidents.select("window_start", evidence.sample_key())
         .join(matches, "sample_key")
@@ -74,3 +73,23 @@ def explain_incidents(spark: SparkSession, data_dir: str, *, writer: Writer | No
         "insight_error",
         "model_name",
     )
+
+
+def explain_from_error_text(
+    spark: SparkSession, data_dir: str, *, embedder: Embedder | None = None, writer: Writer | None = None
+) -> DataFrame:
+    """Explain every request from its error messages alone, against a store built from the runbooks."""
+    embedder, writer = embedder or configured_embedder(spark), writer or configured_writer(spark)
+    base = KnowledgeBase(spark, scratch_path(spark, "knowledge"))
+    load_documents(base, load_spread(spark, data_dir, "runbooks"), embedder)
+    alerts = alerts_table(spark, scratch_path(spark, "alerts"))
+    alerting.explain_error_text(load(spark, data_dir, "explain_requests"), base, alerts, embedder, writer)
+    return alerts.read().select(
+        F.col("alert_id").alias("request_id"),
+        "log_sample",
+        "context",
+        F.get_json_object("chunks", "$[0].doc_id").cast("bigint").alias("first_doc_id"),
+        "insight_text",
+        "insight_error",
+        "model_name",
+    )

@@ -64,6 +64,23 @@ def update_knowledge_base(
     return base.chunks().select("doc_id", "chunk_no", "collection_name", "chunk_text", is_reused)
 
 
+def add_outages_to_knowledge_base(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    collection: str = DEFAULT_COLLECTION,
+    embedder: Embedder | None = None,
+) -> DataFrame:
+    """Build the knowledge base, add a write-up of each recorded outage, and list all its chunks."""
+    embedder = embedder or configured_embedder(spark)
+    base = KnowledgeBase(spark, scratch_path(spark, "knowledge"))
+    knowledge_base.load_documents(base, load_spread(spark, data_dir, "runbooks"), embedder)
+    tickets, events = load(spark, data_dir, "outage_tickets"), load(spark, data_dir, "service_logs")
+    knowledge_base.add_write_ups(base, tickets, events, embedder, collection=collection)
+    source_id = F.col("doc_id").alias("source_id")
+    return base.chunks().select("source_kind", source_id, "chunk_no", "collection_name", "chunk_text")
+
+
 def vector_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per collection, the chunks that can never be found and the copies that crowd results."""
     return runbooks.audit_vectors(load(spark, data_dir, "chunk_vectors"), STORED_DIMENSIONS)

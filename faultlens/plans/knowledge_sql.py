@@ -81,3 +81,15 @@ SELECT collection_name, count(*) AS chunk_count, count(*) AS old_chunks,
        coalesce(sum(length(chunk_text)), 0) AS text_chars
 FROM chunk_vectors WHERE collection_name <> 'incident_runbooks' GROUP BY 1
 """
+
+OUTAGE_WRITE_UPS = f"""
+WITH tallies AS (
+    SELECT ticket_id, blamed_service, started_at, error_message, count(*) AS errors
+    FROM outage_tickets JOIN service_logs ON started_at <= event_time AND event_time < ended_at
+    WHERE {IS_ERROR} GROUP BY ALL
+)
+SELECT ticket_id, concat_ws(
+    chr(10), '## Incident: ' || coalesce(blamed_service, 'unknown'), '**Date:** ' || started_at::DATE,
+    '**Error Logs:**', array_to_string(list(error_message ORDER BY errors DESC, error_message)[:10], chr(10)))
+FROM tallies GROUP BY ticket_id, blamed_service, started_at
+"""

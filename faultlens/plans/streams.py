@@ -3,9 +3,10 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultlens.functions.times import HOUR, period_number
 from faultlens.jobs.knowledge_base import load_documents
 from faultlens.models.served import configured_embedder, configured_writer
 from faultlens.operators.metrics import current_counts
@@ -14,11 +15,14 @@ from faultlens.sources.knowledge import KnowledgeBase
 from faultlens.sources.replay import PIECES, Replay
 from faultlens.sources.scratch import scratch_path
 from faultlens.sources.tables import alerts_table, metrics_table
-from faultlens.streaming import live_tables, monitor, users, windows
+from faultlens.streaming import live_tables, monitor, users, verdicts, windows
 from faultlens.streaming.runtime import StreamRun, supervise
 
 _FOR_DETECTION = ("received_at", "event_time", "status_code", "error_message")
 
+# How a table is cut into deliveries; see ``Replay``.
+Cut = str | Column
+
 
 def _catch_up(spark: SparkSession, replay: Replay) -> StreamRun:
     """A run with new checkpoints, as wide as a delivery, that stops when it has read all input."""
@@ -26,14 +30,14 @@ def _catch_up(spark: SparkSession, replay: Replay) -> StreamRun:
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "log_messages").select("received_at", "payload")
+    return load(spark, data_dir, "log_messages")
 
 
 @contextmanager
 def _replayed(
-    rows: DataFrame, deliveries: int, order_by: str = "received_at", close_windows: bool = True
+    rows: DataFrame, deliveries: int, cut_by: Cut = "received_at", close_windows: bool = True
 ) -> Iterator[tuple[DataFrame, StreamRun]]:
-    with Replay(rows, order_by, deliveries, close_windows=close_windows) as replay:
+    with Replay(rows, cut_by, deliveries, close_windows=close_windows) as replay:
         replay.deliver()
         yield replay.stream(rows.sparkSession), _catch_up(rows.sparkSession, replay)
 
@@ -44,7 +48,7 @@ def _appended(stream: DataFrame, run: StreamRun, name: str) -> DataFrame:
     return run.spark.read.schema(stream.schema).parquet(path)
 
 
-def monitor_log_stream(spark: SparkSession, data_dir: str, *, deliveries: int = PIECES) -> DataFrame:
+def monitor_log_stream(spark: SparkSession, data_dir: str, *, cut_by: Cut = "received_at") -> DataFrame:
     """Run the whole monitor over the raw messages, and return its explained alerts."""
     settings = monitor.MonitorSettings(
         metrics=scratch_path(spark, "metrics"),
@@ -55,19 +59,19 @@ def monitor_log_stream(spark: SparkSession, data_dir: str, *, deliveries: int =
     )
     base, runbooks = KnowledgeBase(spark, settings.knowledge_base), load_spread(spark, data_dir, "runbooks")
     load_documents(base, runbooks, settings.embedder, only=settings.collection)
-    with Replay(_messages(spark, data_dir), "received_at", deliveries, close_windows=True) as replay:
+    with Replay(_messages(spark, data_dir), cut_by) as replay:
         replay.deliver()
         monitor.run_monitor(replay, settings, _catch_up(spark, replay))
     evidence = ("batch_start", "total_count", "error_count", "log_sample", "context")
     return alerts_table(spark, settings.alerts).read().select(*evidence, "insight_text")
 
 
-def monitor_restart(spark: SparkSession, data_dir: str, *, deliveries: int = PIECES) -> DataFrame:
+def monitor_restart(spark: SparkSession, data_dir: str, *, cut_by: Cut = "received_at") -> DataFrame:
     """Stop the monitor after one delivery and start it again; list what it stored for each slot."""
     settings = monitor.MonitorSettings(
         metrics=scratch_path(spark, "metrics"), alerts=scratch_path(spark, "alerts"), lateness=None
     )
-    with Replay(_messages(spark, data_dir), "received_at", deliveries, close_windows=True) as replay:
+    with Replay(_messages(spark, data_dir), cut_by) as replay:
         run = _catch_up(spark, replay)
         replay.deliver(1)
         monitor.run_monitor(replay, settings, run)
@@ -98,12 +102,21 @@ def stream_metrics_to_table(spark: SparkSession, data_dir: str, *, deliveries: i
     return current_counts(table.read()).select("window_start", "status_code", "event_count")
 
 
-def stream_batch_anomalies(spark: SparkSession, data_dir: str, *, deliveries: int = PIECES) -> DataFrame:
+def stream_batch_anomalies(spark: SparkSession, data_dir: str, *, cut_by: Cut = "received_at") -> DataFrame:
     """The monitor's detection alone: the rate and the verdict of every 30 seconds of arrivals."""
-    table = monitor.ratings_table(spark, scratch_path(spark, "ratings"))
-    with _replayed(_messages(spark, data_dir), deliveries) as (messages, run):
-        supervise([monitor.start_ratings(messages, table, run)])
-    return table.read().drop("batch_id")
+    table = verdicts.slot_ratings_table(spark, scratch_path(spark, "ratings"))
+    with _replayed(_messages(spark, data_dir), PIECES, cut_by, close_windows=False) as (messages, run):
+        supervise([verdicts.start_slot_ratings(messages, table, run)])
+    return table.read().drop("batch_date")
+
+
+def stream_delivery_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge each delivery whole and alone, as it arrives, from a source that delivers six hours at a time."""
+    table = verdicts.delivery_ratings_table(spark, scratch_path(spark, "ratings"))
+    span = period_number("received_at", 6 * HOUR)
+    with _replayed(_messages(spark, data_dir), PIECES, span, close_windows=False) as (messages, run):
+        supervise([verdicts.start_delivery_ratings(messages, table, run)])
+    return verdicts.numbered_deliveries(table)
 
 
 def stream_error_signatures(spark: SparkSession, data_dir: str, *, deliveries: int = PIECES) -> DataFrame:
@@ -169,7 +182,7 @@ def stream_incident_lifecycle(spark: SparkSession, data_dir: str, *, deliveries:
     stored = load(spark, data_dir, "metric_history")
     with _replayed(stored, deliveries, "batch_id", close_windows=False) as (history, run):
         supervise([live_tables.start_incident_lifecycle(history, counts, incidents, run)])
-    return incidents.read().drop("opened_date")
+    return incidents.read().drop("judged_in", "ended_date")
 
 
 def stream_runbook_sync(spark: SparkSession, data_dir: str, *, deliveries: int = PIECES) -> DataFrame:

@@ -55,6 +55,20 @@ SELECT batch_start, {COUNTS}, count(DISTINCT error_message) FILTER (is_error) AS
 FROM decoded GROUP BY 1
 """
 
+DELIVERY_RATINGS = f"""
+WITH {DECODED},
+spans AS (
+    SELECT min(received_at) AS first_received_at, max(received_at) AS last_received_at, {COUNTS},
+           {SAMPLE} AS sample, (error_count * 20000 + total_count) // (total_count * 2) AS hundredths
+    FROM decoded GROUP BY time_bucket(INTERVAL 6 HOUR, received_at)
+)
+SELECT row_number() OVER (ORDER BY first_received_at) - 1 AS delivery_no, first_received_at, last_received_at,
+       total_count, error_count, error_count / total_count AS error_rate,
+       printf('%d.%02d%%', hundredths // 100, hundredths % 100) AS rate_label, {FIRES} AS is_anomaly,
+       CASE WHEN is_anomaly THEN sample END AS log_sample
+FROM spans
+"""
+
 ERROR_SIGNATURES = f"""
 WITH {DECODED}
 SELECT {signature("error_message")} AS signature, count(*) AS error_count,

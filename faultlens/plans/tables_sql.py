@@ -45,3 +45,8 @@ DISTINCT_ALERTS = """
 SELECT min(alert_id) AS first_alert_id, stream_id, created_at, insight_text
 FROM alert_history GROUP BY ALL
 """
+
+RANKED_ALERTS = """
+SELECT alert_id, stream_id, created_at, insight_text, CASE WHEN place <= 5 THEN place::INT END AS newest_rank
+FROM (SELECT *, row_number() OVER (ORDER BY created_at DESC, alert_id) AS place FROM alert_history)
+"""

@@ -1,8 +1,8 @@
-"""Tables in a SQL database, reached over JDBC."""
+"""Tables in a SQL database, reached over JDBC. The few statements of their own are standard SQL."""
 
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
+from faultlens.sources.batch_log import as_batch
 from faultlens.sources.parquet_table import no_rows
-from faultlens.sources.scratch import is_local
+from faultlens.sources.scratch import is_local, materialize
 
 _SHARDS = 1_024
 
@@ -29,8 +30,19 @@ class Database:
     connections: int = 4
 
 
+def configured_database(spark: SparkSession, url: str) -> Database:
+    """The database at a URL, with the user, password, driver and connections that the session names.
+
+    These settings begin with ``spark.faultlens.database.``; Spark hides the password in its logs.
+    """
+    names = "user", "password", "driver", "connections"
+    given = {name: spark.conf.get(f"spark.faultlens.database.{name}", None) for name in names}
+    connections = int(given.pop("connections") or Database.connections)
+    return Database(url, {name: value for name, value in given.items() if value is not None}, connections)
+
+
 class DatabaseTable:
-    """An append-only table in which a batch that was written twice reads once.
+    """A table that is created by its first use, and in which a batch that was written twice reads once.
 
     Two kinds of column are added to the declared ones. ``<time>_us`` repeats each timestamp in
     microseconds since the epoch, because some databases keep only a local time. ``shard`` spreads
@@ -39,38 +51,44 @@ class DatabaseTable:
 
     def __init__(self, spark: SparkSession, database: Database, name: str, schema: str, day: str) -> None:
         self.spark = spark
-        self._day = day
         self.schema = StructType.fromDDL(schema)
+        self._database, self._name, self._day = database, name, day
         self._times = [item.name for item in self.schema if item.dataType == TimestampType()]
-        self._connections = database.connections
-        self._options = {
-            "batchsize": "10000",
-            "fetchsize": "10000",
-            **database.options,
-            "url": database.url,
-            "dbtable": name,
-            "numPartitions": str(database.connections),
-        }
+        self._options = {"batchsize": "10000", "fetchsize": "10000", **database.options, "url": database.url}
+        self._is_created = False
 
     def read(self) -> DataFrame:
-        """All distinct rows. An absent table is created, and so has none."""
-        self._write(no_rows(self.spark, self.schema), "ignore")
-        stored = self.spark.read.load(
-            format="jdbc", partitionColumn="shard", lowerBound=0, upperBound=_SHARDS, **self._options
-        )
-        instants = {name: F.timestamp_micros(f"{name}_us") for name in self._times}
-        return stored.withColumns(instants).select(*self.schema.names).distinct()
+        """All distinct rows."""
+        return self._scan().select(*self.schema.names).distinct()
 
     def read_since(self, day: date) -> DataFrame:
         """The rows from a day on; the database does the filtering."""
         return self.read().where(F.col(self._day) >= day)
 
     def append(self, rows: DataFrame) -> None:
+        self._require_table()
         # Without a shuffle, the connection limit would also narrow the stage that computes the rows.
-        self._write(rows.repartition(self._connections), "append")
+        self._write(rows.repartition(self._database.connections), "append")
 
-    def write_batch(self, rows: DataFrame) -> None:
-        self.append(rows)
+    def append_batch(self, rows: DataFrame, stream_id: int, batch_id: int) -> None:
+        self.append(as_batch(rows, self.schema, stream_id, batch_id))
+
+    def _require_table(self) -> None:
+        if not self._is_created:
+            self._create()
+            self._is_created = True
+
+    def _create(self) -> None:
+        self._write(no_rows(self.spark, self.schema), "ignore")
+
+    def _load(self, **options: object) -> DataFrame:
+        return self.spark.read.load(format="jdbc", **self._options, **options)
+
+    def _scan(self) -> DataFrame:
+        self._require_table()
+        shards = {"partitionColumn": "shard", "lowerBound": 0, "upperBound": _SHARDS}
+        stored = self._load(dbtable=self._name, numPartitions=self._database.connections, **shards)
+        return stored.withColumns({name: F.timestamp_micros(f"{name}_us") for name in self._times})
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         stored = rows.select(
@@ -78,7 +96,53 @@ class DatabaseTable:
             *[F.unix_micros(name).alias(f"{name}_us") for name in self._times],
             F.pmod(F.hash(*self.schema.names), F.lit(_SHARDS)).alias("shard"),
         )
-        stored.write.save(format="jdbc", mode=mode, **self._options)
+        stored.write.save(format="jdbc", mode=mode, dbtable=self._name, **self._options)
+
+
+class NumberedTable(DatabaseTable):
+    """A ``DatabaseTable`` in which the database gives each row a ``stored_id``, and rows can be replaced."""
+
+    def read_numbered(self) -> DataFrame:
+        """All distinct rows, each with the id that it got when it was first stored."""
+        return self._scan().groupBy(*self.schema.names).agg(F.min("stored_id").alias("stored_id"))
+
+    def newest(self, time: str, keys: Sequence[str], count: int) -> DataFrame:
+        """The rows with the greatest times, and the least keys among equals. Only they leave the database."""
+        self._require_table()
+        ties = ", ".join(f'"{name}"' for name in keys)
+        chosen = self._load(
+            query=f'SELECT MIN("stored_id") AS "first_id" FROM {self._name} GROUP BY "{time}_us", {ties} '
+            f'ORDER BY "{time}_us" DESC, {ties} FETCH FIRST {count:d} ROWS ONLY'
+        )
+        is_chosen = F.col("stored_id").isin([row.first_id for row in chosen.collect()])
+        return self._scan().where(is_chosen).select(*self.schema.names)
+
+    def replace_rows(self, outdated: DataFrame, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Delete the rows with the integer keys of ``outdated``, which should be few, and add ``rows``."""
+        rows = materialize(rows)
+        self._require_table()
+        conditions = (
+            " AND ".join(f'"{name}" = {value:d}' for name, value in zip(keys, key))
+            for key in outdated.select(*keys).toLocalIterator()
+        )
+        self._execute(f"DELETE FROM {self._name} WHERE {condition}" for condition in conditions)
+        self.append(rows)
+
+    def _create(self) -> None:
+        super()._create()
+        if "stored_id" not in self._load(dbtable=self._name).columns:
+            identity = '"stored_id" BIGINT GENERATED BY DEFAULT AS IDENTITY'
+            self._execute([f"ALTER TABLE {self._name} ADD COLUMN {identity}"])
+
+    def _execute(self, statements: Iterable[str]) -> None:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self._database.options.items():
+            properties.setProperty(name, value)
+        with closing(java.sql.DriverManager.getConnection(self._database.url, properties)) as connection:
+            with closing(connection.createStatement()) as runner:
+                for statement in statements:
+                    runner.executeUpdate(statement)
 
 
 @contextmanager
@@ -90,7 +154,7 @@ def open_database(spark: SparkSession) -> Iterator[Database]:
     """
     url = spark.conf.get("spark.faultlens.database.url", None)
     if url:
-        yield Database(url)
+        yield configured_database(spark, url)
         return
     if not is_local(spark):
         raise RuntimeError("set spark.faultlens.database.url to a database that executors can reach")
@@ -98,7 +162,7 @@ def open_database(spark: SparkSession) -> Iterator[Database]:
     java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     url = f"jdbc:derby:memory:faultlens{uuid.uuid4().hex}"
     try:
-        yield Database(f"{url};create=true", connections=1)
+        yield configured_database(spark, f"{url};create=true")
     finally:
         try:
             java.sql.DriverManager.getConnection(f"{url};drop=true")

@@ -1,29 +1,55 @@
 """Folder trees of runbooks and of archived logs."""
 
+import logging
+from fnmatch import fnmatch
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultlens.sources.folders import Folder
 from faultlens.sources.inputs import SCHEMAS
+from faultlens.sources.scratch import scratch_path
+
+log = logging.getLogger(__name__)
 
 
-def read_documents(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+def read_documents(
+    spark: SparkSession, folder: str, pattern: str = "*", *, ids_from_names: bool = False
+) -> DataFrame:
     """One row per non-empty UTF-8 file under a folder: doc_id, source_path, modified_at, body.
 
-    The text is kept byte for byte. A file that is named by a number, such as ``42.md``, has that
-    number as its ``doc_id``; any other file has a hash of its path.
+    The text is kept byte for byte. ``doc_id`` is a hash of the path below the folder; with
+    ``ids_from_names``, a file such as ``42.md`` has that number instead. Names that begin with an
+    underscore, which Spark would skip, are read too. Those with a dot are left out, with a warning.
     """
-    files = spark.read.load(
-        folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern
-    )
-    number = F.regexp_extract("path", r"/(-?\d+)\.[^./]+$", 1).try_cast("bigint")
-    return files.where(F.col("length") > 0).select(
-        F.coalesce(number, F.xxhash64("path")).alias("doc_id"),
-        F.col("path").alias("source_path"),
+    tree = Folder(spark, folder)
+    files = _files_below(spark, tree, pattern)
+    hidden = [name for name in tree.hidden_files() if fnmatch(name.rpartition("/")[2], pattern)]
+    dotted = [name for name in hidden if "/." in f"/{name}"]
+    if dotted:
+        log.warning("Left out %d hidden entries of %s, such as %s", len(dotted), folder, dotted[:5])
+    if underscored := sorted(set(hidden) - set(dotted)):
+        # Spark reads copies in which every part of the path has one more letter in front.
+        copies = Folder(spark, scratch_path(spark, "uncovered"))
+        for name in underscored:
+            tree.copy(name, copies, "x" + name.replace("/", "/x"))
+        uncovered = _files_below(spark, copies, "*")
+        files = files.union(uncovered.withColumn("name", F.regexp_replace("name", "(^|/)x", "$1")))
+    number = F.regexp_extract("name", r"(?:^|/)(-?\d+)\.[^./]+$", 1).try_cast("bigint")
+    return files.select(
+        F.coalesce(number if ids_from_names else F.lit(None), F.xxhash64("name")).alias("doc_id"),
+        F.concat(F.lit(f"{tree.qualified()}/"), "name").alias("source_path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("content").cast("string").alias("body"),
     )
 
 
+def _files_below(spark: SparkSession, tree: Folder, pattern: str) -> DataFrame:
+    files = spark.read.load(tree.path, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    name = F.substr("path", F.lit(len(tree.qualified()) + 2)).alias("name")
+    return files.where(F.col("length") > 0).select(name, "modificationTime", "content")
+
+
 def read_log_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Typed log events from JSON-lines files; times without a zone are UTC.
 

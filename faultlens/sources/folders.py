@@ -1,5 +1,6 @@
 """File names and markers on whatever file system Spark is configured for."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -10,7 +11,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path_type = self._hadoop.Path
         self._files = self._at().getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _at(self, name: str = ""):
@@ -20,14 +22,39 @@ class Folder:
         """The absolute address, with its scheme."""
         return self._files.makeQualified(self._at()).toUri().toString()
 
+    def qualified(self) -> str:
+        """The absolute path as file listings give it: with its scheme, and without escapes."""
+        return self._files.makeQualified(self._at()).toString()
+
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
-    def names(self) -> list[str]:
+    def names(self, below: str = "") -> list[str]:
         """The entries in name order; none if the folder is absent."""
-        if not self.exists():
+        if not self.exists(below):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at()))
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at(below)))
+
+    def hidden_files(self) -> list[str]:
+        """The paths below that Spark skips, because a part begins with an underscore or a dot.
+
+        A folder whose name begins with a dot is given as one path.
+        """
+        root, found, levels = self.qualified(), set(), ""
+        literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", root)
+
+        def add(name: str) -> None:
+            if "/." in f"/{name}" or self._files.isFile(self._at(name)):
+                found.add(re.sub(r"((?:^|/)\.[^/]*).*", r"\1", name))
+            else:
+                for entry in self.names(name):
+                    add(f"{name}/{entry}")
+
+        while self._files.globStatus(self._path_type(f"{literal}/{levels}*")):
+            for status in self._files.globStatus(self._path_type(f"{literal}/{levels}[_.]*")):
+                add(status.getPath().toString().removeprefix(f"{root}/"))
+            levels += "*/"
+        return sorted(found)
 
     def size(self) -> int:
         """The bytes of all files below."""
@@ -39,14 +66,20 @@ class Folder:
     def touch(self, name: str) -> None:
         self._files.createNewFile(self._at(name))
 
+    def copy(self, name: str, target: "Folder", new_name: str) -> None:
+        """Copy a file into another folder, with its modification time."""
+        source, copy = self._at(name), target._at(new_name)
+        self._hadoop.FileUtil.copy(self._files, source, target._files, copy, False, self._files.getConf())
+        target._files.setTimes(copy, self._files.getFileStatus(source).getModificationTime(), -1)
+
     def rename(self, name: str, new_name: str) -> None:
         if not self._files.rename(self._at(name), self._at(new_name)):
             raise OSError(f"could not rename {self.path}/{name} to {new_name}")
 
-    def hand_over(self, name: str, target: "Folder", modified_ms: int) -> None:
+    def hand_over(self, name: str, target: "Folder", new_name: str, modified_ms: int) -> None:
         """Stamp a file with a modification time and move it into another folder."""
         self._files.setTimes(self._at(name), modified_ms, -1)
-        if not self._files.rename(self._at(name), target._at(name)):
+        if not self._files.rename(self._at(name), target._at(new_name)):
             raise OSError(f"could not move {self.path}/{name} to {target.path}")
 
 

@@ -1,17 +1,23 @@
 """The knowledge base: embedded runbook chunks in a Parquet table partitioned by collection."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultlens.models.base import Embedder
+from faultlens.sources.folders import Folder
 from faultlens.sources.parquet_table import ParquetTable
+from faultlens.sources.scratch import materialize
 
 KNOWLEDGE_SCHEMA = (
-    "doc_id bigint, collection_name string, file_path string, version_time timestamp, "
+    "doc_id bigint, source_kind string, collection_name string, file_path string, version_time timestamp, "
     "edit_id bigint, is_deleted boolean, chunk_no int, chunk_text string, meta_json string, "
     "embedding array<float>, model_name string, embedded_for_edit bigint, shelf string"
 )
 
+# Documents that are added after a load are spread over this many shelves of their collection.
+_SHELVES_FOR_NEW = 8
+
 
 class ModelMismatch(ValueError):
     """Vectors of different models were about to be compared or stored together."""
@@ -32,24 +38,60 @@ def require_model(chunks: DataFrame, embedder: Embedder) -> None:
         )
 
 
+def with_model_guard(chunks: DataFrame, embedder: Embedder) -> DataFrame:
+    """Like ``require_model`` without a job of its own: reading a vector of another model fails."""
+    refusal = F.format_string("a chunk was embedded by '%s', not by '%s'", "model_name", F.lit(embedder.name))
+    refused = F.when(F.col("model_name") != embedder.name, F.raise_error(refusal))
+    return chunks.withColumn("embedding", refused.otherwise(F.col("embedding")))
+
+
 class KnowledgeBase(ParquetTable):
     """One row per chunk, carrying the version of the document that it was cut from.
 
     A document without chunks, a deleted one included, keeps one row whose ``chunk_no`` is null.
     That is how an outdated edit is recognised when it arrives after a deletion.
 
-    A partition, the ``shelf``, holds documents of one collection and is what an edit rewrites. Give
-    large collections more ``shelves`` to keep edits cheap; the number may change between runs.
+    A partition, the ``shelf``, holds documents of one collection and kind, and is what an edit rewrites.
+    A load spreads n documents over sqrt(n) / 2 shelves, unless ``shelves`` fixes their number, which may
+    change between runs. A small side table lists the shelves that each runbook was ever put on.
     """
 
-    def __init__(self, spark: SparkSession, path: str, shelves: int = 1) -> None:
+    def __init__(self, spark: SparkSession, path: str, shelves: int | None = None) -> None:
         super().__init__(spark, path, KNOWLEDGE_SCHEMA, ["shelf"])
         self.shelves = shelves
+        self._homes = ParquetTable(spark, f"{path}/_index/homes", "doc_id bigint, shelf string", [])
 
-    def shelf(self) -> Column:
+    def shelf(self, shelves: Column | int = _SHELVES_FOR_NEW, section: str = "") -> Column:
         """The partition that a document is written to."""
-        number = F.pmod(F.xxhash64("doc_id"), F.lit(self.shelves))
-        return F.concat(_shelf_prefix("collection_name"), number.cast("string")).alias("shelf")
+        number = F.pmod(F.xxhash64("doc_id"), F.lit(shelves)).cast("string")
+        return F.concat(_shelf_prefix("collection_name"), F.lit(section), number).alias("shelf")
+
+    def shelved(self, documents: DataFrame) -> DataFrame:
+        """Add the ``shelf`` of each document of whole collections."""
+        shelves = F.lit(self.shelves or F.ceil(F.sqrt(F.count("*")) / 2))
+        sizes = materialize(documents.groupBy("collection_name").agg(shelves.alias("shelves")))
+        sized = documents.join(sizes, "collection_name")
+        return sized.select(*documents.columns, self.shelf(F.col("shelves")))
+
+    def note_homes(self, documents: DataFrame) -> None:
+        """Record where documents are about to go. If the write then fails, an edit only looks in vain."""
+        homes = documents.select("doc_id", "shelf")
+        self._homes.append(homes.join(self._homes.read(), homes.columns, "left_anti"))
+
+    def shelves_holding(self, documents: DataFrame) -> DataFrame:
+        """The rows of those shelves on which any of the documents may lie. No other shelf is listed."""
+        homes = self._homes.read().join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
+        return self.read_for_rewrite(homes)
+
+    def one_shelf_of(self, documents: DataFrame) -> DataFrame:
+        """The rows of one shelf of each collection that the documents name, to learn its model from."""
+        folders = Folder(self.spark, self.path).names()
+        names = [name.removeprefix("shelf=") for name in folders if name.startswith("shelf=")]
+        shelves = self.spark.createDataFrame(pa.table({"shelf": pa.array(names, pa.string())}))
+        prefix = F.concat(F.substring_index("shelf", "-", 2), F.lit("-"))
+        wanted = documents.select(_shelf_prefix("collection_name").alias("prefix")).distinct()
+        firsts = shelves.groupBy(prefix.alias("prefix")).agg(F.min("shelf").alias("shelf"))
+        return self.read_for_rewrite(firsts.join(wanted, "prefix"))
 
     def rows_of(self, collection: str) -> DataFrame:
         return self.read().where(F.col("shelf").startswith(_shelf_prefix(F.lit(collection))))

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from faultlens.operators.ranking import best_per_key
 from faultlens.sources.folders import Folder, OwnFolder
 
-# Up to this many partition values are listed in a filter; more are matched by a join.
+# Up to this many partitions are opened by name; for more, the whole table is listed and joined.
 MAX_LISTED_PARTITIONS = 5_000
 
 
@@ -20,11 +20,18 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
+def padded(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of a schema, with null in those that the rows lack."""
+    values = (F.col(name) if name in rows.columns else F.lit(None) for name in schema.names)
+    return rows.select(*[value.cast(item.dataType).alias(item.name) for value, item in zip(values, schema)])
+
+
 class ParquetTable:
     """A table with a declared schema that is created by its first write. It has one writer at a time.
 
-    The first column must never be null. A partition that has lost all its rows holds one blank
-    row instead, because Spark replaces only partitions that it has a row for; ``read`` skips it.
+    The first column must never be null, and partition values must be usable as folder names. A
+    partition that has lost all its rows holds one blank row instead, because Spark replaces only
+    partitions that it has a row for; ``read`` skips it.
     """
 
     def __init__(
@@ -45,6 +52,10 @@ class ParquetTable:
         days = [name for name in Folder(self.spark, self.path).names() if name.startswith(prefix)]
         return self._scan([f"{self.path}/{name}" for name in days if name >= f"{prefix}{day}"])
 
+    def newest(self, time: str, keys: Sequence[str], count: int) -> DataFrame:
+        """The rows with the greatest times, and the least keys among equals."""
+        return self.read().orderBy(F.desc(time), *keys).limit(count)
+
     def append(self, rows: DataFrame) -> None:
         self.finish_rewrites()
         self._write(rows, "append")
@@ -62,8 +73,7 @@ class ParquetTable:
 
     def padded(self, rows: DataFrame) -> DataFrame:
         """The table's columns, with null in those that the rows lack."""
-        missing = {name: F.lit(None) for name in self.schema.names if name not in rows.columns}
-        return self._declared(rows.withColumns(missing) if missing else rows)
+        return padded(rows, self.schema)
 
     def write_batch(self, rows: DataFrame) -> None:
         """Store a batch that has partitions of its own, so that writing it again changes nothing."""
@@ -76,10 +86,11 @@ class ParquetTable:
             return self.read()
         column = self.partition_by[0]
         wanted = partitions.select(column).distinct()
-        listed = wanted.take(MAX_LISTED_PARTITIONS + 1)
+        listed = wanted.select(F.col(column).cast("string")).take(MAX_LISTED_PARTITIONS + 1)
         if len(listed) > MAX_LISTED_PARTITIONS:
             return self.read().join(wanted, column, "left_semi")
-        return self.read().where(F.col(column).isin([row[0] for row in listed]))
+        names = filter(Folder(self.spark, self.path).exists, (f"{column}={value}" for (value,) in listed))
+        return self._scan([f"{self.path}/{name}" for name in names])
 
     def rewrite(self, rows: DataFrame, old_rows: DataFrame | None = None) -> None:
         """Like ``replace_partitions``, for rows that were derived from ``read_for_rewrite``.
@@ -107,6 +118,12 @@ class ParquetTable:
         versions = self.read_for_rewrite(rows).unionByName(self._declared(rows))
         self.rewrite(best_per_key(versions, keys, prefer))
 
+    def replace_rows(self, outdated: DataFrame, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Remove the rows with the keys of ``outdated``, and add ``rows``, which fall in its partitions."""
+        stored = self.read_for_rewrite(outdated)
+        kept = stored.join(outdated, list(keys), "left_anti")
+        self.rewrite(kept.unionByName(self._declared(rows)), old_rows=stored)
+
     def finish_rewrites(self) -> None:
         """Complete any ``rewrite`` that had saved its rows when its job died."""
         for name in Folder(self.spark, f"{self.path}/_pending").names():

@@ -14,6 +14,9 @@ from faultlens.sources.scratch import run_folder
 
 PIECES = 3
 
+# A large table is cut into more deliveries, so that each core gets about this many input splits at a time.
+_SPLITS_PER_CORE = 4
+
 # The time, in microseconds, of the record that ends a replay: some 100,000 years from now. It moves
 # the watermark past every open window, while its own window never closes.
 END_OF_INPUT = 3 * 10**18
@@ -37,20 +40,21 @@ def in_loads(rows: DataFrame, column: str, loads: int = PIECES) -> Iterator[Data
 
 
 class Replay:
-    """A file stream of a table's rows in the order of one column, cut into deliveries.
+    """A file stream of a table's rows, cut into deliveries.
+
+    ``cut_by`` either names a column, whose order the rows keep over at least ``deliveries`` deliveries
+    of equal size, or is an integer expression, each value of which is one delivery, least first.
 
     Use it in a ``with`` block, which removes the copy afterwards. The stream sees the rows that
     ``deliver`` has released. With ``close_windows``, a last record at ``END_OF_INPUT`` follows them.
     """
 
     def __init__(
-        self, rows: DataFrame, order_by: str, deliveries: int = PIECES, *, close_windows: bool = False
+        self, rows: DataFrame, cut_by: str | Column, deliveries: int = PIECES, *, close_windows: bool = False
     ) -> None:
         spark = rows.sparkSession
         self.schema = rows.schema.toNullable()
-        self.width = max(
-            spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions() // deliveries
-        )
+        self.width = spark.sparkContext.defaultParallelism
         self._copy = OwnFolder(spark, run_folder(spark), "replay")
         self._held = Folder(spark, f"{self._copy.path}/held")
         self._inbox = Folder(spark, f"{self._copy.path}/inbox")
@@ -60,15 +64,34 @@ class Replay:
             times = [field.name for field in rows.schema if field.dataType == TimestampType()]
             end = spark.range(1, numPartitions=1).select(*[_end_of_input().alias(name) for name in times])
             rows = rows.unionByName(end, allowMissingColumns=True)
+        if isinstance(cut_by, str):
+            self._waiting, self._files_per_delivery = self._hold_in_order(rows, cut_by, deliveries)
+        else:
+            self._waiting, self._files_per_delivery = self._hold_by_value(rows, cut_by)
+        self._clock_ms = (int(time.time()) - len(self._waiting)) * 1_000
+
+    def _hold_in_order(self, rows: DataFrame, column: str, deliveries: int) -> tuple[list[str], int]:
+        deliveries = max(deliveries, rows.rdd.getNumPartitions() // (self.width * _SPLITS_PER_CORE))
         # The second sort key lets a flood of rows with one value, or of copies, spread over many files.
         salted = rows.withColumn("_salt", F.xxhash64(*rows.columns, F.spark_partition_id()))
-        ordered = salted.repartitionByRange(self.width * deliveries, order_by, "_salt")
+        ordered = salted.repartitionByRange(self.width * deliveries, column, "_salt")
         ordered.drop("_salt").write.parquet(self._held.path)
-
-        self._waiting = [name for name in self._held.names() if name.startswith("part-")]
-        self._waiting.sort(key=lambda name: int(name.split("-")[1]))
-        self._files_per_delivery = math.ceil(len(self._waiting) / deliveries)
-        self._clock_ms = (int(time.time()) - len(self._waiting)) * 1_000
+        files = [name for name in self._held.names() if name.startswith("part-")]
+        return sorted(files, key=lambda name: int(name.split("-")[1])), math.ceil(len(files) / deliveries)
+
+    def _hold_by_value(self, rows: DataFrame, value: Column) -> tuple[list[str], int]:
+        numbered = rows.withColumn("delivery", value).hint("rebalance", "delivery")
+        numbered.write.partitionBy("delivery").parquet(self._held.path)
+        folders = [name for name in self._held.names() if name.startswith("delivery=")]
+        folders.sort(key=lambda name: int(name.removeprefix("delivery=")))
+        files = [[f"{folder}/{name}" for name in self._held.names(folder)] for folder in folders]
+        # A file stream takes a fixed number of files at a time, so empty ones fill up smaller deliveries.
+        most = max(map(len, files), default=1)
+        for folder, own in zip(folders, files):
+            while len(own) < most:
+                own.append(f"{folder}/filler-{len(own)}")
+                self._held.touch(own[-1])
+        return [name for own in files for name in own], most
 
     def deliver(self, deliveries: int | None = None) -> None:
         """Release the next deliveries, or all that remain."""
@@ -77,7 +100,7 @@ class Replay:
         for name in released:
             # A file stream reads files in the order of their modification times.
             self._clock_ms += 1_000
-            self._held.hand_over(name, self._inbox, self._clock_ms)
+            self._held.hand_over(name, self._inbox, f"{self._clock_ms}.parquet", self._clock_ms)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(self.schema)

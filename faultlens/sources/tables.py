@@ -2,33 +2,34 @@
 
 from pyspark.sql import SparkSession
 
-from faultlens.sources.database import Database, DatabaseTable
+from faultlens.sources.batch_log import BATCH_COLUMNS, BatchLog
+from faultlens.sources.database import Database, DatabaseTable, NumberedTable
 from faultlens.sources.parquet_table import ParquetTable
 
 Location = str | Database
-Table = ParquetTable | DatabaseTable
+MetricsTable = BatchLog | DatabaseTable
+AlertsTable = ParquetTable | NumberedTable
 
-METRICS_SCHEMA = (
-    "window_start timestamp, status_code int, event_count bigint, stream_id bigint, "
-    "event_date date, batch_id bigint"
-)
+METRICS_SCHEMA = f"window_start timestamp, status_code int, event_count bigint, {BATCH_COLUMNS}"
 
+# What the two models add to an alert. ``chunks`` names the context's sources in JSON.
+EXPLANATION = ("chunks", "context", "embedding_error", "insight_text", "insight_error", "model_name")
+ALERT_KEY = ("stream_id", "alert_id")
 ALERTS_SCHEMA = (
-    "alert_id bigint, stream_id bigint, created_at timestamp, batch_start timestamp, "
-    "total_count bigint, error_count bigint, log_sample string, chunks string, context string, "
-    "insight_text string, insight_error string, model_name string, alert_date date"
+    "alert_id bigint, stream_id bigint, created_at timestamp, batch_start timestamp, total_count bigint, "
+    f"error_count bigint, log_sample string, {' string, '.join(EXPLANATION)} string, alert_date date"
 )
 
 
-def metrics_table(spark: SparkSession, location: Location) -> Table:
+def metrics_table(spark: SparkSession, location: Location) -> MetricsTable:
     """Running counts: every batch adds the count so far of each group that it changed."""
     if isinstance(location, Database):
         return DatabaseTable(spark, location, "metrics", METRICS_SCHEMA, day="event_date")
-    return ParquetTable(spark, location, METRICS_SCHEMA, ["event_date", "stream_id", "batch_id"])
+    return BatchLog(spark, location, METRICS_SCHEMA)
 
 
-def alerts_table(spark: SparkSession, location: Location) -> Table:
-    """Explained alerts, keyed by stream and id. ``chunks`` names the context's sources in JSON."""
+def alerts_table(spark: SparkSession, location: Location) -> AlertsTable:
+    """Explained alerts, keyed by stream and id."""
     if isinstance(location, Database):
-        return DatabaseTable(spark, location, "alerts", ALERTS_SCHEMA, day="alert_date")
+        return NumberedTable(spark, location, "alerts", ALERTS_SCHEMA, day="alert_date")
     return ParquetTable(spark, location, ALERTS_SCHEMA, ["alert_date"])

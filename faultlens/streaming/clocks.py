@@ -17,27 +17,6 @@ def arrived_within(lateness: timedelta) -> Column:
     return F.coalesce(F.col("received_at") <= shift("event_time", lateness), F.lit(False))
 
 
-def with_arrival_watermark(
-    messages: DataFrame, disorder: timedelta = DISORDER, *, wall_clock: bool = False
-) -> DataFrame:
-    """Put a watermark on ``received_at``. With ``wall_clock`` it also moves while nothing arrives.
-
-    That is safe only if every delivery reads all that has arrived, and if the collector's clock is
-    less than ``disorder`` behind Spark's.
-    """
-    if not wall_clock:
-        return messages.withWatermark("received_at", interval_text(disorder))
-    now = F.col("timestamp")
-    ticks = messages.sparkSession.readStream.format("rate").load()
-    return (
-        messages.unionByName(ticks.select(now.alias("received_at"), now.alias("tick")), True)
-        .withWatermark("received_at", interval_text(disorder))
-        # A filter stays above the watermark only if it involves the watermark's column.
-        .where(~F.col("tick").eqNullSafe(F.col("received_at")))
-        .drop("tick")
-    )
-
-
 def on_arrival_clock(
     events: DataFrame, wanted: Column, lateness: timedelta, disorder: timedelta = DISORDER
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """Streams that keep a table current by merging each delivery into it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -67,15 +69,17 @@ def start_runbook_sync(
 
 
 def seen_counts_table(spark: SparkSession, path: str) -> ParquetTable:
-    return ParquetTable(spark, path, f"{SCHEMAS['metric_history']}, event_date date", ["event_date"])
+    schema = f"{SCHEMAS['metric_history']}, delivery bigint, event_date date"
+    return ParquetTable(spark, path, schema, ["event_date"])
 
 
 def lifecycle_table(spark: SparkSession, path: str) -> ParquetTable:
+    """Incidents by the day on which they ended; open ones come last. ``judged_in`` is a delivery."""
     schema = (
         "stream_id bigint, opened_at timestamp, resolved_at timestamp, window_count bigint, "
-        "failed_count bigint, opened_date date"
+        "failed_count bigint, judged_in bigint, ended_date date"
     )
-    return ParquetTable(spark, path, schema, ["opened_date"])
+    return ParquetTable(spark, path, schema, ["ended_date"])
 
 
 def start_incident_lifecycle(
@@ -88,36 +92,47 @@ def start_incident_lifecycle(
     """Keep the open and resolved incidents of every stream current as running counts arrive.
 
     A count may revise a window of any age, and so move or undo an incident. Each stream is therefore
-    judged again from its earliest changed window, or from the incident that was open there.
+    judged again from its earliest changed window. An incident that was open there carries its totals
+    forward, so however old it is, no earlier day is read.
     """
-
-    def store(rows: DataFrame, _: int) -> None:
-        counts.append(rows.withColumn("event_date", utc_date("window_start")))
-        stored = incidents.read_for_rewrite()
-        restarts = materialize(_restart_points(rows, stored))
-        first_day = oldest(restarts, "restart_at").date()
-        revised = (
-            counts.read_since(first_day)
-            .join(restarts, "stream_id")
-            .where(F.col("window_start") >= F.col("restart_at"))
-        )
-        fresh = incident_lifecycle(busy_windows(revised, rule), rule)
-        affected = stored.where(F.col("opened_date") >= first_day)
-        kept = (
-            affected.join(restarts, "stream_id", "left")
-            .where(F.col("restart_at").isNull() | (F.col("opened_at") < F.col("restart_at")))
-            .drop("restart_at")
-        )
-        dated = fresh.withColumn("opened_date", utc_date("opened_at"))
-        incidents.rewrite(kept.unionByName(dated), old_rows=affected)
+    run.claim("incident_lifecycle", counts)
+
+    def store(rows: DataFrame, delivery: int) -> None:
+        counts.append(rows.withColumns({"delivery": F.lit(delivery), "event_date": utc_date("window_start")}))
+        changes = materialize(rows.groupBy("stream_id").agg(F.min("window_start").alias("changed_at")))
+        first_day, changed_at = oldest(changes, "changed_at").date(), F.col("changed_at")
+        recent = counts.read_since(first_day).join(changes, "stream_id")
+        recent = recent.where(F.col("window_start") >= changed_at)
+
+        incidents.finish_rewrites()
+        affected = incidents.read_since(first_day)
+        placed = affected.join(changes, "stream_id", "left")
+        is_settled = changed_at.isNull() | (F.col("resolved_at") < changed_at).eqNullSafe(True)
+        carried = placed.where(~is_settled & (F.col("opened_at") < changed_at)).drop("changed_at")
+        fresh = _continued(materialize(_before_changes(carried, recent, rule)), recent, rule)
+        ended = F.coalesce(utc_date("resolved_at"), F.lit(date.max))
+        stamped = fresh.withColumns({"judged_in": F.lit(delivery), "ended_date": ended})
+        incidents.rewrite(placed.where(is_settled).drop("changed_at").unionByName(stamped), old_rows=affected)
 
     return run.for_each_delivery(history, "incident_lifecycle", store)
 
 
-def _restart_points(changes: DataFrame, incidents: DataFrame) -> DataFrame:
-    """Per changed stream, a time before which nothing has changed and no incident is open."""
-    earliest = changes.groupBy("stream_id").agg(F.min("window_start").alias("changed_at"))
-    was_open = F.col("resolved_at").isNull() | (F.col("resolved_at") >= F.col("changed_at"))
-    restart = F.least("changed_at", F.when(was_open, F.col("opened_at")))
-    joined = earliest.join(incidents, "stream_id", "left")
-    return joined.groupBy("stream_id").agg(F.min(restart).alias("restart_at"))
+def _before_changes(carried: DataFrame, recent: DataFrame, rule: AlertRule) -> DataFrame:
+    """Each incident's totals without the recent windows, as these stood when it was last judged."""
+    known = recent.join(carried.select("stream_id", "resolved_at", "judged_in"), "stream_id")
+    was_inside = F.col("resolved_at").isNull() | (F.col("window_start") < F.col("resolved_at"))
+    counted = busy_windows(known.where(was_inside & (F.col("delivery") <= F.col("judged_in"))), rule)
+    undone = counted.select("stream_id", F.lit(None), F.lit(-1), -F.col("failed_count"))
+    parts = carried.select("stream_id", "opened_at", "window_count", "failed_count").union(undone)
+    sums = F.min("opened_at"), F.sum("window_count"), F.sum("failed_count")
+    return parts.groupBy("stream_id").agg(*sums).toDF(*parts.columns)
+
+
+def _continued(beginnings: DataFrame, recent: DataFrame, rule: AlertRule) -> DataFrame:
+    """The incidents in the recent counts. The beginning of one stands before them as one failing window."""
+    windows = busy_windows(recent, rule)
+    stand_ins = beginnings.select("stream_id", "opened_at", "failed_count", "failed_count")
+    hidden = beginnings.select("stream_id", "opened_at", (F.col("window_count") - 1).alias("hidden"))
+    found = incident_lifecycle(windows.union(stand_ins), rule)
+    found = found.join(hidden, ["stream_id", "opened_at"], "left").fillna({"hidden": 0})
+    return found.withColumn("window_count", F.col("window_count") + F.col("hidden")).drop("hidden")

@@ -4,17 +4,15 @@ from collections import Counter
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from faultlens.functions.times import interval_text, utc_date
-from faultlens.jobs.alerting import alert_on_incidents
+from faultlens.jobs.alerting import explain_samples, settle_alerts
 from faultlens.models.base import Embedder, Writer
 from faultlens.models.offline import EXTRACTIVE_WRITER, HASHING_EMBEDDER
-from faultlens.operators.detection import rate_tallies, sample_incidents
 from faultlens.operators.messages import decode_messages
-from faultlens.operators.ranking import oldest
 from faultlens.operators.traffic import status_counts
 from faultlens.rule import (
     CONTEXT_CHUNKS,
@@ -25,18 +23,12 @@ from faultlens.rule import (
     WINDOW,
     AlertRule,
 )
-from faultlens.sources.knowledge import KnowledgeBase
+from faultlens.sources.knowledge import KnowledgeBase, require_model
 from faultlens.sources.parquet_table import ParquetTable
-from faultlens.sources.replay import is_end_of_input
-from faultlens.sources.tables import Location, Table, alerts_table, metrics_table
+from faultlens.sources.tables import Location, MetricsTable, alerts_table, metrics_table
 from faultlens.sources.topics import MessageSource
-from faultlens.streaming.clocks import DISORDER, with_arrival_watermark
 from faultlens.streaming.runtime import StreamRun, supervise
-from faultlens.streaming.windows import closed_tallies
-
-# A closed slot leaves the state two triggers later, so detection looks for input more often than the
-# metrics are written. The slots, and so the alerts, stay the same.
-DETECTION_INTERVAL = timedelta(seconds=5)
+from faultlens.streaming.verdicts import Delivery, judge_deliveries, judge_slots
 
 
 @dataclass(frozen=True)
@@ -47,9 +39,8 @@ class MonitorSettings:
         knowledge_base: Its path; without one, the model sees the errors alone.
         metrics_window: None counts per exact timestamp.
         lateness: None never drops a late event, and never forgets a window.
-        per_delivery: Judge whatever one trigger has read, at once, instead of fixed slots of arrival
-            time. The alerts then depend on when the triggers happen to fall.
-        wall_clock: Also close slots while the topic is silent; see ``with_arrival_watermark``.
+        per_delivery: Judge whatever one trigger has read, instead of fixed slots of arrival time.
+            The alerts then depend on when the triggers happen to fall.
     """
 
     metrics: Location
@@ -61,8 +52,6 @@ class MonitorSettings:
     metrics_window: timedelta | None = WINDOW
     lateness: timedelta | None = LATENESS
     per_delivery: bool = False
-    wall_clock: bool = False
-    disorder: timedelta = DISORDER
     sample_size: int = SAMPLE_SIZE
     context_chunks: int = CONTEXT_CHUNKS
     embedder: Embedder = HASHING_EMBEDDER
@@ -70,7 +59,7 @@ class MonitorSettings:
 
 
 def run_monitor(source: MessageSource, settings: MonitorSettings, run: StreamRun) -> Counter[str]:
-    """Run both branches until they end or one fails; return the late groups that each dropped."""
+    """Run both branches until they end or one fails; return the late groups that the metrics dropped."""
     messages = source.stream(run.spark)
     counting = start_metrics(
         messages,
@@ -88,7 +77,7 @@ def run_monitor(source: MessageSource, settings: MonitorSettings, run: StreamRun
 
 def start_metrics(
     messages: DataFrame,
-    table: Table,
+    table: MetricsTable,
     run: StreamRun,
     window: timedelta | None = WINDOW,
     lateness: timedelta | None = LATENESS,
@@ -101,74 +90,41 @@ def start_metrics(
         events = events.withWatermark("event_time", interval_text(lateness))
 
     def store(counts: DataFrame, batch_id: int) -> None:
-        origin = {"stream_id": F.lit(stream_id), "batch_id": F.lit(batch_id)}
-        table.write_batch(counts.withColumns({**origin, "event_date": utc_date("window_start")}))
+        table.append_batch(counts, stream_id, batch_id)
 
     return run.for_each_delivery(status_counts(events, window), "metrics", store, "update")
 
 
-def _arrival_tallies(
-    messages: DataFrame, rule: AlertRule, disorder: timedelta, wall_clock: bool = False
-) -> DataFrame:
-    """Tallies per slot of arrival time, in which undecodable and late messages count too."""
-    events = with_arrival_watermark(decode_messages(messages), disorder, wall_clock=wall_clock)
-    return closed_tallies(events, "received_at", rule)
-
-
 def start_alerts(messages: DataFrame, settings: MonitorSettings, run: StreamRun) -> StreamingQuery:
-    """Judge each slot of arrivals once it is complete, and store an explained alert if it fires."""
-    spark = run.spark
-    alerts = alerts_table(spark, settings.alerts)
-    knowledge = KnowledgeBase(spark, settings.knowledge_base) if settings.knowledge_base else None
-
-    def store(tallies: DataFrame, batch_id: int) -> None:
-        incidents = sample_incidents(tallies, settings.rule, settings.sample_size)
-        alert_id = F.lit(batch_id) if settings.per_delivery else F.unix_micros("window_start")
-        alert_on_incidents(
-            incidents.withColumn("alert_id", alert_id),
-            alerts,
-            knowledge,
-            settings.embedder,
-            settings.writer,
-            stream_id=settings.stream_id,
-            collection=settings.collection,
-            context_chunks=settings.context_chunks,
-            rule=settings.rule,
-        )
-
-    def store_delivery(events: DataFrame, batch_id: int) -> None:
-        tallies = events.groupBy("error_message").agg(F.count("*").alias("occurrences"))
-        store(tallies.withColumn("window_start", F.lit(oldest(events, "received_at"))), batch_id)
-
-    if settings.per_delivery:
-        run.claim("delivery_alerts", alerts, F.col("stream_id") == settings.stream_id)
-        error = settings.rule.error_text().alias("error_message")
-        events = decode_messages(messages.where(~is_end_of_input())).select("received_at", error)
-        return run.for_each_delivery(events, "delivery_alerts", store_delivery)
-    tallies = _arrival_tallies(messages, settings.rule, settings.disorder, settings.wall_clock)
-    return run.at_least_every(DETECTION_INTERVAL).for_each_delivery(tallies, "alerts", store)
-
-
-def ratings_table(spark: SparkSession, path: str) -> ParquetTable:
-    schema = (
-        "batch_start timestamp, total_count bigint, error_count bigint, distinct_errors bigint, "
-        "error_rate double, is_anomaly boolean, batch_id bigint"
-    )
-    return ParquetTable(spark, path, schema, ["batch_id"])
-
+    """Keep an explained alert for each slot of arrivals that fires, and log the rate of every delivery.
 
-def start_ratings(
-    messages: DataFrame,
-    table: ParquetTable,
-    run: StreamRun,
-    rule: AlertRule = STANDARD_RULE,
-    disorder: timedelta = DISORDER,
-) -> StreamingQuery:
-    """Store the error rate and the verdict of every slot of arrivals, calm ones included."""
-    run.claim("ratings", table)
-
-    def store(tallies: DataFrame, batch_id: int) -> None:
-        rated = rate_tallies(tallies).withColumnRenamed("window_start", "batch_start")
-        table.write_batch(rated.withColumns({"is_anomaly": rule.fires(), "batch_id": F.lit(batch_id)}))
-
-    return run.for_each_delivery(_arrival_tallies(messages, rule, disorder), "ratings", store)
+    A slot is judged as soon as a delivery touches it. Later messages of the same slot update its alert,
+    or withdraw it if the slot no longer fires, so the final alerts do not depend on the deliveries.
+    """
+    alerts, rule = alerts_table(run.spark, settings.alerts), settings.rule
+    name, judge = ("delivery_alerts", judge_deliveries) if settings.per_delivery else ("alerts", judge_slots)
+    is_own = F.col("stream_id") == settings.stream_id
+    run.claim(name, alerts, is_own)
+    knowledge = KnowledgeBase(run.spark, settings.knowledge_base) if settings.knowledge_base else None
+    if knowledge:
+        require_model(knowledge.collection(settings.collection), settings.embedder)
+
+    def explain(incidents: DataFrame) -> DataFrame:
+        chunks = knowledge.collection(settings.collection) if knowledge else None
+        return explain_samples(incidents, chunks, settings.embedder, settings.writer, settings.context_chunks)
+
+    def store(verdicts: DataFrame, delivery: Delivery) -> None:
+        alert_id = F.lit(delivery.batch_id) if settings.per_delivery else F.unix_micros("window_start")
+        identity = {
+            "stream_id": F.lit(settings.stream_id),
+            "alert_id": alert_id,
+            "batch_start": F.col("window_start"),
+            "created_at": rule.window_end(),
+            "alert_date": utc_date(rule.window_end()),
+        }
+        stored = alerts.read_since(delivery.first_received_at.date()).where(is_own)
+        settle_alerts(verdicts.withColumns(identity), stored, alerts, explain)
+
+    if isinstance(alerts, ParquetTable):
+        alerts.finish_rewrites()
+    return judge(messages, run, name, store, rule, settings.sample_size)

@@ -6,7 +6,7 @@ import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +17,7 @@ from faultlens.functions.times import interval_text
 from faultlens.rule import WINDOW
 from faultlens.sources.folders import Folder
 from faultlens.sources.scratch import is_local, scratch_path, scratch_scope
-from faultlens.sources.tables import Table
+from faultlens.sources.tables import AlertsTable, MetricsTable
 
 log = logging.getLogger(__name__)
 
@@ -81,10 +81,7 @@ class StreamRun:
     interval: timedelta | None = WINDOW
     state_partitions: int | None = None
 
-    def at_least_every(self, interval: timedelta) -> "StreamRun":
-        return replace(self, interval=self.interval and min(self.interval, interval))
-
-    def claim(self, name: str, table: Table, own_rows: Column | bool = True) -> None:
+    def claim(self, name: str, table: AlertsTable | MetricsTable, own_rows: Column | bool = True) -> None:
         """Refuse to let a new checkpoint write batches where an earlier one has.
 
         Batch ids start again from 0 with every checkpoint, and would replace the earlier batches.
@@ -119,17 +116,20 @@ class StreamRun:
         name: str,
         store: Callable[[DataFrame, int], None],
         output_mode: str = "append",
+        summarise: Callable[[DataFrame], DataFrame] | None = None,
     ) -> StreamingQuery:
         """Call ``store(rows, batch_id)`` for each delivery with output; again after a crash.
 
-        The rows are saved first. ``store`` can then read them repeatedly without touching the
-        state again, and with adaptive execution, which Spark switches off inside a stateful query.
+        The rows, or what ``summarise`` makes of them, are saved first. ``store`` can then read them
+        repeatedly without touching the source or the state again, and with adaptive execution, which
+        Spark switches off inside a stateful query.
         """
         spark = self.spark
 
         def deliver(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(spark):
                 path = scratch_path(spark, "delivery")
+                batch = summarise(batch) if summarise else batch
                 batch.write.parquet(path)
                 rows = spark.read.schema(batch.schema).parquet(path)
                 if not rows.isEmpty():

@@ -6,11 +6,13 @@ import time
 import urllib.request
 import uuid
 
+import pytest
 from pyspark import cloudpickle
 
 from faultlens.functions.prompts import PROMPT_CLOSING, PROMPT_MIDDLE, PROMPT_OPENING, prompt
 from faultlens.jobs import alerting
-from faultlens.models.base import Writer
+from faultlens.jobs.knowledge_base import load_documents
+from faultlens.models.base import Embedder, Writer
 from faultlens.models.offline import EXTRACTIVE_WRITER, HASHING_EMBEDDER, quote_the_runbook
 from faultlens.models.served import ModelServer, configured_embedder, configured_writer
 from faultlens.operators.evidence import incident_evidence, request_evidence
@@ -18,6 +20,9 @@ from faultlens.operators.inference import embed, generate
 from faultlens.plans import explanations
 from faultlens.plans.incidents_sql import INCIDENT_SAMPLES
 from faultlens.plans.knowledge_sql import DEFAULT_RUNBOOKS
+from faultlens.plans.shared_sql import REQUEST_SAMPLES
+from faultlens.sources.knowledge import KnowledgeBase, ModelMismatch
+from faultlens.sources.tables import alerts_table
 from tests.brute_force import nearest_runbook_chunks
 from tests.support import assert_same_rows, at, frame, tuples
 
@@ -91,6 +96,61 @@ def test_each_request_gets_one_call_and_one_alert_even_if_the_model_fails(spark,
     assert len(list(calls.iterdir())) == 4
 
 
+def test_error_text_finds_the_chunks_that_brute_force_finds(spark, data_dir, duck):
+    books = duck.sql("SELECT collection_name, doc_id, body FROM runbooks").fetchall()
+    expected = []
+    for request_id, collection, sample in duck.sql(f"WITH {REQUEST_SAMPLES} FROM samples").fetchall():
+        own = [book[1:] for book in books if book[0] == collection]
+        nearest = nearest_runbook_chunks([sample], own, need_words=True)[sample]
+        context = "\n\n".join(match[3] for match in nearest)
+        reply = quote_the_runbook(PROMPT_OPENING + sample + PROMPT_MIDDLE + context + PROMPT_CLOSING)
+        first = nearest[0][0] if nearest else None
+        expected.append((request_id, sample, context, first, reply, None, EXTRACTIVE_WRITER.name))
+    assert_same_rows(tuples(explanations.explain_from_error_text(spark, data_dir)), expected)
+
+
+@pytest.fixture
+def explain_twenty(spark, tmp_path):
+    """Explains twenty different errors against one runbook, and returns the stored alerts."""
+    base = KnowledgeBase(spark, str(tmp_path / "base"))
+    load_documents(base, frame(spark, "runbooks", [(1, "c", "1.md", at(0), "error")]), HASHING_EMBEDDER)
+    rows = [(number, "c", at(0), [f"error {number}"], None, None) for number in range(20)]
+    requests, alerts = frame(spark, "explain_requests", rows), alerts_table(spark, str(tmp_path / "alerts"))
+
+    def explain(embedder, writer=EXTRACTIVE_WRITER):
+        alerting.explain_error_text(requests, base, alerts, embedder, writer)
+        return alerts.read()
+
+    return explain
+
+
+@pytest.mark.parametrize("texts_per_call", [1, 8])
+def test_a_text_that_cannot_be_embedded_spoils_no_other_alert(explain_twenty, texts_per_call):
+    def choke_on_seven(texts):
+        if "error 7" in texts:
+            raise ValueError("too odd")
+        return HASHING_EMBEDDER.load()(texts)
+
+    stored = explain_twenty(Embedder(HASHING_EMBEDDER.name, lambda: choke_on_seven, texts_per_call))
+    assert tuples(stored, "alert_id", "context", "embedding_error", "insight_error") == [
+        (number, *(("", "ValueError: too odd") if number == 7 else ("error", None)), None)
+        for number in range(20)
+    ]
+
+
+def test_models_that_fail_to_load_cost_no_alert(explain_twenty):
+    def load():
+        raise OSError("no weights")
+
+    stored = explain_twenty(Embedder(HASHING_EMBEDDER.name, load), Writer("absent", load))
+    assert tuples(stored, "embedding_error", "insight_error") == [("OSError: no weights",) * 2] * 20
+
+
+def test_a_search_by_another_model_is_refused(explain_twenty):
+    with pytest.raises(ModelMismatch):
+        explain_twenty(Embedder("other", HASHING_EMBEDDER.load))
+
+
 def test_concurrent_calls_stay_within_the_limit(spark):
     def slow_reply(_):
         started = time.time()

@@ -15,7 +15,12 @@ from faultlens.operators import runbooks
 from faultlens.operators.chunking import Chunker
 from faultlens.operators.inference import embed
 from faultlens.plans import knowledge, streams
-from faultlens.plans.knowledge_sql import DEFAULT_RUNBOOKS, OTHER_COLLECTIONS, WINNING_VERSIONS
+from faultlens.plans.knowledge_sql import (
+    DEFAULT_RUNBOOKS,
+    OTHER_COLLECTIONS,
+    OUTAGE_WRITE_UPS,
+    WINNING_VERSIONS,
+)
 from faultlens.sources.files import read_documents
 from faultlens.sources.knowledge import KnowledgeBase, ModelMismatch
 from tests.brute_force import chunks_of, hashed_tokens
@@ -30,6 +35,10 @@ def edit(edit_id, doc_id, body, time=1, collection="c"):
     return edit_id, doc_id, at(time), body is None, collection, f"{doc_id}.md", body
 
 
+def shelf_files(base):
+    return set(base.glob("shelf=*/part-*.parquet"))
+
+
 def constant_embedder(value: float, name: str = "constant") -> Embedder:
     return Embedder(name, lambda: lambda texts: [[value]] * len(texts))
 
@@ -80,10 +89,22 @@ def test_files_are_read_byte_for_byte(spark, tmp_path):
     for name, body in bodies.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(body.encode())
-    documents = dict(tuples(read_documents(spark, str(tmp_path)), "doc_id", "body"))
+    documents = dict(tuples(read_documents(spark, str(tmp_path), ids_from_names=True), "doc_id", "body"))
     assert (documents.pop(7), documents.pop(8), *documents.values()) == tuple(bodies.values())[:3]
 
 
+def test_every_file_is_a_document_of_its_own_or_is_reported(spark, tmp_path, caplog):
+    tree = tmp_path / "books 100%"
+    names = ["_drafts/a.md", "_index.md", "cart/500.md", "pay/500.md", "pay/x/_y"]
+    for name in [*names, ".git/config", "pay/.500.md.swp"]:
+        (tree / name).parent.mkdir(parents=True, exist_ok=True)
+        (tree / name).write_text(name)
+    documents = tuples(read_documents(spark, str(tree)), "body", "source_path", "doc_id")
+    assert [row[:2] for row in documents] == [(name, f"file:{tree}/{name}") for name in names]
+    assert len({row[2] for row in documents}) == len(names)
+    assert "['.git', 'pay/.500.md.swp']" in caplog.text
+
+
 def test_a_rebuild_replaces_its_collection_and_no_other(spark, tmp_path):
     base, folder = KnowledgeBase(spark, str(tmp_path / "base")), tmp_path / "books"
     others = ["", "Main", "main/..", "größe=1 %", "x" * 400]
@@ -152,15 +173,59 @@ def test_an_edit_rewrites_one_shelf_of_a_large_collection(spark, tmp_path):
     documents = frame(spark, "runbooks", [runbook(number, "old") for number in range(40)])
     base = KnowledgeBase(spark, str(tmp_path), shelves=4)
     knowledge_base.load_documents(base, documents, HASHING_EMBEDDER)
-    before = data_files(tmp_path)
+    before = shelf_files(tmp_path)
     knowledge_base.apply_edits(base, frame(spark, "runbook_edits", [edit(1, 7, "new")]), HASHING_EMBEDDER)
-    assert len(before) == 4 and len(before & data_files(tmp_path)) == 3
+    assert len(before) == 4 and len(before & shelf_files(tmp_path)) == 3
     assert Counter(tuples(base.collection("c"), "chunk_text")) == {("old",): 39, ("new",): 1}
 
     knowledge_base.load_documents(KnowledgeBase(spark, str(tmp_path)), documents, HASHING_EMBEDDER)
     assert Counter(tuples(base.collection("c"), "chunk_text")) == {("old",): 40}
 
 
+def test_by_default_an_edit_reads_and_rewrites_a_small_part_of_its_collection(spark, tmp_path):
+    base, documents = KnowledgeBase(spark, str(tmp_path)), [runbook(number, "old") for number in range(400)]
+    knowledge_base.load_documents(base, frame(spark, "runbooks", documents), HASHING_EMBEDDER)
+    home = base.read().where("doc_id = 7").first().shelf
+    others = {file: file.read_bytes() for file in shelf_files(tmp_path) if f"{home}/" not in str(file)}
+    for file in others:
+        file.write_text("damaged on purpose, so that reading it fails")
+    knowledge_base.apply_edits(base, frame(spark, "runbook_edits", [edit(1, 7, "new")]), HASHING_EMBEDDER)
+    assert len(others) == 9 and others.keys() < shelf_files(tmp_path)
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert Counter(tuples(base.collection("c"), "chunk_text")) == {("old",): 399, ("new",): 1}
+
+
+def test_outages_are_written_up_beside_the_runbooks(spark, data_dir, duck):
+    books = duck.sql("SELECT 'runbook', doc_id, collection_name, body FROM runbooks").fetchall()
+    write_ups = duck.sql(OUTAGE_WRITE_UPS).fetchall()
+    tickets = [("ticket", key, "incident_runbooks", body) for key, body in write_ups]
+    assert tickets and tuples(knowledge.add_outages_to_knowledge_base(spark, data_dir)) == sorted(
+        (kind, key, number, collection, text)
+        for kind, key, collection, body in books + tickets
+        for number, text in enumerate(chunks_of(body))
+    )
+
+
+def test_a_write_up_and_a_runbook_with_one_id_stay_apart(spark, tmp_path):
+    base = KnowledgeBase(spark, str(tmp_path))
+    knowledge_base.load_documents(base, frame(spark, "runbooks", [runbook(1, "old")]), HASHING_EMBEDDER)
+    untouched = shelf_files(tmp_path)
+    tickets = frame(spark, "outage_tickets", [(1, at(0), at(9), None), (2, at(0), None, "a")])
+    errors = [event(time, 500, text) for time, text in [(0, "b"), (1, "b"), (2, ""), (3, "a"), (9, "over")]]
+    logs = frame(spark, "service_logs", errors)
+    for _ in range(2):
+        knowledge_base.add_write_ups(base, tickets, logs, HASHING_EMBEDDER, collection="c")
+    assert untouched < shelf_files(tmp_path)
+    knowledge_base.apply_edits(base, frame(spark, "runbook_edits", [edit(1, 1, "new")]), HASHING_EMBEDDER)
+    assert tuples(base.collection("c"), "source_kind", "doc_id", "chunk_text") == [
+        ("runbook", 1, "new"),
+        ("ticket", 1, "## Incident: unknown\n**Date:** 2025-03-03\n**Error Logs:**\nb\n\na"),
+    ]
+    with pytest.raises(ModelMismatch):
+        knowledge_base.add_write_ups(base, tickets, logs, constant_embedder(1), collection="c")
+
+
 def test_an_update_equals_a_rebuild_from_the_winning_versions(spark, data_dir, duck):
     before = {
         doc_id: chunks_of(body) for doc_id, body in duck.sql("SELECT doc_id, body FROM runbooks").fetchall()

@@ -1,11 +1,11 @@
 """The monitor as a whole, from Python and from the command line."""
 
-import time
+import logging
 import uuid
-from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from faultlens import cli
 from faultlens.functions.prompts import PROMPT_CLOSING, PROMPT_MIDDLE, PROMPT_OPENING
@@ -14,19 +14,46 @@ from faultlens.models.base import Embedder, Writer
 from faultlens.models.offline import quote_the_runbook
 from faultlens.plans import streams
 from faultlens.plans.knowledge_sql import DEFAULT_RUNBOOKS
-from faultlens.plans.streams_sql import ALERTED_BATCHES, RUNNING_COUNT_BOUNDS
+from faultlens.plans.streams_sql import ALERTED_BATCHES, BATCH_RATINGS, MONITORED_SLOTS, RUNNING_COUNT_BOUNDS
 from faultlens.sources.database import open_database
 from faultlens.sources.tables import alerts_table, metrics_table
+from faultlens.streaming import verdicts
 from faultlens.streaming.monitor import MonitorSettings, run_monitor, start_alerts, start_metrics
 from faultlens.streaming.runtime import StreamRun, supervise
 from tests.brute_force import nearest_runbook_chunks
-from tests.support import at, burst, frame, message, tuples
+from tests.support import assert_same_table, at, burst, data_files, frame, message, tuples
 
 # A made-up message that was cut off.
 BROKEN = (0, 0, at(31), b'{"timest')
 
 
-def test_alerts_carry_the_nearest_context_however_the_stream_is_cut(spark, data_dir, duck):
+@pytest.fixture(params=["-(unix_seconds(received_at) div 250000)", "partition_id % 3"])
+def disorderly(request, spark):
+    """A cut into three or more deliveries that ignores the order of arrival."""
+    return F.expr(request.param)
+
+
+@pytest.fixture
+def calls(tmp_path):
+    """A folder that gets one file for each call of the ``counted`` model."""
+    (tmp_path / "calls").mkdir()
+    return tmp_path / "calls"
+
+
+def counted(calls):
+    return Writer("counted", lambda: lambda _: str((calls / uuid.uuid4().hex).touch()))
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [(streams.stream_batch_anomalies, BATCH_RATINGS), (streams.monitor_restart, MONITORED_SLOTS)],
+    ids=["ratings", "restart"],
+)
+def test_every_message_counts_however_the_stream_is_cut(spark, data_dir, duck, disorderly, query, sql):
+    assert_same_table(query(spark, data_dir, cut_by=disorderly).toArrow(), duck.sql(sql).to_arrow_table())
+
+
+def test_alerts_carry_the_nearest_context_however_the_stream_is_cut(spark, data_dir, duck, disorderly):
     batches = duck.sql(ALERTED_BATCHES).fetchall()
     books = duck.sql(DEFAULT_RUNBOOKS).fetchall()
     nearest = nearest_runbook_chunks([batch[3] for batch in batches], books, need_words=False)
@@ -35,7 +62,7 @@ def test_alerts_carry_the_nearest_context_however_the_stream_is_cut(spark, data_
         context = "\n\n".join(match[3] for match in nearest[batch[3]])
         reply = quote_the_runbook(PROMPT_OPENING + batch[3] + PROMPT_MIDDLE + context + PROMPT_CLOSING)
         expected.append((*batch, context, reply))
-    assert tuples(streams.monitor_log_stream(spark, data_dir, deliveries=1)) == expected
+    assert tuples(streams.monitor_log_stream(spark, data_dir, cut_by=disorderly)) == expected
 
 
 def test_stored_counts_miss_only_late_messages(spark, data_dir, duck):
@@ -75,12 +102,9 @@ def test_a_new_checkpoint_never_replaces_stored_batches(spark, feed, tmp_path):
     assert tuples(table.read(), "stream_id", "batch_id", "event_count") == [(0, 0, 1), (1, 0, 1), (2, 0, 1)]
 
 
-def test_a_crash_after_writing_doubles_no_metric_alert_or_model_call(spark, feed, tmp_path):
-    calls = tmp_path / "calls"
-    calls.mkdir()
-    writer = Writer("counted", lambda: lambda _: str((calls / uuid.uuid4().hex).touch()))
+def test_a_crash_after_writing_doubles_no_metric_alert_or_model_call(spark, feed, tmp_path, calls):
     settings = MonitorSettings(
-        str(tmp_path / "metrics"), str(tmp_path / "alerts"), lateness=None, writer=writer
+        str(tmp_path / "metrics"), str(tmp_path / "alerts"), lateness=None, writer=counted(calls)
     )
     inbox = feed("log_messages")
     inbox.deliver([message(-9_000, 500, "down", received=1)] * 3)
@@ -97,7 +121,7 @@ def test_a_crash_after_writing_doubles_no_metric_alert_or_model_call(spark, feed
     assert len(list(calls.iterdir())) == 1
 
 
-def test_an_alert_is_kept_when_the_embedding_model_is_down(spark, feed, tmp_path):
+def test_an_alert_is_explained_without_context_when_the_embedding_model_is_down(spark, feed, tmp_path):
     def refuse(_):
         raise ConnectionError("refused")
 
@@ -105,24 +129,61 @@ def test_an_alert_is_kept_when_the_embedding_model_is_down(spark, feed, tmp_path
     settings, inbox = MonitorSettings(*paths, embedder=Embedder("down", lambda: refuse)), feed("log_messages")
     inbox.deliver([*[message(0, 500, "down")] * 6, message(100)])
     run_monitor(inbox, settings, inbox.run)
-    stored = tuples(
-        alerts_table(spark, settings.alerts).read(), "log_sample", "insight_text", "insight_error"
-    )
-    assert stored == [("down", None, "ConnectionError: refused")]
+    stored = alerts_table(spark, settings.alerts).read()
+    reply = quote_the_runbook(PROMPT_OPENING + "down" + PROMPT_MIDDLE + PROMPT_CLOSING)
+    assert tuples(stored, "log_sample", "embedding_error", "insight_text", "insight_error") == [
+        ("down", "ConnectionError: refused", reply, None)
+    ]
 
 
-def test_the_wall_clock_closes_the_last_slot_before_a_silence(spark, feed, tmp_path):
+def test_a_burst_before_a_silence_raises_an_alert_and_every_rate_is_reported(spark, feed, tmp_path, caplog):
     inbox = feed("log_messages")
-    settings = MonitorSettings(str(tmp_path / "metrics"), str(tmp_path / "alerts"), wall_clock=True)
-    live = StreamRun(spark, inbox.run.checkpoint_dir, timedelta(seconds=1))
-    query = start_alerts(inbox.deliver([message(0, 500, "down")] * 6), settings, live)
-    alerts, deadline = alerts_table(spark, settings.alerts), time.monotonic() + 120
-    try:
-        while alerts.read().isEmpty() and time.monotonic() < deadline:
-            query.awaitTermination(1)
-    finally:
-        query.stop()
-    assert tuples(alerts.read(), "batch_start", "total_count") == [(at(0), 6)]
+    settings = MonitorSettings(str(tmp_path / "metrics"), str(tmp_path / "alerts"))
+    inbox.deliver([message(-60)] * 2, [message(0, 500, "down")] * 6)
+    with caplog.at_level(logging.INFO, "faultlens"):
+        run_monitor(inbox, settings, inbox.run)
+    assert tuples(alerts_table(spark, settings.alerts).read(), "batch_start", "total_count") == [(at(0), 6)]
+    assert "Delivery 0: 0 of 2 messages are errors (0.00%)" in caplog.messages
+    assert "Delivery 1: 6 of 6 messages are errors (100.00%)" in caplog.messages
+
+
+@pytest.mark.parametrize("in_database", [False, True], ids=["parquet", "database"])
+def test_later_messages_of_a_slot_update_or_withdraw_its_alert(spark, feed, tmp_path, calls, in_database):
+    def catch_up(delivery):
+        supervise([start_alerts(inbox.deliver(delivery), settings, inbox.run)])
+        stored = alerts_table(spark, settings.alerts).read()
+        return tuples(stored, "batch_start", "total_count", "log_sample"), len(list(calls.iterdir()))
+
+    with open_database(spark) as database:
+        inbox, location = feed("log_messages"), database if in_database else str(tmp_path / "alerts")
+        settings, other = MonitorSettings(location, location, writer=counted(calls)), (at(900), 6, "c")
+        bursts = [message(0, 500, "b"), message(900, 500, "c")] * 6
+        assert catch_up(bursts) == ([(at(0), 6, "b"), other], 2)
+        assert catch_up([message(1)] * 23) == ([(at(0), 29, "b"), other], 2)
+        assert catch_up([message(2, 500, "a")]) == ([(at(0), 30, "a\nb"), other], 3)
+        assert catch_up([message(3)] * 5) == ([other], 3)
+
+
+def test_each_delivery_is_rated_whole_and_alone(spark, feed, tmp_path):
+    inbox, table = feed("log_messages"), verdicts.delivery_ratings_table(spark, str(tmp_path / "ratings"))
+    errors = [message(None, 500, text, received=900 * number) for number, text in enumerate("ababab")]
+    stream = inbox.deliver([*errors, *[message(5)] * 23, BROKEN], [], [*errors, *[message(5)] * 23])
+    for _ in range(2):
+        supervise([verdicts.start_delivery_ratings(stream, table, inbox.run)])
+        assert tuples(verdicts.numbered_deliveries(table)) == [
+            (0, at(0), at(4_500), 30, 6, 0.2, "20.00%", False, None),
+            (1, at(0), at(4_500), 29, 6, 6 / 29, "20.69%", True, "a\nb"),
+        ]
+        inbox.forget_last_commits()
+
+
+def test_batches_share_the_folder_of_their_hour(spark, tmp_path):
+    table = metrics_table(spark, str(tmp_path))
+    counts = frame(spark, "window_start timestamp, status_code int, event_count bigint", [(at(0), 200, 1)])
+    for batch_id in [*range(100), 99]:
+        table.append_batch(counts, 0, batch_id)
+    assert len({file.parent for file in data_files(tmp_path)}) == 1
+    assert tuples(table.read_since(at(0).date()), "batch_id") == [(batch_id,) for batch_id in range(100)]
 
 
 def test_deliveries_can_be_judged_whole_and_stored_in_a_database(spark, feed):
@@ -188,10 +249,23 @@ def test_the_commands_lead_from_runbooks_and_events_to_the_dashboard(spark, run,
     run("build-knowledge-base --runbooks {0}/books --knowledge-base {0}/base")
     run("publish --events {0}/events --folder {0}/topic")
     places = "--folder {0}/topic --knowledge-base {0}/base --checkpoints {0}/state "
-    run("monitor --catch-up --per-delivery " + places + tables)
+    run("monitor --catch-up " + places + tables)
     run("dashboard --as-of 2025-03-03T00:05 " + tables)
     shown = capsys.readouterr().out
     assert "Recommendation: Enlarge the pool." in shown and "|2|0|0|7|0|9|" in shown.replace(" ", "")
     run("compact --metrics {0}/metrics --current {0}/current")
     current = metric_tables.current_counts_table(spark, str(tmp_path / "current"))
     assert tuples(current.read(), "status_code", "event_count") == [(200, 2), (500, 7)]
+
+
+def test_error_text_alone_leads_to_an_alert_that_draws_on_a_past_outage(spark, run, tmp_path):
+    (tmp_path / "books").mkdir()
+    (tmp_path / "books" / "pool.md").write_text('"exhausted"\n**Solution:** Enlarge the pool.')
+    frame(spark, "service_logs", burst(0, message="exhausted")).write.parquet(str(tmp_path / "events"))
+    frame(spark, "outage_tickets", [(1, at(0), at(9), "till")]).write.parquet(str(tmp_path / "tickets"))
+    run("build-knowledge-base --runbooks {0}/books --knowledge-base {0}/base")
+    run("add-outages --tickets {0}/tickets --events {0}/events --knowledge-base {0}/base")
+    run("explain-errors --message exhausted --message again --knowledge-base {0}/base --alerts {0}/alerts")
+    (alert,) = alerts_table(spark, str(tmp_path / "alerts")).read().collect()
+    assert alert.log_sample == "again\nexhausted" and "## Incident: till" in alert.context
+    assert alert.insight_text.endswith("Recommendation: Enlarge the pool.")

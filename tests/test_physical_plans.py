@@ -10,7 +10,6 @@ from faultlens.functions.times import DAY, period_number
 from faultlens.jobs.knowledge_base import load_documents
 from faultlens.models.offline import HASHING_EMBEDDER
 from faultlens.operators.dashboard import recent_metrics
-from faultlens.operators.evidence import match_samples
 from faultlens.operators.tiles import best_matches, map_tiles, tile_grid
 from faultlens.operators.timeline import Fold, running
 from faultlens.plans import dashboard, incidents, knowledge, logs, metrics, retrieval
@@ -54,9 +53,15 @@ def test_query_scans_once_and_stays_in_the_jvm(spark, data_dir, plan_of, query):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop|SinglePartition", plan)
 
 
-def test_each_message_is_parsed_once_even_under_a_filter(spark, data_dir, plan_of):
-    errors = logs.decode_log_messages(spark, data_dir).where("status_code = 500 AND NOT is_corrupt")
-    assert plan_of(errors).count("from_json") == 1
+def test_a_filter_parses_no_message_again(spark, data_dir, plan_of):
+    decoded = logs.decode_log_messages(spark, data_dir)
+    plan = plan_of(decoded.where("status_code = 500 AND NOT is_corrupt"))
+    assert plan.count("from_json") == plan_of(decoded).count("from_json") > 0
+    assert all("Generate" in line for line in plan.splitlines() if "from_json" in line)
+
+
+def test_current_counts_need_no_sort(spark, data_dir, plan_of):
+    assert "Sort" not in plan_of(dashboard.dashboard_status_series(spark, data_dir))
 
 
 def test_samples_are_cut_before_the_shuffle_and_read_three_columns(spark, data_dir, plan_of):
@@ -90,19 +95,24 @@ def test_range_and_similarity_joins_are_equi_joins(spark, data_dir, plan_of, que
 
 def test_recent_metrics_skip_older_days(spark, tmp_path, plan_of):
     table = metrics_table(spark, str(tmp_path))
-    table.write_batch(frame(spark, METRICS_SCHEMA, [(at(0), 200, 1, 0, at(0).date(), 0)]))
+    table.append_batch(frame(spark, METRICS_SCHEMA, [(at(0), 200, 1, 0, at(0).date(), 0)]), 0, 0)
     plan = plan_of(recent_metrics(table.read(), as_of=at(600)))
     assert re.search(r"PartitionFilters: \[.*event_date#\d+ >= 2025-03-03", plan)
 
 
-def test_a_few_samples_search_one_collection_without_shuffling_it(spark, tmp_path, plan_of):
+def test_a_collection_is_read_without_the_others(spark, tmp_path, plan_of):
     base = KnowledgeBase(spark, str(tmp_path))
     load_documents(base, frame(spark, "runbooks", [(1, "main", "1.md", at(0), "text")]), HASHING_EMBEDDER)
-    samples = frame(spark, "sample_key string, embedding array<float>", [("key", [1.0] * 256)])
-    plan = plan_of(match_samples(samples, base.collection("main")))
-    below_search = plan.partition("MapInArrow")[2]
-    assert "Exchange" not in below_search
-    assert re.search(r"PartitionFilters: \[.*StartsWith\(shelf#\d+, main-", below_search)
+    assert re.search(r"PartitionFilters: \[.*StartsWith\(shelf#\d+, main-", plan_of(base.collection("main")))
+
+
+def test_rows_that_bring_their_slice_meet_no_later_one(spark):
+    def slices(left, right):
+        return left.from_pydict({"left": left["slice"][:1], "right": right["slice"][:1]})
+
+    rows = spark.range(40).select((F.col("id") < 0).alias("key"), (F.col("id") % 4).alias("slice"))
+    tiles = map_tiles(rows, rows, tile_grid(rows, rows, ["key"], 10), slices, "left bigint, right bigint")
+    assert tuples(tiles) == [(left, right) for left in range(4) for right in range(left + 1)]
 
 
 @pytest.mark.parametrize("keys", [["key"], []])

@@ -10,10 +10,10 @@ from faultlens.jobs import alerting, ingest, metric_tables
 from faultlens.operators.delivery import missed_its_window
 from faultlens.operators.traffic import status_counts
 from faultlens.sources import parquet_table, scratch
-from faultlens.sources.database import Database, open_database
+from faultlens.sources.database import Database, configured_database, open_database
 from faultlens.sources.replay import in_loads
-from faultlens.sources.tables import metrics_table
-from tests.support import DAY_SECONDS, at, data_files, event, frame, tuples
+from faultlens.sources.tables import alerts_table, metrics_table
+from tests.support import DAY_SECONDS, at, burst, data_files, event, frame, tuples
 
 
 def test_late_counts_merge_once_and_leave_other_days_alone(spark, tmp_path):
@@ -134,6 +134,57 @@ def test_an_unreachable_database_is_raised(spark):
         metric_tables.append_daily_loads(table, frame(spark, "service_logs", [event(0)]))
 
 
+def test_database_alerts_come_back_once_and_the_newest_are_chosen_there(spark):
+    texts = [None, "", " é😀\0 " * 20_000]
+    rows = [(number, 1, at(min(number, 5) + 1e-6), texts[number % 3]) for number in range(8)]
+    with open_database(spark) as database:
+        table = alerts_table(spark, database)
+        assert database.connections > 1 and table.newest("created_at", ["alert_id"], 5).isEmpty()
+        for load in (rows[:4], rows[4:], rows[4:]):
+            alerting.import_alerts(table, frame(spark, "alert_history", load))
+        assert tuples(table.read_numbered(), "alert_id", "stream_id", "created_at", "insight_text") == rows
+        assert table.read_numbered().select("stored_id").dropna().distinct().count() == len(rows)
+        newest = table.newest("created_at", ["alert_id"], 2)
+        assert tuples(newest, "alert_id") == [(5,), (6,)]
+        assert "*In(stored_id" in newest._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_database_user_and_password_are_settings(spark):
+    # These credentials are made up, and protect an in-memory database.
+    driver = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+    session, url = spark.newSession(), "jdbc:derby:memory:protected"
+    for name, value in {"user": "ops", "password": "sesame", "driver": driver, "connections": "2"}.items():
+        session.conf.set(f"spark.faultlens.database.{name}", value)
+    with open_database(spark):
+        connect = spark._jvm.java.sql.DriverManager.getConnection
+        statement = connect(f"{url};create=true;user=ops").createStatement()
+        statement.execute("CALL SYSCS_UTIL.SYSCS_CREATE_USER('ops', 'sesame')")
+        with pytest.raises(Py4JJavaError, match="shutdown"):
+            connect(f"{url};shutdown=true;user=ops")
+
+        table = alerts_table(spark, configured_database(session, url))
+        alerting.import_alerts(table, frame(spark, "alert_history", [(1, 1, at(0), "text")]))
+        assert tuples(table.read(), "alert_id") == [(1,)]
+        with pytest.raises(Py4JJavaError, match="authentication"):
+            metrics_table(spark, configured_database(spark, url)).read()
+
+
+def test_backfilling_one_day_again_changes_neither_table(spark, tmp_path):
+    late = event(0, 500, "late", received=DAY_SECONDS)
+    for name, events in {"monday": burst(0) + burst(60), "tuesday": [late, *burst(DAY_SECONDS)]}.items():
+        frame(spark, "service_logs", events).write.json(str(tmp_path / "archive" / name))
+    paths = [str(tmp_path / name) for name in ("counts", "incidents", "undated")]
+    tables = metric_tables.counts_table(spark, paths[0]), ingest.incidents_table(spark, paths[1])
+
+    def backfill(folder):
+        ingest.backfill(spark, str(tmp_path / folder), *paths)
+        return [tuples(table.read()) for table in tables]
+
+    whole = backfill("archive")
+    assert [row[:2] for row in whole[1]] == [(at(0), 7), (at(60), 6), (at(DAY_SECONDS), 6)]
+    assert backfill("archive/tuesday") == whole == backfill("archive/monday")
+
+
 def test_backfill_replaces_only_the_days_of_its_input(spark, tmp_path):
     def backfill(name, times, damage=""):
         lines = [
@@ -173,3 +224,11 @@ def test_scratch_files_lie_in_the_shared_folder_and_go_with_their_scope(spark):
         assert all(scratch.shared_folder(spark).removeprefix("file:") in file for file in files)
     with pytest.raises(Py4JJavaError, match="FILE_NOT_EXIST"):
         saved.select("draw").collect()
+
+
+def test_a_loop_keeps_only_its_newest_pass(spark):
+    passes = scratch.Passes(spark)
+    first = passes.save(spark.range(3))
+    assert tuples(passes.save(first.where("id > 1"))) == [(2,)]
+    with pytest.raises(Py4JJavaError, match="FILE_NOT_EXIST"):
+        first.collect()
