@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from faultlens.llm.corpus import WORD, document_key, stored, text_or_empty
 from faultlens.operators.hot_keys import look_up, with_sum_before
+from faultlens.operators.ranking import best_per_key
 
 # NumPy draws from fewer than a billion items.
 _MOST_BLOCKS = 500_000_000
@@ -112,6 +113,23 @@ def _targets(sized: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
     return ranked.select("source", "source_no", "source_size", target.alias("target"))
 
 
+def _copies(shares: DataFrame) -> DataFrame:
+    """Each time that a document is taken, with its ``epoch`` and its ``start`` in its source's line.
+
+    The line ends before the first document that would cross the target. Of those that are then left in
+    that epoch, the one that brings the source nearest to its target closes the gap.
+    """
+    size, start, target = F.col("size"), F.col("start"), F.col("target")
+    epochs = F.sequence(F.lit(0), F.floor(target / F.col("source_size")).cast("int"))
+    line = shares.where(size > 0).withColumn("epoch", F.explode(epochs))
+    line = line.withColumn("start", F.col("epoch") * F.col("source_size") + F.col("before"))
+    beyond = line.where(start + size > target)
+    ends = beyond.where(start < target).select("source_no", "start")
+    rivals = look_up(beyond.drop("start"), ends, "source_no", "document").where(start + size / 2 <= target)
+    nearness = F.struct(-F.abs(start + size - target), -F.col("before"))
+    return line.where(start + size <= target).unionByName(best_per_key(rivals, ["source_no"], nearness))
+
+
 def _draws(shares: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
     """A block's ticket is its place in its source's permutation, and each shard holds a range of tickets."""
     words = sources.agg(F.sum(F.ceil("target"))).first()[0] or 0
@@ -122,12 +140,9 @@ def _draws(shares: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
     ticket = F.explode(F.sequence("first", F.col("first") + F.col("quota") - 1))
     tickets = ranges.select("source_no", "shard", ticket.alias("ticket"))
 
-    copies = shares.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(recipe.max_epochs - 1))))
-    start = F.col("epoch") * F.col("source_size") + F.col("before")
-    copies = copies.where((F.col("size") > 0) & (start + F.col("size") / 2 <= F.col("target")))
-    block = F.floor(start / block_words).cast("decimal(18, 0)")
+    block = F.floor(F.col("start") / block_words).cast("decimal(18, 0)")
     permuted = F.pmod(block * _STRIDE + F.xxhash64("source_no", seed), F.greatest(quota, F.lit(1)))
-    drawn = copies.withColumn("ticket", permuted.cast("long")).join(tickets, ["source_no", "ticket"])
+    drawn = _copies(shares).withColumn("ticket", permuted.cast("long")).join(tickets, ["source_no", "ticket"])
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("epoch", "document", seed), "document", "epoch")
     position = F.row_number().over(shuffled) - 1
     return drawn.select("document", "size", "epoch", "shard", position.alias("position"))

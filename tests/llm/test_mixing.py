@@ -36,7 +36,8 @@ def assert_meets_targets(report, rows):
     sizes = {source: sum(row.size for row in by_source[source]) for source in names}
     targets = reshared_targets(sizes, {name: [5, 2, 1][turn % 3] for turn, name in enumerate(names)}, 1.5, 2)
     for source, own in by_source.items():
-        assert all(row.source_size == sizes[source] and row.target == pytest.approx(targets[source]) for row in own)
+        assert {row.source_size for row in own} == {sizes[source]}
+        assert all(row.target == pytest.approx(targets[source]) for row in own)
         assert abs(sum(row.taken for row in own) - targets[source]) <= max(row.size for row in own) / 2
         times = {row.taken / row.size for row in own if row.size}
         assert times <= {0, 1} or times <= {1, 2}
@@ -56,7 +57,7 @@ def test_quotas_split_exactly_and_as_a_global_shuffle_would(spark):
 
 
 def test_odd_rows_and_a_hot_source(spark):
-    hot = [(100 + number, prose(number, number % 50), ["hot", "hot", "Z", "é"][number % 4]) for number in range(900)]
+    hot = [(100 + n, prose(n, n % 50), ["hot", "hot", "Z", "é"][n % 4]) for n in range(900)]
     rows = [*ODD_ROWS[:11], *ODD_ROWS[12:], *hot, (99, None, "only blank")]
     table = documents(spark, rows)
     mix = queries.training_mix(table)
@@ -88,9 +89,13 @@ def test_shards_are_even_mixed_and_depend_on_the_seed_alone(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])
 def test_nothing_to_draw(spark, rows):
-    assert tuples(queries.training_mix(documents(spark, rows)).report()) == [(1, 0, 0, 0.0, 0, "")] * len(rows)
+    report = queries.training_mix(documents(spark, rows)).report()
+    assert tuples(report) == [(1, 0, 0, 0.0, 0, "")] * len(rows)
 
 
 def test_whole_corpus(spark, data_dir, corpus):
     rows = [(row["doc_id"], row["text"], row["source"]) for row in corpus]
-    assert_meets_targets(queries.source_mix(spark, data_dir).collect(), rows)
+    report = queries.source_mix(spark, data_dir)
+    assert_meets_targets(report.collect(), rows)
+    sources = report.groupBy("source_size", "target").sum("taken").collect()
+    assert all(taken == pytest.approx(target, rel=0.02) for _, target, taken in sources)
