@@ -25,8 +25,8 @@ _NAMES = {
     "MPL-2.0": ["the Mozilla Public License, version 2.0"],
 }
 
-# The usual one-line notices around such a name.
-_NOTICES = ["Licensed under {}", "Released under {}", "Distributed under {}", "This work is licensed under {}"]
+# The usual one-line notices before such a name.
+_NOTICES = ["Licensed under", "Released under", "Distributed under", "This work is licensed under"]
 
 # Paragraphs of the short licences, and the file headers that the long ones prescribe.
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
@@ -78,7 +78,7 @@ copy of the MPL was not distributed with this file, You can obtain one at https:
 
 TEMPLATES = (
     *(
-        (license_id, notice.format(name))
+        (license_id, f"{notice} {name}")
         for license_id, names in _NAMES.items()
         for name in names
         for notice in _NOTICES

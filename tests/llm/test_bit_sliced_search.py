@@ -1,5 +1,6 @@
 import math
 import random
+from operator import mul
 
 import pytest
 
@@ -15,12 +16,13 @@ def brute_force(rows, k):
     usable = [
         (vec_id, tuple(math.floor(1024 * x) for x in vector))
         for vec_id, vector in rows
-        if vec_id is not None and vector is not None and all(x is not None and math.isfinite(x) for x in vector)
+        if None not in (vec_id, vector) and None not in vector and all(map(math.isfinite, vector))
     ]
     hits = []
     for query_id, query in set(usable):
-        scores = [(-sum(map(int.__mul__, query, other)), vec_id) for vec_id, other in usable if vec_id != query_id]
-        hits += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1)]
+        scores = [(-sum(map(mul, query, other)), vec_id) for vec_id, other in usable if vec_id != query_id]
+        best = enumerate(sorted(scores)[:k], 1)
+        hits += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in best]
     return sorted(hits)
 
 
@@ -38,8 +40,9 @@ def test_blocks_and_batches_give_the_brute_force_result(spark, monkeypatch, valu
 
 
 def test_odd_vectors(spark):
-    vectors = [None, [], [0.0, 0.0], [None, 1.0], [math.nan, 1.0], [-math.inf, 1.0], [0.5], [-1e-9, 0.25, 2.0]]
-    rows = [*enumerate([*vectors, [1e6, -1e6], [-2e5, 3.0], [0.5, 0.5]]), (10, [0.5, 0.5]), (None, [1.0, 1.0])]
+    unusable = [None, [None, 1.0], [math.nan, 1.0], [-math.inf, 1.0]]
+    usable = [[], [0.0, 0.0], [0.5], [-1e-9, 0.25, 2.0], [1e6, -1e6], [-2e5, 3.0], [0.5, 0.5]]
+    rows = [*enumerate(unusable + usable), (10, [0.5, 0.5]), (None, [1.0, 1.0])]
     assert found(spark, rows, 10) == brute_force(rows, 10)
 
 

@@ -18,11 +18,13 @@ def shingles(text, width):
 
 
 def brute_force_links(sets, percent):
-    return {
-        (a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b])
-        for a, b in combinations(sorted(sets), 2)
-        if not sets[a].isdisjoint(sets[b]) and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
-    }
+    links = {}
+    for a, b in combinations(sorted(sets), 2):
+        shared = len(sets[a] & sets[b])
+        union = len(sets[a]) + len(sets[b]) - shared
+        if shared and 100 * shared >= percent * union:
+            links[a, b] = shared / union
+    return links
 
 
 def brute_force_classes(texts, width, percent):
@@ -73,7 +75,7 @@ def test_pairs_equal_brute_force(spark, monkeypatch, width, percent):
     monkeypatch.setattr(jaccard_join, "TILE_SIDE", 3)
     texts = drifting_copies(width, 300)
     firsts = {}
-    members = [(number, firsts.setdefault(shingles(text, width), number)) for number, text in enumerate(texts)]
+    members = [(n, firsts.setdefault(shingles(text, width), n)) for n, text in enumerate(texts)]
     links = brute_force_links({number: own for own, number in firsts.items()}, percent)
     pairs, membership = similar_pairs(numbered(spark, texts), Similarity(width, percent / 100))
     assert_same_rows(tuples(pairs), [(*pair, jaccard) for pair, jaccard in links.items()])
@@ -90,7 +92,7 @@ def test_classes_equal_brute_force_and_no_pair_is_verified_twice(spark, monkeypa
 
 def test_a_large_group_of_near_copies_costs_few_verifications(spark, verified):
     words = prose("crowd", 300).split()
-    texts = [" ".join([*words[: number % 300], f"edit{number}", *words[number % 300 :]]) for number in range(1500)]
+    texts = [" ".join([*words[: n % 300], f"edit{n}", *words[n % 300 :]]) for n in range(1500)]
     classes = tuples(similarity_classes(numbered(spark, texts + texts[:1] * 700)), "component_id")
     assert classes == [(0,)] * 2200
     assert len(verified) < 10 * len(texts)

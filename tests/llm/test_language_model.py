@@ -68,7 +68,8 @@ def test_scores_equal_the_textbook_model(spark, monkeypatch, order):
     textbook = TextbookModel([text for _, text, _ in training], order)
     model = train_language_model(documents(spark, training), order)
     scored = score_documents(documents(spark, ODD_ROWS + noise), model, block_bytes=10_000)
-    assert_same_rows(tuples(scored), [(doc_id, *textbook.scores(text)) for doc_id, text, _ in ODD_ROWS + noise])
+    expected = [(doc_id, *textbook.scores(text)) for doc_id, text, _ in ODD_ROWS + noise]
+    assert_same_rows(tuples(scored), expected)
 
 
 def test_empty_tables(spark):

@@ -23,7 +23,8 @@ def brute_force(text, threshold=0.8):
     found = {}
     for passage in {text, *(part for end in ends for part in re.split(end, text))}:
         own = bigrams(passage)
-        order, name = min((-2 * len(own & other) / (len(own) + len(other)), name) for name, other in TEMPLATE_SETS)
+        orders = ((-2 * len(own & other) / (len(own) + len(other)), name) for name, other in TEMPLATE_SETS)
+        order, name = min(orders)
         if -order >= threshold:
             found[name] = max(-order, found.get(name, 0))
     return found
@@ -36,7 +37,8 @@ def scan(spark, texts, **options):
 
 def test_every_template_is_recognised_after_reformatting(spark):
     def as_comment(text):
-        return "\n".join(f" * {line}" for line in textwrap.wrap(text.upper().replace("LICENSE", "LICENCE"), 200))
+        lines = textwrap.wrap(text.upper().replace("LICENSE", "LICENCE"), 200)
+        return "\n".join(f" * {line}" for line in lines)
 
     found = scan(spark, [as_comment(text) for _, text in TEMPLATES])
     assert [(best.license, best.dice) for best, *_ in found] == [(name, 1.0) for name, _ in TEMPLATES]
@@ -46,10 +48,12 @@ def test_bounds_lose_no_match(spark):
     chance, texts = random.Random(1), []
     for number, (_, template) in enumerate(TEMPLATES):
         # The wording is damaged on purpose.
-        words = [word if chance.random() > 0.1 else chance.choice(["", "x y"]) for word in template.split(" ")]
+        words = template.split(" ")
+        words = [word if chance.random() > 0.1 else chance.choice(["", "x y"]) for word in words]
         texts.append(chance.choice(["\n", "\n\n", ". "]).join([prose(number, 20), " ".join(words), "End"]))
     for threshold in (0.8, 0.5):
-        found = [{match.license: match.dice for match in row} for row in scan(spark, texts, threshold=threshold)]
+        rows = scan(spark, texts, threshold=threshold)
+        found = [{match.license: match.dice for match in row} for row in rows]
         assert found == [brute_force(text, threshold) for text in texts]
         assert 0 < sum(map(bool, found)) < len(texts)
 

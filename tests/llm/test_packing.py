@@ -17,6 +17,7 @@ from tests.llm.samples import ODD_ROWS, awkward_texts, documents
 from tests.support import assert_same_rows, frame, tuples
 
 BYTE_BPE = "byte_bpe_50k.json"
+PIECE_COUNTS = strategies.integers(0, 10**12) | strategies.just(1)
 
 
 def packed_ids(ids):
@@ -51,7 +52,7 @@ def best_fit_decreasing(lengths, capacity):
     return len(gaps)
 
 
-@given(strategies.dictionaries(strategies.integers(1, 40), strategies.integers(0, 10**12) | strategies.just(1)))
+@given(strategies.dictionaries(strategies.integers(1, 40), PIECE_COUNTS))
 @settings(deadline=None, derandomize=True)
 def test_plan_places_exactly_the_available_pieces(counts):
     placed = Counter()

@@ -22,7 +22,8 @@ def shards_of(table, directory):
 
 def test_only_oversized_buckets_split(spark):
     table = numbered(spark, ["é" * (number % 7) for number in range(3000)] + ["x" * 2000, "x" * 2001])
-    hashed = tuples(table.select("doc_id", F.lpad(F.bin(F.xxhash64("doc_id")), 64, "0"), F.octet_length("text")))
+    bits = F.lpad(F.bin(F.xxhash64("doc_id")), 64, "0")
+    hashed = tuples(table.select("doc_id", bits, F.octet_length("text")))
     directory = build_directory(table, 2000)
     assert shards_of(table, directory) == split_recursively(hashed, 2000)
     assert len(directory.levels) > 1 and not directory.overflows

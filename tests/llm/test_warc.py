@@ -7,8 +7,8 @@ import pytest
 from hypothesis import given, strategies
 
 from faultlens.llm import queries, warc
-from faultlens.llm.warc_format import DamagedRecord, chunked, http_payload, record_bytes, records_in
 from faultlens.llm.queries_sql import ARCHIVED_PAGES
+from faultlens.llm.warc_format import DamagedRecord, chunked, http_payload, record_bytes, records_in
 from tests.llm.samples import ODD_ROWS, documents
 from tests.support import assert_same_rows, frame, tuples
 
@@ -29,7 +29,7 @@ def round_trip(pages, folder, **options):
 def segment(origin, number, block, total=None):
     """A made-up segment of a resource record."""
     first = {"WARC-Type": "resource", "WARC-Record-ID": origin}
-    later = {"WARC-Type": "continuation", "WARC-Record-ID": f"{origin}{number}", "WARC-Segment-Origin-ID": origin}
+    later = {"WARC-Type": "continuation", "WARC-Record-ID": number, "WARC-Segment-Origin-ID": origin}
     numbers = {"WARC-Segment-Number": number, "WARC-Segment-Total-Length": total}
     return record_bytes((first if number == 1 else later) | numbers, block)
 
@@ -45,14 +45,17 @@ def test_chunk_extensions_and_trailers_are_skipped():
 
 
 # These bodies are damaged on purpose.
-@pytest.mark.parametrize("body", [b"", b"3\r\nabc\r\n", b"2\r\nabc\r\n0\r\n\r\n", b"-1\r\n", b"f" * 30 + b"\r\n"])
+@pytest.mark.parametrize(
+    "body", [b"", b"3\r\nabc\r\n", b"2\r\nabc\r\n0\r\n\r\n", b"-1\r\n", b"f" * 30 + b"\r\n"]
+)
 def test_broken_framing_is_refused(body):
     with pytest.raises(DamagedRecord):
         http_payload(CHUNKED_HEAD + body)
 
 
 def test_odd_pages_come_back_whole(spark, tmp_path):
-    pages = documents(spark, ODD_ROWS).withColumnsRenamed({"doc_id": "page_id", "text": "html", "source": "url"})
+    names = {"doc_id": "page_id", "text": "html", "source": "url"}
+    pages = documents(spark, ODD_ROWS).withColumnsRenamed(names)
     records = round_trip(pages, tmp_path, layout=TINY, min_revisit_bytes=10**9)
     assert_same_rows(
         tuples(records, "page_id", "payload", "url", "problem"),
@@ -66,7 +69,8 @@ def test_odd_pages_come_back_whole(spark, tmp_path):
 def test_each_record_is_a_gzip_member_and_no_text_can_forge_one(spark, tmp_path):
     # A made-up page that imitates the format.
     forged = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n0\r\n\r\n"
-    records = round_trip(frame(spark, PAGES, [(1, f"é{forged}", forged), (2, "b", "b")]).coalesce(1), tmp_path)
+    pages = frame(spark, PAGES, [(1, f"é{forged}", forged), (2, "b", "b")])
+    records = round_trip(pages.coalesce(1), tmp_path)
     assert tuples(records, "page_id", "payload") == [(1, forged.encode()), (2, b"b")]
     (rest,), members = [file.read_bytes() for file in (tmp_path / "archives").glob("*.warc.gz")], []
     while rest:
