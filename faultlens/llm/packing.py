@@ -1,5 +1,6 @@
 """Packing tokenized documents into as few training sequences as possible."""
 
+import codecs
 import json
 import re
 import string
@@ -19,7 +20,7 @@ from tokenizers import Tokenizer
 
 from faultlens.llm.corpus import stored, text_or_empty
 from faultlens.llm.packing_plan import Pattern, plan_packing
-from faultlens.llm.vocabularies import RunCache, cut_into_runs, steps_through
+from faultlens.llm.vocabularies import RunCache, cut_into_runs, once_per_worker, steps_through
 from faultlens.operators.hot_keys import with_sum_before
 
 _ID_BYTES = 4
@@ -28,6 +29,9 @@ _PIECES = pa.schema(
 )
 _SLOTS = pa.schema(dict.fromkeys("length first_rank end_rank repeats sequence offset".split(), pa.int64()))
 _RANK, _SLOT = "_packing_rank", "_packing_slot"
+# How a byte-level vocabulary writes bytes: printable ones as themselves, the others from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SYMBOLS = "".join(chr(256 + _UNPRINTABLE.index(n) if n in _UNPRINTABLE else n) for n in range(256))
 
 
 def cut_into_pieces(
@@ -42,6 +46,7 @@ def cut_into_pieces(
     or one without an id. Other columns are ignored.
     """
     content = Path(tokenizer_path).read_bytes()
+    encoder = once_per_worker(documents.sparkSession, lambda: id_encoder(content))
     end = end_id.to_bytes(_ID_BYTES, "little")
 
     def pieces_of(doc_id: int | None, ids: bytes) -> Iterator[dict]:
@@ -52,12 +57,10 @@ def cut_into_pieces(
             start = stop
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = None
         for batch in batches:
-            encode = encode or id_encoder(content)
             for step in steps_through(batch["text"]):
                 pieces, rows = [], batch[step].to_pydict()
-                for doc_id, ids in zip(rows["doc_id"], encode(rows["text"])):
+                for doc_id, ids in zip(rows["doc_id"], encoder()(rows["text"])):
                     pieces += pieces_of(doc_id, ids + end)
                 yield pa.RecordBatch.from_pylist(pieces, _PIECES)
 
@@ -78,12 +81,18 @@ def id_encoder(content: bytes) -> Callable[[list[str]], list[bytes]]:
         return lambda texts: list(map(encode, texts))
     specials = [token["content"] for token in spec["added_tokens"]]
     has_special = re.compile("|".join(map(re.escape, specials)) or "(?!)").search
+    # The pattern would not split a run of Latin letters, so that goes straight to the merges.
+    is_one_word = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+").fullmatch
     split, merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
 
     def encode_run(run: str) -> bytes:
-        if has_special(run):
+        if is_one_word(run):
+            tokens = merge(codecs.charmap_decode(run.encode(), "strict", _BYTE_SYMBOLS)[0])
+        elif has_special(run):
             return encode(run)
-        return array("I", [token.id for word, _ in split(run) for token in merge(word)]).tobytes()
+        else:
+            tokens = [token for word, _ in split(run) for token in merge(word)]
+        return array("I", [token.id for token in tokens]).tobytes()
 
     cuts, cache = _word_ends(specials), RunCache(encode_run)
 
@@ -111,7 +120,7 @@ def _word_ends(specials: list[str]) -> np.ndarray:
 def _starts_afresh_after_words(spec: dict) -> bool:
     """Whether the tokenizer splits by the byte-level pattern alone, and its special tokens are plain."""
     is_plain = (
-        not (token["rstrip"] or token["single_word"] or re.search(r"\s", token["content"]))
+        not (token["rstrip"] or token["single_word"] or re.search(r"\s|^\w+$", token["content"]))
         for token in spec["added_tokens"]
     )
     splitter = spec["pre_tokenizer"] or {}

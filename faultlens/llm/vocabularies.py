@@ -1,4 +1,4 @@
-"""Tokenizer files, and a way to tokenize each distinct run of text only once per task."""
+"""Tokenizer files, and a way to tokenize each distinct run of text only once."""
 
 import os
 from collections.abc import Callable, Iterator
@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 _STEP_BYTES = 4 << 20
 
@@ -53,7 +54,10 @@ def cut_into_runs(texts: list[str], cuts: np.ndarray) -> Runs:
 
 
 class RunCache(dict):
-    """``cache[run]`` is ``compute(run)``. Long runs are not kept, and a full cache starts afresh."""
+    """``cache[run]`` is ``compute(run)``. Long runs are not kept.
+
+    A full cache forgets its newest quarter, because frequent runs are met early.
+    """
 
     def __init__(self, compute: Callable, most_runs: int = 600_000, longest_run: int = 64) -> None:
         super().__init__()
@@ -63,6 +67,19 @@ class RunCache(dict):
         value = self._compute(run)
         if len(run) <= self._longest_run:
             if len(self) >= self._most_runs:
-                self.clear()
+                for _ in range(self._most_runs // 4 + 1):
+                    self.popitem()
             self[run] = value
         return value
+
+
+def once_per_worker(spark: SparkSession, build: Callable[[], Callable]) -> Callable[[], Callable]:
+    """Have each Python worker call ``build`` once and keep the result, cache and all, for its later tasks."""
+    built = spark.sparkContext.broadcast([])
+
+    def get() -> Callable:
+        if not built.value:
+            built.value.append(build())
+        return built.value[0]
+
+    return get

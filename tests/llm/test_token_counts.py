@@ -31,7 +31,8 @@ def test_lowest_rank_merges_first_and_leftmost_among_equals():
 
 @pytest.mark.parametrize("name", FILES)
 def test_awkward_texts_count_as_in_the_library(name):
-    make = token_counts._sentence_piece_counter if name.endswith(".model") else token_counts._byte_level_counter
+    is_model = name.endswith(".model")
+    make = token_counts._sentence_piece_counter if is_model else token_counts._byte_level_counter
     count, expected = make(Path(tokenizer_file(name)).read_bytes()), library_counter(name)
 
     @given(strategies.lists(awkward_texts, min_size=1, max_size=4))
@@ -65,4 +66,4 @@ def test_whole_corpus(spark, data_dir, corpus):
 def test_cache_stays_bounded():
     cache = RunCache(len, most_runs=3, longest_run=4)
     assert [cache[run] for run in ["a", "bb", "longer", "ccc", "dddd"]] == [1, 2, 6, 3, 4]
-    assert list(cache) == ["dddd"]
+    assert list(cache) == ["a", "bb", "dddd"]
