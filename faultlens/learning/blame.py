@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultlens.functions.text import signature, tokens
+from faultlens.operators.hot_keys import look_up
 from faultlens.sources.scratch import materialize
 
 # A message usually opens with the name of its sender, so the other words count for less.
@@ -57,9 +58,10 @@ def predict_blame(requests: DataFrame, path: str) -> DataFrame:
     """Add ``predicted_service``, and its share of the votes as ``confidence``; null if the model is empty."""
     model = requests.sparkSession.read.parquet(path)
     winner = F.min_by("service", F.struct(-F.round("votes", 15), "service"))
+    entry = F.struct("word", "is_first").alias("entry")
+    words = _prominent_words(requests).select("request_id", entry, "prominence")
     verdicts = (
-        _prominent_words(requests)
-        .join(model, ["word", "is_first"])
+        look_up(materialize(words), model.select(entry, "service", "vote"), "entry", spread_by="request_id")
         .groupBy("request_id", "service")
         .agg(F.sum(F.col("prominence") * F.col("vote")).alias("votes"))
         .groupBy("request_id")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from faultlens.functions.vectors import from_matrix, to_unit_matrix
+from faultlens.operators.ranking import top_per_key
 from faultlens.operators.search import searchable, vector_matches
 from faultlens.operators.tiles import TILE_ROWS, bands, map_tiles
 from faultlens.rule import CONTEXT_CHUNKS
@@ -182,4 +183,5 @@ def approximate_matches(
     index, stored = build_index(searchable(chunks, dimensions, "chunk_id"), "chunk_id")
     asked = searchable(requests, dimensions, "request_id")
     probes = index.probe(asked, "request_id", count, reach=deviations / math.sqrt(dimensions))
-    return vector_matches(probes, stored, dimensions, count, within=["cell"])
+    per_cell = vector_matches(probes, stored, dimensions, count, within=["cell"])
+    return top_per_key(per_cell, ["request_id"], [F.desc("similarity"), "chunk_id"], count, "chunk_rank")

@@ -21,7 +21,7 @@ def _in_lanes(rows: DataFrame, spread_by: Column | str) -> DataFrame:
 def look_up(
     rows: DataFrame, table: DataFrame, key: str, spread_by: Column | str, how: str = "inner"
 ) -> DataFrame:
-    """Join rows to a table with one row per key. A table row is copied only to lanes that ask for it."""
+    """Join rows to a table with few rows per key. These are copied only to lanes that ask for them."""
     dealt = _in_lanes(rows, spread_by)
     wanted = dealt.select(key, _LANE).distinct().join(table, key)
     return dealt.join(wanted, [key, _LANE], how).drop(_LANE)

@@ -129,21 +129,17 @@ def best_matches(
 
     # Of equal items only the first few can win, and of equal queries only one has to be asked.
     marked = items.withColumn(_CONTENT, _content_key(items.drop(*item_ids, *carry)))
-    rivals = materialize(top_per_key(marked, [_CONTENT], item_ids, count, "copy").drop(_CONTENT, "copy"))
-    leaders = materialize(question.select("*", content).dropDuplicates([_CONTENT]))
+    rivals = top_per_key(marked, [_CONTENT], item_ids, count, "copy").drop(_CONTENT, "copy")
+    leaders = question.select("*", content).dropDuplicates([*within, _CONTENT])
     found = map_tiles(leaders, rivals, tile_grid(leaders, rivals, within, tile_rows), winners, schema)
 
-    order = [F.desc("rounded"), *item_ids]
-    best = top_per_key(found, [_CONTENT], order, count, "rank")
-    shared = queries.select(*query_ids, content).join(best, _CONTENT)
-    # A query that is asked in several groups keeps the best of all of them.
-    return top_per_key(shared, query_ids, order, count, "rank").drop(_CONTENT, "rounded")
+    best = top_per_key(found, [_CONTENT], [F.desc("rounded"), *item_ids], count, "rank")
+    return queries.select(*query_ids, content).join(best, _CONTENT).drop(_CONTENT, "rounded")
 
 
 def _content_key(rows: DataFrame) -> Column:
     """128 bits that stand for the values of a row, so that no vectors have to be sorted or joined."""
-    columns = rows.drop("slice").columns
-    return F.struct(*[F.xxhash64(F.lit(half), *columns).alias(half) for half in ("high", "low")])
+    return F.struct(*[F.xxhash64(F.lit(half), *rows.columns).alias(half) for half in ("high", "low")])
 
 
 def _best_columns(scores: np.ndarray, places: int) -> tuple[np.ndarray, np.ndarray]:
