@@ -11,7 +11,7 @@ negative keys. Neither table is capped or collected.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -31,6 +31,7 @@ _ALPHABET = 256
 _START, _END = b"\t", b"\n"
 _KEYS_PER_STEP = 1 << 21
 _KEYS_PER_TALLY = 1 << 20
+_GOLDEN_RATIO = 0x9E3779B97F4A7C15
 _SCORES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -42,6 +43,9 @@ _SCORES = pa.schema(
     }
 )
 
+# Distinct keys in ascending order, and their counts.
+Tally = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -68,8 +72,8 @@ def train_language_model(documents: DataFrame, order: int = 4) -> LanguageModel:
         raise ValueError("the order must be between 0 and 6")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tally in _tallies((text for batch in batches for text in batch["text"]), order):
-            yield from tally.to_batches(1 << 16)
+        for keys, counts in _tallies((text for batch in batches for text in batch["text"]), order):
+            yield from pa.table({"key": keys, "count": counts}).to_batches(1 << 16)
 
     texts = documents.select(text_or_empty().cast("binary").alias("text"))
     tallies = texts.mapInArrow(count, "key long, count long")
@@ -134,17 +138,17 @@ def score_documents(documents: DataFrame, model: LanguageModel, block_bytes: int
     unknown_word = math.log10(0.5 / word_mass)
 
     def ask(block: pa.Table) -> pa.Table:
-        keys = pa.concat_tables(_tallies(block["text"], order))["key"].unique()
+        keys, _ = _merged(_tallies(block["text"], order))
         return pa.table({"asker": pa.repeat(block["block"][0], len(keys)), "key": keys})
 
     def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
-        known = pd.Index(answers["key"].to_numpy())
+        find = _finder(answers["key"].to_numpy())
         # A key that is not found gets the index -1, and so the last price.
         prices = np.append(answers["log_p"].to_numpy(), unknown_word)
         sums = []
         for keys, lengths in _keys_in_steps(block["text"], order):
-            places, starts = known.get_indexer(keys), np.cumsum(lengths) - lengths
-            found, log_p = np.add.reduceat(places >= 0, starts), np.add.reduceat(prices[places], starts)
+            places, starts = find(keys), np.cumsum(lengths) - lengths
+            found, log_p = np.add.reduceat(places >= 0, starts), np.add.reduceat(prices.take(places), starts)
             sums.append((lengths[::2], found[::2], log_p[::2], lengths[1::2], log_p[1::2]))
         return pa.table([block["doc_id"], *map(np.concatenate, zip(*sums))], schema=_SCORES)
 
@@ -181,7 +185,7 @@ def _keys_in_steps(texts: Iterable[pa.BinaryScalar], order: int) -> Iterator[tup
         words = text.as_py().lower().split()
         tokens = np.fromiter(map(xxh3_64_intdigest, [*words, _END]), np.uint64, len(words) + 1)
         coded = _START * 7 + b" ".join(words) + _END
-        last_eight = np.ndarray(len(coded) - 7, ">u8", coded, strides=1)
+        last_eight = np.ndarray(len(coded) - 7, "<u8", coded[::-1], strides=1)
         runs += [tokens | (1 << 63), (last_eight & (mark - 1)) | mark]
         size += len(coded)
         if size >= _KEYS_PER_STEP:
@@ -195,19 +199,44 @@ def _joined(runs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(runs).view(np.int64), np.fromiter(map(len, runs), np.int64)
 
 
-def _tallies(texts: Iterable[pa.BinaryScalar], order: int) -> Iterator[pa.Table]:
-    """Tables of ``(key, count)`` that add up to the counts of all keys, each of bounded size."""
-
-    def merged(parts: list[pa.Table]) -> pa.Table:
-        sums = pa.concat_tables(parts).group_by("key", use_threads=False).aggregate([("count", "sum")])
-        return pa.table({"key": sums["key"], "count": sums["count_sum"]})
-
+def _tallies(texts: Iterable[pa.BinaryScalar], order: int) -> Iterator[Tally]:
+    """Tallies of bounded size that add up to the counts of all keys. Sorting is faster here than hashing."""
     parts = []
     for keys, _ in _keys_in_steps(texts, order):
-        parts.append(pa.table(pa.array(keys).value_counts().flatten(), ["key", "count"]))
-        if sum(map(len, parts)) >= 2 * _KEYS_PER_TALLY:
-            parts = [merged(parts)]
-            if len(parts[0]) >= _KEYS_PER_TALLY:
+        parts.append(np.unique(keys, return_counts=True))
+        if sum(len(keys) for keys, _ in parts) >= 2 * _KEYS_PER_TALLY:
+            parts = [_merged(parts)]
+            if len(parts[0][0]) >= _KEYS_PER_TALLY:
                 yield parts.pop()
     if parts:
-        yield merged(parts)
+        yield _merged(parts)
+
+
+def _merged(tallies: Iterable[Tally]) -> Tally:
+    keys, counts = map(np.concatenate, zip(*tallies))
+    order = keys.argsort(kind="stable")
+    keys = keys[order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[starts], np.add.reduceat(counts[order], starts)
+
+
+def _finder(known: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from keys to their places among the known ones, or -1.
+
+    One probe of a sparse table answers most keys at once. Those whose slot is taken ask a full index.
+    """
+    bits, index = len(known).bit_length() + 2, pd.Index(known)
+
+    def slots(keys: np.ndarray) -> np.ndarray:
+        return ((keys.view(np.uint64) * _GOLDEN_RATIO) >> (64 - bits)).view(np.int64)
+
+    table = np.zeros(1 << bits, np.int32)
+    table[slots(known)] = np.arange(len(known))
+
+    def find(keys: np.ndarray) -> np.ndarray:
+        places = table.take(slots(keys))
+        missed = np.flatnonzero(known.take(places) != keys)
+        places[missed] = index.get_indexer(keys[missed])
+        return places
+
+    return find
