@@ -138,7 +138,8 @@ def _draws(shares: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
     quota, seed = F.ceil(F.col("target") / block_words), F.lit(recipe.seed)
     ranges = split_quotas(sources.select("source_no", quota.alias("quota")), n_shards, recipe.seed)
     ticket = F.explode(F.sequence("first", F.col("first") + F.col("quota") - 1))
-    tickets = ranges.select("source_no", "shard", ticket.alias("ticket"))
+    # There is a ticket per block, but the planner would size them by the few sources and broadcast them.
+    tickets = ranges.select("source_no", "shard", ticket.alias("ticket")).hint("merge")
 
     block = F.floor(F.col("start") / block_words).cast("decimal(18, 0)")
     permuted = F.pmod(block * _STRIDE + F.xxhash64("source_no", seed), F.greatest(quota, F.lit(1)))
