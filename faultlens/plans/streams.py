@@ -141,7 +141,7 @@ def stream_window_incidents(spark: SparkSession, data_dir: str, *, deliveries: i
     logs = load(spark, data_dir, "service_logs").select(*_FOR_DETECTION)
     with _replayed(logs, deliveries) as (events, run):
         supervise([windows.start_window_incidents(events, table, run)])
-    return table.read().drop("batch_id")
+    return table.read().select("window_start", "alert_time", "total_count", "error_count", "log_sample")
 
 
 def stream_sliding_incidents(spark: SparkSession, data_dir: str, *, deliveries: int = PIECES) -> DataFrame:
@@ -172,7 +172,7 @@ def stream_checkout_failures(spark: SparkSession, data_dir: str, *, deliveries:
     failures = users.failures_table(spark, scratch_path(spark, "failures"))
     with _replayed(load(spark, data_dir, "service_logs"), deliveries) as (events, run):
         supervise([users.start_checkout_failures(events, checkouts, failures, run)])
-    return failures.read().drop("batch_id")
+    return failures.read().select("log_id", "user_id", "event_time", "checkout_log_id", "wait_seconds")
 
 
 def stream_incident_lifecycle(spark: SparkSession, data_dir: str, *, deliveries: int = PIECES) -> DataFrame:

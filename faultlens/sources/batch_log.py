@@ -14,6 +14,9 @@ from faultlens.sources.parquet_table import no_rows
 # The last columns of every table that holds batches.
 BATCH_COLUMNS = "stream_id bigint, event_date date, batch_id bigint"
 
+# The stream id in a table that one stream has to itself.
+ONLY_STREAM = 0
+
 
 def as_batch(rows: DataFrame, schema: StructType, stream_id: int, batch_id: int) -> DataFrame:
     """The rows with the columns of ``schema``, whose first is the time that dates them."""

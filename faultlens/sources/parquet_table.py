@@ -75,10 +75,6 @@ class ParquetTable:
         """The table's columns, with null in those that the rows lack."""
         return padded(rows, self.schema)
 
-    def write_batch(self, rows: DataFrame) -> None:
-        """Store a batch that has partitions of its own, so that writing it again changes nothing."""
-        self.replace_partitions(rows)
-
     def read_for_rewrite(self, partitions: DataFrame | None = None) -> DataFrame:
         """The rows of the named partitions, or all, once any interrupted rewrite is finished."""
         self.finish_rewrites()

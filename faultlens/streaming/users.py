@@ -9,19 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from faultlens.functions.text import known_user
-from faultlens.functions.times import (
-    HOUR,
-    interval_text,
-    period_number,
-    seconds_between,
-    shift,
-    utc_date,
-)
+from faultlens.functions.times import HOUR, interval_text, period_number, seconds_between, shift
 from faultlens.operators.messages import EVENT_COLUMNS
 from faultlens.operators.ranking import oldest
 from faultlens.operators.timeline import Fold, running
 from faultlens.rule import LATENESS, STANDARD_RULE, AlertRule
-from faultlens.sources.parquet_table import ParquetTable
+from faultlens.sources.batch_log import BATCH_COLUMNS, ONLY_STREAM, BatchLog
 from faultlens.streaming.clocks import arrived_within, on_arrival_clock
 from faultlens.streaming.runtime import StreamRun
 
@@ -117,23 +110,22 @@ def match_checkouts(payments: DataFrame, checkouts: DataFrame, reach: timedelta)
     )
 
 
-def checkouts_table(spark: SparkSession, path: str) -> ParquetTable:
-    schema = "log_id bigint, user_id string, event_time timestamp, event_date date, batch_id bigint"
-    return ParquetTable(spark, path, schema, ["event_date", "batch_id"])
+def checkouts_table(spark: SparkSession, path: str) -> BatchLog:
+    return BatchLog(spark, path, f"event_time timestamp, log_id bigint, user_id string, {BATCH_COLUMNS}")
 
 
-def failures_table(spark: SparkSession, path: str) -> ParquetTable:
+def failures_table(spark: SparkSession, path: str) -> BatchLog:
     schema = (
-        "log_id bigint, user_id string, event_time timestamp, checkout_log_id bigint, "
-        "wait_seconds double, batch_id bigint"
+        "event_time timestamp, log_id bigint, user_id string, checkout_log_id bigint, "
+        f"wait_seconds double, {BATCH_COLUMNS}"
     )
-    return ParquetTable(spark, path, schema, ["batch_id"])
+    return BatchLog(spark, path, schema)
 
 
 def start_checkout_failures(
     events: DataFrame,
-    checkouts: ParquetTable,
-    failures: ParquetTable,
+    checkouts: BatchLog,
+    failures: BatchLog,
     run: StreamRun,
     rule: AlertRule = STANDARD_RULE,
     reach: timedelta = PATIENCE,
@@ -157,11 +149,10 @@ def start_checkout_failures(
     )
 
     def store(rows: DataFrame, batch_id: int) -> None:
-        stamps = {"event_date": utc_date("event_time"), "batch_id": F.lit(batch_id)}
-        checkouts.write_batch(rows.where(is_checkout).withColumns(stamps))
+        checkouts.append_batch(rows.where(is_checkout), ONLY_STREAM, batch_id)
         since = oldest(rows, "event_time") - reach
         in_reach = checkouts.read_since(since.date()).where(F.col("event_time") >= since)
         matched = match_checkouts(rows.where(~is_checkout), in_reach, reach)
-        failures.write_batch(matched.withColumns(stamps))
+        failures.append_batch(matched, ONLY_STREAM, batch_id)
 
     return run.for_each_delivery(settled, "checkout_failures", store)

@@ -11,7 +11,7 @@ from faultlens.operators.delivery import missed_its_window
 from faultlens.operators.detection import error_counts, error_rate, sample_incidents
 from faultlens.operators.traffic import status_counts
 from faultlens.rule import LATENESS, STANDARD_RULE, AlertRule
-from faultlens.sources.parquet_table import ParquetTable
+from faultlens.sources.batch_log import BATCH_COLUMNS, ONLY_STREAM, BatchLog
 from faultlens.streaming.clocks import arrived_within, on_arrival_clock
 from faultlens.streaming.runtime import StreamRun
 
@@ -47,17 +47,17 @@ def start_final_counts(
     return [run.append(counts, "final_counts", counts_path), run.append(late, "late_events", late_path)]
 
 
-def window_incidents_table(spark: SparkSession, path: str) -> ParquetTable:
+def window_incidents_table(spark: SparkSession, path: str) -> BatchLog:
     schema = (
         "window_start timestamp, alert_time timestamp, total_count bigint, error_count bigint, "
-        "log_sample string, batch_id bigint"
+        f"log_sample string, {BATCH_COLUMNS}"
     )
-    return ParquetTable(spark, path, schema, ["batch_id"])
+    return BatchLog(spark, path, schema)
 
 
 def start_window_incidents(
     events: DataFrame,
-    table: ParquetTable,
+    table: BatchLog,
     run: StreamRun,
     rule: AlertRule = STANDARD_RULE,
     lateness: timedelta = LATENESS,
@@ -66,8 +66,8 @@ def start_window_incidents(
     run.claim("window_incidents", table)
 
     def store(tallies: DataFrame, batch_id: int) -> None:
-        stamps = {"alert_time": rule.window_end(), "batch_id": F.lit(batch_id)}
-        table.write_batch(sample_incidents(tallies, rule).withColumns(stamps))
+        incidents = sample_incidents(tallies, rule).withColumn("alert_time", rule.window_end())
+        table.append_batch(incidents, ONLY_STREAM, batch_id)
 
     tallies = closed_tallies(_in_time_for_window(events, rule, lateness), "event_time", rule)
     return run.for_each_delivery(tallies, "window_incidents", store)
