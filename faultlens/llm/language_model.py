@@ -29,8 +29,10 @@ from faultlens.operators.hot_keys import look_up
 _ALPHABET = 256
 # No word holds white space, so these two bytes are free to pad the start and to mark the end.
 _START, _END = b"\t", b"\n"
+_FOLDED = bytes.maketrans(b"\t\n\v\f\r", b"     ").lower()
 _KEYS_PER_STEP = 1 << 21
 _KEYS_PER_TALLY = 1 << 20
+_ROW_OVERHEAD = 16
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 _SCORES = pa.schema(
     {
@@ -149,7 +151,8 @@ def score_documents(documents: DataFrame, model: LanguageModel, block_bytes: int
         for keys, lengths in _keys_in_steps(block["text"], order):
             places, starts = find(keys), np.cumsum(lengths) - lengths
             found, log_p = np.add.reduceat(places >= 0, starts), np.add.reduceat(prices.take(places), starts)
-            sums.append((lengths[::2], found[::2], log_p[::2], lengths[1::2], log_p[1::2]))
+            (n_tokens, n_bytes), (base_score, score) = np.split(lengths, 2), np.split(log_p, 2)
+            sums.append((n_tokens, found[: len(n_tokens)], base_score, n_bytes, score))
         return pa.table([block["doc_id"], *map(np.concatenate, zip(*sums))], schema=_SCORES)
 
     blocks, _ = in_blocks(documents, block_bytes, F.col("doc_id").cast("long"))
@@ -179,24 +182,56 @@ def _byte_prices(paths: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _keys_in_steps(texts: Iterable[pa.BinaryScalar], order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The keys of a few texts at a time, and the lengths of their runs: per text, tokens and then bytes."""
-    runs, size, mark = [], 0, 1 << 8 * (order + 1)
+    """``_keys`` of a few texts at a time, after folding their case and white space."""
+    step, size = [], 0
     for text in texts:
-        words = text.as_py().lower().split()
-        tokens = np.fromiter(map(xxh3_64_intdigest, [*words, _END]), np.uint64, len(words) + 1)
-        coded = _START * 7 + b" ".join(words) + _END
-        last_eight = np.ndarray(len(coded) - 7, "<u8", coded[::-1], strides=1)
-        runs += [tokens | (1 << 63), (last_eight & (mark - 1)) | mark]
-        size += len(coded)
+        words = text.as_py().translate(_FOLDED).strip()
+        while b"  " in words:
+            words = words.replace(b"  ", b" ")
+        step.append(words)
+        size += len(words) + _ROW_OVERHEAD
         if size >= _KEYS_PER_STEP:
-            yield _joined(runs)
-            runs, size = [], 0
-    if runs:
-        yield _joined(runs)
+            yield _keys(step, order)
+            step, size = [], 0
+    if step:
+        yield _keys(step, order)
 
 
-def _joined(runs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    return np.concatenate(runs).view(np.int64), np.fromiter(map(len, runs), np.int64)
+def _keys(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and the lengths of their runs: first the tokens of each text, then the bytes of each text."""
+    tokens, n_tokens = _token_keys(texts)
+    backwards = (_END + text[::-1] + _START * 7 for text in texts)
+    last_eight = list(map(_eight_byte_windows, backwards))
+    keys, mark = np.concatenate([tokens, *last_eight]), 1 << 8 * (order + 1)
+    paths = keys[len(tokens) :]
+    paths &= mark - 1
+    paths |= mark
+    return keys.view(np.int64), np.append(n_tokens, list(map(len, last_eight)))
+
+
+def _token_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words and end marks, and how many each text has.
+
+    A word of up to 16 bytes is told by its length and its first and last eight bytes, so those are
+    hashed as whole arrays. Only longer words are hashed one by one.
+    """
+    spaced = b" ".join([b"", *(part for text in texts for part in (text, _END) if part), bytes(8)])
+    octets, windows = np.frombuffer(spaced, np.uint8), _eight_byte_windows(spaced)
+    spaces = np.flatnonzero(octets == ord(" "))
+    starts, stops = spaces[:-1] + 1, spaces[1:]
+    lengths = (stops - starts).view(np.uint64)
+    beyond = 64 - 8 * np.minimum(lengths, 8)
+    heads, tails = windows[starts] << beyond, windows[np.maximum(starts, stops - 8)] << beyond
+    hashes = pd.util.hash_array(pd.util.hash_array(heads) + tails + lengths * _GOLDEN_RATIO)
+    long = np.flatnonzero(lengths > 16)
+    spans = zip(starts[long].tolist(), stops[long].tolist())
+    hashes[long] = np.fromiter((xxh3_64_intdigest(spaced[start:stop]) for start, stop in spans), np.uint64)
+    return hashes | (1 << 63), np.diff(np.flatnonzero(octets[starts] == ord(_END)), prepend=-1)
+
+
+def _eight_byte_windows(data: bytes) -> np.ndarray:
+    """The eight bytes from each position on as a number, with the first as its lowest."""
+    return np.ndarray(len(data) - 7, "<u8", data, strides=1)
 
 
 def _tallies(texts: Iterable[pa.BinaryScalar], order: int) -> Iterator[Tally]:
