@@ -15,6 +15,7 @@ from faultlens.functions.times import (
     shift,
 )
 from faultlens.operators.detection import timed
+from faultlens.operators.hot_keys import look_up
 from faultlens.operators.timeline import Fold, running, with_previous
 from faultlens.rule import LATENESS, STANDARD_RULE, AlertRule
 from faultlens.sources.scratch import materialize
@@ -31,7 +32,10 @@ def missed_its_window(rule: AlertRule = STANDARD_RULE, lateness: timedelta = LAT
 def audit_lateness(
     events: DataFrame, rule: AlertRule = STANDARD_RULE, lateness: timedelta = LATENESS
 ) -> DataFrame:
-    """Per arrival batch: the watermark that earlier batches set, and the events at or behind it."""
+    """Per arrival batch: the watermark that earlier batches set, and the events at or behind it.
+
+    The events of a burst meet their batch's watermark in many tasks.
+    """
     batched = events.withColumn("batch_start", rule.window_start("received_at"))
     bounds = running(
         batched.groupBy("batch_start").agg(F.max("event_time").alias("newest")),
@@ -43,7 +47,7 @@ def audit_lateness(
     )
     is_late = F.col("event_time") <= F.col("late_bound")
     return (
-        batched.join(materialize(bounds.drop("newest")), "batch_start")
+        look_up(batched, materialize(bounds.drop("newest")), "batch_start", spread_by="log_id")
         .groupBy("batch_start", "late_bound")
         .agg(
             F.count("*").alias("total_count"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from faultlens.functions.text import known_user, signature
 from faultlens.functions.times import DAY, micros, period_number, shift
 from faultlens.operators.detection import incidents, message_tallies, rate_tallies, timed
+from faultlens.operators.hot_keys import look_up
 from faultlens.operators.ranking import top_per_key
 from faultlens.operators.timeline import Fold, Frame, running, sliding
 from faultlens.rule import STANDARD_RULE, AlertRule
@@ -106,7 +107,7 @@ def user_impact(
 def _visits_around_incidents(events: DataFrame, rule: AlertRule, patience: timedelta) -> DataFrame:
     """One row per user and window, for incidents and the windows that a recovery can fall in.
 
-    Even the busiest user shrinks to one row per window before anything is shuffled.
+    The events of a burst are spread over many tasks, each of which shrinks a user to one row per window.
     """
     delays = F.sequence(F.lit(0), F.lit(micros(patience + rule.window)), F.lit(micros(rule.window)))
     nearby = materialize(
@@ -119,10 +120,9 @@ def _visits_around_incidents(events: DataFrame, rule: AlertRule, patience: timed
     )
     is_success = F.col("status_code").between(200, 399)
     success_time = F.when(is_success, F.col("event_time"))
+    windowed = timed(events).withColumn("window_start", rule.window_start())
     return (
-        timed(events)
-        .withColumn("window_start", rule.window_start())
-        .join(nearby, "window_start")
+        look_up(windowed, nearby, "window_start", spread_by="log_id")
         .where(F.col("is_incident") | is_success)
         .groupBy("window_start", "is_incident", known_user().alias("user_id"))
         .agg(
