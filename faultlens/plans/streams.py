@@ -124,7 +124,7 @@ def stream_error_signatures(spark: SparkSession, data_dir: str, *, deliveries: i
     catalog = live_tables.signature_catalog(spark, scratch_path(spark, "signatures"))
     with _replayed(_messages(spark, data_dir), deliveries, close_windows=False) as (messages, run):
         supervise([live_tables.start_signature_catalog(messages, catalog, run)])
-    return catalog.read().drop("shard")
+    return catalog.read()
 
 
 def stream_final_window_counts(spark: SparkSession, data_dir: str, *, deliveries: int = PIECES) -> DataFrame:

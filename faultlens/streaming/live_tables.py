@@ -16,24 +16,24 @@ from faultlens.operators.metrics import busy_windows, incident_lifecycle
 from faultlens.operators.ranking import oldest
 from faultlens.rule import STANDARD_RULE, AlertRule
 from faultlens.sources.inputs import SCHEMAS
+from faultlens.sources.keyed_table import KeyedTable
 from faultlens.sources.knowledge import KnowledgeBase
 from faultlens.sources.parquet_table import ParquetTable
 from faultlens.sources.scratch import materialize
 from faultlens.streaming.runtime import StreamRun
 
-_CATALOG_SHARDS = 8
 
-
-def signature_catalog(spark: SparkSession, path: str) -> ParquetTable:
+def signature_catalog(spark: SparkSession, path: str) -> KeyedTable:
+    """Totals only grow, so the row with the greatest count is the newest."""
     schema = (
         "signature string, error_count bigint, first_seen timestamp, last_seen timestamp, "
-        "example_message string, shard int"
+        "example_message string"
     )
-    return ParquetTable(spark, path, schema, ["shard"])
+    return KeyedTable(spark, path, schema, keys=["signature"], version="error_count")
 
 
 def start_signature_catalog(
-    messages: DataFrame, catalog: ParquetTable, run: StreamRun, rule: AlertRule = STANDARD_RULE
+    messages: DataFrame, catalog: KeyedTable, run: StreamRun, rule: AlertRule = STANDARD_RULE
 ) -> StreamingQuery:
     """Keep one row per kind of error. The state holds totals, so a replayed merge adds nothing."""
     totals = (
@@ -46,13 +46,8 @@ def start_signature_catalog(
             F.max("received_at").alias("last_seen"),
             F.min("error_message").alias("example_message"),
         )
-        .withColumn("shard", F.pmod(F.hash("signature"), F.lit(_CATALOG_SHARDS)))
     )
-
-    def store(changed: DataFrame, _: int) -> None:
-        catalog.upsert(changed, ["signature"], prefer=F.col("error_count"))
-
-    return run.for_each_delivery(totals, "signatures", store, "update")
+    return run.for_each_delivery(totals, "signatures", lambda changed, _: catalog.upsert(changed), "update")
 
 
 def start_runbook_sync(
