@@ -39,7 +39,8 @@ def text_bytes() -> Column:
 
 
 def words_of(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """The matches of ``WORD``. Splitting at one plain character is quicker than matching each word."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def document_key(*more: str) -> Column:
