@@ -37,7 +37,8 @@ def with_exact_number(member: Column, name: str, text: Column) -> Column:
     The parser passes fractions through a double, which rounds them and may add an exponent.
     """
     literal = F.regexp_extract(text, rf'(?s)\A.*"{name}"\s*:\s*(-?\d[\d.eE+-]*)', 1)
-    was_rewritten = member.rlike(r"\A-?(?:\d\.\d+E-?\d+|(?=.{16})\d+\.\d+)\z")
+    # Looking for the point first spares most members the pattern.
+    was_rewritten = member.contains(".") & member.rlike(r"\A-?(?:\d\.\d+E-?\d+|(?=.{16})\d+\.\d+)\z")
     is_same_number = literal.try_cast("double") == member.try_cast("double")
     return F.when(was_rewritten & is_same_number, literal).otherwise(member)
 
