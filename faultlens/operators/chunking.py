@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faultlens.functions.portions import text_portions
+
 # Where a text may be cut, best first: paragraphs, lines, words. After these, anywhere.
 SEPARATORS = ("\n\n", "\n", " ")
 
@@ -72,9 +74,10 @@ def chunk_documents(
     """
 
     @F.arrow_udf("array<string>")
-    def chunks(bodies: pa.Array) -> pa.Array:
-        split = [chunker.split(body or "") for body in bodies.to_pylist()]
-        return pa.array(split, pa.list_(pa.string()))
+    def chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for bodies in text_portions(batches):
+            split = [chunker.split(body or "") for body in bodies.to_pylist()]
+            yield pa.array(split, pa.list_(pa.string()))
 
     explode = F.posexplode_outer if keep_empty else F.posexplode
     numbered = explode(chunks("body")).alias("chunk_no", "chunk_text")
