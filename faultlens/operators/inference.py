@@ -8,6 +8,7 @@ from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultlens.functions.portions import text_portions
 from faultlens.functions.vectors import from_matrix
 from faultlens.models.base import Embedder, Writer
 
@@ -17,8 +18,8 @@ def _throttled(rows: DataFrame, model: Embedder | Writer) -> DataFrame:
     return rows.repartition(model.max_concurrent_calls) if model.max_concurrent_calls else rows
 
 
-def _as_vectors(parts: list[ArrayLike], count: int, model: Embedder) -> np.ndarray:
-    matrix = np.concatenate(parts or [np.empty((0, 0))]).astype(np.float32)
+def _as_vectors(reply: ArrayLike, count: int, model: Embedder) -> np.ndarray:
+    matrix = np.array(reply, np.float32)
     if matrix.ndim != 2 or len(matrix) != count or not np.isfinite(matrix).all():
         raise ValueError(f"{model.name} must return one finite vector per text")
     return matrix
@@ -32,8 +33,9 @@ def _calls(texts: list[str], model: Embedder) -> list[list[str]]:
 def _encode_batch(batch: pa.Array, encode: Callable, model: Embedder) -> pa.Array:
     """The vectors of a batch of texts. The model sees each distinct text once, and no nulls."""
     coded = batch.dictionary_encode()
-    parts = [encode(texts) for texts in _calls(coded.dictionary.to_pylist(), model)]
-    return from_matrix(_as_vectors(parts, len(coded.dictionary), model)).take(coded.indices)
+    calls = _calls(coded.dictionary.to_pylist(), model)
+    parts = [_as_vectors(encode(texts), len(texts), model) for texts in calls]
+    return from_matrix(np.concatenate(parts or [np.empty((0, 0), np.float32)])).take(coded.indices)
 
 
 def _load_or_refuse(model: Embedder | Writer) -> Callable:
@@ -53,7 +55,7 @@ def _embedding(text: Column | str, model: Embedder) -> Column:
     @F.arrow_udf("array<float>")
     def vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = model.load()
-        for batch in batches:
+        for batch in text_portions(batches):
             yield _encode_batch(batch, encode, model)
 
     # Marking a call as non-deterministic keeps the optimizer from copying it into a filter.
@@ -73,7 +75,7 @@ def try_embed(rows: DataFrame, text: Column | str, model: Embedder) -> DataFrame
 
     def attempt(encode: Callable, texts: list[str]) -> list[tuple[np.ndarray | None, str | None]]:
         try:
-            return [(vector, None) for vector in _as_vectors([encode(texts)], len(texts), model)]
+            return [(vector, None) for vector in _as_vectors(encode(texts), len(texts), model)]
         except Exception as failure:
             if len(texts) == 1:
                 return [(None, _describe(failure))]
