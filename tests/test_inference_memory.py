@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from faultlens.models.base import Embedder
+from faultlens.models.base import Embedder, Writer
 from faultlens.operators import inference
 from tests.support import tuples
 
@@ -22,3 +22,12 @@ def assert_embedded_in_portions(embed, texts):
 
 def test_long_texts_are_embedded_a_few_at_a_time(texts):
     assert_embedded_in_portions(inference.embed, texts)
+
+
+def test_long_samples_are_tried_a_few_at_a_time(texts):
+    assert_embedded_in_portions(inference.try_embed, texts)
+
+
+def test_every_prompt_gets_its_own_reply_across_portions(texts):
+    replies = inference.generate(texts, "text", Writer("echo", lambda: str.strip))
+    assert tuples(replies, "id", "insight_text") == [(number, str(number)) for number in range(1_000)]
