@@ -9,18 +9,20 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from faultlens.functions.portions import row_portions
 from faultlens.operators.ranking import top_per_key
 from faultlens.sources.scratch import materialize
 
 TILE_ROWS = 8_192
 
 # A tile is scored in bands of about this many pairs, which fit in a processor's cache.
-_BAND_PAIRS = 1 << 20
+_BAND_PAIRS = 1 << 18
 
 _CONTENT = "_tile_content"
 
@@ -113,17 +115,15 @@ def best_matches(
     arrow_schema = to_arrow_schema(schema)
 
     def winners(tile_queries: pa.Table, tile_items: pa.Table) -> pa.Table:
-        ordered = tile_items.sort_by([(name, "ascending") for name in item_ids])
-        places = min(count, len(ordered))
-        picks = np.zeros((len(tile_queries), places), np.int64)
-        scores = np.zeros(picks.shape)
-        if picks.size:
-            score = scorer(tile_queries, ordered)
-            for band in bands(len(tile_queries), len(ordered)):
-                picks[band], scores[band] = _best_columns(score(band), places)
+        if not len(tile_queries) or not len(tile_items):
+            return arrow_schema.empty_table()
+        order = pc.sort_indices(tile_items, [(name, "ascending") for name in item_ids]).to_numpy()
+        portions = (tile_queries[portion] for portion in row_portions(tile_queries))
+        parts = [_best_items(portion, tile_items, order, scorer, count) for portion in portions]
+        picks, scores = map(np.concatenate, zip(*parts))
         found = scores > -np.inf
         asked = tile_queries.select([_CONTENT]).take(np.nonzero(found)[0])
-        matched = ordered.select([*item_ids, *carry]).take(picks[found])
+        matched = tile_items.select([*item_ids, *carry]).take(order[picks[found]])
         columns = [*asked.columns, *matched.columns, scores[found], millionths(scores[found])]
         return pa.table(columns, schema=arrow_schema)
 
@@ -142,6 +142,25 @@ def _content_key(rows: DataFrame) -> Column:
     return F.struct(*[F.xxhash64(F.lit(half), *rows.columns).alias(half) for half in ("high", "low")])
 
 
+def _best_items(
+    queries: pa.Table, items: pa.Table, order: np.ndarray, scorer: Scorer, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per query, the places in ``order`` of its best items, and their scores; the first wins a tie.
+
+    The items are copied and prepared for scoring one portion at a time.
+    """
+    picks, scores = np.empty((len(queries), 0), np.int64), np.empty((len(queries), 0))
+    for portion in row_portions(items):
+        rivals = items.take(order[portion])
+        score, places = scorer(queries, rivals), min(count, len(rivals))
+        parts = [_best_columns(score(band), places) for band in bands(len(queries), len(rivals))]
+        new_picks, new_scores = map(np.concatenate, zip(*parts))
+        picks, scores = np.hstack([picks, new_picks + portion.start]), np.hstack([scores, new_scores])
+        best = np.lexsort((picks, -millionths(scores)))[:, :count]
+        picks, scores = np.take_along_axis(picks, best, axis=1), np.take_along_axis(scores, best, axis=1)
+    return picks, scores
+
+
 def _best_columns(scores: np.ndarray, places: int) -> tuple[np.ndarray, np.ndarray]:
     """Per row, the columns that are best to 6 decimals, and their scores; the first wins a tie."""
     picks = _greatest(scores, min(places + 1, scores.shape[1]))

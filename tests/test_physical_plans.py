@@ -135,6 +135,22 @@ def test_a_hot_group_is_cut_into_bounded_tiles_that_cover_every_pair(spark, keys
     assert max(map(max, tiles)) < 300
 
 
+def test_a_wide_tile_is_scored_in_portions_and_ties_still_go_to_the_lower_id(spark):
+    def closeness(queries, items):
+        if max(queries.nbytes, items.nbytes) > 2_500_000:
+            raise MemoryError("too much of the tile at once")
+        asked, held = queries["value"].to_numpy(), items["value"].to_numpy()
+        return lambda band: -np.abs(asked[band, None] - held).astype(float)
+
+    columns = {"key": F.col("id") < 0, "value": F.col("id") % 2_500, "text": F.rpad("id", 1_000, " ")}
+    rows = spark.range(6_000).withColumns(columns)
+    queries, items = (rows.withColumnRenamed("id", name) for name in ("query", "item"))
+    ids = {"within": ["key"], "query_ids": ["query"], "item_ids": ["item"]}
+    assert tuples(best_matches(queries, items, **ids, scorer=closeness, count=2)) == [
+        (query, query % 2_500 + 2_500 * place, 0.0, place + 1) for query in range(6_000) for place in (0, 1)
+    ]
+
+
 def test_a_flood_of_copies_is_scored_once(spark):
     def pairs_in_tile(queries, items):
         return lambda band: np.full((band.stop - band.start, len(items)), float(len(queries) * len(items)))
