@@ -6,12 +6,16 @@ from fnmatch import fnmatch
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultlens.sources.folders import Folder
+from faultlens.session import tuned
+from faultlens.sources.folders import Folder, listing_in_bulk
 from faultlens.sources.inputs import SCHEMAS
-from faultlens.sources.scratch import scratch_path
+from faultlens.sources.scratch import materialize, scratch_path
 
 log = logging.getLogger(__name__)
 
+# What opening a file counts as when files are dealt to tasks. Spark's 4 MB give a task just 32 small ones.
+_OPEN_COST_BYTES = 1 << 16
+
 
 def read_documents(
     spark: SparkSession, folder: str, pattern: str = "*", *, ids_from_names: bool = False
@@ -21,6 +25,8 @@ def read_documents(
     The text is kept byte for byte. ``doc_id`` is a hash of the path below the folder; with
     ``ids_from_names``, a file such as ``42.md`` has that number instead. Names that begin with an
     underscore, which Spark would skip, are read too. Those with a dot are left out, with a warning.
+
+    The files are read once, here. The result is a saved table, so using it again opens none of them.
     """
     tree = Folder(spark, folder)
     files = _files_below(spark, tree, pattern)
@@ -36,16 +42,19 @@ def read_documents(
         uncovered = _files_below(spark, copies, "*")
         files = files.union(uncovered.withColumn("name", F.regexp_replace("name", "(^|/)x", "$1")))
     number = F.regexp_extract("name", r"(?:^|/)(-?\d+)\.[^./]+$", 1).try_cast("bigint")
-    return files.select(
+    documents = files.select(
         F.coalesce(number if ids_from_names else F.lit(None), F.xxhash64("name")).alias("doc_id"),
         F.concat(F.lit(f"{tree.qualified()}/"), "name").alias("source_path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("content").cast("string").alias("body"),
     )
+    with tuned(spark, "spark.sql.files.openCostInBytes", _OPEN_COST_BYTES):
+        return materialize(documents)
 
 
 def _files_below(spark: SparkSession, tree: Folder, pattern: str) -> DataFrame:
-    files = spark.read.load(tree.path, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    with listing_in_bulk(spark):
+        files = spark.read.load(tree.path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
     name = F.substr("path", F.lit(len(tree.qualified()) + 2)).alias("name")
     return files.where(F.col("length") > 0).select(name, "modificationTime", "content")
 
