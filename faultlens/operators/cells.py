@@ -26,6 +26,7 @@ _LEVEL_POWERS = (1 / 3, 1 / 2)
 _ROWS_AT_ONE_CELL = 27
 _K_MEANS_STEPS = 2
 _CHILD_BITS = 24
+_STEP = ("cell", "distance")
 
 # Marks the centres to follow, given the cosines of some points with them and the centres themselves.
 Choice = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -114,23 +115,27 @@ def _recentred(rows: DataFrame, centres: DataFrame, grid: DataFrame) -> DataFram
 
 
 def _descend(rows: DataFrame, centres: DataFrame, grid: DataFrame, choose: Choice) -> DataFrame:
-    schema = rows.schema.toNullable()
+    """A row leaves Python once, with a list of the chosen cells, and Spark repeats it for each."""
+    carried = rows.drop(*_STEP).columns
+    steps = F.lit(None).cast("array<struct<cell: bigint, distance: double>>").alias("steps")
+    schema = rows.select(*carried, steps).schema.toNullable()
     arrow_schema = to_arrow_schema(schema)
 
     def deal(members: pa.Table, own_centres: pa.Table) -> pa.Table:
         if not len(members) or not len(own_centres):
             return arrow_schema.empty_table()
         ordered, parts = own_centres.sort_by("child"), []
-        points, directions = to_unit_matrix(members["embedding"]), to_unit_matrix(ordered["embedding"])
-        for band in bands(len(points), len(directions)):
-            cosines = points[band] @ directions.T
+        children, directions = ordered["child"].to_numpy(), to_unit_matrix(ordered["embedding"])
+        for band in bands(len(members), sum(directions.shape)):
+            cosines = to_unit_matrix(members["embedding"][band]) @ directions.T
             member, centre = np.nonzero(choose(cosines, directions))
-            moved = members[band].take(member).drop_columns(["cell", "distance"])
-            moved = moved.append_column("distance", [_distance(cosines[member, centre])])
-            parts.append(moved.append_column("cell", ordered["child"].take(centre)))
-        return pa.concat_tables(parts).select(arrow_schema.names).cast(arrow_schema)
+            fields = children[centre], _distance(cosines[member, centre])
+            starts = np.searchsorted(member, np.arange(len(cosines) + 1))
+            parts.append(pa.ListArray.from_arrays(starts, pa.StructArray.from_arrays(fields, _STEP)))
+        return members.select(carried).append_column("steps", pa.chunked_array(parts)).cast(arrow_schema)
 
-    return materialize(map_tiles(rows, centres, grid, deal, schema))
+    dealt = map_tiles(rows, centres, grid, deal, schema)
+    return materialize(dealt.select(*carried, F.inline("steps")).select(*rows.columns))
 
 
 def _distance(cosines: np.ndarray) -> np.ndarray:

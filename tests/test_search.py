@@ -221,3 +221,20 @@ def test_approximate_matches_adapt_to_awkward_vectors(spark, distinct):
         dimensions=16,
     )
     assert_mostly_nearest(found, range(300), asked, range(1_500), stored)
+
+
+def test_a_row_leaves_python_once_however_many_cells_it_goes_to(spark, monkeypatch):
+    vectors = np.random.default_rng(5).normal(size=(300, 8)).tolist()
+    rows = frame(spark, "id bigint, embedding array<float>", list(enumerate(vectors)))
+    index, placed = cells.build_index(rows, "id")
+    map_tiles, outputs = cells.map_tiles, []
+
+    def watched(*arguments):
+        outputs.append(map_tiles(*arguments))
+        return outputs[-1]
+
+    monkeypatch.setattr(cells, "map_tiles", watched)
+    routed = tuples(index.route(rows, cells.within(2.0)), "id", "cell")
+    every_cell = tuples(placed.select("cell").distinct())
+    assert routed == [(number, cell) for number in range(300) for (cell,) in every_cell]
+    assert outputs[0].count() == 300 < outputs[1].count() < len(routed)
