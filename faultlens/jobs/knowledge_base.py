@@ -106,17 +106,22 @@ def apply_edits(
     An edit counts only if it is newer than the stored version, so edits may come in any order
     and any number of times. Shelves without such an edit are not rewritten.
     """
-    stays = F.col("collection_name") == F.col("former_collection")
-    shelf = F.when(stays, F.col("former_shelf")).otherwise(base.shelf())
-    changes = materialize(_newer_than_stored(base.shelves_holding(edits), edits).withColumn("shelf", shelf))
-    if changes.isEmpty():
+    news = materialize(_newer_than_stored(base.shelves_holding(edits), edits))
+    if news.isEmpty():
         return
+    stays = F.col("collection_name").eqNullSafe(F.col("former_collection"))
+    changes, arrivals = news.where(stays).withColumn("shelf", F.col("former_shelf")), news.where(~stays)
+    has_arrivals = not arrivals.isEmpty()
+    if has_arrivals:
+        arrivals = base.shelved_among_stored(arrivals)
+        changes = changes.unionByName(arrivals)
     shelves = F.array_compact(F.array("shelf", "former_shelf"))
     stored = base.read_for_rewrite(changes.select(F.explode(shelves).alias("shelf")))
-    require_model(stored, embedder)
-    arrivals = changes.where(~stays.eqNullSafe(True))
-    if not arrivals.isEmpty():
-        require_model(base.one_shelf_of(arrivals), embedder)
+    touched = materialize(stored.select("shelf", "collection_name", "model_name").distinct())
+    require_model(touched, embedder)
+    if has_arrivals:
+        unchecked = arrivals.join(touched, "collection_name", "left_anti")
+        require_model(base.one_shelf_of(unchecked), embedder)
         base.note_homes(arrivals)
 
     home = ["doc_id", "shelf"]
@@ -138,7 +143,7 @@ def apply_edits(
         }
     )
     kept = stored.join(outdated, home, "left_anti")
-    base.rewrite(kept.unionByName(base.padded(fresh)), old_rows=stored)
+    base.rewrite(kept.unionByName(base.padded(fresh)), old_rows=touched)
 
 
 def add_write_ups(

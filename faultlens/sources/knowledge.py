@@ -1,5 +1,7 @@
 """The knowledge base: embedded runbook chunks in a Parquet table partitioned by collection."""
 
+import math
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +17,8 @@ KNOWLEDGE_SCHEMA = (
     "embedding array<float>, model_name string, embedded_for_edit bigint, shelf string"
 )
 
-# Documents that are added after a load are spread over this many shelves of their collection.
-_SHELVES_FOR_NEW = 8
+# Documents that the side table does not count, such as write-ups, are spread over this many shelves.
+_UNCOUNTED_SHELVES = 8
 
 
 class ModelMismatch(ValueError):
@@ -29,6 +31,11 @@ def _shelf_prefix(collection: Column | str) -> Column:
     return F.concat(label, F.lit("-"), F.md5(collection), F.lit("-"))
 
 
+def _prefix_of(shelf: Column | str) -> Column:
+    """The ``_shelf_prefix`` that the name of a shelf begins with."""
+    return F.concat(F.substring_index(shelf, "-", 2), F.lit("-"))
+
+
 def require_model(chunks: DataFrame, embedder: Embedder) -> None:
     other = chunks.where(F.col("model_name") != embedder.name).select("collection_name", "model_name")
     if found := other.first():
@@ -52,8 +59,9 @@ class KnowledgeBase(ParquetTable):
     That is how an outdated edit is recognised when it arrives after a deletion.
 
     A partition, the ``shelf``, holds documents of one collection and kind, and is what an edit rewrites.
-    A load spreads n documents over sqrt(n) / 2 shelves, unless ``shelves`` fixes their number, which may
-    change between runs. A small side table lists the shelves that each runbook was ever put on.
+    Of n documents in all, a shelf gets up to about 2 * sqrt(n), so a small collection has just one.
+    ``shelves`` fixes their number per collection instead, and may change between runs. A small side table
+    lists the shelves that each runbook was ever put on.
     """
 
     def __init__(self, spark: SparkSession, path: str, shelves: int | None = None) -> None:
@@ -61,17 +69,27 @@ class KnowledgeBase(ParquetTable):
         self.shelves = shelves
         self._homes = ParquetTable(spark, f"{path}/_index/homes", "doc_id bigint, shelf string", [])
 
-    def shelf(self, shelves: Column | int = _SHELVES_FOR_NEW, section: str = "") -> Column:
+    def shelf(self, shelves: Column | int = _UNCOUNTED_SHELVES, section: str = "") -> Column:
         """The partition that a document is written to."""
         number = F.pmod(F.xxhash64("doc_id"), F.lit(shelves)).cast("string")
         return F.concat(_shelf_prefix("collection_name"), F.lit(section), number).alias("shelf")
 
     def shelved(self, documents: DataFrame) -> DataFrame:
         """Add the ``shelf`` of each document of whole collections."""
-        shelves = F.lit(self.shelves or F.ceil(F.sqrt(F.count("*")) / 2))
-        sizes = materialize(documents.groupBy("collection_name").agg(shelves.alias("shelves")))
-        sized = documents.join(sizes, "collection_name")
-        return sized.select(*documents.columns, self.shelf(F.col("shelves")))
+        return self._shelved(documents, documents.select(_shelf_prefix("collection_name")))
+
+    def shelved_among_stored(self, documents: DataFrame) -> DataFrame:
+        """Add a ``shelf`` for documents that join their collections, which gain shelves as they grow."""
+        stored = self._homes.read().select(_prefix_of("shelf"))
+        return self._shelved(documents, stored.union(documents.select(_shelf_prefix("collection_name"))))
+
+    def _shelved(self, documents: DataFrame, prefixes: DataFrame) -> DataFrame:
+        """``prefixes`` has a row for each document that counts towards the size of its collection."""
+        sizes = materialize(prefixes.toDF("_prefix").groupBy("_prefix").agg(F.count("*").alias("_size")))
+        per_shelf = 2 * math.sqrt(sizes.agg(F.sum("_size")).first()[0] or 1)
+        sized = documents.withColumn("_prefix", _shelf_prefix("collection_name")).join(sizes, "_prefix")
+        shelves = self.shelves or F.ceil(F.col("_size") / per_shelf)
+        return sized.select(*documents.columns, self.shelf(shelves))
 
     def note_homes(self, documents: DataFrame) -> None:
         """Record where documents are about to go. If the write then fails, an edit only looks in vain."""
@@ -88,9 +106,8 @@ class KnowledgeBase(ParquetTable):
         folders = Folder(self.spark, self.path).names()
         names = [name.removeprefix("shelf=") for name in folders if name.startswith("shelf=")]
         shelves = self.spark.createDataFrame(pa.table({"shelf": pa.array(names, pa.string())}))
-        prefix = F.concat(F.substring_index("shelf", "-", 2), F.lit("-"))
         wanted = documents.select(_shelf_prefix("collection_name").alias("prefix")).distinct()
-        firsts = shelves.groupBy(prefix.alias("prefix")).agg(F.min("shelf").alias("shelf"))
+        firsts = shelves.groupBy(_prefix_of("shelf").alias("prefix")).agg(F.min("shelf").alias("shelf"))
         return self.read_for_rewrite(firsts.join(wanted, "prefix"))
 
     def rows_of(self, collection: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from faultlens.operators.ranking import best_per_key
-from faultlens.sources.folders import Folder, OwnFolder
+from faultlens.sources.folders import Folder, OwnFolder, listing_in_bulk
 
 # Up to this many partitions are opened by name; for more, the whole table is listed and joined.
 MAX_LISTED_PARTITIONS = 5_000
@@ -130,7 +130,8 @@ class ParquetTable:
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)
-        stored = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+        with listing_in_bulk(self.spark):
+            stored = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
         return stored.where(F.col(self.schema.names[0]).isNotNull()).select(*self.schema.names)
 
     def _saved(self, pending: Folder) -> DataFrame:

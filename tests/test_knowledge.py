@@ -196,6 +196,21 @@ def test_by_default_an_edit_reads_and_rewrites_a_small_part_of_its_collection(sp
     assert Counter(tuples(base.collection("c"), "chunk_text")) == {("old",): 399, ("new",): 1}
 
 
+def test_a_small_collection_has_one_shelf_until_it_outgrows_it(spark, tmp_path):
+    def add_to_first(numbers):
+        edits = frame(spark, "runbook_edits", [edit(number, number, "new", 1, "c0") for number in numbers])
+        knowledge_base.apply_edits(base, edits, HASHING_EMBEDDER)
+
+    base = KnowledgeBase(spark, str(tmp_path))
+    documents = [runbook(number, "old", f"c{number % 40}") for number in range(400)]
+    knowledge_base.load_documents(base, frame(spark, "runbooks", documents), HASHING_EMBEDDER)
+    add_to_first(range(400, 420))
+    assert len(shelf_files(tmp_path)) == 40
+    add_to_first(range(420, 520))
+    assert len(shelf_files(tmp_path)) == 42
+    assert Counter(tuples(base.collection("c0"), "chunk_text")) == {("old",): 10, ("new",): 120}
+
+
 def test_outages_are_written_up_beside_the_runbooks(spark, data_dir, duck):
     books = duck.sql("SELECT 'runbook', doc_id, collection_name, body FROM runbooks").fetchall()
     write_ups = duck.sql(OUTAGE_WRITE_UPS).fetchall()
