@@ -30,6 +30,10 @@ def is_end_of_input() -> Column:
     return F.col("received_at") >= _end_of_input()
 
 
+def _salt(rows: DataFrame) -> Column:
+    return F.xxhash64(*rows.columns, F.spark_partition_id())
+
+
 def in_loads(rows: DataFrame, column: str, loads: int = PIECES) -> Iterator[DataFrame]:
     """All rows, in consecutive ranges of a numeric column without nulls, of about equal size."""
     shares = [load / loads for load in range(1, loads)]
@@ -73,15 +77,16 @@ class Replay:
     def _hold_in_order(self, rows: DataFrame, column: str, deliveries: int) -> tuple[list[str], int]:
         deliveries = max(deliveries, rows.rdd.getNumPartitions() // (self.width * _SPLITS_PER_CORE))
         # The second sort key lets a flood of rows with one value, or of copies, spread over many files.
-        salted = rows.withColumn("_salt", F.xxhash64(*rows.columns, F.spark_partition_id()))
+        salted = rows.withColumn("_salt", _salt(rows))
         ordered = salted.repartitionByRange(self.width * deliveries, column, "_salt")
         ordered.drop("_salt").write.parquet(self._held.path)
         files = [name for name in self._held.names() if name.startswith("part-")]
         return sorted(files, key=lambda name: int(name.split("-")[1])), math.ceil(len(files) / deliveries)
 
     def _hold_by_value(self, rows: DataFrame, value: Column) -> tuple[list[str], int]:
-        numbered = rows.withColumn("delivery", value).hint("rebalance", "delivery")
-        numbered.write.partitionBy("delivery").parquet(self._held.path)
+        # Every delivery gets a file for each core. A single file would be decoded by a single task.
+        spread = rows.withColumn("_salt", _salt(rows)).repartition(self.width, "_salt").drop("_salt")
+        spread.withColumn("delivery", value).write.partitionBy("delivery").parquet(self._held.path)
         folders = [name for name in self._held.names() if name.startswith("delivery=")]
         folders.sort(key=lambda name: int(name.removeprefix("delivery=")))
         files = [[f"{folder}/{name}" for name in self._held.names(folder)] for folder in folders]
